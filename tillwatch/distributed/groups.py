@@ -107,10 +107,10 @@ class HotGroups(Groups):
         """
         if not percentiles:
             return rows
-        cuts = sketch_cuts(rows, list(percentiles.values()), self.cut_count)
+        sketches = rows.agg(*(sketch_cuts(c, self.cut_count) for c in percentiles.values())).first()
         slices = {
-            f"_slice_{name}": slice_number(F.col(column), sorted(set(cuts[column])))
-            for name, column in percentiles.items()
+            f"_slice_{name}": slice_number(F.col(column), sorted(set(cuts)))
+            for (name, column), cuts in zip(percentiles.items(), sketches, strict=True)
         }
         rows = rows.withColumns(slices)
         sizes = materialize(self._slice_sizes(rows, list(slices)))

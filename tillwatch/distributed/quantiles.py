@@ -18,14 +18,13 @@ SKETCH_ACCURACY = 10_000
 MAX_BRACKET_VALUES = 100_000
 
 
-def sketch_cuts(rows: DataFrame, columns: Sequence[str], count: int) -> dict[str, list[float]]:
-    """Per column, the approximate middle value of each of ``count`` equal shares of its values.
+def sketch_cuts(column: str, count: int) -> Column:
+    """Aggregate: the approximate middle value of each of ``count`` equal shares of the values.
 
     A value that fills several shares is repeated. A column without values has no cuts.
     """
     shares = double_array((i + 0.5) / count for i in range(count))
-    sketches = rows.agg(*(F.percentile_approx(name, shares, 4 * count) for name in columns)).first()
-    return {name: cuts or [] for name, cuts in zip(columns, sketches, strict=True)}
+    return F.coalesce(F.percentile_approx(column, shares, 4 * count), double_array([]))
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,18 +111,20 @@ def approximate_chain_percentiles(
 
     A sketch supplies evenly spaced values; a row is ranked among those, so nothing is shuffled.
     """
-    sketches = sketch_cuts(features, metrics, resolution)
+    sketches = features.agg(
+        *(F.struct(F.count(m), sketch_cuts(m, resolution)).alias(m) for m in metrics)
+    ).first()
 
     def percentile(metric: str) -> Column:
-        cuts = sorted(set(sketches[metric]))
-        by_slice, below = [0.0], 0
-        for cut in cuts:
-            ties = sketches[metric].count(cut)
-            by_slice += [(below + ties / 2) / resolution, (below + ties) / resolution]
-            below += ties
-        return double_array(by_slice)[slice_number(F.col(metric), cuts)]
-
-    return features.select(*EMPLOYEE_MONTH, *(percentile(m).alias(f"{m}_percentile") for m in metrics))
+        value_count, cuts = sketches[metric]
+        distinct, ties = np.unique(cuts, return_counts=True)
+        # Each slice lies half a tie above the one before, and average ranks start at one half.
+        shares_below = np.cumsum(np.append(0, np.repeat(ties / 2, 2))) / resolution
+        by_slice = np.minimum(shares_below + 0.5 / max(value_count, 1), 1.0)
+        found = double_array(by_slice)[slice_number(F.col(metric), distinct)]
+        return found.alias(f"{metric}_percentile")
+
+    return features.select(*EMPLOYEE_MONTH, *map(percentile, metrics))
 
 
 def _zscores_against(metrics: Sequence[str], least_peers: int) -> list[Column]:
