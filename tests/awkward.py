@@ -59,7 +59,8 @@ def _sale_lines(rng: random.Random) -> list[dict]:
             microseconds=rng.choice((0, 0, 0, 1, -1)),
         )
         at = datetime.fromisoformat(rng.choice(days)) + since_midnight
-        price, quantity = rng.choice((0.5, 10.0, 100.0, 120.0)), rng.choice((1.0, 1.0, 2.5, 0.0, -1.0))
+        price = rng.choice((0.5, 10.0, 100.0, 120.0))
+        quantity = rng.choice((1.0, 1.0, 2.5, 0.0, -1.0))
         discount = price * rng.choice((0.0, 0.0, 0.25, 0.3, 0.5))
         line = sale(
             number - 10,
@@ -103,7 +104,12 @@ def _export_lines(rng: random.Random) -> list[dict]:
         "bigint": ("TEMP", "9223372036854775808", " 5", "5.0", "５"),
         "double": ('"12,50"', "1e3", "$4", "Infinity", "1.5d", "nan", "1.5 "),
         "int": ("Y", "1.5", "true", "2147483648", "1.00"),
-        "timestamp_ntz": ("2023-02-29 10:00:00", "2024-06-01 24:00:00", "2024-06-01", "06/01/24 1:5"),
+        "timestamp_ntz": (
+            "2023-02-29 10:00:00",
+            "2024-06-01 24:00:00",
+            "2024-06-01",
+            "06/01/24 1:5",
+        ),
         "string": ('"open', 'mid"dle', '"a"b'),
     }
     usual = list(schemas.TILL_COLUMNS)
@@ -185,7 +191,8 @@ def _archive(rng: random.Random) -> list[dict]:
     for month in MONTHS:
         rows.append(month_of(61, month, _CONSTANT_STORE) | dict.fromkeys(EXCEPTION_RATES, 0.1))
         rows.append(month_of(62, month, _CONSTANT_STORE) | {"refund_rate": 0.1})
-        rows.append(month_of(63, month, _BLANK_STORE) | dict.fromkeys(("void_rate", *PATTERN_COUNTS)))
+        blanks = dict.fromkeys(("void_rate", *PATTERN_COUNTS))
+        rows.append(month_of(63, month, _BLANK_STORE) | blanks)
     rng.shuffle(rows)
     return rows
 

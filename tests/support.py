@@ -45,7 +45,9 @@ ORDINARY_SALE = {
 NO_RECEIPT = {"refund_flag": 1, "receipt_provided": 0}
 
 
-def sale(transaction_id: int, at: str | None = "2024-01-05 12:00", received=None, **changes) -> dict:
+def sale(
+    transaction_id: int, at: str | None = "2024-01-05 12:00", received: str | None = None, **changes
+) -> dict:
     """An ordinary card sale that arrives when it is rung, unless told otherwise."""
     return {
         "transaction_id": transaction_id,
@@ -70,7 +72,8 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """A folder with every input table; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for spec in schemas.ALL_TABLES:
-        pq.write_table(arrow_table(spec, tables.get(spec.name, ())), folder / f"{spec.name}.parquet")
+        table = arrow_table(spec, tables.get(spec.name, ()))
+        pq.write_table(table, folder / f"{spec.name}.parquet")
     return str(folder)
 
 
@@ -134,7 +137,11 @@ def spark_conf(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after adaptive execution has run it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows)

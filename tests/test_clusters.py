@@ -41,6 +41,15 @@ def test_fit_is_sound_when_the_seeds_see_only_a_part_of_the_rows(spark, medium):
     brute.assert_sound_kmeans(brute.rates(rows), rows.cluster, rows.cluster_risk)
 
 
+def test_mllib_clusters_are_settled(spark, folder):
+    rows = brute.beside(brute.archive_frame(folder), queries.cluster_risk_mllib(spark, folder))
+    values = brute.rates(rows)
+    errors, misplaced = brute.grouping_quality(brute.standardized(values), rows.cluster)
+    assert rows.cluster.nunique() == 5 and misplaced <= 0.01 * len(rows)
+    np.testing.assert_allclose(rows.centre_distance, np.sqrt(errors), atol=1e-9)
+    np.testing.assert_allclose(rows.cluster_risk, brute.cluster_risks(values, rows.cluster))
+
+
 def test_clusters_do_not_depend_on_partitioning(spark, small):
     archive = Inputs.in_folder(spark, small).archive
     assert_same_rows(clustered(archive.repartition(7, "cash_rate")), clustered(archive))

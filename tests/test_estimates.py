@@ -35,7 +35,7 @@ def test_chain_percentiles(spark, folder):
 
 @pytest.mark.parametrize("values", [[0.3], [1.0, 2.0, 2.0, 5.0, None], [None]])
 def test_chain_percentiles_of_a_few_rows(spark, values):
-    records = [{"employee_id": i, "year_month": "NaT", "cash_rate": v} for i, v in enumerate(values)]
+    records = [{"employee_id": number, "cash_rate": value} for number, value in enumerate(values)]
     result = peers.approximate_chain_percentiles(frame(spark, ARCHIVE, records), ["cash_rate"])
     estimate = result.orderBy("employee_id").toPandas().cash_rate_percentile.astype(float)
     np.testing.assert_allclose(estimate, pd.Series(values, dtype=float).rank(pct=True), atol=0.005)

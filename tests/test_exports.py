@@ -102,7 +102,8 @@ def test_ledger_holds_the_last_word_on_every_sale_line(spark, folder):
 
 def test_quarantine_keeps_the_raw_text(spark, odd, tmp_path):
     loaded = ingest.load_exports(Inputs.in_folder(spark, odd).export_lines, str(tmp_path))
-    texts = {(r["file_name"], r["line_no"]): r["line_text"] for r in read_records(odd, EXPORT_LINES)}
+    lines = read_records(odd, EXPORT_LINES)
+    texts = {(line["file_name"], line["line_no"]): line["line_text"] for line in lines}
     expected = [(*row[:2], texts[row[:2]], row[2]) for row in parsed_lines(odd) if row[2] != "ok"]
     assert_same_rows(loaded.quarantine, expected)
 

@@ -68,7 +68,8 @@ def test_a_fold_never_sees_its_own_labels(spark, odd, model, output):
 
 
 def test_probabilities_exist_without_any_offender(spark, odd):
-    result = models.fraud_probabilities(Inputs.in_folder(spark, odd).archive, frame(spark, LABELS, []))
+    archive = Inputs.in_folder(spark, odd).archive
+    result = models.fraud_probabilities(archive, frame(spark, LABELS, []))
     assert result.toPandas().probability.between(0, 0.01).all()
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 from tillwatch.plans.catalogue import all_queries, has_sql, sql_of
 
 QUERIES = all_queries()
@@ -13,7 +15,9 @@ DEFINED = sorted(filter(has_sql, QUERIES))
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), folder, sql_of(name))
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, folder, sql_of(name))
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", [name for name in DEFINED if name != "terminal_risk_scores"])

@@ -87,7 +87,8 @@ def test_daily_close_sets_late_and_incomplete_lines_aside(spark, odd, tmp_path):
         FROM pos_transactions
         WHERE reason IS NOT NULL
     """
-    assert_same_rows(job.set_aside.read().select("transaction_id", "reason"), run_sql(odd, expected))
+    set_aside = job.set_aside.read().select("transaction_id", "reason")
+    assert_same_rows(set_aside, run_sql(odd, expected))
 
 
 def test_cluster_updates_follow_the_forgetful_rule(spark, folder):
@@ -108,7 +109,8 @@ def test_cluster_updates_follow_the_forgetful_rule(spark, folder):
         assert list(after.new_rows) == list(members.sum(1))
         np.testing.assert_allclose(after.weight, weights)
         np.testing.assert_allclose(brute.rates(after), moved, atol=1e-9)
-        np.testing.assert_allclose(after.cluster_risk, brute.cluster_risks(moved, range(5)), atol=1e-9)
+        risks = brute.cluster_risks(moved, range(5))
+        np.testing.assert_allclose(after.cluster_risk, risks, atol=1e-9)
 
 
 def test_cluster_updates_resume_and_fill_unused_clusters(spark, odd, tmp_path, monkeypatch):

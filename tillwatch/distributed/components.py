@@ -14,7 +14,7 @@ from tillwatch.sources.workspace import materialize
 
 
 def connected_components(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    """``node`` and ``root``, the smallest node connected to it. The roots themselves have no row."""
+    """``node`` and ``root``, the smallest node connected to it. A root itself has no row."""
     edges = materialize(
         pairs.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))

@@ -11,14 +11,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.joins import broadcast_if_small
 from tillwatch.distributed.quantiles import sketch_cuts
-from tillwatch.functions.numeric import slice_number
+from tillwatch.functions.numeric import all_known, double_array, slice_number
 from tillwatch.sources.workspace import materialize
 
 # A group is hot if it outweighs an average shuffle partition, within these two bounds: below the
@@ -27,7 +27,12 @@ MIN_HOT_ROWS = 25_000
 MAX_GROUP_ROWS = 1_000_000
 MAX_GROUP_ROWS_SETTING = "spark.tillwatch.maxGroupRows"
 
-_MIN_CUTS, _MAX_CUTS = 64, 4096
+# A hot group also has more than one in this many rows, so that a row for each can be broadcast.
+MAX_HOT_GROUPS = 200_000
+
+_MIN_CUTS, _MAX_CUTS = 64, 8192
+_SKETCHED_ROWS_PER_CUT = 200
+_UNBOUNDED = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -39,16 +44,13 @@ class Groups(ABC):
     identity: Sequence[str]
 
     @abstractmethod
-    def with_aggregates(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        """Add each named aggregate of the row's group."""
-
-    @abstractmethod
-    def with_percentiles(self, rows: DataFrame, percentiles: Mapping[str, str]) -> DataFrame:
-        """Add, under each name, a column's average rank in the group over its count of values."""
+    def with_statistics(
+        self, rows: DataFrame, aggregates: Mapping[str, Column], percentiles: Mapping[str, str]
+    ) -> DataFrame:
+        """Add each named aggregate of the row's group, and each named percentile of a column.
 
-    def has_group(self) -> Column:
-        """Whether the row belongs to a group: none of its keys is null."""
-        return reduce(and_, map(F.isnotnull, self.keys))
+        A percentile is the value's average rank in the group over the group's count of values.
+        """
 
 
 class OrdinaryGroups(Groups):
@@ -57,67 +59,66 @@ class OrdinaryGroups(Groups):
     Those rows are scattered over all tasks and get null for every statistic.
     """
 
-    def with_aggregates(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        window, has_group = self._window(), self.has_group()
-        return self._scattered(rows).withColumns(
-            {name: F.when(has_group, value.over(window)) for name, value in aggregates.items()}
-        )
-
-    def with_percentiles(self, rows: DataFrame, percentiles: Mapping[str, str]) -> DataFrame:
-        window, has_group = self._window(), self.has_group()
-        return self._scattered(rows).withColumns(
-            {
-                name: F.when(
-                    has_group & F.isnotnull(column),
-                    _average_rank(column, window) / F.count(column).over(window),
-                )
-                for name, column in percentiles.items()
-            }
-        )
-
-    def _scattered(self, rows: DataFrame) -> DataFrame:
-        if "_scatter" in rows.columns:
-            return rows
-        return rows.withColumn("_scatter", F.when(~self.has_group(), F.hash(*self.identity)))
-
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_scatter")
+    def with_statistics(
+        self, rows: DataFrame, aggregates: Mapping[str, Column], percentiles: Mapping[str, str]
+    ) -> DataFrame:
+        has_group = all_known(self.keys)
+        if "_scatter" not in rows.columns:
+            rows = rows.withColumn("_scatter", F.when(~has_group, F.hash(*self.identity)))
+        group = whole = Window.partitionBy(*self.keys, "_scatter")
+        # Each ranked column needs a sort and a pass of its own. The aggregates ride along with the
+        # last pass, so they cost no further one and do not widen the rows that are being sorted.
+        passes = []
+        for name, column in percentiles.items():
+            whole = _ranking(column, group).rowsBetween(*_UNBOUNDED)
+            percentile = _average_rank(column, group) / F.count(column).over(whole)
+            passes.append({name: F.when(F.isnotnull(column), percentile)})
+        *earlier, last = passes or [{}]
+        last |= {name: value.over(whole) for name, value in aggregates.items()}
+        for columns in (*earlier, last):
+            rows = rows.withColumns({n: F.when(has_group, value) for n, value in columns.items()})
+        return rows
 
 
 @dataclass(frozen=True)
 class HotGroups(Groups):
-    """Groups too large for one task."""
+    """Groups too large for one task; fewer than :data:`MAX_HOT_GROUPS`."""
 
     group_keys: DataFrame
     group_count: int
+    row_count: int
     cut_count: int
 
-    def with_aggregates(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
-        """Aggregate with map-side partials and hand the one row per group back to its rows."""
+    def with_statistics(
+        self, rows: DataFrame, aggregates: Mapping[str, Column], percentiles: Mapping[str, str]
+    ) -> DataFrame:
+        ranked = self._with_percentiles(rows, percentiles) if percentiles else rows
         if not aggregates:
-            return rows
+            return ranked
         named = [value.alias(name) for name, value in aggregates.items()]
         summary = materialize(rows.groupBy(*self.keys).agg(*named))
-        return rows.join(broadcast_if_small(summary, self.group_count), list(self.keys))
+        return ranked.join(F.broadcast(summary), list(self.keys))
 
-    def with_percentiles(self, rows: DataFrame, percentiles: Mapping[str, str]) -> DataFrame:
+    def _with_percentiles(self, rows: DataFrame, percentiles: Mapping[str, str]) -> DataFrame:
         """Rank within slices of the value range, then add the number of rows in lower slices.
 
-        The cuts between slices come from a sketch, which affects balance but never the result.
+        As in a range partitioning, the cuts between slices are estimated from some of the rows.
+        That affects how even the slices are, but never the result.
         """
-        if not percentiles:
-            return rows
-        sketches = rows.agg(*(sketch_cuts(c, self.cut_count) for c in percentiles.values())).first()
+        fraction = min(self.cut_count * _SKETCHED_ROWS_PER_CUT / self.row_count, 1.0)
+        sketches = rows.sample(fraction, seed=0).agg(
+            *(sketch_cuts(column, self.cut_count).alias(n) for n, column in percentiles.items())
+        ).first()
         slices = {
-            f"_slice_{name}": slice_number(F.col(column), sorted(set(cuts)))
-            for (name, column), cuts in zip(percentiles.items(), sketches, strict=True)
+            f"_slice_{name}": slice_number(F.col(column), np.unique(sketches[name]))
+            for name, column in percentiles.items()
         }
         rows = rows.withColumns(slices)
         sizes = materialize(self._slice_sizes(rows, list(slices)))
-        for (name, column), slice_column in zip(percentiles.items(), slices, strict=True):
-            own_sizes = sizes.where(F.col("_column") == slice_column).drop("_column")
-            sliced = rows.withColumnRenamed(slice_column, "_slice")
-            rows = self._with_percentile(sliced, name, column, own_sizes)
+        for name, column in percentiles.items():
+            own_sizes = sizes.where(F.col("_column") == f"_slice_{name}").drop("_column")
+            sliced = rows.withColumnRenamed(f"_slice_{name}", "_slice")
+            rows = self._with_percentile(sliced, name, column, own_sizes, sketches[name])
         return rows
 
     def _slice_sizes(self, rows: DataFrame, slice_columns: list[str]) -> DataFrame:
@@ -135,27 +136,38 @@ class HotGroups(Groups):
         )
 
     def _with_percentile(
-        self, rows: DataFrame, name: str, column: str, sizes: DataFrame
+        self, rows: DataFrame, name: str, column: str, sizes: DataFrame, cuts: Sequence[float]
     ) -> DataFrame:
-        # Nulls and values equal to a cut can be many, but need no sorting: they are salted.
-        between_cuts = F.col("_slice") % 2 == 0
-        salt = F.when(between_cuts, 0).otherwise(F.hash(*self.identity) % self.cut_count)
+        # Nulls and the values equal to a cut can be many, but need no sorting, so they are salted:
+        # a tied value once for every time that it turned up among the cuts.
+        repeats = np.unique(cuts, return_counts=True)[1]
+        by_slice = np.ones(2 * len(repeats) + 1)
+        by_slice[1::2] = repeats
+        salts = double_array(by_slice)[F.col("_slice")].cast("int")
+        salts = F.coalesce(salts, F.lit(self.cut_count))
+        sizes = sizes.dropna().withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        size_rows = self.group_count * (2 * self.cut_count + 1)
+
         part = [*self.keys, "_slice", "_salt"]
-        rank = F.when(between_cuts, F.col("_rank")).otherwise((F.col("_size") + 1) / 2)
-        size_rows = self.group_count * (2 * self.cut_count + 2)
+        is_tie = F.col("_slice") % 2 == 1
+        rank = F.when(is_tie, (F.col("_size") + 1) / 2).otherwise(F.col("_rank"))
         return (
-            rows.withColumn("_salt", salt)
+            rows.withColumn("_salt", F.pmod(F.hash(*self.identity), salts))
             .repartition(*part)
             .withColumn("_rank", _average_rank(column, Window.partitionBy(*part)))
-            .join(broadcast_if_small(sizes, size_rows), [*self.keys, "_slice"], "left")
+            .join(broadcast_if_small(sizes, size_rows), part, "left")
             .withColumn(name, (F.col("_below") + rank) / F.col("_total"))
             .drop("_slice", "_salt", "_rank", "_size", "_below", "_total")
         )
 
 
-def _average_rank(column: str, window: WindowSpec) -> Column:
+def _ranking(column: str, group: WindowSpec) -> WindowSpec:
+    return group.orderBy(F.asc_nulls_last(column))
+
+
+def _average_rank(column: str, group: WindowSpec) -> Column:
     """The middle of the first and the last position of the row's ties."""
-    ordered = window.orderBy(F.asc_nulls_last(column))
+    ordered = _ranking(column, group)
     return (F.rank().over(ordered) + F.count(column).over(ordered)) / 2
 
 
@@ -176,12 +188,12 @@ def split_groups(
     hot_sizes = materialize(sizes.where(F.col("count") > limit))
     group_count, hot_rows = hot_sizes.agg(F.count("*"), F.sum("count")).first()
     group_keys = hot_sizes.select(*keys)
-    lookup = broadcast_if_small(group_keys, group_count)
+    lookup = F.broadcast(group_keys)
     cut_count = min(max(8 * hot_rows // limit, _MIN_CUTS), _MAX_CUTS)
     ordinary, hot = (rows.join(lookup, list(keys), how) for how in ("left_anti", "left_semi"))
     return (
         OrdinaryGroups(ordinary, keys, identity),
-        HotGroups(hot, keys, identity, group_keys, group_count, cut_count),
+        HotGroups(hot, keys, identity, group_keys, group_count, hot_rows, cut_count),
     )
 
 
@@ -189,7 +201,7 @@ def _group_limit(rows: DataFrame, total: int) -> int:
     conf = rows.sparkSession.conf
     average_partition = total // int(conf.get("spark.sql.shuffle.partitions"))
     ceiling = int(conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
-    return min(max(average_partition, MIN_HOT_ROWS), ceiling)
+    return max(min(max(average_partition, MIN_HOT_ROWS), ceiling), total // MAX_HOT_GROUPS)
 
 
 def transform_groups(
@@ -201,3 +213,16 @@ def transform_groups(
     """Apply one transformation to ordinary and hot groups, each by its own plan, and unite them."""
     parts = [transform(groups) for groups in split_groups(rows, keys, identity) if groups]
     return reduce(DataFrame.unionByName, (part.drop("_scatter") for part in parts))
+
+
+def with_group_statistics(
+    rows: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    aggregates: Mapping[str, Column],
+    percentiles: Mapping[str, str],
+) -> DataFrame:
+    """:meth:`Groups.with_statistics` for groups of all sizes."""
+    return transform_groups(
+        rows, keys, identity, lambda part: part.with_statistics(part.rows, aggregates, percentiles)
+    )

@@ -81,7 +81,8 @@ def assign(
     )
 
 
-def _points_of(points: DataFrame, models: list[int]) -> DataFrame:
+def rows_of_models(points: DataFrame, models: list[int]) -> DataFrame:
+    """The rows that each of the models sees, marked with its index."""
     if MODEL in points.columns:
         return points.where(F.array_contains(F.lit(models), F.col(MODEL)))
     return points.withColumn(MODEL, F.explode(F.lit(models)))
@@ -96,7 +97,7 @@ def iterate(
     """One iteration of Lloyd's algorithm for each of the given models."""
     names = axes(centres[0].shape[1])
     totals = (
-        assign(_points_of(points, list(models)), centres, decimals)
+        assign(rows_of_models(points, list(models)), centres, decimals)
         .groupBy(MODEL, "cluster")
         .agg(F.count("*"), F.sum(DISTANCE), *map(F.sum, names))
         .collect()
@@ -155,7 +156,7 @@ def extreme_point(
 ) -> tuple[np.ndarray, float]:
     """The point farthest from, or nearest to, a model's centres, and its squared distance."""
     names = axes(centres[0].shape[1])
-    placed = assign(_points_of(points, [model]), centres, decimals)
+    placed = assign(rows_of_models(points, [model]), centres, decimals)
     first = F.desc(DISTANCE) if farthest else F.asc(DISTANCE)
     distance, *point = placed.orderBy(first, *tie_break, *names).select(DISTANCE, *names).first()
     return np.array(point), distance
@@ -188,7 +189,7 @@ def seeding_samples(
     importance = F.expr(f"(1 + ({' + '.join(f'{x} * {x}' for x in names)}) / {dimensions}) / 2")
     chance = F.least(importance * SAMPLE_SIZE / double_array(sizes)[F.col(MODEL)], F.lit(1.0))
     drawn = (
-        _points_of(points, list(range(len(sizes))))
+        rows_of_models(points, list(range(len(sizes))))
         .where(F.col(draw) < chance)
         .groupBy(MODEL, *names)
         .agg(F.sum(1 / chance))

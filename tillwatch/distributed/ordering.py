@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.sources.workspace import materialize
 
+# Running totals are taken in blocks of at most 2 ** 16 rows.
+_BLOCK_BITS = 16
+
 
 def top_per_group(
     rows: DataFrame,
@@ -32,28 +35,27 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<amount>`` up to each row and ``total_<amount>`` of its whole group.
 
-    ``order`` must be unique within a group, and amounts are whole numbers. Rows are cut into ranges
-    of about equal size. Each range is summed on its own and then shifted by the sums of the ranges
-    before it, so all that ever meets in one task is one row per range.
+    Keys are never null, ``order`` is unique within a group, and amounts are whole numbers. A
+    distributed sort cuts the rows into blocks of bounded size. Each block is summed on its own and
+    shifted by the sums of the blocks before it, so only one row per block ever meets in one task.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_group": F.struct(*keys) if keys else F.lit(0)}
-        )
+    placed = materialize(
+        rows.orderBy(*keys, *order)
+        .withColumns({"_place": F.monotonically_increasing_id(), "_all": F.lit(True)})
+        .withColumn("_block", F.shiftright("_place", _BLOCK_BITS))
     )
-    place = ["_group", "_range"]
-    group = Window.partitionBy("_group")
+    group, block = Window.partitionBy("_all", *keys), ["_block", *keys]
     offsets = (
-        ranged.groupBy(*place)
+        placed.groupBy("_all", *block)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
-            *place,
-            *((F.sum(a).over(group.orderBy("_range")) - F.col(a)).alias(f"_{a}") for a in amounts),
+            *block,
+            *((F.sum(a).over(group.orderBy("_block")) - F.col(a)).alias(f"_{a}") for a in amounts),
             *(F.sum(a).over(group).alias(f"total_{a}") for a in amounts),
         )
     )
-    so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.join(offsets, place).select(
+    so_far = Window.partitionBy(*block).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    return placed.join(offsets, block).select(
         *rows.columns,
         *((F.sum(a).over(so_far) + F.col(f"_{a}")).alias(f"running_{a}") for a in amounts),
         *(f"total_{a}" for a in amounts),

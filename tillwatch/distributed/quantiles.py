@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numeric import at_least, at_most, double_array
 
 # A sketch places a quantile within 1 / accuracy of its rank.
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 2000
+
+# The most partial sketches that one task has to merge.
+MAX_PARTIALS = 8192
 
 # The most values between the bounds of a bracket for it to be resolved exactly in one task.
 MAX_BRACKET_VALUES = 100_000
 
 
+def few_partials(rows: DataFrame) -> DataFrame:
+    """The rows in few enough tasks that merging one sketch from each stays cheap; no shuffle."""
+    return rows.coalesce(MAX_PARTIALS)
+
+
 def sketch_cuts(column: str, count: int) -> Column:
     """Aggregate: the approximate middle value of each of ``count`` equal shares of the values.
 
@@ -55,7 +63,7 @@ def exact_quantiles(
     bracket around the quantile leaves the quantile as it is, and leaves few distinct values. So
     sketches first narrow each bracket, some two hundred times per scan, until it is small.
     """
-    counts = rows.agg(*(F.count(name) for name in columns)).first()
+    counts = rows.agg(*(F.count(name) for name in columns)).first() if columns else ()
     brackets = [
         _Bracket(name, probability, inside=count, value_count=count)
         for name, count in zip(columns, counts, strict=True)
@@ -89,7 +97,8 @@ def _narrowed(rows: DataFrame, brackets: Sequence[_Bracket]) -> list[_Bracket]:
         return F.struct(F.count_if(value <= low), F.count(between), sketch)
 
     spans = list(dict.fromkeys((b.column, b.low, b.high) for b in brackets))
-    measured = dict(zip(spans, rows.agg(*(summary_of(*s) for s in spans)).first(), strict=True))
+    summaries = few_partials(rows).agg(*(summary_of(*span) for span in spans)).first()
+    measured = dict(zip(spans, summaries, strict=True))
     return [_tightened(b, *measured[b.column, b.low, b.high]) for b in brackets]
 
 

@@ -23,7 +23,8 @@ def month_start(moment: Column | str) -> Column:
 
 def month_label(moment: Column | str) -> Column:
     """``yyyy-MM`` of a date or time, or :data:`UNKNOWN_MONTH`."""
-    return F.coalesce(F.substring(F.to_date(moment).cast("string"), 1, 7), F.lit(UNKNOWN_MONTH))
+    year, month = F.lpad(F.year(moment), 4, "0"), F.lpad(F.month(moment), 2, "0")
+    return F.coalesce(F.concat(year, F.lit("-"), month), F.lit(UNKNOWN_MONTH))
 
 
 def is_calendar_month(label: Column | str) -> Column:

@@ -87,7 +87,7 @@ def _settle(
     points: np.ndarray, weights: np.ndarray, centres: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lloyd's iterations for all starts at once: centres, labels and squared error per start."""
-    numbers = np.arange(centres.shape[1])[:, None]
+    points, numbers = np.ascontiguousarray(points), np.arange(centres.shape[1])[:, None]
     norms = (points**2).sum(axis=1)
     labels = None
     for _ in range(_MAX_ITERATIONS):

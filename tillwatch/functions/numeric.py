@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +17,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def all_known(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def at_least(value: Column, floor: float) -> Column:
     """The value raised to a floor. Unlike ``greatest``, an unknown value stays unknown."""
     return F.when(value < floor, floor).otherwise(value)

@@ -1,18 +1,17 @@
-"""Turning columns into rows."""
+"""Turning sets of expressions into rows."""
 
 from __future__ import annotations
 
 from collections.abc import Hashable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def rows_from(label_column: str, rows: Mapping[Hashable, Mapping[str, Column]]) -> Column:
     """An array with one struct per labelled set of expressions, ready for ``inline``.
 
-    Unlike ``unpivot`` it carries several values per row, and it can wrap aggregates, which gives
-    one row per label even when the input is empty.
+    Unlike ``unpivot`` it carries several values per row.
     """
     return F.array(
         *(
@@ -20,3 +19,20 @@ def rows_from(label_column: str, rows: Mapping[Hashable, Mapping[str, Column]])
             for label, values in rows.items()
         )
     )
+
+
+def aggregate_into_rows(
+    table: DataFrame, label_column: str, rows: Mapping[Hashable, Mapping[str, Column]]
+) -> DataFrame:
+    """One row per labelled set of aggregates, all from one scan and even of an empty table."""
+    return table.agg(rows_from(label_column, rows).alias("rows")).select(F.inline("rows"))
+
+
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns through a generator, which Spark treats as a step of its own.
+
+    As plain projections they would be copied into every filter on them, and be compiled into one
+    method too long for the JVM to optimise.
+    """
+    named = (value.alias(name) for name, value in columns.items())
+    return rows.select("*", F.inline(F.array(F.struct(*named))))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import functools
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+# Unicode has no other forms of ASCII characters beyond its first two planes.
+_VARIANT_CODE_POINTS = range(0x80, 0x20000)
 
 
 def folded(text: Column | str) -> Column:
@@ -13,15 +17,23 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
-def width_folded(text: Column | str) -> Column:
-    """:func:`folded` after Unicode NFKC, which turns full-width letters into plain ones.
+def reads_as(text: Column, word: str) -> Column:
+    """Whether the text is an ASCII word once it is put in Unicode form NFKC and :func:`folded`.
 
-    Spark has no NFKC, so this runs in Python: apply it to aggregated rows. It is marked as
-    non-deterministic only so that a filter on it is not pushed back down to the raw rows.
+    Spark has no NFKC. But only characters that stand for a piece of the word can matter, such as
+    its full-width letters, and those are few enough to replace with built-in functions.
     """
-
-    @F.pandas_udf(StringType())
-    def compatibility_form(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFKC")
-
-    return folded(compatibility_form.asNondeterministic()(text))
+    word = word.lower()
+    forms = {form: plain for form, plain in _ascii_variants().items() if plain in f" {word} "}
+    letters = {form: plain for form, plain in forms.items() if len(plain) == 1}
+    text = F.translate(text, "".join(letters), "".join(letters.values()))
+    for ligature in sorted(forms.keys() - letters.keys()):
+        text = F.replace(text, F.lit(ligature), F.lit(forms[ligature]))
+    return folded(text) == word
+
+
+@functools.cache
+def _ascii_variants() -> dict[str, str]:
+    """Every other character that NFKC turns into ASCII, with that text in lower case."""
+    pairs = ((form, unicodedata.normalize("NFKC", form)) for form in map(chr, _VARIANT_CODE_POINTS))
+    return {form: plain.lower() for form, plain in pairs if plain.isascii()}

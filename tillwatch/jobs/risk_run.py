@@ -6,8 +6,9 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.centroids import NEUTRAL_RISK
+from tillwatch.functions.centroids import NEUTRAL_RISK, RISK_FEATURES
 from tillwatch.jobs.feature_build import stored_employee_features
 from tillwatch.operators import clustering, evaluation, labels, patterns, peers, scoring
 from tillwatch.settings import EXCEPTION_RATES, PATTERN_COUNTS, Settings
@@ -24,6 +25,9 @@ TERMINAL_RISK = "pos_risk"
 PATTERN_REPORT = "repeat_patterns"
 FEATURES = "employee_features"
 
+# A run's summary names this many of the most missed kinds of fraud.
+REPORTED_FRAUD_TYPES = 100
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -56,8 +60,13 @@ class RiskRun:
 def score_features(
     features: DataFrame, settings: Settings = Settings(), decimals: int | None = None
 ) -> DataFrame:
-    """Compare with peers, cluster and score, using whichever metrics the features have."""
-    model = clustering.fit_clusters(features, settings.clusters)
+    """Compare with peers, cluster and score, using whichever metrics the features have.
+
+    With too few of them to tell risky clusters from others, cluster risk is neutral.
+    """
+    present = set(settings.clusters.features) & set(features.columns)
+    can_rank_clusters = len(present) >= RISK_FEATURES
+    model = clustering.fit_clusters(features, settings.clusters) if can_rank_clusters else None
     compared = peers.with_peer_comparisons(features, EXCEPTION_RATES, percentiles=["refund_rate"])
     clustered = clustering.with_clusters(compared, model).fillna({"cluster_risk": NEUTRAL_RISK})
     return scoring.with_risk_score(clustered, settings.weights, settings.bands, decimals)
@@ -118,8 +127,9 @@ def tune_threshold(risk: DataFrame, cases: DataFrame, settings: Settings = Setti
     edge = settings.bands.high
     missed = {}
     if "fraud_type" in cases.columns:
-        by_type = evaluation.missed_fraud_types(risk, cases, edge).orderBy("fraud_type")
-        missed = {row.fraud_type: row.missed_rows for row in by_type.collect()}
+        by_type = evaluation.missed_fraud_types(risk, cases, edge)
+        ranked = by_type.orderBy(F.desc("missed_rows"), "fraud_type")
+        missed = {row.fraud_type: row.missed_rows for row in ranked.take(REPORTED_FRAUD_TYPES)}
     errors = evaluation.error_totals(evaluation.misclassified(labelled, edge))
     return Tuning(None, errors=errors, missed_fraud_types=missed)
 
@@ -135,7 +145,7 @@ def run_scoring(inputs: Inputs, output: str, settings: Settings = Settings()) ->
 
 
 def run_from_sale_lines(inputs: Inputs, output: str, settings: Settings = Settings()) -> RiskRun:
-    """Build and store the features, or reuse them after a stop, then :func:`run_scoring` on them."""
+    """Build and store the features, or reuse them after a stop, and score and publish them."""
     _check_side_inputs(inputs)
     features = stored_employee_features(inputs, f"{output}/{FEATURES}", settings.features)
     return _score_and_publish(require_rows(features, FEATURES), inputs, output, settings)

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +97,8 @@ def measure_scalings(rows: DataFrame, features: Sequence[str], key: str | None =
     parts = (F.array(*map(part, values)) for part in (F.avg, F.stddev_pop, F.min, F.max))
     grouped = rows.groupBy(key) if key else rows.groupBy()
     scalings = {}
-    for *label, count, means, deviations, lows, highs in grouped.agg(F.count("*"), *parts).collect():
+    measured = grouped.agg(F.count("*"), *parts).collect()
+    for *label, count, means, deviations, lows, highs in measured:
         if not count:
             continue
         if not np.isfinite([lows, highs]).all():
@@ -110,7 +113,7 @@ def with_coordinates(rows: DataFrame, scalings: Sequence[Scaling]) -> DataFrame:
     """Add the standardised coordinates, by the one scaling or by that of the row's model."""
     features = scalings[0].features
     figures = [np.concatenate([scaling.means, scaling.divisors]) for scaling in scalings]
-    model = F.col(MODEL) if len(scalings) > 1 else F.lit(0)
+    model = F.col(MODEL) if MODEL in rows.columns else F.lit(0)
     coordinates = (
         f"(coalesce({name}, 0) - _scaling[{i}]) / _scaling[{len(features) + i}] AS {axis}"
         for i, (name, axis) in enumerate(zip(features, kmeans.axes(len(features)), strict=True))
@@ -124,7 +127,8 @@ def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     unit = Scaling(tuple(features), 0, np.zeros(len(features)), np.ones(len(features)))
     scaling = measure_scalings(rows, features).get(None, unit)
     names = zip(kmeans.axes(len(features)), features, strict=True)
-    return with_coordinates(rows, [scaling]).withColumnsRenamed({x: f"{n}_scaled" for x, n in names})
+    scaled = with_coordinates(rows, [scaling])
+    return scaled.withColumnsRenamed({axis: f"{name}_scaled" for axis, name in names})
 
 
 @contextmanager
@@ -173,11 +177,30 @@ def fit_variants(rows: DataFrame, variants: Sequence[ClusterOptions]) -> list[Cl
     return fit_models(rows, [scaling], variants) if scaling else []
 
 
-def fit_clusters(rows: DataFrame, options: ClusterOptions = ClusterOptions()) -> ClusterModel | None:
+def fit_clusters(
+    rows: DataFrame, options: ClusterOptions = ClusterOptions()
+) -> ClusterModel | None:
     """A settled k-means model of the rows, or None without rows or features."""
     return next(iter(fit_variants(rows, [options])), None)
 
 
+def fit_clusters_with_mllib(
+    rows: DataFrame, options: ClusterOptions = ClusterOptions()
+) -> ClusterModel | None:
+    """A model whose centres come from MLlib's k-means, as a second opinion on the default fit.
+
+    MLlib takes a single start, and which one depends on how the rows are partitioned.
+    """
+    scaling = measure_scalings(rows, options.features).get(None)
+    if scaling is None:
+        return None
+    solver = KMeans(k=options.count, seed=options.seed, maxIter=options.max_iterations)
+    with _cached_points(rows, [scaling]) as points:
+        vectors = points.select(array_to_vector(F.array(*points.columns)).alias("features"))
+        centres = np.array(solver.fit(vectors).clusterCenters())
+        return ClusterModel(scaling, kmeans.iterate(points, [centres])[0])
+
+
 def fit_reproducible_clusters(
     rows: DataFrame,
     options: ClusterOptions = ClusterOptions(),

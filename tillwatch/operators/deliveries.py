@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.distributed.joins import join_summary
 from tillwatch.distributed.ordering import top_per_group
 from tillwatch.functions.numeric import sum_or_zero
 from tillwatch.functions.signals import is_exception
 from tillwatch.operators.features import aggregate_by_month
 from tillwatch.settings import EMPLOYEE_MONTH
-from tillwatch.sources.workspace import materialize
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
@@ -21,20 +19,21 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return top_per_group(lines, ["transaction_id"], [F.desc("received_at")])
 
 
-def current_lines_where(lines: DataFrame, test: Column, columns: Sequence[Column | str]) -> DataFrame:
+def current_lines_where(
+    lines: DataFrame, test: Column, columns: Sequence[Column | str]
+) -> DataFrame:
     """``transaction_id`` and the given columns of the current lines that pass a selective test.
 
     Rather than sorting all deliveries, this takes the few that pass and then checks, by id and
     arrival time alone, that no later delivery has replaced them.
     """
-    delivery = ["transaction_id", "received_at"]
-    candidates = materialize(current_lines(lines.where(test).select(*delivery, *columns)))
-    latest = (
-        join_summary(lines, candidates.select("transaction_id"), "transaction_id", "left_semi")
-        .groupBy("transaction_id")
-        .agg(F.max("received_at").alias("received_at"))
+    candidates = current_lines(lines.where(test).select("transaction_id", "received_at", *columns))
+    latest = lines.groupBy("transaction_id").agg(F.max("received_at").alias("last_received_at"))
+    return (
+        candidates.join(latest, "transaction_id")
+        .where(F.col("received_at") >= F.col("last_received_at"))
+        .drop("received_at", "last_received_at")
     )
-    return candidates.join(latest, delivery, "left_semi").drop("received_at")
 
 
 def redelivery_impact(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.distributed.ordering import running_totals
 from tillwatch.functions.numeric import floor_div, or_zero, share
-from tillwatch.functions.reshape import rows_from
+from tillwatch.functions.reshape import aggregate_into_rows, rows_from
 from tillwatch.operators.labels import FOLDS, confirmed, fold_of, with_label
 from tillwatch.operators.scoring import HIGH, MONITOR, SCORE_DECIMALS
 from tillwatch.settings import Targets
@@ -26,7 +26,11 @@ DETECTION_RATES = ("precision", "recall", "fpr")
 def detection_rates() -> dict[str, Column]:
     """Precision, recall and false-positive rate from the confusion counts; 0 when undefined."""
     tp, fp, fn, tn = map(F.col, CONFUSION)
-    return {"precision": share(tp, tp + fp), "recall": share(tp, tp + fn), "fpr": share(fp, fp + tn)}
+    return {
+        "precision": share(tp, tp + fp),
+        "recall": share(tp, tp + fn),
+        "fpr": share(fp, fp + tn),
+    }
 
 
 def _confusion(tp: Column, fp: Column, positives: Column, negatives: Column) -> dict[str, Column]:
@@ -104,7 +108,9 @@ def lowest_threshold(
 ) -> DataFrame:
     """Per key, or once: whether a threshold was ``found``, and the lowest with its figures."""
     best = F.min(F.when(qualifies, F.struct("threshold", *figures))).alias("best")
-    return curve.groupBy(*keys).agg(best).select(*keys, F.isnotnull("best").alias("found"), "best.*")
+    # The first row of a curve keeps its key in the result when none of its rows qualifies.
+    lowest = curve.where(qualifies | (F.col("score_rank") == 1)).groupBy(*keys).agg(best)
+    return lowest.select(*keys, F.isnotnull("best").alias("found"), "best.*")
 
 
 def best_threshold(labelled: DataFrame, targets: Targets = Targets()) -> DataFrame:
@@ -172,7 +178,7 @@ def ranking_quality(labelled: DataFrame, signals: Mapping[str, str]) -> DataFram
             "roc_auc": F.sum(own_weight * outranked),
             "average_precision": F.sum(own_weight * F.col("precision")),
         }
-    return curve.agg(rows_from("signal", figures).alias("rows")).select(F.inline("rows"))
+    return aggregate_into_rows(curve, "signal", figures)
 
 
 def cross_validated_threshold(
@@ -193,10 +199,11 @@ def cross_validated_threshold(
         _class_counts(labelled, [fold_of(labelled, folds).alias("home_fold")])
         .withColumn("fold", F.explode(F.lit(list(range(folds)))))
         .groupBy("fold", "threshold")
-        .agg(*(amount.alias(name) for name, amount in amounts.items()))
+        .agg(F.lit(1).alias("scores"), *(amount.alias(name) for name, amount in amounts.items()))
     )
     curve = (
-        running_totals(counts, ["fold"], [F.desc("threshold")], list(amounts))
+        running_totals(counts, ["fold"], [F.desc("threshold")], ["scores", *amounts])
+        .withColumnRenamed("running_scores", "score_rank")
         .where("total_test_positives + total_test_negatives > 0")
         .withColumns(_running_confusion("train_positives", "train_negatives"))
         .withColumns(detection_rates())

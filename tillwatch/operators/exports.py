@@ -6,15 +6,17 @@ is spread over as many tasks as its lines are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.joins import join_summary
 from tillwatch.distributed.ordering import top_per_group
-from tillwatch.functions.csv_fields import parse_field, split_fields, unless_missing
+from tillwatch.functions.csv_fields import parse_field, split_fields, unless_missing, unquoted
+from tillwatch.functions.reshape import computed_once
 from tillwatch.sources.schemas import FEATURE_INPUT_COLUMNS, TILL_COLUMNS
 from tillwatch.sources.workspace import materialize
 
@@ -22,6 +24,10 @@ LINE_KEY = ["file_name", "line_no"]
 ACCEPTED = "ok"
 
 _REQUIRED = ["transaction_id", *FEATURE_INPUT_COLUMNS]
+_COLUMNS_OF = {
+    kind: [name for name in TILL_COLUMNS if TILL_COLUMNS[name] == kind]
+    for kind in TILL_COLUMNS.values()
+}
 
 
 def _is_header() -> Column:
@@ -39,27 +45,19 @@ def parse_exports(export_lines: DataFrame) -> DataFrame:
     column, ``shape`` for broken quoting or the wrong number of fields, and ``value`` for a missing
     id or a field that is no value of its type. Such lines keep their ``line_text`` instead.
     """
-    lines = export_lines.where(_is_data())
-    with_layout = join_summary(lines, _layouts(export_lines), "file_name")
-    split = with_layout.withColumn("fields", split_fields(F.col("line_text")))
-    texts = split.withColumns(
-        {
-            f"{name}_text": unless_missing(F.expr(f"get(fields, positions[{index}])"))
-            for index, name in enumerate(TILL_COLUMNS)
-        }
-    )
-    typed = texts.withColumns(
-        {name: parse_field(F.col(f"{name}_text"), kind) for name, kind in TILL_COLUMNS.items()}
-    )
-    unreadable = reduce(or_, (F.isnotnull(f"{n}_text") & F.isnull(n) for n in TILL_COLUMNS))
+    lines = export_lines.where(_is_data()).join(_layouts(export_lines), "file_name", "left")
+    lines = computed_once(lines, {"fields": split_fields(F.col("line_text"))})
+    for kind, names in _COLUMNS_OF.items():
+        lines = _with_values(lines, kind, names)
+    readable = F.isnotnull("transaction_id") & F.least(*(f"{k}_readable" for k in _COLUMNS_OF))
     status = (
         F.when(F.isnull("width"), "header")
         .when(~F.array_size("fields").eqNullSafe(F.col("width")), "shape")
-        .when(F.isnull("transaction_id") | unreadable, "value")
+        .when(~readable, "value")
         .otherwise(ACCEPTED)
     )
     accepted = F.col("status") == ACCEPTED
-    return typed.withColumn("status", status).select(
+    return lines.withColumn("status", status).select(
         *LINE_KEY,
         "status",
         *(F.when(accepted, F.col(name)).alias(name) for name in TILL_COLUMNS),
@@ -67,17 +65,29 @@ def parse_exports(export_lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_values(lines: DataFrame, kind: str, names: Sequence[str]) -> DataFrame:
+    """Add the columns of one type, and whether each of their fields is missing or a value."""
+    texts = {name: f"{name}_text" for name in names}
+    lines = lines.withColumns({text: F.get("fields", f"{n}_position") for n, text in texts.items()})
+    for clean in (unquoted, unless_missing):
+        lines = lines.withColumns({text: clean(F.col(text)) for text in texts.values()})
+    lines = computed_once(lines, {n: parse_field(F.col(text), kind) for n, text in texts.items()})
+    readable = reduce(and_, (F.isnotnull(n) | F.isnull(text) for n, text in texts.items()))
+    return lines.withColumn(f"{kind}_readable", readable)
+
+
 def _layouts(export_lines: DataFrame) -> DataFrame:
-    """Per file with a usable header: its ``width``, and each column's position or -1."""
-    names = F.col("names")
-    positions = F.transform(
-        F.lit(list(TILL_COLUMNS)), lambda name: F.array_position(names, name).cast("int") - 1
+    """Per header: its ``width`` if it is usable, and each column's position in it or -1."""
+    headers = computed_once(
+        export_lines.where(_is_header()),
+        {"names": F.transform(split_fields(F.col("line_text")), unquoted)},
     )
-    return (
-        export_lines.where(_is_header())
-        .select("file_name", split_fields(F.col("line_text")).alias("names"))
-        .where(F.array_size(F.array_except(F.lit(_REQUIRED), names)) == 0)
-        .select("file_name", F.array_size(names).alias("width"), positions.alias("positions"))
+    is_usable = F.array_size(F.array_except(F.lit(_REQUIRED), "names")) == 0
+    positions = {name: F.array_position("names", name).cast("int") - 1 for name in TILL_COLUMNS}
+    return headers.select(
+        "file_name",
+        F.when(is_usable, F.array_size("names")).alias("width"),
+        *(position.alias(f"{name}_position") for name, position in positions.items()),
     )
 
 

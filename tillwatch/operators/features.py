@@ -113,7 +113,9 @@ def recent_months(count: int) -> WindowSpec:
 
 
 def with_rolling_sums(
-    monthly: DataFrame, months: int = FeatureRules.rolling_months, measures: Sequence[str] = MEASURES
+    monthly: DataFrame,
+    months: int = FeatureRules.rolling_months,
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Add each measure's sum over the recent months, skipping those in which it is unknown."""
     window = recent_months(months)

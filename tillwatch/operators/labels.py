@@ -19,13 +19,17 @@ def confirmed(labels: DataFrame) -> DataFrame:
     return labels.where((F.col("ground_truth") == 1) & F.isnotnull("employee_id"))
 
 
+def offenders(labels: DataFrame) -> DataFrame:
+    """One row, with ``label`` 1, per employee who has a confirmed case."""
+    return confirmed(labels).select("employee_id", F.lit(1).alias("label")).distinct()
+
+
 def with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``label``: 1 if any case of the employee was confirmed, else 0.
+    """Add ``label`` to employees or employee-months: 1 for offenders, else 0.
 
     Cleared, open and unlabelled employees all count as 0, and repeated labels never add rows.
     """
-    offenders = confirmed(labels).select("employee_id", F.lit(1).alias("label")).distinct()
-    return rows.join(offenders, "employee_id", "left").fillna(0, subset=["label"])
+    return rows.join(offenders(labels), "employee_id", "left").fillna({"label": 0})
 
 
 def fold_of(rows: DataFrame, folds: int = FOLDS) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.ordering import top_per_group
+from tillwatch.distributed.quantiles import few_partials
 from tillwatch.functions import signals
 from tillwatch.functions.numeric import sum_or_zero
 from tillwatch.operators.features import aggregate_by_month
@@ -48,6 +49,7 @@ def refund_quantiles(
     sketch = F.percentile_approx("refund_amount", [p / 100 for p in percents], accuracy)
     return (
         lines.where(signals.is_exception("refund") & F.isnotnull("refund_amount"))
+        .transform(few_partials)
         .groupBy("store_id")
         .agg(
             F.count("*").alias("refund_count"),

@@ -32,7 +32,7 @@ def high_risk_employees(scored: DataFrame, bands: Bands = Bands()) -> DataFrame:
 def case_lines(
     lines: DataFrame, suspects: DataFrame, rules: FeatureRules = FeatureRules()
 ) -> DataFrame:
-    """The current suspicious lines of the suspects, once per pattern, with the suspects' columns."""
+    """The suspects' current suspicious lines, once per pattern, with the suspects' columns."""
     evidence = ["store_id", "pos_terminal_id", "transaction_timestamp", "till_note"]
     columns = ["employee_id", signals.pattern_names(rules).alias("patterns"), *evidence]
     current = current_lines_where(lines, signals.is_suspicious(rules), columns)
@@ -110,7 +110,7 @@ def band_transitions(scored: DataFrame) -> DataFrame:
     """How often employees move from one band to another between consecutive calendar months."""
     in_order = Window.partitionBy("employee_id").orderBy("month")
     moves = (
-        scored.select("employee_id", month_number("year_month").alias("month"), _band().alias("band"))
+        scored.withColumns({"month": month_number("year_month"), "band": _band()})
         .select(
             F.lag("band").over(in_order).alias("from_band"),
             F.col("band").alias("to_band"),
@@ -164,4 +164,4 @@ def score_drift(scored: DataFrame, bins: int = 10) -> DataFrame:
         own = (F.col(name) + 0.5) / (F.col("row_count") + bins / 2)
         usual = (count + 0.5) / (all_rows + bins / 2)
         terms.append((own - usual) * F.log(own / usual))
-    return months.select("year_month", "row_count", "mean_score", sum(terms).alias("stability_index"))
+    return months.withColumn("stability_index", sum(terms)).drop(*names)

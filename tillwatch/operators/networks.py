@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.distributed.components import connected_components
 from tillwatch.distributed.joins import join_summary
 from tillwatch.functions.signals import is_suspicious
-from tillwatch.operators.labels import with_label
+from tillwatch.operators.labels import offenders
 from tillwatch.settings import FeatureRules
 from tillwatch.sources.workspace import materialize
 
@@ -61,7 +61,8 @@ def propagate_risk(
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     weighted = lines.dropna(subset=_LINK).groupBy(*_LINK).agg(F.count("*").alias("weight"))
-    links = materialize(with_label(weighted, labels))
+    labelled = join_summary(weighted, offenders(labels), "employee_id")
+    links = materialize(labelled.fillna({"label": 0}))
     mean_exposure = F.sum(F.col("weight") * F.col("exposure")) / F.sum("weight")
     blended = F.max("label") * own_weight + mean_exposure * (1 - own_weight)
 

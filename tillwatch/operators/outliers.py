@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.groups import Groups, transform_groups
-from tillwatch.distributed.quantiles import SKETCH_ACCURACY, exact_quantiles
+from tillwatch.distributed.quantiles import SKETCH_ACCURACY, exact_quantiles, few_partials
 from tillwatch.functions.calendar import is_calendar_month
 from tillwatch.functions.numeric import flag, or_zero, zscore
-from tillwatch.functions.reshape import rows_from
+from tillwatch.functions.reshape import aggregate_into_rows, rows_from
 from tillwatch.operators.peers import with_peer_statistics
 from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTION_RATES, PEER_METRICS, OutlierRules
 from tillwatch.sources.workspace import materialize
@@ -43,7 +43,7 @@ def with_outlier_flags(compared: DataFrame, rules: OutlierRules = OutlierRules()
     the chain-wide fences and ``_outlier_pct`` the top of the peer group. A rule whose input column
     is absent is skipped.
     """
-    metrics = [name.removesuffix("_zscore") for name in compared.columns if name.endswith("_zscore")]
+    metrics = [c.removesuffix("_zscore") for c in compared.columns if c.endswith("_zscore")]
     fences = exact_fences(compared, [m for m in metrics if m in compared.columns], rules)
     return compared.withColumns(_outlier_flags(compared.columns, metrics, fences, rules))
 
@@ -51,7 +51,7 @@ def with_outlier_flags(compared: DataFrame, rules: OutlierRules = OutlierRules()
 def flag_outliers(
     features: DataFrame, metrics: Sequence[str] = PEER_METRICS, rules: OutlierRules = OutlierRules()
 ) -> DataFrame:
-    """Compare the metrics that exist with store peers, and add :func:`with_outlier_flags`' flags."""
+    """Compare the metrics that exist with store peers, and flag them by all three rules."""
     metrics = [metric for metric in metrics if metric in features.columns]
     fences = exact_fences(features, metrics, rules)
     compared = with_peer_statistics(features, metrics, {f"{m}_percentile": m for m in metrics})
@@ -88,13 +88,13 @@ def quartile_fences(
         }
         for metric, fence in exact_fences(features, metrics, rules).items()
     }
-    return features.agg(rows_from("metric", figures).alias("rows")).select(F.inline("rows"))
+    return aggregate_into_rows(features, "metric", figures)
 
 
 def approximate_quartile_fences(
     features: DataFrame, metrics: Sequence[str] = PEER_METRICS, rules: OutlierRules = OutlierRules()
 ) -> DataFrame:
-    """Quartiles and fences from a single scan, with the quartiles within 0.0001 in rank."""
+    """Quartiles and fences from a single scan, with the quartiles within 0.0005 in rank."""
     figures = {
         metric: {
             "value_count": F.count(metric),
@@ -103,7 +103,7 @@ def approximate_quartile_fences(
         for metric in metrics
     }
     fences = _fences(F.col("quartiles")[0], F.col("quartiles")[1], rules)
-    sketched = features.agg(rows_from("metric", figures).alias("rows")).select(F.inline("rows"))
+    sketched = aggregate_into_rows(few_partials(features), "metric", figures)
     return sketched.withColumns(fences).drop("quartiles")
 
 
@@ -200,7 +200,7 @@ def trimmed_baselines(
             falls_out[f"_out_{m}"] = _is_beyond(score, rules)
         for number in range(1, max_passes + 1):
             marks = {out: F.coalesce(out, F.when(test, number)) for out, test in falls_out.items()}
-            rows = groups.with_aggregates(rows, statistics).withColumns(marks).drop(*statistics)
+            rows = groups.with_statistics(rows, statistics, {}).withColumns(marks).drop(*statistics)
         return rows
 
     placed = features.where(F.isnotnull("store_id")).select("store_id", *metrics)

@@ -11,9 +11,9 @@ from tillwatch.distributed.joins import join_summary
 from tillwatch.distributed.ordering import top_per_group
 from tillwatch.functions import signals
 from tillwatch.functions.calendar import MICROS_PER_MINUTE, month_number, wall_micros
-from tillwatch.functions.numeric import floor_div, or_zero
+from tillwatch.functions.numeric import all_known, floor_div, or_zero
 from tillwatch.functions.reshape import rows_from
-from tillwatch.functions.text import width_folded
+from tillwatch.functions.text import reads_as
 from tillwatch.operators.deliveries import current_lines_where
 from tillwatch.operators.features import aggregate_by_month
 from tillwatch.settings import PATTERN_COUNTS, PATTERNS, FeatureRules
@@ -128,7 +128,7 @@ def pattern_streaks(features: DataFrame, least_months: int = 3) -> DataFrame:
 def refund_bursts(lines: DataFrame, least_refunds: int = 3, span_minutes: int = 60) -> DataFrame:
     """Current no-receipt refunds that complete a burst by one employee within the span."""
     moment = ["employee_id", "transaction_timestamp"]
-    test = signals.is_refund_no_receipt() & F.isnotnull(moment[0]) & F.isnotnull(moment[1])
+    test = signals.is_refund_no_receipt() & all_known(moment)
     refunds = materialize(current_lines_where(lines, test, [*moment, "refund_amount"]))
     moments = refunds.groupBy(*moment).agg(
         F.count("*").alias("refunds"), F.sum("refund_amount").alias("amount")
@@ -181,7 +181,8 @@ def discount_rule_comparison(lines: DataFrame, rules: FeatureRules = FeatureRule
         .otherwise("neither")
     )
     return (
-        lines.groupBy("store_id", "payment_type")
+        lines.where(reads_as(spelling, rules.cash_label))
+        .groupBy("store_id", "payment_type")
         .agg(
             counted_by.alias("counted_by"),
             F.count("*").alias("line_count"),
@@ -189,7 +190,6 @@ def discount_rule_comparison(lines: DataFrame, rules: FeatureRules = FeatureRule
             F.count_if(net).alias("net_count"),
             F.count_if(gross & net).alias("both_count"),
         )
-        .where(width_folded(spelling) == rules.cash_label.lower())
     )
 
 

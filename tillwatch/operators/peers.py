@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.distributed import moments
-from tillwatch.distributed.groups import Groups, transform_groups
+from tillwatch.distributed.groups import with_group_statistics
 from tillwatch.distributed.joins import join_summary
-from tillwatch.distributed.quantiles import sketch_cuts
+from tillwatch.distributed.quantiles import few_partials, sketch_cuts
 from tillwatch.functions.calendar import is_calendar_month
-from tillwatch.functions.numeric import double_array, or_zero, slice_number, zscore
+from tillwatch.functions.numeric import all_known, double_array, or_zero, slice_number, zscore
 from tillwatch.functions.text import folded
 from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTION_RATES, LATE_NIGHT_METRIC, PEER_METRICS
 from tillwatch.sources.workspace import materialize
@@ -42,24 +42,17 @@ def with_peer_statistics(
     if undefined) and ``_zscore``. ``percentiles`` maps new columns to the metrics they rank, with
     ties at their average rank. Unknown values are nobody's peers, and a null key has no peers.
     """
-
-    def compare(groups: Groups) -> DataFrame:
-        return groups.with_percentiles(_with_zscores(groups, zscores), percentiles or {})
-
-    return transform_groups(rows, peer_keys, identity, compare)
-
-
-def _with_zscores(groups: Groups, metrics: Sequence[str]) -> DataFrame:
     parts = {"avg": F.avg, "min": F.min, "max": F.max, "std": F.stddev_samp}
-    aggregates = {f"_{part}_{m}": measure(m) for m in metrics for part, measure in parts.items()}
-    has_peers = groups.has_group()
+    aggregates = {f"_{part}_{m}": measure(m) for m in zscores for part, measure in parts.items()}
+    has_peers = all_known(peer_keys)
     results = {}
-    for m in metrics:
+    for m in zscores:
         mean = moments.steady_mean(f"_avg_{m}", f"_min_{m}", f"_max_{m}")
         results[f"{m}_store_mean"] = F.when(has_peers, or_zero(mean))
         results[f"{m}_store_std"] = F.when(has_peers, or_zero(f"_std_{m}"))
         results[f"{m}_zscore"] = zscore(F.col(m), mean, f"_std_{m}")
-    return groups.with_aggregates(groups.rows, aggregates).withColumns(results).drop(*aggregates)
+    measured = with_group_statistics(rows, peer_keys, identity, aggregates, percentiles or {})
+    return measured.withColumns(results).drop(*aggregates)
 
 
 def with_peer_comparisons(
@@ -93,14 +86,10 @@ def role_region_percentiles(
     described = [*EMPLOYEE_MONTH, "peer_role", "peer_region"]
     rows = features.join(roles, "employee_id", "left").join(regions, "store_id", "left")
     percentiles = {f"{name}_percentile": name for name in metrics}
-
-    def rank(groups: Groups) -> DataFrame:
-        counted = groups.with_aggregates(groups.rows, {"peer_count": F.count("*")})
-        return groups.with_percentiles(counted, percentiles)
-
     keys = ["peer_role", "peer_region", "year_month"]
     rows = materialize(rows.select(*described, *metrics))
-    ranked = transform_groups(rows, keys, EMPLOYEE_MONTH, rank)
+    size = {"peer_count": F.count("*")}
+    ranked = with_group_statistics(rows, keys, EMPLOYEE_MONTH, size, percentiles)
     return ranked.select(*described, "peer_count", *percentiles)
 
 
@@ -111,7 +100,7 @@ def approximate_chain_percentiles(
 
     A sketch supplies evenly spaced values; a row is ranked among those, so nothing is shuffled.
     """
-    sketches = features.agg(
+    sketches = few_partials(features).agg(
         *(F.struct(F.count(m), sketch_cuts(m, resolution)).alias(m) for m in metrics)
     ).first()
 

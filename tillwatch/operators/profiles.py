@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwatch.distributed.joins import broadcast_if_small
 from tillwatch.functions.numeric import or_zero
 from tillwatch.operators import evaluation, scoring
 from tillwatch.sources.schemas import PROFILES
@@ -68,8 +69,7 @@ def best_thresholds(labelled_components: DataFrame, profiles: Sequence[Row]) ->
     targets = small_table(labelled_components.sparkSession, profiles, PROFILES.ddl)
     scored = profile_scores(labelled_components, profiles)
     curve = evaluation.threshold_curve(scored.withColumn("risk_score", or_zero("risk_score")), key)
-    candidates = curve.join(F.broadcast(targets), key)
-    # The bare profiles never qualify; they keep a profile in the result when nothing was scored.
-    candidates = candidates.unionByName(targets, allowMissingColumns=True)
+    candidates = curve.join(broadcast_if_small(targets, len(profiles)), key)
     qualifies = evaluation.meets(F.col("target_recall"), F.col("target_fpr"))
-    return evaluation.lowest_threshold(candidates, qualifies, key, evaluation.DETECTION_RATES)
+    lowest = evaluation.lowest_threshold(candidates, qualifies, key, evaluation.DETECTION_RATES)
+    return targets.select(*key).join(lowest, key, "left").fillna({"found": False})

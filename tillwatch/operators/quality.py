@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numeric import or_zero, sum_or_zero
-from tillwatch.functions.reshape import rows_from
+from tillwatch.functions.numeric import all_known, sum_or_zero
+from tillwatch.functions.reshape import aggregate_into_rows, computed_once
 from tillwatch.sources.readers import quoted, require_columns
 
-# Size of the distinct-count sketches, as a power of two: about 0.4% standard error.
-_SKETCH_BITS = 16
+# Size of the distinct-count sketches, as a power of two: about 0.8% standard error.
+_SKETCH_BITS = 14
+
+# The sketches of all scan tasks are merged in this many groups before they meet in one.
+_MERGE_GROUPS = 512
 
 
 def check_keys(
@@ -23,8 +26,7 @@ def check_keys(
     Both checks count before they shuffle or join, so a key with very many rows costs one row.
     """
     require_columns(rows, name, dict.fromkeys([*key, foreign_key]))
-    copies = F.col("count")
-    has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
+    copies, has_null = F.col("count"), ~all_known(key)
     keys = rows.groupBy(*key).count().select(
         copies.alias("rows"),
         F.when(has_null, copies).alias("null_keys"),
@@ -65,16 +67,27 @@ def size_and_example(rows: DataFrame) -> DataFrame:
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, from one scan: missing values, and an estimate of the distinct other ones."""
-    figures = {}
-    for name in rows.columns:
-        value = F.col(quoted(name))
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        figures[name] = {
-            "row_count": F.count("*"),
-            "missing_count": F.count("*") - F.count(value),
-            "distinct_estimate": or_zero(F.hll_sketch_estimate(sketch)),
+    values = {f"_hash{i}": F.col(quoted(name)) for i, name in enumerate(rows.columns)}
+    hashes = {name: F.when(value.isNotNull(), F.xxhash64(value)) for name, value in values.items()}
+    partials = (
+        computed_once(rows, hashes)
+        .withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(
+            F.count("*").alias("rows"),
+            *(F.count(hashed).alias(f"{hashed}_count") for hashed in hashes),
+            *(F.hll_sketch_agg(hashed, _SKETCH_BITS).alias(hashed) for hashed in hashes),
+        )
+    )
+    figures = {
+        name: {
+            "row_count": sum_or_zero("rows"),
+            "missing_count": sum_or_zero(F.col("rows") - F.col(f"{hashed}_count")),
+            "distinct_estimate": F.hll_sketch_estimate(F.hll_union_agg(hashed)),
         }
-    return rows.agg(rows_from("column_name", figures).alias("rows")).select(F.inline("rows"))
+        for name, hashed in zip(rows.columns, hashes, strict=True)
+    }
+    return aggregate_into_rows(partials, "column_name", figures)
 
 
 def dropped_lines(lines: DataFrame, employees: DataFrame, stores: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def _total(terms: Iterable[Column]) -> Column:
 
 def band_of(score: Column, moderate: Column | float, high: Column | float) -> Column:
     """The band of a score by its edges alone; null for an unknown score."""
-    return F.when(score >= high, HIGH).when(score >= moderate, MODERATE).when(score < moderate, MONITOR)
+    raised = F.when(score >= high, HIGH).when(score >= moderate, MODERATE)
+    return raised.when(score.isNotNull(), MONITOR)
 
 
 def is_on_scale(score: Column) -> Column:

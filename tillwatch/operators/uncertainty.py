@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.distributed.kmeans import MODEL
 from tillwatch.functions.numeric import or_zero
-from tillwatch.functions.reshape import rows_from
+from tillwatch.functions.reshape import aggregate_into_rows
 from tillwatch.operators import clustering
 from tillwatch.operators.evaluation import CONFUSION, detection_rates
 from tillwatch.operators.peers import with_peer_comparisons
@@ -66,7 +66,7 @@ def detection_intervals(
         }
         for name, rate in detection_rates().items()
     }
-    return resampled.agg(rows_from("measure", figures).alias("rows")).select(F.inline("rows"))
+    return aggregate_into_rows(resampled, "measure", figures)
 
 
 def cluster_stability(

@@ -25,6 +25,13 @@ def behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clustered.select(*EMPLOYEE_MONTH, "cluster", "centre_distance", "cluster_risk")
 
 
+def cluster_risk_mllib(spark: SparkSession, folder: str) -> DataFrame:
+    """The behaviour clusters as MLlib's k-means finds them, to compare with the default fit."""
+    archive = Inputs.in_folder(spark, folder).archive
+    clustered = clustering.with_clusters(archive, clustering.fit_clusters_with_mllib(archive))
+    return clustered.select(*EMPLOYEE_MONTH, "cluster", "centre_distance", "cluster_risk")
+
+
 def reproducible_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Behaviour clusters from a fixed recipe without random choices, to be defended in an audit."""
     archive = Inputs.in_folder(spark, folder).archive

@@ -7,7 +7,8 @@ training AS (
     FROM training
     WINDOW whole AS (PARTITION BY held_out), downward AS (PARTITION BY held_out ORDER BY score DESC)
     QUALIFY count(*) FILTER (positive) OVER whole > 0
-        AND count(*) FILTER (positive) OVER downward * 4 >= count(*) FILTER (positive) OVER whole * 3
+        AND count(*) FILTER (positive) OVER downward * 4
+            >= count(*) FILTER (positive) OVER whole * 3
         AND count(*) FILTER (NOT positive) OVER downward * 10
             <= count(*) FILTER (NOT positive) OVER whole
 ), judged AS (

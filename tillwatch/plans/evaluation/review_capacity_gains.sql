@@ -1,7 +1,8 @@
 -- uses: labelled_scores
 WITH queue AS (
     SELECT positive,
-           row_number() OVER (ORDER BY sum(round(score * 1e6)) / count(*) DESC, employee_id) AS place
+           row_number() OVER (ORDER BY sum(round(score * 1e6)) / count(*) DESC, employee_id)
+               AS place
     FROM labelled_scores
     GROUP BY employee_id, positive
 ), capacities AS (

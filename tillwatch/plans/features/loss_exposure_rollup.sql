@@ -1,6 +1,6 @@
 -- uses: sale_lines
-SELECT CASE grouping(store_region, store_id) WHEN 0 THEN 'store' WHEN 1 THEN 'region' ELSE 'chain' END
-           AS rollup_level,
+SELECT CASE grouping(store_region, store_id)
+            WHEN 0 THEN 'store' WHEN 1 THEN 'region' ELSE 'chain' END AS rollup_level,
        year_month, store_region, store_id,
        count(*) AS line_count,
        coalesce(sum(final_price), 0) AS total_final_price,

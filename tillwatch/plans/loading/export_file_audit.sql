@@ -16,7 +16,8 @@ SELECT file_name,
        coalesce(array_to_string(list_sort([n FOR n IN expected IF n NOT IN header]), ','), '')
            AS missing_columns,
        coalesce(
-           array_to_string(list_sort(list_distinct([n FOR n IN header IF n NOT IN expected])), ','), ''
+           array_to_string(list_sort(list_distinct([n FOR n IN header IF n NOT IN expected])), ','),
+           ''
        ) AS extra_columns,
        data_lines,
        nullif(min(file_name) OVER (PARTITION BY body), file_name) AS duplicate_of

@@ -4,7 +4,8 @@ WITH shown AS (
     UNION ALL
     SELECT *, 'refund_no_receipt', refund_no_receipt_count FROM archive
 ), numbered AS (
-    SELECT *, month_number - row_number() OVER (PARTITION BY employee_id, pattern ORDER BY year_month)
+    SELECT *,
+           month_number - row_number() OVER (PARTITION BY employee_id, pattern ORDER BY year_month)
                AS streak
     FROM shown
     WHERE n > 0 AND month_number IS NOT NULL

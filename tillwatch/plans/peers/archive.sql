@@ -5,7 +5,8 @@ SELECT * REPLACE (
            if(isnan(override_rate), NULL, override_rate) AS override_rate,
            if(isnan(avg_discount_pct), NULL, avg_discount_pct) AS avg_discount_pct,
            if(isnan(cash_rate), NULL, cash_rate) AS cash_rate,
-           if(isnan(no_receipt_refund_rate), NULL, no_receipt_refund_rate) AS no_receipt_refund_rate,
+           if(isnan(no_receipt_refund_rate), NULL, no_receipt_refund_rate)
+               AS no_receipt_refund_rate,
            if(isnan(late_night_txn_pct), NULL, late_night_txn_pct) AS late_night_txn_pct
        ),
        CASE WHEN regexp_full_match(year_month, '[0-9]{4}-(0[1-9]|1[0-2])')

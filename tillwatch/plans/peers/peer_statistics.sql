@@ -12,7 +12,8 @@ SELECT *,
        coalesce(stddev_samp(x) OVER store, 0) AS store_std,
        (x - store_mean) / greatest(store_std, 1e-6) AS zscore,
        CASE WHEN x IS NOT NULL THEN
-           (rank() OVER (store ORDER BY x) + (count(*) OVER (PARTITION BY store_id, metric, x) - 1) / 2)
+           (rank() OVER (store ORDER BY x)
+            + (count(*) OVER (PARTITION BY store_id, metric, x) - 1) / 2)
            / count(x) OVER store
        END AS percentile
 FROM metric_values

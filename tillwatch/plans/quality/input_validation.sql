@@ -3,7 +3,8 @@ WITH checked AS (
            'employee' AS kind, employee_id AS target
     FROM pos_transactions
     UNION ALL
-    SELECT 'employee_archive', employee_id, year_month, 'employee', employee_id FROM employee_archive
+    SELECT 'employee_archive', employee_id, year_month, 'employee', employee_id
+    FROM employee_archive
     UNION ALL
     SELECT 'anomaly_employees', employee_id, '', 'employee', employee_id FROM anomaly_employees
     UNION ALL

@@ -8,8 +8,8 @@ WITH feed AS (
     FROM features_pos_monthly
 )
 SELECT pos_terminal_id, store_id, year_month,
-       (refund_rate * 20 + void_rate * 20 + override_rate * 20 + high_risk_employee_ratio * 40) * 100
-           AS risk_score,
+       (refund_rate * 20 + void_rate * 20 + override_rate * 20 + high_risk_employee_ratio * 40)
+           * 100 AS risk_score,
        refund_rate, void_rate, high_risk_employee_ratio,
        CASE WHEN risk_score < 0 THEN NULL WHEN risk_score < 70 THEN 'Monitor'
             WHEN risk_score < 85 THEN 'Moderate' WHEN risk_score < 100 THEN 'High' END AS risk_flag

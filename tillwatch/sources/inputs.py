@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -11,6 +12,8 @@ from tillwatch.sources import schemas
 from tillwatch.sources.readers import InputError, Source, read_table
 from tillwatch.sources.schemas import TableSpec
 
+log = logging.getLogger(__name__)
+
 
 class Inputs:
     """Locations by table name. A table is opened when first used, so a job needs only its own."""
@@ -42,7 +45,10 @@ class Inputs:
     @cached_property
     def sale_lines(self) -> DataFrame:
         """One row per delivery of a sale line."""
-        return self.read(schemas.SALE_LINES)
+        lines = self.read(schemas.SALE_LINES)
+        if "transaction_timestamp" not in lines.columns:
+            log.warning("The sale lines have no transaction_timestamp, only %s", lines.columns)
+        return lines
 
     @cached_property
     def export_lines(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.distributed.joins import join_summary
+from tillwatch.distributed.joins import MAX_BROADCAST_ROWS, join_summary
 from tillwatch.distributed.ordering import top_per_group
 from tillwatch.functions import calendar, signals
 from tillwatch.functions.numeric import floor_div
@@ -47,7 +47,8 @@ class PatternAlerts(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         matches = pattern_matches(stream.where(F.isnotnull("employee_id")), self.rules)
         first_seen = matches.select("transaction_id", "employee_id", "pattern").dropDuplicates()
-        return {"alerts": first_seen.writeStream.foreachBatch(commit_to(self.alerts, self._addressed))}
+        store = commit_to(self.alerts, self._addressed)
+        return {"alerts": first_seen.writeStream.foreachBatch(store)}
 
     def _addressed(self, alerts: DataFrame) -> DataFrame:
         # Starting from the master plans the join in the job's own session, which unlike that of a
@@ -75,7 +76,8 @@ class RepeatRefundCases(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         refunds = (
             stream.where(signals.is_refund_no_receipt())
-            .select("employee_id", "transaction_id", F.col("transaction_timestamp").alias("rung_at"))
+            .withColumnRenamed("transaction_timestamp", "rung_at")
+            .select("employee_id", "transaction_id", "rung_at")
             .dropna()
             .withColumn("year_month", calendar.month_label("rung_at"))
         )
@@ -88,10 +90,14 @@ class RepeatRefundCases(StreamJob):
         keys = list(EMPLOYEE_MONTH)
         self.refunds.commit(self._earliest(batch), batch_id)
         new = self.refunds.read_commit(batch_id)
-        in_months, touched = _within_span_of(new, "year_month"), new.select(*keys).distinct()
-        refunds = self.refunds.read_part(
-            lambda rows: join_summary(rows.where(in_months), touched, keys, "left_semi")
-        )
+        in_months, is_small = _within_span_of(new, "year_month"), new.count() <= MAX_BROADCAST_ROWS
+
+        def affected(rows: DataFrame) -> DataFrame:
+            """A small batch's own employee-months; for a large one, everybody's in its months."""
+            rows = rows.where(in_months)
+            return rows.join(F.broadcast(new), keys, "left_semi") if is_small else rows
+
+        refunds = self.refunds.read_part(affected)
         triggers = (
             top_per_group(refunds, keys, ["rung_at", "transaction_id"], self.trigger, "nth")
             .where(F.col("nth") == self.trigger)

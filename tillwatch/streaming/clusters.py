@@ -107,7 +107,7 @@ def _advance(
 ) -> tuple[ClusterModel, np.ndarray]:
     """The model after one step, and how many of the arrivals each cluster took."""
     scaling = model.scaling.pooled_with(their_scaling)
-    points = clustering.with_coordinates(arrivals, [scaling])
+    points = clustering.with_coordinates(kmeans.rows_of_models(arrivals, [0]), [scaling])
     centres = scaling.to_standard(model.scaling.to_original(model.fit.means))
     # A start with too few distinct rows leaves clusters unused, until a far-out row takes one.
     for unused in np.flatnonzero(model.fit.sizes == 0):

@@ -28,7 +28,8 @@ class CurrentTransactions(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         deliveries = stream.withColumn("first_received_at", F.col("received_at"))
-        return {"lines": deliveries.writeStream.foreachBatch(commit_to(self.lines, _latest_delivery))}
+        store = commit_to(self.lines, _latest_delivery)
+        return {"lines": deliveries.writeStream.foreachBatch(store)}
 
     def result(self) -> DataFrame:
         return self.lines.read()

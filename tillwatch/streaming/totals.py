@@ -16,7 +16,7 @@ from tillwatch.streaming.job import StreamJob, commit_to
 
 
 class MonthlyMeasures(StreamJob):
-    """Keeps the measures of every employee-month current, exactly as the batch build defines them."""
+    """Keeps the measures of every employee-month current, as the batch build defines them."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: FeatureRules = FeatureRules()):
         super().__init__(spark, folder)
@@ -48,7 +48,8 @@ class LivePeerScores(StreamJob):
         super().__init__(spark, folder)
         self.rules = rules
         homes = employees.select("employee_id", "store_id").dropna()
-        self.baselines = materialize(join_summary(homes, peers.store_baselines(archive), "store_id"))
+        history = peers.store_baselines(archive)
+        self.baselines = materialize(join_summary(homes, history, "store_id"))
         self.scores = self._table("scores", EMPLOYEE_MONTH)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
