@@ -13,25 +13,20 @@ from pyspark.errors import StreamingQueryException
 from tests import brute
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 from tillwatch import Inputs
+from tillwatch.cli import main
 from tillwatch.operators.clustering import with_clusters
 from tillwatch.plans.catalogue import sql_of
 from tillwatch.plans.streams import queries
 from tillwatch.sources.schemas import ARCHIVE, SALE_LINES
 from tillwatch.sources.stored_table import StoredTable
-from tillwatch.streaming import alerts, clusters, records, totals
-from tillwatch.streaming.sources import read_stream
+from tillwatch.streaming import clusters, totals
+from tillwatch.streaming.launch import STREAM_JOBS
 
-# The job behind each streaming query, and the inputs that it needs besides the stream.
+# The jobs that follow the sale lines, by the name of the query that defines their result.
 JOBS = {
-    "stream_monthly_measures": (totals.MonthlyMeasures,),
-    "stream_live_peer_scores": (totals.LivePeerScores, "employees", "archive"),
-    "stream_store_daily_close": (totals.StoreDailyClose,),
-    "stream_current_transactions": (records.CurrentTransactions,),
-    "stream_till_sessions": (records.TillSessions,),
-    "stream_pattern_alerts": (alerts.PatternAlerts, "employees"),
-    "stream_repeat_refund_alerts": (alerts.RepeatRefundCases,),
-    "stream_terminal_spikes": (alerts.TerminalSpikes,),
-    "stream_void_resale_pairs": (alerts.VoidResalePairs,),
+    "stream_" + name.replace("-", "_"): job
+    for name, job in STREAM_JOBS.items()
+    if job.streamed is SALE_LINES
 }
 
 
@@ -55,15 +50,14 @@ def crash_after_first_commit(monkeypatch, run) -> None:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_result_survives_disorder_a_crash_and_compaction(spark, odd, tmp_path, monkeypatch, name):
-    job_class, *needed = JOBS[name]
-    inputs, inbox = Inputs.in_folder(spark, odd), tmp_path / "inbox"
-    lines = pq.read_table(f"{odd}/{SALE_LINES.name}.parquet")
+    inbox, lines = tmp_path / "inbox", pq.read_table(f"{odd}/{SALE_LINES.name}.parquet")
+    inputs = Inputs(spark, Inputs.in_folder(spark, odd).sources | {SALE_LINES.name: inbox})
 
     def new_job():
-        return job_class(spark, str(tmp_path / "job"), *(getattr(inputs, n) for n in needed))
+        return JOBS[name](inputs, str(tmp_path / "job"), files_per_batch=1)
 
     def catch_up():
-        return new_job().catch_up(read_stream(spark, str(inbox), SALE_LINES, files_per_batch=1))
+        return new_job().catch_up()
 
     deliver(inbox, lines[:1000])
     catch_up()
@@ -75,9 +69,20 @@ def test_result_survives_disorder_a_crash_and_compaction(spark, odd, tmp_path, m
     assert_matches_sql(catch_up(), odd, sql_of(name))
 
 
+def test_command_line_catches_up_and_compacts(spark, odd, tmp_path, capsys):
+    inbox, lines = tmp_path / "inbox", pq.read_table(f"{odd}/{SALE_LINES.name}.parquet")
+    places = ["--input", f"{SALE_LINES.name}={inbox}", "--output", str(tmp_path / "job")]
+    for part in (lines[:1000], lines[1000:]):
+        deliver(inbox, part)
+        assert main(["stream", "till-sessions", *places, "--compact"]) == 0
+    assert capsys.readouterr().out.count("no longer read") == 2
+    job = STREAM_JOBS["till-sessions"](Inputs(spark, {}), str(tmp_path / "job"))
+    assert_matches_sql(job.result(), odd, sql_of("stream_till_sessions"))
+
+
 def test_daily_close_sets_late_and_incomplete_lines_aside(spark, odd, tmp_path):
-    job = totals.StoreDailyClose(spark, str(tmp_path))
-    job.catch_up(read_stream(spark, f"{odd}/{SALE_LINES.name}.parquet", SALE_LINES))
+    job = totals.StoreDailyClose(Inputs.in_folder(spark, odd), str(tmp_path))
+    job.catch_up()
     expected = """
         SELECT transaction_id,
                CASE WHEN store_id IS NULL THEN 'no_store'
@@ -119,8 +124,8 @@ def test_cluster_updates_resume_and_fill_unused_clusters(spark, odd, tmp_path, m
     inbox = tmp_path / "inbox"
 
     def caught_up(name):
-        job = clusters.ClusterUpdates(spark, str(tmp_path / name))
-        job.catch_up(read_stream(spark, str(inbox), ARCHIVE))
+        job = clusters.ClusterUpdates(Inputs(spark, {ARCHIVE.name: inbox}), str(tmp_path / name))
+        job.catch_up()
         return job
 
     deliver(inbox, months[0][:2])

@@ -18,6 +18,7 @@ from tillwatch.settings import Settings
 from tillwatch.sources import schemas, sinks
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.readers import FILE_FORMATS, InputError, Source
+from tillwatch.streaming.launch import STREAM_JOBS
 
 _TABLE_NAMES = [spec.name for spec in schemas.ALL_TABLES]
 
@@ -81,12 +82,20 @@ def _parser() -> argparse.ArgumentParser:
     where.add_argument("--text-ids", action="store_true", help="keep ids in CSV as text")
     where.add_argument("--multiline", action="store_true", help="CSV fields may span lines")
 
+    writing = argparse.ArgumentParser(add_help=False)
+    writing.add_argument("--output", required=True, help="folder to write to")
+    writing.add_argument("--settings", type=Path, help="JSON file of settings to override")
+
     parser = argparse.ArgumentParser("tillwatch", description="Retail loss-prevention jobs.")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (summary, _) in _JOBS.items():
-        job = commands.add_parser(name, help=summary, parents=[where])
-        job.add_argument("--output", required=True, help="folder to write to")
-        job.add_argument("--settings", type=Path, help="JSON file of settings to override")
+        commands.add_parser(name, help=summary, parents=[where, writing])
+    stream = commands.add_parser("stream", help="run a streaming job", parents=[where, writing])
+    stream.add_argument("name", choices=STREAM_JOBS)
+    stream.add_argument("--files-per-batch", type=int, help="limit on the size of a batch")
+    pace = stream.add_mutually_exclusive_group()
+    pace.add_argument("--every", metavar="INTERVAL", help="keep running, instead of catching up")
+    pace.add_argument("--compact", action="store_true", help="fold the commits after catching up")
     commands.add_parser("diagnose", help="show the shape of each input", parents=[where])
     commands.add_parser("validate", help="count null, repeated and unknown keys", parents=[where])
     commands.add_parser("queries", help="list the ready-made queries")
@@ -126,10 +135,25 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None
         return diagnosis.diagnose(spark, inputs.sources)
     if arguments.command == "validate":
         return diagnosis.validate(inputs)
-    _JOBS[arguments.command][1](inputs, arguments.output, _settings(arguments.settings))
+    settings = _settings(arguments.settings)
+    if arguments.command == "stream":
+        _run_stream(inputs, settings, arguments)
+    else:
+        _JOBS[arguments.command][1](inputs, arguments.output, settings)
     return None
 
 
+def _run_stream(inputs: Inputs, settings: Settings, arguments: argparse.Namespace) -> None:
+    job = STREAM_JOBS[arguments.name](inputs, arguments.output, settings, arguments.files_per_batch)
+    if arguments.every:
+        job.start(processingTime=arguments.every)
+        inputs.spark.streams.awaitAnyTermination()
+        return
+    job.catch_up()
+    for folder in job.compact() if arguments.compact else ():
+        print(f"no longer read: {folder}")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command line; the exit status is 1 if an input or the output location is unusable."""
     arguments = _parser().parse_args(argv)

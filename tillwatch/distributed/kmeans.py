@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.centroids import SAMPLE_SIZE
-from tillwatch.functions.numeric import double_array, double_matrix
+from tillwatch.functions.numeric import double_array
+from tillwatch.functions.reshape import with_parameters
 
 MODEL = "_model"
 DISTANCE = "_squared_distance"
@@ -27,9 +28,9 @@ def axes(dimensions: int) -> list[str]:
     return [f"_x{index}" for index in range(dimensions)]
 
 
-def of_model(values: Sequence[Sequence[float]], model: Column | None = None) -> Column:
-    """The array, out of one per model, that belongs to the row's model."""
-    return double_matrix(values)[F.col(MODEL) if model is None else model]
+def squared_distance_sql(point: Sequence[str], other: Sequence[str]) -> str:
+    """The squared distance between two points whose coordinates are the named columns."""
+    return " + ".join(f"pow({a} - {b}, 2D)" for a, b in zip(point, other, strict=True))
 
 
 @dataclass(frozen=True)
@@ -57,27 +58,27 @@ def assign(
     """Add the nearest centre of the row's model as ``cluster``, and its :data:`DISTANCE`.
 
     The lowest number wins ties; ``decimals`` makes ties of distances that differ only by noise.
-    The centres enter as data, so all iterations share one piece of generated code.
     """
     count, dimensions = max(map(len, centres)), centres[0].shape[1]
     padded = np.full((len(centres), count, dimensions), np.inf)
     for model, own in enumerate(centres):
         padded[model, : len(own)] = np.where(np.isnan(own), np.inf, own)
 
-    def distance_to(cluster: int) -> str:
-        gaps = (f"({x} - _centres[{cluster * dimensions + i}])" for i, x in enumerate(names))
-        total = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        return total if decimals is None else f"rint(({total}) * 1e{decimals}) / 1e{decimals}"
-
-    names = axes(dimensions)
-    distances = [f"_to{cluster}" for cluster in range(count)]
-    first_match = " ".join(f"WHEN {name} THEN {i}" for i, name in enumerate(distances))
+    point = axes(dimensions)
+    centre_of = {f"_to{i}": [f"_centre{i}{axis}" for axis in point] for i in range(count)}
+    coordinates = [name for centre in centre_of.values() for name in centre]
+    rounded = "{}" if decimals is None else f"rint(({{}}) * 1e{decimals}) / 1e{decimals}"
+    distances = (
+        f"{rounded.format(squared_distance_sql(point, centre))} AS {name}"
+        for name, centre in centre_of.items()
+    )
+    first_match = " ".join(f"WHEN {name} THEN {i}" for i, name in enumerate(centre_of))
     return (
-        points.withColumn("_centres", of_model(padded.reshape(len(centres), -1)))
-        .selectExpr("*", *(f"{distance_to(i)} AS {name}" for i, name in enumerate(distances)))
-        .selectExpr("*", f"least({', '.join(distances)}, double('inf')) AS {DISTANCE}")
+        with_parameters(points, MODEL, coordinates, padded.reshape(len(centres), -1))
+        .selectExpr("*", *distances)
+        .selectExpr("*", f"least({', '.join(centre_of)}, double('inf')) AS {DISTANCE}")
         .selectExpr("*", f"CASE {DISTANCE} {first_match} END AS cluster")
-        .drop("_centres", *distances)
+        .drop(*coordinates, *centre_of)
     )
 
 

@@ -6,14 +6,14 @@ about eight scans reach full precision. First-order solvers need dozens of scans
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numeric import double_matrix
+from tillwatch.functions.reshape import with_parameters
 
 _MAX_ITERATIONS = 100
 
@@ -30,10 +30,17 @@ class LogisticFit:
     coefficients: np.ndarray | None
 
 
-def log_odds(coefficients: str, predictors: Sequence[str]) -> Column:
-    """The linear predictor, given the name of an array column that starts with the intercept."""
-    terms = (f"{coefficients}[{i}] * {name}" for i, name in enumerate(["1D", *predictors]))
-    return F.expr(" + ".join(terms))
+def with_probability(
+    rows: DataFrame, model: str, predictors: Sequence[str], coefficients: Iterable[np.ndarray]
+) -> DataFrame:
+    """Add ``log_odds`` and ``probability``, by the coefficients that the model column picks."""
+    terms = {f"_weight{index}": term for index, term in enumerate(["1D", *predictors])}
+    odds = " + ".join(f"{weight} * {term}" for weight, term in terms.items())
+    return (
+        with_parameters(rows, model, list(terms), coefficients)
+        .selectExpr(*rows.columns, f"{odds} AS log_odds")
+        .selectExpr("*", "1 / (1 + exp(-log_odds)) AS probability")
+    )
 
 
 def fit_logistic(
@@ -85,16 +92,18 @@ def _derivatives(
     """Per model: its mean loss, with the gradient and the curvature matrix of that."""
     terms = ["1D", *predictors]
     upper = np.triu_indices(len(terms))
+    pairs = (f"{terms[i]} * {terms[j]}" for i, j in zip(*upper, strict=True))
     sums = [
-        "greatest(_odds, 0) + log1p(exp(-abs(_odds))) - label * _odds",
-        *(f"(_p - label) * {term}" for term in terms),
-        *(f"_p * (1 - _p) * {terms[i]} * {terms[j]}" for i, j in zip(*upper, strict=True)),
+        "greatest(log_odds, 0) + log1p(exp(-abs(log_odds))) - label * log_odds",
+        *(f"residual * {term}" for term in terms),
+        *(f"variance * {pair}" for pair in pairs),
     ]
+    active = examples.where(F.array_contains(F.lit(models), F.col("model")))
     totals = (
-        examples.where(F.array_contains(F.lit(models), F.col("model")))
-        .withColumn("_coefficients", double_matrix(coefficients)[F.col("model")])
-        .withColumn("_odds", log_odds("_coefficients", predictors))
-        .selectExpr("*", "1 / (1 + exp(-_odds)) AS _p")
+        with_probability(active, "model", predictors, coefficients)
+        .selectExpr(
+            "*", "probability - label AS residual", "probability * (1 - probability) AS variance"
+        )
         .groupBy("model")
         .agg(F.count("*"), F.expr(f"array({', '.join(f'sum({term})' for term in sums)})"))
         .collect()

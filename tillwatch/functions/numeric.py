@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
@@ -63,19 +64,14 @@ def floor_div(value: Column, divisor: Column | int) -> Column:
     return F.call_function("div", value - F.pmod(value, divisor), divisor)
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """A constant array of doubles, built in one call however long it is."""
-    return F.expr(_array_sql(values))
-
+def double_sql(value: float) -> str:
+    """The SQL literal of exactly this double."""
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
-def double_matrix(rows: Iterable[Iterable[float]]) -> Column:
-    """A constant array of arrays of doubles."""
-    return F.expr(f"array({', '.join(map(_array_sql, rows))})")
 
-
-def _array_sql(values: Iterable[float]) -> str:
-    texts = ", ".join(f"'{float(value)!r}'" for value in values)
-    return f"CAST(array({texts}) AS ARRAY<DOUBLE>)"
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of doubles, built in one call however long it is."""
+    return F.expr(f"CAST(array({', '.join(map(double_sql, values))}) AS ARRAY<DOUBLE>)")
 
 
 def slice_number(value: Column, cuts: Sequence[float]) -> Column:

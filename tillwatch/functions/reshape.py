@@ -1,12 +1,14 @@
-"""Turning sets of expressions into rows."""
+"""Making rows and columns from arrays of structs."""
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numeric import double_sql
+
 
 def rows_from(label_column: str, rows: Mapping[Hashable, Mapping[str, Column]]) -> Column:
     """An array with one struct per labelled set of expressions, ready for ``inline``.
@@ -36,3 +38,16 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """
     named = (value.alias(name) for name, value in columns.items())
     return rows.select("*", F.inline(F.array(F.struct(*named))))
+
+
+def with_parameters(
+    rows: DataFrame, index: str, names: Sequence[str], table: Iterable[Iterable[float]]
+) -> DataFrame:
+    """Add, as the named columns, the row of a small table of numbers that ``index`` points to.
+
+    The numbers enter the plan as data rather than as code, so a fit that runs the same plan with
+    new numbers compiles it only once.
+    """
+    structs = ", ".join(f"struct({', '.join(map(double_sql, row))})" for row in table)
+    chosen = f"slice(array({structs}), {index} + 1, 1)"
+    return rows.selectExpr("*", f"inline({chosen}) AS ({', '.join(names)})")

@@ -16,6 +16,7 @@ from tillwatch.distributed import kmeans
 from tillwatch.distributed.kmeans import MODEL
 from tillwatch.functions import centroids
 from tillwatch.functions.numeric import or_zero
+from tillwatch.functions.reshape import with_parameters
 from tillwatch.settings import EMPLOYEE_MONTH, ClusterOptions
 from tillwatch.sources.workspace import small_table
 
@@ -112,14 +113,15 @@ def measure_scalings(rows: DataFrame, features: Sequence[str], key: str | None =
 def with_coordinates(rows: DataFrame, scalings: Sequence[Scaling]) -> DataFrame:
     """Add the standardised coordinates, by the one scaling or by that of the row's model."""
     features = scalings[0].features
-    figures = [np.concatenate([scaling.means, scaling.divisors]) for scaling in scalings]
-    model = F.col(MODEL) if MODEL in rows.columns else F.lit(0)
+    axes = kmeans.axes(len(features))
+    names = [f"{axis}_{part}" for part in ("mean", "divisor") for axis in axes]
+    figures = ([*scaling.means, *scaling.divisors] for scaling in scalings)
     coordinates = (
-        f"(coalesce({name}, 0) - _scaling[{i}]) / _scaling[{len(features) + i}] AS {axis}"
-        for i, (name, axis) in enumerate(zip(features, kmeans.axes(len(features)), strict=True))
+        f"(coalesce({name}, 0) - {axis}_mean) / {axis}_divisor AS {axis}"
+        for name, axis in zip(features, axes, strict=True)
     )
-    scaled = rows.withColumn("_scaling", kmeans.of_model(figures, model))
-    return scaled.selectExpr("*", *coordinates).drop("_scaling")
+    scaled = with_parameters(rows, MODEL if MODEL in rows.columns else "0", names, figures)
+    return scaled.selectExpr("*", *coordinates).drop(*names)
 
 
 def standardize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -233,20 +235,21 @@ def assign_models(
 ) -> DataFrame:
     """Place each row in the model that its ``MODEL`` column names; see :func:`with_clusters`."""
     axes = kmeans.axes(len(models[0].scaling.features))
-    points = with_coordinates(rows, [model.scaling for model in models])
+    unplaced = rows.drop("cluster", "cluster_risk")
+    points = with_coordinates(unplaced, [model.scaling for model in models])
     used = [np.where(m.fit.sizes[:, None] > 0, m.fit.centres, np.nan) for m in models]
-    gaps = [f"({x} - _means[cluster * {len(axes)} + {i}])" for i, x in enumerate(axes)]
-    return (
-        kmeans.assign(points, used, decimals)
-        .withColumn("_means", kmeans.of_model([model.fit.means.ravel() for model in models]))
-        .withColumns(
-            {
-                "centre_distance": F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"),
-                "cluster_risk": kmeans.of_model([m.risks for m in models])[F.col("cluster")],
-            }
-        )
-        .drop("_means", kmeans.DISTANCE, *axes)
+    stride, mean = max(len(m.fit.sizes) for m in models), [f"{axis}_mean" for axis in axes]
+    clusters = np.zeros((len(models), stride, len(axes) + 1))
+    for own, model in zip(clusters, models, strict=True):
+        own[: len(model.risks)] = np.column_stack([model.fit.means, model.risks])
+    placed = with_parameters(
+        kmeans.assign(points, used, decimals),
+        f"{MODEL} * {stride} + cluster",
+        [*mean, "cluster_risk"],
+        np.vstack(clusters),
     )
+    distance = F.sqrt(F.expr(kmeans.squared_distance_sql(axes, mean)))
+    return placed.withColumn("centre_distance", distance).drop(kmeans.DISTANCE, *axes, *mean)
 
 
 def with_clusters(

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.joins import join_summary
-from tillwatch.distributed.logistic import LogisticFit, fit_logistic, log_odds
-from tillwatch.functions.numeric import at_least, at_most, double_matrix, or_zero
+from tillwatch.distributed.logistic import LogisticFit, fit_logistic, with_probability
+from tillwatch.functions.numeric import at_least, at_most, or_zero
 from tillwatch.functions.text import folded
 from tillwatch.operators.labels import FOLDS, confirmed, fold_of, with_label
 from tillwatch.operators.peers import with_peer_statistics
@@ -67,11 +67,9 @@ def fraud_probabilities(
     )
     examples = rows.withColumn("model", _other_folds(folds))
     fits = fit_logistic(examples, list(predictors), penalty, folds, tolerance=1e-2)
-    coefficients = double_matrix(_coefficients(fit, len(predictors)) for fit in fits)
-    odds = log_odds("coefficients", list(predictors))
-    return rows.withColumn("coefficients", coefficients[F.col("fold")]).select(
-        *EMPLOYEE_MONTH, "fold", "label", (1 / (1 + F.exp(-odds))).alias("probability")
-    )
+    coefficients = [_coefficients(fit, len(predictors)) for fit in fits]
+    judged = with_probability(rows, "fold", list(predictors), coefficients)
+    return judged.select(*EMPLOYEE_MONTH, "fold", "label", "probability")
 
 
 def _coefficients(fit: LogisticFit, predictors: int) -> np.ndarray:

@@ -116,6 +116,29 @@ def approximate_chain_percentiles(
     return features.select(*EMPLOYEE_MONTH, *map(percentile, metrics))
 
 
+def volume_adjusted_rates(
+    features: DataFrame, metrics: Sequence[str] = EXCEPTION_RATES, prior_lines: float = 50.0
+) -> DataFrame:
+    """Rates that allow for how many lines stand behind them, so that a thin month cannot shine.
+
+    ``_adjusted`` is the rate with ``prior_lines`` lines at the store's pooled rate mixed in, and
+    ``_excess`` is the number of exceptions beyond what that pooled rate would give.
+    """
+    lines = F.col("transaction_count")
+    pooled, figures = [], []
+    for metric in metrics:
+        rate, usual = F.col(metric), F.col(f"{metric}_pooled")
+        known_lines = F.sum(F.when(rate.isNotNull(), lines))
+        pooled.append(F.try_divide(F.sum(rate * lines), known_lines).alias(f"{metric}_pooled"))
+        excess = (rate - usual) * lines
+        adjusted = usual + F.try_divide(excess, lines + prior_lines)
+        figures += [adjusted.alias(f"{metric}_adjusted"), excess.alias(f"{metric}_excess")]
+    stores = features.groupBy("store_id").agg(*pooled)
+    return join_summary(features, stores, "store_id").select(
+        *EMPLOYEE_MONTH, "store_id", lines, *figures
+    )
+
+
 def _zscores_against(metrics: Sequence[str], least_peers: int) -> list[Column]:
     """Z-scores against the summaries in the ``<metric>_peers`` columns."""
     scores = []

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.jobs import risk_run
-from tillwatch.operators import networks, patterns
+from tillwatch.operators import activity, networks, patterns
 from tillwatch.settings import PATTERN_COUNTS
 from tillwatch.sources import sinks
 from tillwatch.sources.inputs import Inputs
@@ -68,6 +68,17 @@ def approx_pattern_reach(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.pattern_reach(sinks.write_parquet(sketches, new_folder(spark, "sketches")))
 
 
+def away_store_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each travelling employee's exception rates at the home store beside those elsewhere."""
+    inputs = Inputs.in_folder(spark, folder)
+    return activity.away_store_rates(inputs.sale_lines, inputs.employees)
+
+
+def shared_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Logins that ring on several terminals at once, whose scores may not be one person's."""
+    return activity.shared_logins(Inputs.in_folder(spark, folder).sale_lines)
+
+
 def shared_terminal_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Possible collusion: employees connected through terminals that they all misuse."""
     return networks.shared_terminal_groups(Inputs.in_folder(spark, folder).sale_lines)

@@ -74,6 +74,11 @@ def role_region_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return peers.role_region_percentiles(inputs.archive, inputs.employees, inputs.stores)
 
 
+def volume_adjusted_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Exception rates pulled toward the store's by how few lines stand behind them."""
+    return peers.volume_adjusted_rates(Inputs.in_folder(spark, folder).archive)
+
+
 def own_history_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Months in which an employee departs sharply from their own earlier behaviour."""
     return outliers.own_history_shifts(Inputs.in_folder(spark, folder).archive)

@@ -4,76 +4,61 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.sources import schemas
 from tillwatch.sources.inputs import Inputs
-from tillwatch.sources.schemas import TableSpec
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming import alerts, clusters, records, totals
-from tillwatch.streaming.sources import read_stream
+from tillwatch.streaming.job import StreamJob
 
 
-def _stream(spark: SparkSession, folder: str, spec: TableSpec = schemas.SALE_LINES) -> DataFrame:
-    return read_stream(spark, Inputs.in_folder(spark, folder).source(spec).location, spec)
+def _caught_up(job: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
+    return job(Inputs.in_folder(spark, folder), new_folder(spark, job.__name__)).catch_up()
 
 
 def stream_monthly_measures(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve measures of every employee-month, kept current as sale lines arrive."""
-    job = totals.MonthlyMeasures(spark, new_folder(spark, "monthly-measures"))
-    return job.catch_up(_stream(spark, folder))
+    return _caught_up(totals.MonthlyMeasures, spark, folder)
 
 
 def stream_live_peer_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Running monthly rates scored against the home store's history while the month goes on."""
-    inputs = Inputs.in_folder(spark, folder)
-    location = new_folder(spark, "live-scores")
-    job = totals.LivePeerScores(spark, location, inputs.employees, inputs.archive)
-    return job.catch_up(_stream(spark, folder))
+    return _caught_up(totals.LivePeerScores, spark, folder)
 
 
 def stream_store_daily_close(spark: SparkSession, folder: str) -> DataFrame:
     """Daily store totals, with lines that arrive after 06:00 on the next day counted apart."""
-    job = totals.StoreDailyClose(spark, new_folder(spark, "daily-close"))
-    return job.catch_up(_stream(spark, folder))
+    return _caught_up(totals.StoreDailyClose, spark, folder)
 
 
 def stream_current_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The newest version of each sale line in a stream of repeated and corrected deliveries."""
-    job = records.CurrentTransactions(spark, new_folder(spark, "current-lines"))
-    return job.catch_up(_stream(spark, folder))
+    return _caught_up(records.CurrentTransactions, spark, folder)
 
 
 def stream_till_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee's sessions at a terminal with their risk signals, to check against rosters."""
-    job = records.TillSessions(spark, new_folder(spark, "till-sessions"))
-    return job.catch_up(_stream(spark, folder))
+    return _caught_up(records.TillSessions, spark, folder)
 
 
 def stream_pattern_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per suspicious sale line, addressed to the employee's home store."""
-    employees = Inputs.in_folder(spark, folder).employees
-    job = alerts.PatternAlerts(spark, new_folder(spark, "pattern-alerts"), employees)
-    return job.catch_up(_stream(spark, folder))
+    return _caught_up(alerts.PatternAlerts, spark, folder)
 
 
 def stream_repeat_refund_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """A case for each employee who reaches a third refund without a receipt within a month."""
-    job = alerts.RepeatRefundCases(spark, new_folder(spark, "refund-cases"))
-    return job.catch_up(_stream(spark, folder))
+    return _caught_up(alerts.RepeatRefundCases, spark, folder)
 
 
 def stream_terminal_spikes(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding hours in which three or more refunds, voids or overrides fall on one terminal."""
-    job = alerts.TerminalSpikes(spark, new_folder(spark, "terminal-spikes"))
-    return job.catch_up(_stream(spark, folder))
+    return _caught_up(alerts.TerminalSpikes, spark, folder)
 
 
 def stream_void_resale_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Voids that were rung again at the same price and terminal within ten minutes."""
-    job = alerts.VoidResalePairs(spark, new_folder(spark, "void-resales"))
-    return job.catch_up(_stream(spark, folder))
+    return _caught_up(alerts.VoidResalePairs, spark, folder)
 
 
 def stream_cluster_updates(spark: SparkSession, folder: str) -> DataFrame:
     """How the behaviour clusters and their risks adapt, month by month, as features arrive."""
-    job = clusters.ClusterUpdates(spark, new_folder(spark, "cluster-updates"))
-    return job.catch_up(_stream(spark, folder, schemas.ARCHIVE))
+    return _caught_up(clusters.ClusterUpdates, spark, folder)

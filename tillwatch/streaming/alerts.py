@@ -6,7 +6,9 @@ revisits only the keys and the stretch of time that it touches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,7 +17,7 @@ from tillwatch.distributed.ordering import top_per_group
 from tillwatch.functions import calendar, signals
 from tillwatch.functions.numeric import floor_div
 from tillwatch.operators.patterns import pattern_matches
-from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTIONS, FeatureRules
+from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTIONS
 from tillwatch.streaming.job import StreamJob, commit_to
 
 
@@ -30,22 +32,14 @@ def _within_span_of(batch: DataFrame, column: str, margin: int = 0) -> Column:
 class PatternAlerts(StreamJob):
     """Appends one alert per suspicious line, employee and pattern, addressed to the home store."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        employees: DataFrame,
-        rules: FeatureRules = FeatureRules(),
-    ):
-        super().__init__(spark, folder)
-        self.rules = rules
-        self.addresses = employees.select(
+    def prepare(self) -> None:
+        self.addresses = self.inputs.employees.select(
             "employee_id", F.col("store_id").alias("home_store_id"), "employee_name"
         )
         self.alerts = self._table("alerts")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        matches = pattern_matches(stream.where(F.isnotnull("employee_id")), self.rules)
+        matches = pattern_matches(stream.where(F.isnotnull("employee_id")), self.settings.features)
         first_seen = matches.select("transaction_id", "employee_id", "pattern").dropDuplicates()
         store = commit_to(self.alerts, self._addressed)
         return {"alerts": first_seen.writeStream.foreachBatch(store)}
@@ -61,15 +55,16 @@ class PatternAlerts(StreamJob):
         return self.alerts.read()
 
 
+@dataclass
 class RepeatRefundCases(StreamJob):
-    """Keeps a case for each employee-month with ``trigger`` or more refunds without a receipt.
+    """Keeps a case for each employee-month with enough refunds without a receipt.
 
     The triggering refund is picked by when it was rung, so a late line can move it earlier.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, trigger: int = 3):
-        super().__init__(spark, folder)
-        self.trigger = trigger
+    least_refunds: int = 3
+
+    def prepare(self) -> None:
         self.refunds = self._table("refunds", [*EMPLOYEE_MONTH, "transaction_id"], self._earliest)
         self.cases = self._table("cases", EMPLOYEE_MONTH)
 
@@ -99,8 +94,8 @@ class RepeatRefundCases(StreamJob):
 
         refunds = self.refunds.read_part(affected)
         triggers = (
-            top_per_group(refunds, keys, ["rung_at", "transaction_id"], self.trigger, "nth")
-            .where(F.col("nth") == self.trigger)
+            top_per_group(refunds, keys, ["rung_at", "transaction_id"], self.least_refunds, "nth")
+            .where(F.col("nth") == self.least_refunds)
             .select(
                 *keys,
                 F.col("transaction_id").alias("trigger_transaction_id"),
@@ -114,24 +109,18 @@ class RepeatRefundCases(StreamJob):
         return self.cases.read()
 
 
+@dataclass
 class TerminalSpikes(StreamJob):
     """Finds sliding windows in which refunds, voids and overrides pile up on one terminal.
 
     Lines are counted once, per step of the slide; a window is the sum of ``steps`` such counts.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        least_exceptions: int = 3,
-        step_minutes: int = 15,
-        steps: int = 4,
-    ):
-        super().__init__(spark, folder)
-        self.least_exceptions = least_exceptions
-        self.step_minutes = step_minutes
-        self.steps = steps
+    least_exceptions: int = 3
+    step_minutes: int = 15
+    steps: int = 4
+
+    def prepare(self) -> None:
         self.counts = self._table("counts")
         self.spikes = self._table("spikes", ["pos_terminal_id", "window_start"])
 
@@ -176,6 +165,7 @@ class TerminalSpikes(StreamJob):
         return self.spikes.read()
 
 
+@dataclass
 class VoidResalePairs(StreamJob):
     """Pairs each void with sales at the same price soon after it on the same terminal.
 
@@ -183,11 +173,11 @@ class VoidResalePairs(StreamJob):
     of its own and the next slot. Either side may arrive first.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, within_minutes: int = 10):
-        super().__init__(spark, folder)
-        self.reach = within_minutes * calendar.MICROS_PER_MINUTE
-        self.events = self._table("events")
+    within_minutes: int = 10
+
+    def prepare(self) -> None:
         keys = ["void_transaction_id", "sale_transaction_id", "pos_terminal_id"]
+        self.events = self._table("events")
         self.pairs = self._table("pairs", keys)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -207,10 +197,11 @@ class VoidResalePairs(StreamJob):
         return {"pairs": events.writeStream.foreachBatch(self._update)}
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
+        reach = self.within_minutes * calendar.MICROS_PER_MINUTE
         self.events.commit(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        nearby = _within_span_of(self.events.read_commit(batch_id), "micros", self.reach)
+        nearby = _within_span_of(self.events.read_commit(batch_id), "micros", reach)
         events = self.events.read().where(nearby)
-        slot = floor_div(F.col("micros"), self.reach)
+        slot = floor_div(F.col("micros"), reach)
         place = ["pos_terminal_id", "item_price", "slot"]
 
         def side(name: str, rows: DataFrame, slots: Column) -> DataFrame:
@@ -220,7 +211,7 @@ class VoidResalePairs(StreamJob):
         voids = side("void", events.where("is_void"), F.explode(F.array(slot, slot + 1))).distinct()
         sales = side("sale", events.where("NOT is_void"), slot)
         pairs = join_summary(sales, voids, place, "inner").where(
-            (F.col("sale_micros") - F.col("void_micros")).between(0, self.reach)
+            (F.col("sale_micros") - F.col("void_micros")).between(0, reach)
             & (F.col("sale_transaction_id") != F.col("void_transaction_id"))
             & (F.greatest("sale_batch_id", "void_batch_id") == batch_id)
         )

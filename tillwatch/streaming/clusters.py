@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.distributed import kmeans
 from tillwatch.operators import clustering
 from tillwatch.operators.clustering import MODEL_SCHEMA, ClusterModel, Scaling
-from tillwatch.settings import EMPLOYEE_MONTH, ClusterOptions
+from tillwatch.settings import EMPLOYEE_MONTH
+from tillwatch.sources.schemas import ARCHIVE
 from tillwatch.sources.workspace import small_table
 from tillwatch.streaming.job import StreamJob
 
 _STEP_SCHEMA = f"step int, year_month string, new_rows array<bigint>, {MODEL_SCHEMA}"
 
 
+@dataclass
 class ClusterUpdates(StreamJob):
     """Streaming k-means with forgetting.
 
@@ -26,16 +30,12 @@ class ClusterUpdates(StreamJob):
     gives the same steps as monthly deliveries. The model after every step is stored.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        decay: float = 0.9,
-        options: ClusterOptions = ClusterOptions(),
-    ):
-        super().__init__(spark, folder)
-        self.decay = decay
-        self.options = options
+    decay: float = 0.9
+
+    streamed = ARCHIVE
+
+    def prepare(self) -> None:
+        self.options = self.settings.clusters
         self.steps = self._table("steps")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -74,7 +74,7 @@ class ClusterUpdates(StreamJob):
                 records.append((step, month, new_rows.tolist(), *model.to_record()))
         finally:
             rows.unpersist()
-        self.steps.commit(small_table(self.spark, records, _STEP_SCHEMA), batch_id)
+        self.steps.commit(small_table(self.inputs.spark, records, _STEP_SCHEMA), batch_id)
 
     def result(self) -> DataFrame:
         """One row per step and cluster: its new rows, weight, risk and centre in original units."""

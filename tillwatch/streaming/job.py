@@ -9,24 +9,41 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwatch.settings import Settings
+from tillwatch.sources.inputs import Inputs
+from tillwatch.sources.schemas import SALE_LINES, TableSpec
 from tillwatch.sources.stored_table import StoredTable, Transform
+from tillwatch.streaming.sources import read_stream
 
 
+@dataclass
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in one folder, and resumes from there.
 
-    Batches are committed under their batch number. One that Spark replays after a stop is thus
-    stored exactly once.
+    It follows the Parquet files that arrive at the location of its ``streamed`` input. Batches are
+    committed under their batch number, so one that Spark replays after a stop is stored only once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+    inputs: Inputs
+    folder: str
+    settings: Settings = Settings()
+    files_per_batch: int | None = None
+
+    streamed: ClassVar[TableSpec] = SALE_LINES
+
+    def __post_init__(self) -> None:
         self._tables: list[StoredTable] = []
+        self.prepare()
+
+    @abstractmethod
+    def prepare(self) -> None:
+        """Open the job's tables, and load what it needs besides the stream."""
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -36,17 +53,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result over everything processed so far."""
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+    def start(self, **trigger) -> list[StreamingQuery]:
         """Run the job with a trigger, such as ``processingTime="1 minute"``."""
+        location = self.inputs.source(self.streamed).location
+        stream = read_stream(self.inputs.spark, location, self.streamed, self.files_per_batch)
         queries = []
         for name, writer in self.writers(stream).items():
             writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
             queries.append((writer.trigger(**trigger) if trigger else writer).start())
         return queries
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        queries = self.start(stream, availableNow=True)
+        queries = self.start(availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -62,7 +81,7 @@ class StreamJob(ABC):
     def _table(
         self, name: str, keys: Sequence[str] = (), merge: Transform | None = None
     ) -> StoredTable:
-        self._tables.append(StoredTable(self.spark, f"{self.folder}/{name}", keys, merge))
+        self._tables.append(StoredTable(self.inputs.spark, f"{self.folder}/{name}", keys, merge))
         return self._tables[-1]
 
 

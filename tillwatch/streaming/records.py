@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.functions import signals
 from tillwatch.functions.calendar import minutes, time_slot
-from tillwatch.settings import EXCEPTIONS, FeatureRules
+from tillwatch.settings import EXCEPTIONS
 from tillwatch.streaming.job import StreamJob, commit_to
 
 _OPERATOR = ["employee_id", "pos_terminal_id"]
@@ -22,8 +24,7 @@ class CurrentTransactions(StreamJob):
     an older delivery that is read later never wins.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def prepare(self) -> None:
         self.lines = self._table("lines", ["transaction_id"], _latest_delivery)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -47,6 +48,7 @@ def _latest_delivery(deliveries: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
 class TillSessions(StreamJob):
     """Cuts each employee's work at a terminal into sessions, ended by a pause above the gap.
 
@@ -55,16 +57,9 @@ class TillSessions(StreamJob):
     can be no break. A busy shared login then has two rows an hour, whatever its number of lines.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        gap_minutes: int = 30,
-        rules: FeatureRules = FeatureRules(),
-    ):
-        super().__init__(spark, folder)
-        self.gap_minutes = gap_minutes
-        self.rules = rules
+    gap_minutes: int = 30
+
+    def prepare(self) -> None:
         self.sessions = self._table("sessions", _OPERATOR, self._joined)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -79,7 +74,7 @@ class TillSessions(StreamJob):
             F.max(at).alias("session_end"),
             F.count("*").alias("line_count"),
             *signals.exception_counts(),
-            F.count_if(signals.is_late_night(self.rules)).alias("late_night_count"),
+            F.count_if(signals.is_late_night(self.settings.features)).alias("late_night_count"),
         )
         return self._joined(slots)
 

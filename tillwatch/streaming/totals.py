@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,7 +12,7 @@ from tillwatch.distributed.joins import join_summary
 from tillwatch.functions.numeric import flag, sum_or_zero
 from tillwatch.functions.signals import is_exception
 from tillwatch.operators import features, peers
-from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTIONS, FeatureRules, OutlierRules
+from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTIONS
 from tillwatch.sources.workspace import materialize
 from tillwatch.streaming.job import StreamJob, commit_to
 
@@ -18,13 +20,12 @@ from tillwatch.streaming.job import StreamJob, commit_to
 class MonthlyMeasures(StreamJob):
     """Keeps the measures of every employee-month current, as the batch build defines them."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: FeatureRules = FeatureRules()):
-        super().__init__(spark, folder)
-        self.rules = rules
+    def prepare(self) -> None:
         self.measures = self._table("measures", EMPLOYEE_MONTH)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        changed = features.monthly_measures(stream, self.rules).writeStream.outputMode("update")
+        measures = features.monthly_measures(stream, self.settings.features)
+        changed = measures.writeStream.outputMode("update")
         return {"measures": changed.foreachBatch(commit_to(self.measures))}
 
     def result(self) -> DataFrame:
@@ -37,18 +38,9 @@ class LivePeerScores(StreamJob):
     The baselines are computed once, when the job is created; streamed lines never change them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        employees: DataFrame,
-        archive: DataFrame,
-        rules: OutlierRules = OutlierRules(),
-    ):
-        super().__init__(spark, folder)
-        self.rules = rules
-        homes = employees.select("employee_id", "store_id").dropna()
-        history = peers.store_baselines(archive)
+    def prepare(self) -> None:
+        homes = self.inputs.employees.select("employee_id", "store_id").dropna()
+        history = peers.store_baselines(self.inputs.archive)
         self.baselines = materialize(join_summary(homes, history, "store_id"))
         self.scores = self._table("scores", EMPLOYEE_MONTH)
 
@@ -67,13 +59,14 @@ class LivePeerScores(StreamJob):
         return (
             self.baselines.join(rates, "employee_id")
             .select(*EMPLOYEE_MONTH, "store_id", "transaction_count", *peers.baseline_zscores())
-            .withColumn("is_outlier", furthest > self.rules.z_limit)
+            .withColumn("is_outlier", furthest > self.settings.outliers.z_limit)
         )
 
     def result(self) -> DataFrame:
         return self.scores.read()
 
 
+@dataclass
 class StoreDailyClose(StreamJob):
     """Daily store totals, with lines that arrive after the day's close counted apart.
 
@@ -81,9 +74,9 @@ class StoreDailyClose(StreamJob):
     Late lines, and lines without a store or a time, are also copied to the ``set_aside`` table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, closing_hour: int = 6):
-        super().__init__(spark, folder)
-        self.closing_hour = closing_hour
+    closing_hour: int = 6
+
+    def prepare(self) -> None:
         self.totals = self._table("totals", ["store_id", "business_date"])
         self.set_aside = self._table("set_aside")
 
