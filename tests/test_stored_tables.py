@@ -82,6 +82,8 @@ def test_fresh_archive_rows_fill_every_archive_column(spark, odd, tmp_path):
 def test_refresh_continues_after_the_last_finished_batch(spark, odd, tmp_path):
     lines = Inputs.in_folder(spark, odd).sale_lines
     refresh.refresh_features(lines.where("received_at < '2024-01-01'"), str(tmp_path))
+    part_of_a_month = lines.where("received_at <= TIMESTAMP_NTZ '2024-03-10 02:30:00'")
+    refresh.refresh_features(part_of_a_month, str(tmp_path))
     refresh.refresh_features(lines, str(tmp_path))
     commits = sorted(tmp_path.glob("*/*/_SUCCESS"))
     result = refresh.refresh_features(lines, str(tmp_path))

@@ -19,7 +19,7 @@ from tillwatch.plans.catalogue import sql_of
 from tillwatch.plans.streams import queries
 from tillwatch.sources.schemas import ARCHIVE, SALE_LINES
 from tillwatch.sources.stored_table import StoredTable
-from tillwatch.streaming import clusters, totals
+from tillwatch.streaming import alerts, clusters, totals
 from tillwatch.streaming.launch import STREAM_JOBS
 
 # The jobs that follow the sale lines, by the name of the query that defines their result.
@@ -69,6 +69,20 @@ def test_result_survives_disorder_a_crash_and_compaction(spark, odd, tmp_path, m
     assert_matches_sql(catch_up(), odd, sql_of(name))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_repeat_refund_alerts", "stream_terminal_spikes", "stream_void_resale_pairs"]
+)
+def test_large_batches_give_the_same_alerts(spark, odd, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(alerts, "MAX_BROADCAST_ROWS", 0)
+    inbox = tmp_path / "inbox"
+    lines = pq.read_table(f"{odd}/{SALE_LINES.name}.parquet").sort_by("received_at")
+    for part in (lines[:900], lines[:0], lines[900:1800], lines[1800:]):
+        deliver(inbox, part)
+    inputs = Inputs(spark, {SALE_LINES.name: inbox})
+    job = JOBS[name](inputs, str(tmp_path / "job"), files_per_batch=1)
+    assert_matches_sql(job.catch_up(), odd, sql_of(name))
+
+
 def test_command_line_catches_up_and_compacts(spark, odd, tmp_path, capsys):
     inbox, lines = tmp_path / "inbox", pq.read_table(f"{odd}/{SALE_LINES.name}.parquet")
     places = ["--input", f"{SALE_LINES.name}={inbox}", "--output", str(tmp_path / "job")]

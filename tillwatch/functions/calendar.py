@@ -13,6 +13,7 @@ UNKNOWN_MONTH = "NaT"
 MICROS_PER_MINUTE = 60_000_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
 _MONTH_LABEL = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 
 
@@ -45,7 +46,12 @@ def minutes(count: int) -> Column:
 
 def wall_micros(moment: Column) -> Column:
     """Microseconds on the wall clock since the start of 1970."""
-    return F.call_function("div", moment - F.expr(_EPOCH), F.expr("INTERVAL 1 MICROSECOND"))
+    return F.call_function("div", moment - F.expr(_EPOCH), F.expr(_MICROSECOND))
+
+
+def from_wall_micros(micros: Column) -> Column:
+    """The moment that :func:`wall_micros` stands for."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
 def time_slot(moment: Column, slot_minutes: int) -> Column:
@@ -55,4 +61,4 @@ def time_slot(moment: Column, slot_minutes: int) -> Column:
 
 def slot_start(slot: Column, slot_minutes: int) -> Column:
     """The moment at which a :func:`time_slot` begins."""
-    return F.expr(_EPOCH) + minutes(slot_minutes) * slot
+    return from_wall_micros(slot * (slot_minutes * MICROS_PER_MINUTE))

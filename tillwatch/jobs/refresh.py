@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.calendar import month_label, month_number, month_start
+from tillwatch.functions.calendar import from_wall_micros, month_label, month_start, wall_micros
 from tillwatch.functions.numeric import strict_sum
 from tillwatch.operators import features
 from tillwatch.settings import EMPLOYEE_MONTH, FeatureRules
@@ -24,28 +24,32 @@ REFRESHED_MEASURES = (
 def refresh_features(
     lines: DataFrame, folder: str, rules: FeatureRules = FeatureRules()
 ) -> DataFrame:
-    """Apply all unfinished batches to the stored table, oldest first, and return the table.
+    """Apply the lines that have arrived since the last run to the stored table, and return it.
 
-    A batch is a calendar month of ``received_at``, and must be complete when it is passed in. It is
-    committed under its month's number, so a restart skips it and nothing counts twice. All new
-    lines are reduced to monthly sums in one scan; the batches then work on those sums alone.
+    They are applied in batches, one per calendar month of ``received_at``, oldest first. A batch is
+    committed under its last arrival time and only later arrivals are new, so a restart continues
+    where it stopped and nothing counts twice. ``lines`` must therefore grow in order of arrival.
+    One scan reduces all new lines to monthly sums; the batches work on those alone.
     """
     table = StoredTable(lines.sparkSession, folder, EMPLOYEE_MONTH)
-    finished = table.latest_version()
-    if finished:
-        year, month = divmod(finished, 12)
-        next_batch = F.lit(f"{year:04d}-{month + 1:02d}-01").cast("timestamp_ntz")
-        lines = lines.where(F.col("received_at") >= next_batch)
-    batched = lines.withColumn("last_batch", month_start("received_at"))
+    applied_until = table.latest_version()
+    if applied_until is not None:
+        lines = lines.where(F.col("received_at") > from_wall_micros(F.lit(applied_until)))
     sums = materialize(
-        features.monthly_measures(batched, rules, REFRESHED_MEASURES, extra_keys=["last_batch"])
-        .withColumn("last_batch", month_label("last_batch"))
-        .withColumn("batch", month_number("last_batch"))
+        features.aggregate_by_month(
+            lines.where(F.isnotnull("employee_id")).withColumn("batch", month_start("received_at")),
+            ["employee_id", "batch"],
+            *features.measure_aggregates(rules, REFRESHED_MEASURES),
+            month_label("batch").alias("last_batch"),
+            wall_micros(F.max("received_at")).alias("last_arrival"),
+        )
     )
-    # Without any batch, an empty commit 0 still gives the table its columns.
-    for batch in sorted(sums.agg(F.collect_set("batch")).first()[0]) or [0]:
-        table.commit(_repaired_rows(table, sums.where(F.col("batch") == batch), rules), batch)
-    return table.read()
+    batches = sorted(sums.groupBy("last_batch").agg(F.max("last_arrival")).collect())
+    for batch, last_arrival in batches:
+        repaired = _repaired_rows(table, sums.where(F.col("last_batch") == batch), rules)
+        table.commit(repaired, last_arrival)
+    is_unused = applied_until is None and not batches
+    return _repaired_rows(table, sums, rules) if is_unused else table.read()
 
 
 def _repaired_rows(table: StoredTable, sums: DataFrame, rules: FeatureRules) -> DataFrame:

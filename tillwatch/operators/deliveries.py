@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.distributed.ordering import top_per_group
 from tillwatch.functions.numeric import sum_or_zero
 from tillwatch.functions.signals import is_exception
-from tillwatch.operators.features import aggregate_by_month
+from tillwatch.operators.features import aggregate_employee_months
 from tillwatch.settings import EMPLOYEE_MONTH
 
 
@@ -46,7 +46,7 @@ def redelivery_impact(lines: DataFrame) -> DataFrame:
 
     def counted(view: str, rows: DataFrame) -> DataFrame:
         counts = (tally.alias(f"{view}_{name}") for name, tally in tallies.items())
-        return aggregate_by_month(rows.where(F.isnotnull("employee_id")), ["employee_id"], *counts)
+        return aggregate_employee_months(rows, *counts)
 
     raw, current = counted("raw", lines), counted("current", current_lines(lines))
     names = [f"{view}_{name}" for name in tallies for view in ("raw", "current")]

@@ -60,13 +60,10 @@ def aggregate_by_month(lines: DataFrame, keys: Sequence[str], *aggregates: Colum
     return grouped.withColumn("year_month", month_label("year_month"))
 
 
-def monthly_measures(
-    lines: DataFrame,
-    rules: FeatureRules = FeatureRules(),
-    measures: Sequence[str] = MEASURES,
-    extra_keys: Sequence[str] = (),
-) -> DataFrame:
-    """The measures of each known employee and month.
+def measure_aggregates(
+    rules: FeatureRules = FeatureRules(), measures: Sequence[str] = MEASURES
+) -> list[Column]:
+    """The named measures as aggregates of sale lines.
 
     A sum of flags or amounts is unknown if one of its terms is; a line that cannot be tested for a
     signal is simply not counted as showing it.
@@ -82,11 +79,17 @@ def monthly_measures(
         "total_final_price": strict_sum("final_price"),
         "total_discount": strict_sum("discount_amount"),
     }
-    return aggregate_by_month(
-        lines.where(F.isnotnull("employee_id")),
-        ["employee_id", *extra_keys],
-        *(definitions[name].alias(name) for name in measures),
-    )
+    return [definitions[name].alias(name) for name in measures]
+
+
+def aggregate_employee_months(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate the sale lines of each known employee and month."""
+    return aggregate_by_month(lines.where(F.isnotnull("employee_id")), ["employee_id"], *aggregates)
+
+
+def monthly_measures(lines: DataFrame, rules: FeatureRules = FeatureRules()) -> DataFrame:
+    """All measures of each known employee and month. Spark computes only those that are used."""
+    return aggregate_employee_months(lines, *measure_aggregates(rules))
 
 
 def with_rates(monthly: DataFrame) -> DataFrame:

@@ -44,8 +44,7 @@ def approx_chain_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def refund_rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """From sale lines: employee-months with a refund rate far from their home store's mean."""
     inputs = Inputs.in_folder(spark, folder)
-    counts = ("transaction_count", "refund_count")
-    monthly = features.monthly_measures(inputs.sale_lines, measures=counts)
+    monthly = features.monthly_measures(inputs.sale_lines)
     rate = (F.col("refund_count") / F.col("transaction_count")).alias("refund_rate")
     rates = peers.with_home_store(monthly, inputs.employees).select(
         *EMPLOYEE_MONTH, "store_id", "transaction_count", rate

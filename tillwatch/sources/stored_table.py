@@ -21,7 +21,7 @@ from tillwatch.sources import files
 
 VERSION = "commit_version"
 _ATTEMPT = "commit_attempt"
-_MARKER = re.compile(rf"(.*/{VERSION}=([0-9]+)/{_ATTEMPT}=(change|snapshot)-\w+)/_SUCCESS")
+_MARKER = re.compile(rf"(.*/{VERSION}=(-?[0-9]+)/{_ATTEMPT}=(change|snapshot)-\w+)/_SUCCESS")
 
 Transform = Callable[[DataFrame], DataFrame]
 

@@ -12,21 +12,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.distributed.joins import MAX_BROADCAST_ROWS, join_summary
+from tillwatch.distributed.joins import MAX_BROADCAST_ROWS
 from tillwatch.distributed.ordering import top_per_group
 from tillwatch.functions import calendar, signals
 from tillwatch.functions.numeric import floor_div
 from tillwatch.operators.patterns import pattern_matches
 from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTIONS
+from tillwatch.sources.stored_table import StoredTable
 from tillwatch.streaming.job import StreamJob, commit_to
 
 
-def _within_span_of(batch: DataFrame, column: str, margin: int = 0) -> Column:
-    """Whether a column is in the batch's range of it. Constant bounds let scans skip old files."""
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    if low is None:
-        return F.lit(False)
-    return F.col(column).between(*((low - margin, high + margin) if margin else (low, high)))
+def _history_at(history: StoredTable, places: DataFrame, period: str) -> DataFrame:
+    """The history's rows at the given places, one of whose columns is a period, and perhaps more.
+
+    Constant bounds on the period let the scan skip old files. If the places are few enough to
+    broadcast, all other rows are dropped as well before anything is shuffled.
+    """
+    if history.latest_version() == 0:
+        return history.read()
+    count, first, last = places.agg(F.count("*"), F.min(period), F.max(period)).first()
+
+    def restrict(rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col(period).between(first, last))
+        if count > MAX_BROADCAST_ROWS:
+            return rows
+        return rows.join(F.broadcast(places), places.columns, "left_semi")
+
+    return history.read_part(restrict)
+
+
+def _slots_around(before: int, after: int) -> Column:
+    """Generator of the row's own ``slot`` and those just before and after it."""
+    slot = F.col("slot")
+    return F.explode(F.array(*(slot + step for step in range(-before, after + 1)))).alias("slot")
 
 
 class PatternAlerts(StreamJob):
@@ -84,15 +102,8 @@ class RepeatRefundCases(StreamJob):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         keys = list(EMPLOYEE_MONTH)
         self.refunds.commit(self._earliest(batch), batch_id)
-        new = self.refunds.read_commit(batch_id)
-        in_months, is_small = _within_span_of(new, "year_month"), new.count() <= MAX_BROADCAST_ROWS
-
-        def affected(rows: DataFrame) -> DataFrame:
-            """A small batch's own employee-months; for a large one, everybody's in its months."""
-            rows = rows.where(in_months)
-            return rows.join(F.broadcast(new), keys, "left_semi") if is_small else rows
-
-        refunds = self.refunds.read_part(affected)
+        touched = self.refunds.read_commit(batch_id).select(*keys)
+        refunds = _history_at(self.refunds, touched, "year_month")
         triggers = (
             top_per_group(refunds, keys, ["rung_at", "transaction_id"], self.least_refunds, "nth")
             .where(F.col("nth") == self.least_refunds)
@@ -139,12 +150,12 @@ class TerminalSpikes(StreamJob):
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
         self.counts.commit(counts, batch_id)
-        nearby = _within_span_of(self.counts.read_commit(batch_id), "slot", self.steps - 1)
-        first_slots = F.sequence(F.col("slot") - (self.steps - 1), F.col("slot"))
+        reach = self.steps - 1
+        new = self.counts.read_commit(batch_id)
+        touched = new.select("pos_terminal_id", _slots_around(reach, reach))
         spikes = (
-            self.counts.read()
-            .where(nearby)
-            .withColumn("slot", F.explode(first_slots))
+            _history_at(self.counts, touched, "slot")
+            .withColumn("slot", _slots_around(reach, 0))
             .groupBy("pos_terminal_id", "slot")
             .agg(
                 F.sum("line_count").alias("line_count"),
@@ -198,19 +209,20 @@ class VoidResalePairs(StreamJob):
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         reach = self.within_minutes * calendar.MICROS_PER_MINUTE
-        self.events.commit(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        nearby = _within_span_of(self.events.read_commit(batch_id), "micros", reach)
-        events = self.events.read().where(nearby)
-        slot = floor_div(F.col("micros"), reach)
+        slotted = batch.withColumn("slot", floor_div(F.col("micros"), reach))
+        self.events.commit(slotted.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
         place = ["pos_terminal_id", "item_price", "slot"]
+        touched = self.events.read_commit(batch_id).select(*place[:2], _slots_around(1, 1))
+        events = _history_at(self.events, touched, "slot")
 
-        def side(name: str, rows: DataFrame, slots: Column) -> DataFrame:
+        def side(name: str, rows: DataFrame) -> DataFrame:
             own = (F.col(c).alias(f"{name}_{c}") for c in ("transaction_id", "micros", "batch_id"))
-            return rows.withColumn("slot", slots).select(*place, *own)
+            return rows.select(*place, *own)
 
-        voids = side("void", events.where("is_void"), F.explode(F.array(slot, slot + 1))).distinct()
-        sales = side("sale", events.where("NOT is_void"), slot)
-        pairs = join_summary(sales, voids, place, "inner").where(
+        voids = side("void", events.where("is_void")).distinct()
+        voids = voids.withColumn("slot", _slots_around(0, 1))
+        sales = side("sale", events.where("NOT is_void"))
+        pairs = sales.join(voids, place).where(
             (F.col("sale_micros") - F.col("void_micros")).between(0, reach)
             & (F.col("sale_transaction_id") != F.col("void_transaction_id"))
             & (F.greatest("sale_batch_id", "void_batch_id") == batch_id)

@@ -81,7 +81,7 @@ class ClusterUpdates(StreamJob):
         cluster = F.col("cluster")
         centre = [
             (
-                F.col("centres")[cluster][i] * F.col("feature_deviations")[i]
+                F.col("member_means")[cluster][i] * F.col("feature_deviations")[i]
                 + F.col("feature_means")[i]
             ).alias(name)
             for i, name in enumerate(self.options.features)
