@@ -5,11 +5,16 @@ from __future__ import annotations
 import json
 import logging
 import os
+import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
+import tillwatch
 from tests import awkward, brute
 from tests.support import assert_same_rows, read_records, run_sql, write_tables
 from tillwatch import InputError, Inputs, Settings, Source
@@ -279,6 +284,21 @@ def test_command_line_lists_and_runs_queries(spark, odd, capsys):
     assert "match_count" in capsys.readouterr().out
 
 
+def test_queries_are_found_when_the_package_is_a_zip(tmp_path):
+    root = Path(tillwatch.__file__).parents[1]
+    archive = shutil.make_archive(str(tmp_path / "package"), "zip", root, "tillwatch")
+    script = f"import sys; sys.path.insert(0, {archive!r}); import tillwatch.__main__"
+    listed = subprocess.check_output([sys.executable, "-c", script, "queries"], cwd=tmp_path)
+    assert len(listed.splitlines()) == len(all_queries())
+
+
+def test_command_line_names_a_misspelt_setting(tmp_path, capsys):
+    (tmp_path / "settings.json").write_text('{"targets": {"fpx": 0.05}}')
+    with pytest.raises(SystemExit):
+        main(["score", "--output", str(tmp_path), "--settings", str(tmp_path / "settings.json")])
+    assert "unknown setting in targets: fpx" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("overrides", [{"wieghts": {}}, {"weights": {"refunds": 1}}])
 def test_misspelt_settings_are_refused(overrides):
     with pytest.raises(ValueError, match="unknown"):

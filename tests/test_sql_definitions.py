@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,19 +11,36 @@ from tests.support import assert_matches_sql, physical_plan
 from tillwatch.plans.catalogue import all_queries, has_sql, sql_of
 
 QUERIES = all_queries()
-DEFINED = sorted(filter(has_sql, QUERIES))
-
-
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, folder, name):
-    result = QUERIES[name](spark, folder)
-    assert_matches_sql(result, folder, sql_of(name))
-    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
-
-
-@pytest.mark.parametrize("name", [name for name in DEFINED if name != "terminal_risk_scores"])
-def test_query_matches_on_empty_tables(spark, empty, name):
-    assert_matches_sql(QUERIES[name](spark, empty), empty, sql_of(name))
+CASES = [
+    (name, tables)
+    for name in sorted(filter(has_sql, QUERIES))
+    for tables in ("small", "odd", "empty")
+    # Terminal scoring refuses an empty feed.
+    if (name, tables) != ("terminal_risk_scores", "empty")
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The outcome of each selected case. They run side by side, as one keeps only a core busy."""
+
+    def compare(name, folder):
+        result = QUERIES[name](spark, folder)
+        assert_matches_sql(result, folder, sql_of(name))
+        assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {
+            (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+            for name, tables in cases
+        }
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(

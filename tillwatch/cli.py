@@ -66,6 +66,13 @@ def _named_location(text: str) -> tuple[str, str]:
     return name, location
 
 
+def _settings_file(path: str) -> Settings:
+    try:
+        return Settings.from_mapping(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     where = argparse.ArgumentParser(add_help=False)
     where.add_argument("--data", help="folder that holds the inputs as TABLE.FORMAT")
@@ -84,7 +91,9 @@ def _parser() -> argparse.ArgumentParser:
 
     writing = argparse.ArgumentParser(add_help=False)
     writing.add_argument("--output", required=True, help="folder to write to")
-    writing.add_argument("--settings", type=Path, help="JSON file of settings to override")
+    writing.add_argument(
+        "--settings", type=_settings_file, default=Settings(), help="JSON file of overrides"
+    )
 
     parser = argparse.ArgumentParser("tillwatch", description="Retail loss-prevention jobs.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -118,10 +127,6 @@ def _inputs(spark: SparkSession, arguments: argparse.Namespace) -> Inputs:
     return Inputs(spark, {name: Source(where, **reading) for name, where in locations.items()})
 
 
-def _settings(path: Path | None) -> Settings:
-    return Settings.from_mapping(json.loads(path.read_text(encoding="utf-8")) if path else {})
-
-
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
     """Run a command; returns the rows that it has to show, if any."""
     if arguments.command == "query":
@@ -135,16 +140,16 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None
         return diagnosis.diagnose(spark, inputs.sources)
     if arguments.command == "validate":
         return diagnosis.validate(inputs)
-    settings = _settings(arguments.settings)
     if arguments.command == "stream":
-        _run_stream(inputs, settings, arguments)
+        _run_stream(inputs, arguments)
     else:
-        _JOBS[arguments.command][1](inputs, arguments.output, settings)
+        _JOBS[arguments.command][1](inputs, arguments.output, arguments.settings)
     return None
 
 
-def _run_stream(inputs: Inputs, settings: Settings, arguments: argparse.Namespace) -> None:
-    job = STREAM_JOBS[arguments.name](inputs, arguments.output, settings, arguments.files_per_batch)
+def _run_stream(inputs: Inputs, arguments: argparse.Namespace) -> None:
+    job_class = STREAM_JOBS[arguments.name]
+    job = job_class(inputs, arguments.output, arguments.settings, arguments.files_per_batch)
     if arguments.every:
         job.start(processingTime=arguments.every)
         inputs.spark.streams.awaitAnyTermination()

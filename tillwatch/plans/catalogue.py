@@ -6,21 +6,28 @@ import importlib
 import inspect
 import re
 from collections.abc import Callable
-from pathlib import Path
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_ROOT = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def _files_named(name: str) -> dict[str, Traversable]:
+    """The file of that name in each subject that has one, also when the package is a zip."""
+    subjects = sorted(resources.files(__package__).iterdir(), key=lambda entry: entry.name)
+    candidates = {subject.name: subject / name for subject in subjects if subject.is_dir()}
+    return {subject: file for subject, file in candidates.items() if file.is_file()}
+
+
 def all_queries() -> dict[str, Query]:
     """Every public function of the ``queries`` modules."""
     found = {}
-    for path in sorted(_ROOT.glob("*/queries.py")):
-        module = importlib.import_module(f"{__package__}.{path.parent.name}.queries")
+    for subject in _files_named("queries.py"):
+        module = importlib.import_module(f"{__package__}.{subject}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
@@ -29,13 +36,13 @@ def all_queries() -> dict[str, Query]:
 
 def has_sql(name: str) -> bool:
     """Whether there is a SQL definition of that name."""
-    return any(_ROOT.glob(f"*/{name}.sql"))
+    return bool(_files_named(f"{name}.sql"))
 
 
 def sql_of(name: str) -> str:
     """The DuckDB statement that defines a result, over views named like the input tables."""
-    (path,) = _ROOT.glob(f"*/{name}.sql")
-    return with_definitions(path.read_text(encoding="utf-8"))
+    (file,) = _files_named(f"{name}.sql").values()
+    return with_definitions(file.read_text(encoding="utf-8"))
 
 
 def with_definitions(statement: str) -> str:

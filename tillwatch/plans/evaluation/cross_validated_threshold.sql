@@ -6,11 +6,11 @@ training AS (
     SELECT held_out AS fold, score
     FROM training
     WINDOW whole AS (PARTITION BY held_out), downward AS (PARTITION BY held_out ORDER BY score DESC)
-    QUALIFY count(*) FILTER (positive) OVER whole > 0
-        AND count(*) FILTER (positive) OVER downward * 4
-            >= count(*) FILTER (positive) OVER whole * 3
-        AND count(*) FILTER (NOT positive) OVER downward * 10
-            <= count(*) FILTER (NOT positive) OVER whole
+    QUALIFY sum(if(positive, 1, 0)) OVER whole > 0
+        AND sum(if(positive, 1, 0)) OVER downward * 4
+            >= sum(if(positive, 1, 0)) OVER whole * 3
+        AND sum(if(positive, 0, 1)) OVER downward * 10
+            <= sum(if(positive, 0, 1)) OVER whole
 ), judged AS (
     SELECT fold, threshold,
            count(*) FILTER (positive AND score >= threshold) AS tp,

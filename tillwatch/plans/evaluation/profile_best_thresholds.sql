@@ -2,10 +2,10 @@
 WITH curve AS (
     SELECT profile_name, threshold,
            avg(positive::INTEGER) OVER downward AS precision,
-           count(*) FILTER (positive) OVER downward
-               / greatest(count(*) FILTER (positive) OVER whole, 1) AS recall,
-           count(*) FILTER (NOT positive) OVER downward
-               / greatest(count(*) FILTER (NOT positive) OVER whole, 1) AS fpr
+           sum(if(positive, 1, 0)) OVER downward
+               / greatest(sum(if(positive, 1, 0)) OVER whole, 1) AS recall,
+           sum(if(positive, 0, 1)) OVER downward
+               / greatest(sum(if(positive, 0, 1)) OVER whole, 1) AS fpr
     FROM (SELECT *, coalesce(score, 0) AS threshold FROM profile_scores)
     WINDOW whole AS (PARTITION BY profile_name),
            downward AS (PARTITION BY profile_name ORDER BY threshold DESC)

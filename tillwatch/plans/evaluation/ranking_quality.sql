@@ -5,9 +5,9 @@ WITH signals AS (
     FROM labelled_scores
 ), placed AS (
     SELECT signal, positive,
-           count(*) FILTER (NOT positive) OVER (PARTITION BY signal) AS negatives,
-           count(*) FILTER (NOT positive) OVER (PARTITION BY signal ORDER BY x)
-               - count(*) FILTER (NOT positive) OVER (PARTITION BY signal, x) / 2 AS outranked,
+           sum(if(positive, 0, 1)) OVER (PARTITION BY signal) AS negatives,
+           sum(if(positive, 0, 1)) OVER (PARTITION BY signal ORDER BY x)
+               - sum(if(positive, 0, 1)) OVER (PARTITION BY signal, x) / 2 AS outranked,
            avg(positive::INTEGER) OVER (PARTITION BY signal ORDER BY x DESC) AS share_above
     FROM signals
 )

@@ -1,10 +1,10 @@
 -- uses: labelled_scores
 WITH counted AS (
     SELECT DISTINCT dense_rank() OVER downward AS score_rank, score AS threshold,
-           count(*) FILTER (positive) OVER downward AS tp,
-           count(*) FILTER (NOT positive) OVER downward AS fp,
-           count(*) FILTER (positive) OVER () - tp AS fn,
-           count(*) FILTER (NOT positive) OVER () - fp AS tn
+           (sum(if(positive, 1, 0)) OVER downward)::BIGINT AS tp,
+           (sum(if(positive, 0, 1)) OVER downward)::BIGINT AS fp,
+           (sum(if(positive, 1, 0)) OVER ())::BIGINT - tp AS fn,
+           (sum(if(positive, 0, 1)) OVER ())::BIGINT - fp AS tn
     FROM labelled_scores
     WINDOW downward AS (ORDER BY score DESC)
 )

@@ -6,7 +6,7 @@ WITH marked AS (
     WHERE employee_id IS NOT NULL AND pos_terminal_id IS NOT NULL
       AND transaction_timestamp IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (
+    SELECT *, sum(if(after_pause, 1, 0)) OVER (
                PARTITION BY employee_id, pos_terminal_id ORDER BY transaction_timestamp
            ) AS pauses
     FROM marked

@@ -60,7 +60,7 @@ class ClusterOptions:
     features: tuple[str, ...] = BEHAVIOUR_METRICS
     seed: int = 42
     starts: int = 10
-    tolerance: float = 1e-4
+    tolerance: float = 2.5e-5
     max_iterations: int = 300
 
     def __post_init__(self) -> None:
