@@ -137,9 +137,10 @@ def test_nothing_is_placed_without_older_months(spark, odd):
     assert_same_rows(result.drop("employee_id", "year_month").distinct(), [(False, None, None)])
 
 
-def test_a_saved_model_reloads_exactly(spark, tmp_path):
+@pytest.mark.parametrize("method", ["best_start", "auditable", "mllib"])
+def test_a_saved_model_reloads_exactly(spark, tmp_path, method):
     rows = months_at(spark, [0.0, 0.1, 0.4])
-    model = clustering.fit_clusters(rows)
+    model = clustering.fit_clusters(rows, ClusterOptions(method))
     model_store.save_cluster_model(spark, model, str(tmp_path))
     reloaded = model_store.load_cluster_model(spark, str(tmp_path))
     later = months_at(spark, [0.02, 0.3, 0.9]).withColumn("cash_rate", F.lit(0.7))

@@ -94,6 +94,13 @@ def test_employee_risk_table(spark, folder):
     np.testing.assert_array_equal(written[counts], latest.loc[written.employee_id, counts])
 
 
+def test_scores_can_use_the_auditable_clusters(spark, odd, tmp_path):
+    settings = Settings.from_mapping({"clusters": {"method": "auditable"}})
+    table = risk_run.score_employees(Inputs.in_folder(spark, odd), str(tmp_path), settings)
+    expected = all_queries()["reproducible_clusters"](spark, odd).drop("cluster")
+    assert_same_rows(table.select(expected.columns), expected)
+
+
 def test_scoring_run_flags_at_the_tuned_threshold(spark, folder):
     result = queries.risk_scoring_run(spark, folder)
     assert_tuned(brute.beside(brute.archive_frame(folder), result), folder)
@@ -299,7 +306,9 @@ def test_command_line_names_a_misspelt_setting(tmp_path, capsys):
     assert "unknown setting in targets: fpx" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("overrides", [{"wieghts": {}}, {"weights": {"refunds": 1}}])
+@pytest.mark.parametrize(
+    "overrides", [{"wieghts": {}}, {"weights": {"refunds": 1}}, {"clusters": {"method": "audit"}}]
+)
 def test_misspelt_settings_are_refused(overrides):
     with pytest.raises(ValueError, match="unknown"):
         Settings.from_mapping(overrides)

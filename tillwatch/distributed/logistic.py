@@ -17,6 +17,9 @@ from tillwatch.functions.reshape import with_parameters
 
 _MAX_ITERATIONS = 100
 
+# How much a mean loss over very many rows may vary with the order of summation.
+_LOSS_NOISE = 1e-10
+
 
 @dataclass(frozen=True)
 class LogisticFit:
@@ -74,7 +77,8 @@ def fit_logistic(
         for model, loss, gradient, curvature in _derivatives(examples, predictors, current, moving):
             at = current[model].copy()
             loss += ridge @ at**2 / 2
-            if loss > lowest[model] + 1e-12:
+            if loss > lowest[model] + _LOSS_NOISE:
+                # The last step went too far: try half of it.
                 current[model] = (accepted[model] + at) / 2
                 continue
             step = np.linalg.solve(curvature + np.diag(ridge), gradient + ridge * at)

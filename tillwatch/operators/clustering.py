@@ -20,7 +20,8 @@ from tillwatch.functions.reshape import with_parameters
 from tillwatch.settings import EMPLOYEE_MONTH, ClusterOptions
 from tillwatch.sources.workspace import small_table
 
-# Reproducible fits compare squared distances at this precision.
+# An auditable fit moves its centres this often, and compares squared distances at this precision.
+AUDIT_ITERATIONS = 10
 AUDIT_DECIMALS = 9
 
 _DRAW = "_draw"
@@ -29,7 +30,7 @@ MODEL_SCHEMA = (
     "features array<string>, row_count bigint, feature_means array<double>,"
     " feature_deviations array<double>, centres array<array<double>>, sizes array<double>,"
     " member_means array<array<double>>, squared_errors array<double>,"
-    " cluster_risks array<double>"
+    " cluster_risks array<double>, decimals int"
 )
 
 
@@ -66,10 +67,14 @@ class Scaling:
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """All that is needed to place a row in a cluster: the scaling and the fitted centres."""
+    """All that is needed to place a row in a cluster: the scaling and the fitted centres.
+
+    With ``decimals``, squared distances are compared at that precision.
+    """
 
     scaling: Scaling
     fit: kmeans.Fit
+    decimals: int | None = None
 
     @property
     def risks(self) -> np.ndarray:
@@ -81,7 +86,7 @@ class ClusterModel:
         scaling, fit = self.scaling, self.fit
         clusters = (fit.centres, fit.sizes, fit.means, fit.errors, self.risks)
         arrays = (a.astype(float).tolist() for a in (scaling.means, scaling.deviations, *clusters))
-        return list(scaling.features), scaling.row_count, *arrays
+        return list(scaling.features), scaling.row_count, *arrays, self.decimals
 
     @classmethod
     def from_record(cls, record: Row) -> ClusterModel:
@@ -89,7 +94,7 @@ class ClusterModel:
         spread = (np.array(record.feature_means), np.array(record.feature_deviations))
         clusters = (record.centres, record.sizes, record.member_means, record.squared_errors)
         scaling = Scaling(tuple(record.features), record.row_count, *spread)
-        return cls(scaling, kmeans.Fit(*map(np.array, clusters)))
+        return cls(scaling, kmeans.Fit(*map(np.array, clusters)), record.decimals)
 
 
 def measure_scalings(rows: DataFrame, features: Sequence[str], key: str | None = None) -> dict:
@@ -172,67 +177,60 @@ def fit_models(
     return [ClusterModel(*parts) for parts in zip(scalings, fits, strict=True)]
 
 
+def _overall_scaling(rows: DataFrame, options: ClusterOptions) -> Scaling | None:
+    features = [name for name in options.features if name in rows.columns]
+    return measure_scalings(rows, features).get(None) if features else None
+
+
 def fit_variants(rows: DataFrame, variants: Sequence[ClusterOptions]) -> list[ClusterModel]:
     """One model of all rows per variant, on the features that exist; none if nothing does."""
-    features = [name for name in variants[0].features if name in rows.columns]
-    scaling = measure_scalings(rows, features).get(None) if features else None
+    scaling = _overall_scaling(rows, variants[0])
     return fit_models(rows, [scaling], variants) if scaling else []
 
 
 def fit_clusters(
     rows: DataFrame, options: ClusterOptions = ClusterOptions()
 ) -> ClusterModel | None:
-    """A settled k-means model of the rows, or None without rows or features."""
-    return next(iter(fit_variants(rows, [options])), None)
-
-
-def fit_clusters_with_mllib(
-    rows: DataFrame, options: ClusterOptions = ClusterOptions()
-) -> ClusterModel | None:
-    """A model whose centres come from MLlib's k-means, as a second opinion on the default fit.
-
-    MLlib takes a single start, and which one depends on how the rows are partitioned.
-    """
-    scaling = measure_scalings(rows, options.features).get(None)
+    """A k-means model of the features that exist, or None without rows or features."""
+    scaling = _overall_scaling(rows, options)
     if scaling is None:
         return None
-    solver = KMeans(k=options.count, seed=options.seed, maxIter=options.max_iterations)
-    with _cached_points(rows, [scaling]) as points:
-        vectors = points.select(array_to_vector(F.array(*points.columns)).alias("features"))
-        centres = np.array(solver.fit(vectors).clusterCenters())
-        return ClusterModel(scaling, kmeans.iterate(points, [centres])[0])
+    if options.method == "auditable":
+        return _fit_auditably(rows, scaling, options)
+    if options.method == "mllib":
+        return _fit_with_mllib(rows, scaling, options)
+    return fit_models(rows, [scaling], [options])[0]
 
 
-def fit_reproducible_clusters(
-    rows: DataFrame,
-    options: ClusterOptions = ClusterOptions(),
-    iterations: int = 10,
-    decimals: int = AUDIT_DECIMALS,
-) -> ClusterModel | None:
-    """A model from a fixed recipe with no random choice, which an auditor can follow in SQL.
-
-    Seeds are chosen farthest first and moved ``iterations`` times; a cluster that empties is
-    dropped. Distances are compared at ``decimals`` places and ties go to the smallest key.
-    """
-    scaling = measure_scalings(rows, options.features).get(None)
-    if scaling is None:
-        return None
+def _fit_auditably(rows: DataFrame, scaling: Scaling, options: ClusterOptions) -> ClusterModel:
+    """Seed farthest first, with ties to the smallest key; a cluster that empties is dropped."""
     with _cached_points(rows, [scaling], *EMPLOYEE_MONTH) as points:
-        dimensions = len(options.features)
         centres = kmeans.farthest_first_seeds(
-            points, dimensions, options.count, EMPLOYEE_MONTH, decimals
+            points, len(scaling.features), options.count, EMPLOYEE_MONTH, AUDIT_DECIMALS
         )
-        for _ in range(iterations + 1):
-            fit = kmeans.iterate(points, [centres], decimals=decimals)[0]
+        for _ in range(AUDIT_ITERATIONS + 1):
+            fit = kmeans.iterate(points, [centres], decimals=AUDIT_DECIMALS)[0]
             centres = fit.means
             if np.array_equal(fit.centres, fit.means, equal_nan=True):
                 break
-    return ClusterModel(scaling, fit)
+    return ClusterModel(scaling, fit, AUDIT_DECIMALS)
 
 
-def assign_models(
-    rows: DataFrame, models: Sequence[ClusterModel], decimals: int | None = None
-) -> DataFrame:
+def _fit_with_mllib(rows: DataFrame, scaling: Scaling, options: ClusterOptions) -> ClusterModel:
+    """MLlib takes a single start, and which one depends on how the rows are partitioned."""
+    with _cached_points(rows, [scaling]) as points:
+        # MLlib needs at least two clusters, and fails with more of them than distinct points.
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*points.columns)))
+        count = min(options.count, points.agg(distinct).first()[0])
+        centres = np.zeros((1, len(scaling.features)))
+        if count > 1:
+            vectors = points.select(array_to_vector(F.array(*points.columns)).alias("features"))
+            solver = KMeans(k=count, seed=options.seed, maxIter=options.max_iterations)
+            centres = np.array(solver.fit(vectors).clusterCenters())
+        return ClusterModel(scaling, kmeans.iterate(points, [centres])[0])
+
+
+def assign_models(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
     """Place each row in the model that its ``MODEL`` column names; see :func:`with_clusters`."""
     axes = kmeans.axes(len(models[0].scaling.features))
     unplaced = rows.drop("cluster", "cluster_risk")
@@ -243,7 +241,7 @@ def assign_models(
     for own, model in zip(clusters, models, strict=True):
         own[: len(model.risks)] = np.column_stack([model.fit.means, model.risks])
     placed = with_parameters(
-        kmeans.assign(points, used, decimals),
+        kmeans.assign(points, used, models[0].decimals),
         f"{MODEL} * {stride} + cluster",
         [*mean, "cluster_risk"],
         np.vstack(clusters),
@@ -252,17 +250,15 @@ def assign_models(
     return placed.withColumn("centre_distance", distance).drop(kmeans.DISTANCE, *axes, *mean)
 
 
-def with_clusters(
-    rows: DataFrame, model: ClusterModel | None, decimals: int | None = None
-) -> DataFrame:
+def with_clusters(rows: DataFrame, model: ClusterModel | None) -> DataFrame:
     """Add ``cluster``, ``centre_distance`` and ``cluster_risk``; all null without a model.
 
-    This is a plain projection, so it needs no shuffle and works on streams as well.
+    Each row is placed by itself, so this needs no shuffle.
     """
     if model is None:
         types = {"cluster": "int", "centre_distance": "double", "cluster_risk": "double"}
         return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
-    return assign_models(rows.withColumn(MODEL, F.lit(0)), [model], decimals).drop(MODEL)
+    return assign_models(rows.withColumn(MODEL, F.lit(0)), [model]).drop(MODEL)
 
 
 def describe_models(

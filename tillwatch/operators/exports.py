@@ -1,7 +1,7 @@
 """Till export files, held as one row per text line, whose headers drift from file to file.
 
-Lines are parsed where they lie. Only each file's header travels to them, so a file of any size
-is spread over as many tasks as its lines are.
+Each line is joined to its file's header and parsed by itself. No step gathers the lines of a file,
+so a very large one is spread over many tasks.
 """
 
 from __future__ import annotations

@@ -12,6 +12,13 @@ from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.workspace import new_folder
 
 
+def _clustered(spark: SparkSession, folder: str, method: str) -> DataFrame:
+    archive = Inputs.in_folder(spark, folder).archive
+    model = clustering.fit_clusters(archive, ClusterOptions(method))
+    clustered = clustering.with_clusters(archive, model)
+    return clustered.select(*EMPLOYEE_MONTH, "cluster", "centre_distance", "cluster_risk")
+
+
 def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
     """The five clustering rates of every employee-month, on one scale."""
     scaled = clustering.standardize(Inputs.in_folder(spark, folder).archive, BEHAVIOUR_METRICS)
@@ -20,24 +27,17 @@ def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every employee-month in one of five behaviour clusters, each with a risk from 0 to 1."""
-    archive = Inputs.in_folder(spark, folder).archive
-    clustered = clustering.with_clusters(archive, clustering.fit_clusters(archive))
-    return clustered.select(*EMPLOYEE_MONTH, "cluster", "centre_distance", "cluster_risk")
+    return _clustered(spark, folder, "best_start")
 
 
 def cluster_risk_mllib(spark: SparkSession, folder: str) -> DataFrame:
     """The behaviour clusters as MLlib's k-means finds them, to compare with the default fit."""
-    archive = Inputs.in_folder(spark, folder).archive
-    clustered = clustering.with_clusters(archive, clustering.fit_clusters_with_mllib(archive))
-    return clustered.select(*EMPLOYEE_MONTH, "cluster", "centre_distance", "cluster_risk")
+    return _clustered(spark, folder, "mllib")
 
 
 def reproducible_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Behaviour clusters from a fixed recipe without random choices, to be defended in an audit."""
-    archive = Inputs.in_folder(spark, folder).archive
-    model = clustering.fit_reproducible_clusters(archive)
-    clustered = clustering.with_clusters(archive, model, clustering.AUDIT_DECIMALS)
-    return clustered.select(*EMPLOYEE_MONTH, "cluster", "cluster_risk")
+    return _clustered(spark, folder, "auditable").drop("centre_distance")
 
 
 def cluster_count_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,10 +52,14 @@ class OutlierRules:
 class ClusterOptions:
     """How behaviour clusters are fitted.
 
+    The ``method`` is ``best_start``, which refines the best of several ``starts``; ``auditable``,
+    a fixed recipe without random choices; or ``mllib``.
+
     A fit has settled when no centre's squared move exceeds ``tolerance`` times the mean squared
     distance of its members. The first three ``features`` decide the risk of a cluster.
     """
 
+    method: str = "best_start"
     count: int = 5
     features: tuple[str, ...] = BEHAVIOUR_METRICS
     seed: int = 42
@@ -64,6 +68,8 @@ class ClusterOptions:
     max_iterations: int = 300
 
     def __post_init__(self) -> None:
+        if self.method not in ("best_start", "auditable", "mllib"):
+            raise ValueError(f"unknown cluster method: {self.method}")
         if min(self.count, self.starts, self.max_iterations) < 1:
             raise ValueError("count, starts and max_iterations must be at least 1")
 
