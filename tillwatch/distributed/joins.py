@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.sources.workspace import materialize
+
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -26,3 +28,9 @@ def join_summary(
 def broadcast_if_small(table: DataFrame, row_bound: int) -> DataFrame:
     """Mark a narrow table for broadcast if it is known to be small; else leave it to a shuffle."""
     return F.broadcast(table) if row_bound <= MAX_BROADCAST_ROWS else table
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """A narrow table computed once and counted, and marked for broadcast if it proves small."""
+    table = materialize(table)
+    return broadcast_if_small(table, table.count())

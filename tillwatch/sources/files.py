@@ -44,3 +44,9 @@ def files_under(spark: SparkSession, folder: str) -> Iterator[str]:
             yield from (f"{name}/{inner}" for inner in files_under(spark, f"{prefix}/{name}"))
         else:
             yield name
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()

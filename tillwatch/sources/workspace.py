@@ -51,6 +51,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once into a new Parquet table in the shared folder, and read them back.
+
+    Unlike a checkpoint it is compressed, and its readers scan only the columns that they use.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few computed records. Going through Arrow spares it a Python worker."""
     schema = StructType.fromDDL(ddl)
