@@ -17,8 +17,3 @@ def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     )
     for start, count in zip(starts, counts):
         yield texts.slice(start, count).fill_null("")
-
-
-def places_in_runs(lengths: np.ndarray) -> np.ndarray:
-    """0, 1, 2 and so on within each of some consecutive runs of the given lengths."""
-    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
