@@ -6,12 +6,24 @@ import os
 from datetime import UTC, datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.joins import join_summary
-from tillwatch.llm import decontamination, mixing, pseudonyms, search, sharding, token_counts, warc
+from tillwatch.llm import (
+    decontamination,
+    extraction,
+    mixing,
+    near_duplicates,
+    pseudonyms,
+    search,
+    sharding,
+    token_counts,
+    toxicity,
+    warc,
+)
 from tillwatch.llm.archive import Archive
+from tillwatch.llm.string_kernel import KernelMachine
 from tillwatch.sources.workspace import materialize, new_folder, written
 
 RING = sharding.Ring(shards=8)
@@ -32,6 +44,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and other surroundings."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    examples = extraction.composed_pages(spark).union(extraction.self_labelled_pages(pages))
+    return extraction.extract_main_text(pages, extraction.fit_extractor(examples)).drop("html")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in eight shards whose row counts are at most one apart.
 
@@ -55,6 +74,31 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_machine(spark: SparkSession, folder: str) -> KernelMachine:
+    """The toxicity classifier that the folder's documents and labels give."""
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out())
+    examples = toxicity.labelled_sample(read_table(spark, folder, "documents"), labels)
+    return toxicity.fit_toxicity(examples)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out from training."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(documents, toxicity_machine(spark, folder))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, which share 80% of their word pairs."""
+    documents = read_table(spark, folder, "documents")
+    return near_duplicates.near_duplicate_groups(documents, near_duplicates.Similarity(words=2))
+
+
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, whether it holds a benchmark passage, even with a few words changed."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
