@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -25,6 +29,8 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SHIPPING = threading.Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF`, overridden by ``conf``.
@@ -35,3 +41,20 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package, even where it is not installed.
+
+    A package that was submitted as a zip is already there.
+    """
+    package = Path(__file__).parent
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-modules.zip")
+    with _SHIPPING:
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w") as modules:
+            for module in package.rglob("*.py"):
+                modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        spark.sparkContext.addPyFile(str(archive))
