@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.extraction import markup
 from tillwatch.llm.extraction.dom import Forest
+from tillwatch.session import ship_package
 
 _SCHEMA = "html string, main_text string"
 
@@ -44,6 +45,7 @@ def self_labelled_pages(
             columns = {"html": batch.column(0), "main_text": pa.array(texts, pa.string())}
             yield pa.record_batch(columns).drop_null()
 
+    ship_package(pages.sparkSession)
     drawn = pages.select(id_column).orderBy(F.xxhash64(id_column)).limit(max_pages)
     sample = pages.select(id_column, html_column).join(F.broadcast(drawn), id_column, "semi")
     return sample.select(html_column).mapInArrow(labelled, _SCHEMA)
@@ -68,6 +70,7 @@ def composed_pages(spark: SparkSession, count: int = 900, seed: int = 0) -> Data
             pages = [_Composer(f"{seed}/{number}").page() for number in batch["id"].to_pylist()]
             yield pa.record_batch(list(map(list, zip(*pages))), names=["html", "main_text"])
 
+    ship_package(spark)
     return spark.range(count).mapInArrow(composed, _SCHEMA)
 
 

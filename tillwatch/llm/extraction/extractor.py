@@ -20,6 +20,7 @@ from tillwatch.llm.columns import pack, unpack
 from tillwatch.llm.extraction.boosting import BoostedTrees, Boosting
 from tillwatch.llm.extraction.dom import Forest
 from tillwatch.llm.extraction.features import node_features
+from tillwatch.session import ship_package
 
 RESULTS = ("text", "n_chars")
 
@@ -46,6 +47,7 @@ def extract_main_text(
             texts.append(pa.array(forest.page_texts(kept), pa.string()))
         return pa.concat_arrays(texts)
 
+    ship_package(pages.sparkSession)
     extracted = pack(pages, RESULTS, text=main_text(html_column))
     return unpack(extracted.withColumn("n_chars", F.length("text").cast("long")), RESULTS)
 
@@ -89,6 +91,7 @@ def fit_extractor(
                 rows = np.vstack([labels, node_features(forest)]).T
                 yield pa.record_batch({"node": [row.tobytes() for row in rows]})
 
+    ship_package(examples.sparkSession)
     nodes = examples.select("html", "main_text").mapInArrow(labelled_nodes, "node binary")
     drawn = nodes.distinct().orderBy(F.xxhash64("node")).limit(max_nodes).toArrow()["node"]
     if not len(drawn):

@@ -43,7 +43,8 @@ def member(largest_partner: Column, spare_values: Column, typicality: Column) ->
     """The ``member`` struct of a row with ``node``, ``n_shingles`` and ``signature``.
 
     A partner has at most ``largest_partner`` shingles and lacks at most ``spare_values`` of this
-    node's sketch. The most typical member of a list is its pivot.
+    node's sketch. The most typical member of a list is its pivot. Two members that are both marked
+    as ``relisted`` meet in other lists, so they are not paired here.
     """
     return F.struct(
         typicality.cast("float").alias("typicality"),
@@ -52,6 +53,7 @@ def member(largest_partner: Column, spare_values: Column, typicality: Column) ->
         largest_partner.alias("largest_partner"),
         spare_values.alias("spare_values"),
         "signature",
+        F.lit(False).alias("relisted"),
     ).alias("member")
 
 
@@ -103,6 +105,7 @@ def _plausible(meetings: DataFrame) -> DataFrame:
     )
     return meetings.where(
         (one["node"] != other["node"])
+        & ~(one["relisted"] & other["relisted"])
         & (one["n_shingles"] <= other["largest_partner"])
         & (other["n_shingles"] <= one["largest_partner"])
         & (differing_bits <= one["spare_values"] + other["spare_values"])

@@ -27,6 +27,7 @@ from tillwatch.distributed.components import connected_components
 from tillwatch.distributed.joins import join_summary, measured
 from tillwatch.llm import inverted_lists, shingles
 from tillwatch.llm.columns import document_key, pack, unpack
+from tillwatch.session import ship_package
 from tillwatch.sources.workspace import materialize, written
 
 
@@ -113,6 +114,7 @@ class _Search:
     def __init__(
         self, documents: DataFrame, similarity: Similarity, id_column: str, text_column: str
     ) -> None:
+        ship_package(documents.sparkSession)
         self.similarity = similarity
         self.texts = documents.select(
             document_key(id_column, text_column).alias("document"), F.col(text_column).alias("text")
@@ -155,9 +157,14 @@ class _Search:
         crowded = measured(lengths.where(F.col("count") > self.similarity.longest_list))
         if crowded.isEmpty():
             return by_sketch
-        crowd = by_sketch.join(crowded, "value", "semi").select("member.node")
+        crowd = self._keys(by_sketch.join(crowded, "value", "semi").select("member.node"))
+        short_lists = (
+            by_sketch.join(crowded, "value", "anti")
+            .join(crowd, F.col("member.node") == F.col("node"), "left")
+            .withColumn("member", F.col("member").withField("relisted", F.isnotnull("node")))
+        )
         by_set = written(self._whole_set_lists(crowd), "shingle-lists")
-        return by_sketch.join(crowded, "value", "anti").unionByName(by_set)
+        return short_lists.select("value", "member").unionByName(by_set)
 
     def _sketch_lists(self, nodes: DataFrame) -> DataFrame:
         size = F.col("n_shingles")
@@ -166,9 +173,9 @@ class _Search:
         listed = inverted_lists.rarest_values(sets).join(self.sketches, "node")
         return listed.select("value", self._member(size, self._retained()))
 
-    def _whole_set_lists(self, nodes: DataFrame) -> DataFrame:
+    def _whole_set_lists(self, keys: DataFrame) -> DataFrame:
         """Lists of all shingles. Their values are negated, to stay apart from the sketches'."""
-        sets = written(_hashed(self._texts_of(self._keys(nodes)), self.similarity.words), "shingles")
+        sets = written(_hashed(self._texts_of(keys), self.similarity.words), "shingles")
         sets = sets.withColumn("needed", self.similarity.needed_of(F.size("values").cast("long")))
         listed = inverted_lists.rarest_values(sets).join(self.sketches, "node")
         member = self._member(F.col("reach").cast("long"), F.col("n_shingles"))

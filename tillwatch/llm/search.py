@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.ordering import top_per_group
+from tillwatch.session import ship_package
 
 # Two vectors with squared lengths below this have an inner product that fits a long.
 _MAX_SQUARED_LENGTH = 9.2e18
@@ -59,6 +60,7 @@ def top_k(
     """
     if min(k, shard_rows, block_rows) < 1:
         raise ValueError("k, shard_rows and block_rows must be positive")
+    ship_package(corpus.sparkSession)
     corpus = _complete(corpus)
     queries = _complete(queries).groupBy("id").agg(F.min(F.struct("terms", "weights")).alias("v"))
     queries = queries.select("id", "v.*")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.ordering import running_totals
+from tillwatch.session import ship_package
 from tillwatch.sources.workspace import materialize
 
 # How byte-level BPE vocabularies split a text before merging. Rank files do not carry it.
@@ -92,6 +93,7 @@ def length_histogram(
     path = Path(tokenizer_file)
     if path.suffix not in _COUNTERS:
         raise ValueError(f"a tokenizer file ends in one of {', '.join(_COUNTERS)}: {path}")
+    ship_package(documents.sparkSession)
     load = _COUNTERS[path.suffix]
     vocabulary = documents.sparkSession.sparkContext.broadcast(path.read_bytes())
 

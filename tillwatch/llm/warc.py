@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.joins import measured
+from tillwatch.session import ship_package
 
 RECORD_SCHEMA = "header binary, payload binary"
 
@@ -128,6 +129,7 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
                 except (ValueError, EOFError, OSError) as error:
                     raise ValueError(f"damaged WARC file {path}: {error}") from error
 
+    ship_package(spark)
     files = spark.read.format("binaryFile").load(location).select("path", "content")
     return files.mapInArrow(unpacked, RECORD_SCHEMA)
 
