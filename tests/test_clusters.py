@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, spark_conf
 from tillwatch import Inputs
-from tillwatch.distributed import kmeans
+from tillwatch.distributed.groups import MAX_GROUP_ROWS_SETTING
 from tillwatch.jobs import model_store
 from tillwatch.operators import clustering
 from tillwatch.plans.clusters import queries
 from tillwatch.settings import BEHAVIOUR_METRICS, EXCEPTION_RATES, ClusterOptions
 from tillwatch.sources.schemas import ARCHIVE
+from tillwatch.sources.workspace import materialize
 
 
 def clustered(rows, **options):
@@ -36,23 +37,23 @@ def test_behaviour_clusters_are_a_settled_near_best_fit(spark, folder):
     np.testing.assert_allclose(rows.centre_distance, np.sqrt(errors), atol=1e-9)
 
 
-def test_fit_is_sound_when_the_seeds_see_only_a_part_of_the_rows(spark, medium):
+def test_fit_is_sound_on_a_larger_table(spark, medium):
     rows = brute.beside(brute.archive_frame(medium), queries.behaviour_clusters(spark, medium))
     brute.assert_sound_kmeans(brute.rates(rows), rows.cluster, rows.cluster_risk)
 
 
-def test_mllib_clusters_are_settled(spark, folder):
+def test_mllib_gives_a_sound_second_opinion(spark, folder):
     rows = brute.beside(brute.archive_frame(folder), queries.cluster_risk_mllib(spark, folder))
-    values = brute.rates(rows)
-    errors, misplaced = brute.grouping_quality(brute.standardized(values), rows.cluster)
-    assert rows.cluster.nunique() == 5 and misplaced <= 0.01 * len(rows)
+    errors = brute.assert_sound_kmeans(brute.rates(rows), rows.cluster, rows.cluster_risk)
     np.testing.assert_allclose(rows.centre_distance, np.sqrt(errors), atol=1e-9)
-    np.testing.assert_allclose(rows.cluster_risk, brute.cluster_risks(values, rows.cluster))
+    brute.assert_sound_kmeans(brute.rates(rows), *[rows.default_cluster_risk] * 2)
 
 
-def test_clusters_do_not_depend_on_partitioning(spark, small):
+@pytest.mark.parametrize("options", [{}, {"method": "mllib", "starts": 2}], ids=str)
+def test_clusters_do_not_depend_on_partitioning(spark, small, options):
     archive = Inputs.in_folder(spark, small).archive
-    assert_same_rows(clustered(archive.repartition(7, "cash_rate")), clustered(archive))
+    moved = materialize(archive.repartition(7, "cash_rate"))
+    assert_same_rows(clustered(moved, **options), clustered(archive, **options))
 
 
 @pytest.mark.parametrize(
@@ -74,10 +75,9 @@ def test_risk_is_neutral_with_fewer_than_three_features(spark):
     assert {row.cluster_risk for row in clustered(rows).collect()} == {0.5}
 
 
-def test_clusters_that_the_seeds_miss_are_added(spark):
-    points = spark.createDataFrame([(0.0,)] * 5 + [(1.0,), (4.0,)], kmeans.axes(1))
-    (fit,) = kmeans.refine(points, [np.zeros((1, 1))], [4], 1e-4, 50)
-    assert sorted(fit.sizes) == [0, 1, 1, 5]
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, caplog):
+    clustered(months_at(spark, np.linspace(0, 1, 200) ** 2), starts=1, max_iterations=1)
+    assert "may not have settled" in caplog.text
 
 
 def test_infinite_rates_are_refused(spark):
@@ -149,7 +149,7 @@ def test_a_saved_model_reloads_exactly(spark, tmp_path, method):
     )
 
 
-def assert_sound_store_clusters(spark, folder):
+def test_every_store_gets_its_own_sound_clusters(spark, folder):
     archive = brute.archive_frame(folder).dropna(subset="store_id")
     rows = brute.beside(archive, queries.store_behaviour_clusters(spark, folder))
     error = best = misplaced = 0
@@ -165,12 +165,10 @@ def assert_sound_store_clusters(spark, folder):
     assert misplaced <= 0.01 * len(rows) and error <= 1.1 * best
 
 
-def test_every_store_gets_its_own_sound_clusters(spark, folder):
-    assert_sound_store_clusters(spark, folder)
-
-
-def test_stores_too_large_for_a_task_get_sound_clusters_too(spark, odd, hot_groups):
-    assert_sound_store_clusters(spark, odd)
+def test_a_store_gets_the_same_clusters_in_one_task_and_across_tasks(spark, odd):
+    in_tasks = queries.store_behaviour_clusters(spark, odd).toArrow()
+    with spark_conf(spark, {MAX_GROUP_ROWS_SETTING: 15}):
+        assert_same_rows(queries.store_behaviour_clusters(spark, odd), in_tasks)
 
 
 def test_stability_reports_the_spread_over_fits(spark, folder):

@@ -12,15 +12,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.centroids import SAMPLE_SIZE
-from tillwatch.functions.numeric import double_array
+from tillwatch.functions.centroids import DISTANCE_FLOOR, HASH_RANGE, LUCK_MODULUS, TIE_RATIO, Fit
 from tillwatch.functions.reshape import with_parameters
 
 MODEL = "_model"
 DISTANCE = "_squared_distance"
+ROW_HASH = "_row_hash"
 
 
 def axes(dimensions: int) -> list[str]:
@@ -33,23 +33,9 @@ def squared_distance_sql(point: Sequence[str], other: Sequence[str]) -> str:
     return " + ".join(f"pow({a} - {b}, 2D)" for a, b in zip(point, other, strict=True))
 
 
-@dataclass(frozen=True)
-class Fit:
-    """Centres, and the size, mean and squared error of the points nearest to each.
-
-    An empty cluster has NaN as its mean, and a NaN centre attracts no points.
-    """
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-    errors: np.ndarray
-
-    def has_settled(self, tolerance: float) -> bool:
-        """Whether each centre is at its members' mean, relative to how far they are spread."""
-        used = self.sizes > 0
-        moves = ((self.means - self.centres)[used] ** 2).sum(axis=1)
-        return bool((moves <= tolerance * self.errors[used] / self.sizes[used] + 1e-20).all())
+def row_hash(*columns: str) -> Column:
+    """The :data:`ROW_HASH` that makes a row's luck in a draw independent of where it is stored."""
+    return F.pmod(F.xxhash64(*columns), F.lit(HASH_RANGE)).alias(ROW_HASH)
 
 
 def assign(
@@ -57,7 +43,7 @@ def assign(
 ) -> DataFrame:
     """Add the nearest centre of the row's model as ``cluster``, and its :data:`DISTANCE`.
 
-    The lowest number wins ties; ``decimals`` makes ties of distances that differ only by noise.
+    The lowest number wins among distances that differ only by noise, or agree to ``decimals``.
     """
     count, dimensions = max(map(len, centres)), centres[0].shape[1]
     padded = np.full((len(centres), count, dimensions), np.inf)
@@ -72,92 +58,90 @@ def assign(
         f"{rounded.format(squared_distance_sql(point, centre))} AS {name}"
         for name, centre in centre_of.items()
     )
-    first_match = " ".join(f"WHEN {name} THEN {i}" for i, name in enumerate(centre_of))
+    tied = f"{DISTANCE} * {TIE_RATIO}D" if decimals is None else DISTANCE
+    first_match = " ".join(f"WHEN {name} <= {tied} THEN {i}" for i, name in enumerate(centre_of))
     return (
         with_parameters(points, MODEL, coordinates, padded.reshape(len(centres), -1))
         .selectExpr("*", *distances)
         .selectExpr("*", f"least({', '.join(centre_of)}, double('inf')) AS {DISTANCE}")
-        .selectExpr("*", f"CASE {DISTANCE} {first_match} END AS cluster")
+        .selectExpr("*", f"CASE {first_match} END AS cluster")
         .drop(*coordinates, *centre_of)
     )
 
 
-def rows_of_models(points: DataFrame, models: list[int]) -> DataFrame:
-    """The rows that each of the models sees, marked with its index."""
-    if MODEL in points.columns:
-        return points.where(F.array_contains(F.lit(models), F.col(MODEL)))
-    return points.withColumn(MODEL, F.explode(F.lit(models)))
+def rows_of_models(points: DataFrame, models: Sequence[int], starts: int = 1) -> DataFrame:
+    """The rows that each of the models sees, marked with its index.
 
-
-def iterate(
-    points: DataFrame,
-    centres: Sequence[np.ndarray],
-    models: Sequence[int] = (0,),
-    decimals: int | None = None,
-) -> dict[int, Fit]:
-    """One iteration of Lloyd's algorithm for each of the given models."""
-    names = axes(centres[0].shape[1])
-    totals = (
-        assign(rows_of_models(points, list(models)), centres, decimals)
-        .groupBy(MODEL, "cluster")
-        .agg(F.count("*"), F.sum(DISTANCE), *map(F.sum, names))
-        .collect()
-    )
-    fits = {}
-    for model in models:
-        own = centres[model]
-        nothing = np.zeros(len(own))
-        fits[model] = Fit(own, nothing.astype(np.int64), np.full_like(own, np.nan), nothing)
-    for model, cluster, size, error, *sums in totals:
-        fit = fits[model]
-        fit.sizes[cluster], fit.errors[cluster] = size, error
-        fit.means[cluster] = np.array(sums) / size
-    return fits
-
-
-def refine(
-    points: DataFrame,
-    seeds: Sequence[np.ndarray],
-    counts: Sequence[int],
-    tolerance: float,
-    max_iterations: int,
-) -> list[Fit]:
-    """Iterate each model until it has settled with ``counts`` clusters, or has no points to spare.
-
-    A model that has settled takes no part in further scans.
+    Rows that already have an index belong to that many ``starts``, numbered one after another.
     """
-    centres = [
-        np.pad(own, ((0, count - len(own)), (0, 0)), constant_values=np.nan)
-        for own, count in zip(seeds, counts, strict=True)
-    ]
-    fits: dict[int, Fit] = {}
-    moving = list(range(len(centres)))
-    for _ in range(max_iterations):
-        fits.update(iterate(points, centres, moving))
-        for model in list(moving):
-            fit = fits[model]
-            following = fit.means.copy()
-            if not fit.sizes.all() and fit.errors.sum() > 1e-20 * fit.sizes.sum():
-                following[fit.sizes.argmin()] = extreme_point(points, centres, model)[0]
-            elif fit.has_settled(tolerance):
-                moving.remove(model)
-            centres[model] = following
-        if not moving:
-            break
-    return [fits[model] for model in range(len(centres))]
+    chosen = f"array({', '.join(map(str, models))})"
+    if MODEL not in points.columns:
+        return points.selectExpr("*", f"explode({chosen}) AS {MODEL}")
+    own = ", ".join(f"{MODEL} * {starts} + {start}" for start in range(starts))
+    numbered = points.withColumn(MODEL, F.expr(f"explode(array({own}))"))
+    return numbered.where(f"array_contains({chosen}, {MODEL})")
+
+
+@dataclass(frozen=True)
+class TablePoints:
+    """Points in a DataFrame, as the k-means recipe scans them. Draws need a :data:`ROW_HASH`."""
+
+    points: DataFrame
+    dimensions: int
+    starts: int = 1
+    decimals: int | None = None
+
+    def totals(self, centres: np.ndarray, models: np.ndarray) -> np.ndarray:
+        """Per model and cluster: the count, the squared error and the sum of each coordinate."""
+        sums = ", ".join(f"sum({name})" for name in ("1D", DISTANCE, *axes(self.dimensions)))
+        found = self._placed(centres, models).groupBy(MODEL, "cluster").agg(F.expr(f"array({sums})"))
+        totals = np.zeros((*centres.shape[:2], 2 + self.dimensions))
+        for model, cluster, figures in found.collect():
+            totals[model, cluster] = figures
+        return totals[models]
+
+    def draw(self, centres: np.ndarray, models: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+        """Per model, a point drawn with odds by its squared distance; NaN if all are centres.
+
+        Every row waits an exponential time at that rate, and the first to finish wins.
+        """
+        mixed = f"{ROW_HASH} % {LUCK_MODULUS} * bigint(_multiplier) % {LUCK_MODULUS}"
+        luck = f"({mixed} + {ROW_HASH} / {HASH_RANGE}) / {LUCK_MODULUS}"
+        rate = f"if({DISTANCE} = double('inf'), 1D, {DISTANCE})"
+        wait = f"if({DISTANCE} > {DISTANCE_FLOOR}D, -log1p(-{luck}) / {rate}, NULL) AS _wait"
+        winner = ", ".join(f"min_by({axis}, _wait)" for axis in axes(self.dimensions))
+        placed = self._placed(centres, models)
+        found = (
+            with_parameters(placed, MODEL, ["_multiplier"], multipliers[:, None])
+            .selectExpr("*", wait)
+            .groupBy(MODEL)
+            .agg(F.expr(f"array({winner})"))
+        )
+        drawn = np.full((len(centres), self.dimensions), np.nan)
+        for model, point in found.collect():
+            drawn[model] = point
+        return drawn[models]
+
+    def _placed(self, centres: np.ndarray, models: np.ndarray) -> DataFrame:
+        return assign(rows_of_models(self.points, models, self.starts), centres, self.decimals)
+
+
+def iterate(points: DataFrame, centres: np.ndarray, decimals: int | None = None) -> Fit:
+    """One iteration of Lloyd's algorithm for a single model."""
+    scanned = TablePoints(points, centres.shape[1], decimals=decimals)
+    return Fit.from_totals(centres, scanned.totals(centres[None], np.array([0]))[0])
 
 
 def extreme_point(
     points: DataFrame,
-    centres: Sequence[np.ndarray],
-    model: int = 0,
+    centres: np.ndarray,
     farthest: bool = True,
     tie_break: Sequence[str] = (),
     decimals: int | None = None,
 ) -> tuple[np.ndarray, float]:
-    """The point farthest from, or nearest to, a model's centres, and its squared distance."""
-    names = axes(centres[0].shape[1])
-    placed = assign(rows_of_models(points, [model]), centres, decimals)
+    """The point farthest from, or nearest to, one model's centres, and its squared distance."""
+    names = axes(centres.shape[1])
+    placed = assign(rows_of_models(points, [0]), [centres], decimals)
     first = F.desc(DISTANCE) if farthest else F.asc(DISTANCE)
     distance, *point = placed.orderBy(first, *tie_break, *names).select(DISTANCE, *names).first()
     return np.array(point), distance
@@ -168,35 +152,10 @@ def farthest_first_seeds(
 ) -> np.ndarray:
     """The point nearest the origin, then in turn the one farthest from all chosen (Gonzalez)."""
     origin = np.zeros((1, dimensions))
-    seeds = extreme_point(points, [origin], 0, False, tie_break, decimals)[0][None]
+    seeds = extreme_point(points, origin, False, tie_break, decimals)[0][None]
     while len(seeds) < count:
-        point, distance = extreme_point(points, [seeds], 0, True, tie_break, decimals)
+        point, distance = extreme_point(points, seeds, True, tie_break, decimals)
         if distance == 0:
             break
         seeds = np.vstack([seeds, point])
     return seeds
-
-
-def seeding_samples(
-    points: DataFrame, dimensions: int, sizes: Sequence[int], draw: str
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per model, distinct points and weights that stand in for its ``sizes`` points as a start.
-
-    This is a lightweight coreset (Bachem, Lucic and Krause, 2018): far-out points, which decide
-    where small clusters lie, are drawn more often and weigh less. The chances add up to at most
-    ``SAMPLE_SIZE``, whatever the size of the table. ``draw`` names a column uniform in [0, 1).
-    """
-    names = axes(dimensions)
-    importance = F.expr(f"(1 + ({' + '.join(f'{x} * {x}' for x in names)}) / {dimensions}) / 2")
-    chance = F.least(importance * SAMPLE_SIZE / double_array(sizes)[F.col(MODEL)], F.lit(1.0))
-    drawn = (
-        rows_of_models(points, list(range(len(sizes))))
-        .where(F.col(draw) < chance)
-        .groupBy(MODEL, *names)
-        .agg(F.sum(1 / chance))
-        .collect()
-    )
-    table = np.array(sorted(drawn), dtype=float).reshape(-1, dimensions + 2)
-    samples = (table[table[:, 0] == model] for model in range(len(sizes)))
-    at_origin = (np.zeros((1, dimensions)), np.ones(1))
-    return [(own[:, 1:-1], own[:, -1]) if len(own) else at_origin for own in samples]

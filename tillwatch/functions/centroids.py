@@ -1,24 +1,190 @@
-"""k-means on an array that fits in memory: the sample that seeds a large fit, or one small store.
+"""The k-means recipe: how starts are seeded, moved, ranked and stopped.
+
+It sees the rows only through :class:`Points`, so a table spread over a cluster and one store's rows
+inside a task get the same fit. Every step covers all the rows.
 
 This module travels to Spark's Python workers by value, so it imports nothing from the package.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Protocol
+
 import numpy as np
 
 NEUTRAL_RISK = 0.5
 RISK_FEATURES = 3
-SAMPLE_SIZE = 2048
 
-_MAX_ITERATIONS = 300
+# Each row has a hash of 62 bits. Its luck in a draw is that hash times the draw's own multiplier,
+# modulo this prime, with the hash's top bits as the fraction that breaks ties.
+LUCK_MODULUS = 2**31 - 1
+HASH_RANGE = 2**62
 
+# Squared distances within this ratio tie, and those below the floor are 0, whatever the rounding.
+TIE_RATIO = 1 + 1e-9
+DISTANCE_FLOOR = 1e-20
+
+# Starts are ranked once they have settled this far. Only the best one is taken further.
+_RANKING_TOLERANCE = 4e-3
+
+# A centre that keeps its direction goes this far past its mean. Below 2, the error still falls.
+_OVERSHOOT = 1.9
+
+
+@dataclass(frozen=True)
+class Fit:
+    """Centres, and the size, mean and squared error of the points nearest to each.
+
+    An empty cluster has NaN as its mean, and a NaN centre attracts no points.
+    """
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    errors: np.ndarray
+
+    @classmethod
+    def from_totals(cls, centres: np.ndarray, totals: np.ndarray) -> Fit:
+        """The fit whose clusters have these counts, squared errors and sums of coordinates."""
+        sizes = totals[..., 0]
+        means = totals[..., 2:] / np.where(sizes > 0, sizes, np.nan)[..., None]
+        return cls(centres, sizes.astype(np.int64), means, totals[..., 1])
+
+    def has_settled(self, tolerance: float) -> np.ndarray:
+        """Whether each centre is at its members' mean, relative to how far they are spread."""
+        moves = ((self.means - self.centres) ** 2).sum(axis=-1)
+        allowed = tolerance * self.errors / self.sizes.clip(1) + DISTANCE_FLOOR
+        return ~(moves > allowed).any(axis=-1)
 
-def scaling(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and population deviation per column, chosen so that a constant column scales to 0."""
-    constant = values.min(axis=0) == values.max(axis=0)
-    means, deviations = values.mean(axis=0), values.std(axis=0)
-    return np.where(constant, values[0], means), np.where(constant, 1.0, deviations)
+
+class Points(Protocol):
+    """Two scans of all points, for several ``models`` at once. ``centres`` has those of all."""
+
+    dimensions: int
+
+    def totals(self, centres: np.ndarray, models: np.ndarray) -> np.ndarray:
+        """Per model and cluster: the count, the squared error and the sum of each coordinate."""
+
+    def draw(self, centres: np.ndarray, models: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+        """Per model, a point drawn with odds by its squared distance; NaN if all are centres."""
+
+
+def best_fits(
+    points: Points,
+    variants: Sequence[tuple[int, int]],
+    starts: int,
+    tolerance: float,
+    max_iterations: int,
+) -> list[Fit]:
+    """For each count of clusters and seed, the start with the least error on all points, settled.
+
+    Starts are seeded by k-means++ (Arthur and Vassilvitskii, 2007), and all share the same scans.
+    """
+    counts = np.repeat([count for count, _ in variants], starts)
+    streams = [np.random.default_rng([seed, n]) for _, seed in variants for n in range(starts)]
+    fitting = _Fitting(points, counts, streams, max_iterations)
+    for cluster in range(counts.max()):
+        fitting.add_centres(np.flatnonzero(counts > cluster))
+    chosen = np.arange(len(counts))
+    if starts > 1:
+        fitting.settle(chosen, max(tolerance, _RANKING_TOLERANCE))
+        errors = fitting.totals[..., 1].sum(axis=1).reshape(-1, starts)
+        is_best = errors <= errors.min(axis=1, keepdims=True) * TIE_RATIO + DISTANCE_FLOOR
+        chosen = chosen[::starts] + is_best.argmax(axis=1)
+    fitting.settle(chosen, tolerance)
+    return [fitting.fit_of(model) for model in chosen]
+
+
+class _Fitting:
+    """The centres of several models, and the totals that they gave when last scanned."""
+
+    def __init__(
+        self,
+        points: Points,
+        counts: np.ndarray,
+        streams: Sequence[np.random.Generator],
+        max_iterations: int,
+    ) -> None:
+        self.points, self.counts, self.streams = points, counts, streams
+        self.max_iterations = max_iterations
+        self.centres = np.full((len(counts), counts.max(), points.dimensions), np.nan)
+        self.last_moves = np.zeros_like(self.centres)
+        self.totals: np.ndarray | None = None
+
+    def add_centres(self, models: np.ndarray) -> None:
+        """Draw a centre for the first cluster without one in each of these models."""
+        multipliers = np.zeros(len(self.counts), np.int64)
+        multipliers[models] = [self.streams[m].integers(1, LUCK_MODULUS) for m in models]
+        vacant = np.isnan(self.centres[models, :, 0]).argmax(axis=1)
+        self.centres[models, vacant] = self.points.draw(self.centres, models, multipliers)
+
+    def settle(self, models: np.ndarray, tolerance: float) -> None:
+        """Lloyd's iterations. A model takes no part in further scans once it has settled."""
+        if self.totals is None:
+            self.totals = self.points.totals(self.centres, np.arange(len(self.counts)))
+        for _ in range(self.max_iterations):
+            fit = Fit.from_totals(self.centres[models], self.totals[models])
+            has_spare_points = fit.errors.sum(axis=1) > DISTANCE_FLOOR * fit.sizes.sum(axis=1)
+            lacking = has_spare_points & ((fit.sizes > 0).sum(axis=1) < self.counts[models])
+            moving = lacking | ~fit.has_settled(tolerance)
+            if not moving.any():
+                return
+            self._move(models[moving], (fit.means - fit.centres)[moving])
+            if lacking.any():
+                self.add_centres(models[lacking])
+            models = models[moving]
+            self.totals[models] = self.points.totals(self.centres, models)
+        logging.getLogger(__name__).warning(
+            "k-means was stopped after %d iterations and may not have settled", self.max_iterations
+        )
+
+    def _move(self, models: np.ndarray, moves: np.ndarray) -> None:
+        onward = (moves * self.last_moves[models]).sum(axis=2, keepdims=True) > 1e-12
+        self.centres[models] += np.where(onward, _OVERSHOOT, 1.0) * moves
+        self.last_moves[models] = moves
+
+    def fit_of(self, model: int) -> Fit:
+        """One model as it stands."""
+        count = self.counts[model]
+        return Fit.from_totals(self.centres[model, :count], self.totals[model, :count])
+
+
+class ArrayPoints:
+    """:class:`Points` that fit in memory, each with its hash."""
+
+    _CHUNK_ROWS = 20_000
+
+    def __init__(self, points: np.ndarray, hashes: np.ndarray) -> None:
+        self.points, self.hashes, self.dimensions = points, hashes, points.shape[1]
+
+    def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per model and point, the nearest centre and the squared distance to it."""
+        centres = np.where(np.isnan(centres), np.inf, centres)
+        labels, distances = [], []
+        for start in range(0, len(self.points), self._CHUNK_ROWS):
+            axes = enumerate(self.points[start : start + self._CHUNK_ROWS].T)
+            gaps = sum((values - centres[:, :, axis, None]) ** 2 for axis, values in axes)
+            distances.append(gaps.min(axis=1))
+            labels.append((gaps <= distances[-1][:, None] * TIE_RATIO).argmax(axis=1))
+        return np.hstack(labels), np.hstack(distances)
+
+    def totals(self, centres: np.ndarray, models: np.ndarray) -> np.ndarray:
+        labels, distances = self.nearest(centres[models])
+        shape = (len(models), centres.shape[1])
+        cells = (labels + shape[1] * np.arange(shape[0])[:, None]).ravel()
+        amounts = (np.broadcast_to(a, labels.shape).ravel() for a in (1, distances, *self.points.T))
+        return np.dstack([np.bincount(cells, a, np.prod(shape)).reshape(shape) for a in amounts])
+
+    def draw(self, centres: np.ndarray, models: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+        distances = np.nan_to_num(self.nearest(centres[models])[1], posinf=1.0)
+        mixed = self.hashes % LUCK_MODULUS * multipliers[models, None] % LUCK_MODULUS
+        waits = -np.log1p(-(mixed + self.hashes / HASH_RANGE) / LUCK_MODULUS)
+        is_new = distances > DISTANCE_FLOOR
+        winners = np.where(is_new, waits / distances.clip(DISTANCE_FLOOR), np.inf).argmin(axis=1)
+        return np.where(is_new.any(axis=1, keepdims=True), self.points[winners], np.nan)
 
 
 def cluster_risks(means: np.ndarray) -> np.ndarray:
@@ -33,71 +199,20 @@ def cluster_risks(means: np.ndarray) -> np.ndarray:
     return (level - low) / (high - low)
 
 
-def best_centres(
-    points: np.ndarray, weights: np.ndarray, count: int, starts: int, seed: int
-) -> np.ndarray:
-    """The best of several k-means++ fits to distinct, weighted points, in ascending order."""
-    if len(points) <= count:
-        return points
-    rng = np.random.default_rng(seed)
-    centres, _, errors = _settle(points, weights, _spread_out(points, weights, count, starts, rng))
-    best = centres[errors.argmin()]
-    return best[np.lexsort(best.T[::-1])]
-
-
 def cluster_rows(
-    values: np.ndarray, count: int, starts: int, seed: int
+    values: np.ndarray,
+    hashes: np.ndarray,
+    count: int,
+    seed: int,
+    starts: int,
+    tolerance: float,
+    max_iterations: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Standardise and cluster the rows; returns the cluster and the cluster risk of each."""
-    distinct, row_of, copies = np.unique(values, axis=0, return_inverse=True, return_counts=True)
-    mean, deviation = scaling(np.repeat(distinct, copies, axis=0))
-    points, weights = (distinct - mean) / deviation, copies.astype(float)
-    if len(points) <= count:
-        labels = np.arange(len(points))
-    else:
-        importance = weights * (1 + (points**2).mean(axis=1)) / 2
-        chance = np.minimum(importance * SAMPLE_SIZE / len(values), 1.0)
-        drawn = np.random.default_rng(seed).random(len(points)) < chance
-        drawn[: count + 1] = True
-        seeds = best_centres(points[drawn], (weights / chance)[drawn], count, starts, seed)
-        labels = _settle(points, weights, seeds[None])[1][0]
-    members = (labels == np.arange(labels.max() + 1)[:, None]) * weights
-    risks = cluster_risks(members @ distinct / members.sum(axis=1, keepdims=True))
-    labels = labels[row_of.ravel()]
-    return labels.astype(np.int32), risks[labels]
-
-
-def _spread_out(
-    points: np.ndarray, weights: np.ndarray, count: int, starts: int, rng: np.random.Generator
-) -> np.ndarray:
-    """k-means++ seeds (Arthur and Vassilvitskii, 2007) for all starts at once."""
-    centres = np.empty((starts, count, points.shape[1]))
-    nearest = np.full((starts, len(points)), np.inf)
-    odds = np.broadcast_to(weights, nearest.shape)
-    for index in range(count):
-        running = odds.cumsum(axis=1)
-        picks = (running > rng.random((starts, 1)) * running[:, -1:]).argmax(axis=1)
-        centres[:, index] = points[picks]
-        nearest = np.minimum(nearest, ((points - centres[:, index, None]) ** 2).sum(axis=2))
-        odds = weights * nearest
-    return centres
-
-
-def _settle(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lloyd's iterations for all starts at once: centres, labels and squared error per start."""
-    points, numbers = np.ascontiguousarray(points), np.arange(centres.shape[1])[:, None]
-    norms = (points**2).sum(axis=1)
-    labels = None
-    for _ in range(_MAX_ITERATIONS):
-        gaps = (centres**2).sum(axis=2, keepdims=True) - 2 * centres @ points.T
-        previous, labels = labels, gaps.argmin(axis=1)
-        if np.array_equal(previous, labels):
-            break
-        members = (labels[:, None] == numbers) * weights
-        sizes = members.sum(axis=2, keepdims=True)
-        centres = members @ points / np.where(sizes > 0, sizes, 1.0)
-        for start, empty in np.argwhere(sizes[:, :, 0] == 0):
-            centres[start, empty] = points[(gaps[start].min(axis=0) + norms).argmax()]
-    return centres, labels, (gaps.min(axis=1) + norms) @ weights
+    """Standardise and cluster rows in memory; returns the cluster and the cluster risk of each."""
+    constant = values.min(axis=0) == values.max(axis=0)
+    mean = np.where(constant, values[0], values.mean(axis=0))
+    deviation = np.where(constant, 1.0, values.std(axis=0))
+    points = ArrayPoints((values - mean) / deviation, hashes)
+    (fit,) = best_fits(points, [(count, seed)], starts, tolerance, max_iterations)
+    labels = points.nearest(fit.centres[None])[0][0]
+    return labels.astype(np.int32), cluster_risks(fit.means * deviation + mean)[labels]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.distributed import kmeans
+from tillwatch.distributed.concurrency import side_by_side
 from tillwatch.distributed.kmeans import MODEL
 from tillwatch.functions import centroids
 from tillwatch.functions.numeric import or_zero
@@ -24,7 +26,7 @@ from tillwatch.sources.workspace import small_table
 AUDIT_ITERATIONS = 10
 AUDIT_DECIMALS = 9
 
-_DRAW = "_draw"
+_MLLIB_PARTITION_ROWS = 500_000
 
 MODEL_SCHEMA = (
     "features array<string>, row_count bigint, feature_means array<double>,"
@@ -73,7 +75,7 @@ class ClusterModel:
     """
 
     scaling: Scaling
-    fit: kmeans.Fit
+    fit: centroids.Fit
     decimals: int | None = None
 
     @property
@@ -94,7 +96,7 @@ class ClusterModel:
         spread = (np.array(record.feature_means), np.array(record.feature_deviations))
         clusters = (record.centres, record.sizes, record.member_means, record.squared_errors)
         scaling = Scaling(tuple(record.features), record.row_count, *spread)
-        return cls(scaling, kmeans.Fit(*map(np.array, clusters)), record.decimals)
+        return cls(scaling, centroids.Fit(*map(np.array, clusters)), record.decimals)
 
 
 def measure_scalings(rows: DataFrame, features: Sequence[str], key: str | None = None) -> dict:
@@ -150,31 +152,30 @@ def _cached_points(
         points.unpersist()
 
 
+def hash_of_rows(rows: DataFrame, features: Sequence[str]) -> Column:
+    """What decides each row's luck when the starts are seeded."""
+    return kmeans.row_hash(*(name for name in EMPLOYEE_MONTH if name in rows.columns), *features)
+
+
 def fit_models(
     rows: DataFrame, scalings: Sequence[Scaling], variants: Sequence[ClusterOptions]
 ) -> list[ClusterModel]:
-    """Fit one model per variant, all in the same scans.
+    """Fit one model per variant. All their starts are seeded and ranked on all rows, together.
 
     Either the variants share all rows and one scaling, or each row names its variant in the
-    ``MODEL`` column and each variant has a scaling. A small sample, drawn by a hash of each row so
-    that it does not depend on the file layout, only picks where the fit on all rows starts.
+    ``MODEL`` column and each variant has a scaling. They may differ in count and seed.
     """
     features, first = scalings[0].features, variants[0]
-    identity = [name for name in EMPLOYEE_MONTH if name in rows.columns]
-    draw = F.pmod(F.xxhash64(F.lit(first.seed), *identity, *features), F.lit(1 << 52)) / (1 << 52)
     owner = [MODEL] if MODEL in rows.columns else []
-    with _cached_points(rows, scalings, draw.alias(_DRAW), *owner) as points:
-        sizes = [scaling.row_count for scaling in scalings]
-        samples = kmeans.seeding_samples(points, len(features), sizes, _DRAW)
-        if not owner:
-            samples, scalings = samples * len(variants), list(scalings) * len(variants)
-        seeds = [
-            centroids.best_centres(*sample, variant.count, variant.starts, variant.seed)
-            for sample, variant in zip(samples, variants, strict=True)
-        ]
-        counts = [variant.count for variant in variants]
-        fits = kmeans.refine(points, seeds, counts, first.tolerance, first.max_iterations)
-    return [ClusterModel(*parts) for parts in zip(scalings, fits, strict=True)]
+    with _cached_points(rows, scalings, hash_of_rows(rows, features), *owner) as points:
+        fits = centroids.best_fits(
+            kmeans.TablePoints(points, len(features), first.starts),
+            [(variant.count, variant.seed) for variant in variants],
+            first.starts,
+            first.tolerance,
+            first.max_iterations,
+        )
+    return [ClusterModel(scalings[n if owner else 0], fit) for n, fit in enumerate(fits)]
 
 
 def _overall_scaling(rows: DataFrame, options: ClusterOptions) -> Scaling | None:
@@ -209,7 +210,7 @@ def _fit_auditably(rows: DataFrame, scaling: Scaling, options: ClusterOptions) -
             points, len(scaling.features), options.count, EMPLOYEE_MONTH, AUDIT_DECIMALS
         )
         for _ in range(AUDIT_ITERATIONS + 1):
-            fit = kmeans.iterate(points, [centres], decimals=AUDIT_DECIMALS)[0]
+            fit = kmeans.iterate(points, centres, AUDIT_DECIMALS)
             centres = fit.means
             if np.array_equal(fit.centres, fit.means, equal_nan=True):
                 break
@@ -217,17 +218,29 @@ def _fit_auditably(rows: DataFrame, scaling: Scaling, options: ClusterOptions) -
 
 
 def _fit_with_mllib(rows: DataFrame, scaling: Scaling, options: ClusterOptions) -> ClusterModel:
-    """MLlib takes a single start, and which one depends on how the rows are partitioned."""
-    with _cached_points(rows, [scaling]) as points:
+    """The best of several MLlib fits.
+
+    MLlib draws by position in a partition, so the points get a layout that only they decide.
+    """
+    axes = kmeans.axes(len(scaling.features))
+    values = [or_zero(name) for name in scaling.features]
+    partitions = 1 + scaling.row_count // _MLLIB_PARTITION_ROWS
+    laid_out = rows.repartition(partitions, hash_of_rows(rows, scaling.features))
+    with _cached_points(laid_out.sortWithinPartitions(*values), [scaling]) as points:
         # MLlib needs at least two clusters, and fails with more of them than distinct points.
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*points.columns)))
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*axes)))
         count = min(options.count, points.agg(distinct).first()[0])
-        centres = np.zeros((1, len(scaling.features)))
-        if count > 1:
-            vectors = points.select(array_to_vector(F.array(*points.columns)).alias("features"))
-            solver = KMeans(k=count, seed=options.seed, maxIter=options.max_iterations)
-            centres = np.array(solver.fit(vectors).clusterCenters())
-        return ClusterModel(scaling, kmeans.iterate(points, [centres])[0])
+        if count < 2:
+            return ClusterModel(scaling, kmeans.iterate(points, np.zeros((1, len(axes)))))
+        vectors = points.select(array_to_vector(F.array(*axes)).alias("features"))
+
+        def fit(start: int) -> centroids.Fit:
+            solver = KMeans(k=count, seed=options.seed + start, maxIter=options.max_iterations)
+            centres = solver.setTol(options.tolerance**0.5).fit(vectors).clusterCenters()
+            return kmeans.iterate(points, np.array(centres))
+
+        fits = side_by_side(*(partial(fit, start) for start in range(options.starts)))
+    return ClusterModel(scaling, min(fits, key=lambda fit: np.float32(fit.errors.sum())))
 
 
 def assign_models(rows: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:

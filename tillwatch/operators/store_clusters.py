@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.distributed.groups import split_groups
-from tillwatch.distributed.kmeans import MODEL
+from tillwatch.distributed.kmeans import MODEL, ROW_HASH
 from tillwatch.functions import centroids
 from tillwatch.functions.numeric import or_zero
-from tillwatch.operators.clustering import assign_models, fit_models, measure_scalings
+from tillwatch.operators.clustering import assign_models, fit_models, hash_of_rows, measure_scalings
 from tillwatch.settings import EMPLOYEE_MONTH, ClusterOptions
 
 # Executors then need no installed copy of this package.
@@ -30,7 +30,8 @@ def store_clusters(features: DataFrame, options: ClusterOptions = ClusterOptions
     """``cluster`` and ``cluster_risk`` of every row with a store, from that store's own model.
 
     A store that is counted as small enough is fitted inside one task, so any number of them costs
-    one shuffle. The others are fitted by distributed k-means, several at a time.
+    one shuffle. The others are scanned across tasks, several at a time. Both follow one recipe with
+    the same draws, so a store gets the same clusters either way.
     """
     values = (or_zero(name).alias(name) for name in options.features)
     rows = features.where(F.isnotnull("store_id")).select(*_KEYS, *values)
@@ -45,17 +46,18 @@ def store_clusters(features: DataFrame, options: ClusterOptions = ClusterOptions
 
 def _fitted_in_tasks(rows: DataFrame, options: ClusterOptions) -> DataFrame:
     keys, features = _KEYS, options.features
-    count, starts, seed = options.count, options.starts, options.seed
+    recipe = options.count, options.seed, options.starts, options.tolerance, options.max_iterations
 
     def fit(store: pa.Table) -> pa.Table:
         values = np.column_stack([store[name].to_numpy() for name in features])
-        clusters, risks = centroids.cluster_rows(values, count, starts, seed)
+        clusters, risks = centroids.cluster_rows(values, store[ROW_HASH].to_numpy(), *recipe)
         placed = store.select(keys).append_column("cluster", pa.array(clusters))
         return placed.append_column("cluster_risk", pa.array(risks))
 
     schema = StructType([rows.schema[name] for name in keys])
     schema = schema.add("cluster", "integer").add("cluster_risk", "double")
-    return rows.groupBy("store_id").applyInArrow(fit, schema)
+    hashed = rows.select("*", hash_of_rows(rows, features))
+    return hashed.groupBy("store_id").applyInArrow(fit, schema)
 
 
 def _fitted_across_tasks(rows: DataFrame, stores: list, options: ClusterOptions) -> DataFrame:

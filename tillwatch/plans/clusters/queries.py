@@ -31,8 +31,14 @@ def behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_risk_mllib(spark: SparkSession, folder: str) -> DataFrame:
-    """The behaviour clusters as MLlib's k-means finds them, to compare with the default fit."""
-    return _clustered(spark, folder, "mllib")
+    """A second opinion: the best of five MLlib fits, beside the default fit's cluster risk."""
+    archive = Inputs.in_folder(spark, folder).archive
+    usual = clustering.with_clusters(archive, clustering.fit_clusters(archive))
+    usual = usual.withColumnRenamed("cluster_risk", "default_cluster_risk")
+    model = clustering.fit_clusters(archive, ClusterOptions("mllib", starts=5))
+    return clustering.with_clusters(usual, model).select(
+        *EMPLOYEE_MONTH, "cluster", "centre_distance", "cluster_risk", "default_cluster_risk"
+    )
 
 
 def reproducible_clusters(spark: SparkSession, folder: str) -> DataFrame:

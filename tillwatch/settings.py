@@ -53,7 +53,7 @@ class ClusterOptions:
     """How behaviour clusters are fitted.
 
     The ``method`` is ``best_start``, which refines the best of several ``starts``; ``auditable``,
-    a fixed recipe without random choices; or ``mllib``.
+    a fixed recipe without random choices; or ``mllib``, the best of that many MLlib fits.
 
     A fit has settled when no centre's squared move exceeds ``tolerance`` times the mean squared
     distance of its members. The first three ``features`` decide the risk of a cluster.

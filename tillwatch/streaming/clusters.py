@@ -5,11 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.distributed import kmeans
+from tillwatch.functions.calendar import UNKNOWN_MONTH, is_calendar_month
+from tillwatch.functions.centroids import Fit
 from tillwatch.operators import clustering
 from tillwatch.operators.clustering import MODEL_SCHEMA, ClusterModel, Scaling
 from tillwatch.settings import EMPLOYEE_MONTH
@@ -27,7 +29,8 @@ class ClusterUpdates(StreamJob):
     The first month is fitted in full. Each later one is a step: its rows go to their nearest
     centres, which move toward them by their share of the cluster's weight. Older weight shrinks by
     ``decay`` whenever a later month begins. The months of a batch are taken in order, so a backlog
-    gives the same steps as monthly deliveries. The model after every step is stored.
+    gives the same steps as monthly deliveries. Rows without a real month form one last step of
+    their batch, in which no time passes. The model after every step is stored.
     """
 
     decay: float = 0.9
@@ -40,6 +43,7 @@ class ClusterUpdates(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         rows = stream.select(*EMPLOYEE_MONTH, *self.options.features)
+        rows = rows.withColumn("year_month", F.coalesce(_real_month(), F.lit(UNKNOWN_MONTH)))
         return {"steps": rows.writeStream.foreachBatch(self._update)}
 
     def model(self) -> ClusterModel | None:
@@ -47,11 +51,11 @@ class ClusterUpdates(StreamJob):
         return self._state()[2]
 
     def _state(self) -> tuple[int, str, ClusterModel | None]:
-        """The number of steps taken, the latest month seen and the current model."""
+        """The number of steps taken, the latest real month seen and the current model."""
         if self.steps.latest_version() is None:
             return 0, "", None
-        month, last = self.steps.read().agg(F.max("year_month"), F.max(F.struct("*"))).first()
-        return (last.step, month, ClusterModel.from_record(last)) if last else (0, "", None)
+        month, last = self.steps.read().agg(F.max(_real_month()), F.max(F.struct("*"))).first()
+        return (last.step, month or "", ClusterModel.from_record(last)) if last else (0, "", None)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         if self.steps.has_version(batch_id):
@@ -64,13 +68,14 @@ class ClusterUpdates(StreamJob):
             scalings = clustering.measure_scalings(rows, self.options.features, "year_month")
             for month, scaling in sorted(scalings.items()):
                 arrivals = rows.where(F.col("year_month") == month)
+                is_later = month != UNKNOWN_MONTH and month > latest_month
                 if model is None:
                     (model,) = clustering.fit_models(arrivals, [scaling], [self.options])
                     new_rows = model.fit.sizes
                 else:
-                    decay = self.decay if month > latest_month else 1.0
+                    decay = self.decay if is_later else 1.0
                     model, new_rows = _advance(model, arrivals, scaling, decay)
-                step, latest_month = step + 1, max(month, latest_month)
+                step, latest_month = step + 1, month if is_later else latest_month
                 records.append((step, month, new_rows.tolist(), *model.to_record()))
         finally:
             rows.unpersist()
@@ -102,6 +107,10 @@ class ClusterUpdates(StreamJob):
         )
 
 
+def _real_month() -> Column:
+    return F.when(is_calendar_month("year_month"), F.col("year_month"))
+
+
 def _advance(
     model: ClusterModel, arrivals: DataFrame, their_scaling: Scaling, decay: float
 ) -> tuple[ClusterModel, np.ndarray]:
@@ -111,12 +120,12 @@ def _advance(
     centres = scaling.to_standard(model.scaling.to_original(model.fit.means))
     # A start with too few distinct rows leaves clusters unused, until a far-out row takes one.
     for unused in np.flatnonzero(model.fit.sizes == 0):
-        point, distance = kmeans.extreme_point(points, [centres])
+        point, distance = kmeans.extreme_point(points, centres)
         if distance > 1e-12:
             centres[unused] = point
-    new = kmeans.iterate(points, [centres])[0]
+    new = kmeans.iterate(points, centres)
     weights = model.fit.sizes * decay + new.sizes
     moved = new.sizes > 0
     centres[moved] += (new.sizes[moved] / weights[moved])[:, None] * (new.means - centres)[moved]
-    fit = kmeans.Fit(centres, weights, centres, model.fit.errors * decay + new.errors)
+    fit = Fit(centres, weights, centres, model.fit.errors * decay + new.errors)
     return ClusterModel(scaling, fit), new.sizes
