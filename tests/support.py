@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -68,6 +69,14 @@ def frame(spark: SparkSession, spec: TableSpec, records: Iterable[Mapping]) -> D
     return conform(spark.createDataFrame(arrow_table(spec, records), spec.ddl), spec)
 
 
+def named_records(tables: Mapping[str, Iterable[Sequence]]) -> dict[str, list[dict]]:
+    """Tables given as tuples of their first columns, as records."""
+    return {
+        name: [dict(zip(schemas.spec_named(name).types, row)) for row in rows]
+        for name, rows in tables.items()
+    }
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """A folder with every input table; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -145,3 +154,14 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it stands after adaptive execution has run it."""
     rows.collect()
     return physical_plan(rows)
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs the action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))

@@ -63,6 +63,14 @@ def test_a_join_to_a_summary_splits_the_hot_key(skewed):
     assert "skew=true" in executed_plan(joined)
 
 
+def test_a_key_filter_keeps_every_key_and_few_strangers(spark):
+    rows = spark.range(200_000).selectExpr("id", "nullif(id % 7, 0) AS part")
+    key_filter = joins.KeyFilter(rows.where("id % 4 = 0"))
+    passing, failing = (side(rows).toPandas() for side in (key_filter.passing, key_filter.failing))
+    assert len(passing) + len(failing) == 200_000
+    assert (passing.id % 4 == 0).sum() == 50_000 and len(passing) < 50_100
+
+
 def test_top_rows_are_limited_before_the_shuffle(skewed):
     assert "3, Partial" in executed_plan(top_per_group(skewed, ["key"], ["id"], 3))
 
@@ -108,8 +116,11 @@ def test_slice_numbers(spark, cut_count):
 @given(st.lists(st.tuples(*[st.sampled_from([0.0, 0.1, 0.2, 1.0])] * 3), min_size=1, max_size=40))
 def test_a_small_store_gets_full_settled_clusters_in_any_row_order(points):
     values = np.array(points)
-    labels, risks = centroids.cluster_rows(values, 5, 10, 42)
+    hashes = np.random.default_rng(0).integers(centroids.HASH_RANGE, size=len(values))
+    recipe = {"count": 5, "seed": 42, "starts": 10, "tolerance": 0.0, "max_iterations": 300}
+    labels, risks = centroids.cluster_rows(values, hashes, **recipe)
     assert set(labels) == set(range(min(5, len(set(points)))))
     assert brute.grouping_quality(brute.standardized(values), labels)[1] == 0
     np.testing.assert_allclose(risks, brute.cluster_risks(values, labels), atol=1e-9)
-    assert list(centroids.cluster_rows(values[::-1], 5, 10, 42)[0]) == list(labels[::-1])
+    reversed_labels, _ = centroids.cluster_rows(values[::-1], hashes[::-1], **recipe)
+    assert list(reversed_labels) == list(labels[::-1])

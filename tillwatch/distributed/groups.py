@@ -8,7 +8,7 @@ given an equivalent, exact plan that spreads them over many tasks.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillwatch.distributed.joins import broadcast_if_small
 from tillwatch.distributed.quantiles import sketch_cuts
 from tillwatch.functions.numeric import all_known, double_array, slice_number
+from tillwatch.functions.reshape import rows_from
 from tillwatch.sources.workspace import materialize
 
 # A group is hot if it outweighs an average shuffle partition, within these two bounds: below the
@@ -92,73 +93,64 @@ class HotGroups(Groups):
     def with_statistics(
         self, rows: DataFrame, aggregates: Mapping[str, Column], percentiles: Mapping[str, str]
     ) -> DataFrame:
-        ranked = self._with_percentiles(rows, percentiles) if percentiles else rows
-        if not aggregates:
-            return ranked
-        named = [value.alias(name) for name, value in aggregates.items()]
-        summary = materialize(rows.groupBy(*self.keys).agg(*named))
-        return ranked.join(F.broadcast(summary), list(self.keys))
-
-    def _with_percentiles(self, rows: DataFrame, percentiles: Mapping[str, str]) -> DataFrame:
+        rows = result = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        if percentiles:
+            result = result.join(self._percentiles(rows, percentiles), "_row", "left")
+        if aggregates:
+            summary = rows.groupBy(*self.keys).agg(*(v.alias(n) for n, v in aggregates.items()))
+            result = result.join(F.broadcast(summary), list(self.keys))
+        return result.drop("_row")
+
+    def _percentiles(self, rows: DataFrame, percentiles: Mapping[str, str]) -> DataFrame:
         """Rank within slices of the value range, then add the number of rows in lower slices.
 
+        The values of all columns are ranked in one narrow shuffle, and gathered again by ``_row``.
+        """
+        values = self._sliced_values(rows, percentiles)
+        in_slice = [*self.keys, "_name", "_slice"]
+        group = Window.partitionBy(*self.keys, "_name")
+        sizes = (
+            values.groupBy(*in_slice, "_salts")
+            .agg(F.count("*").alias("_size"))
+            .withColumn("_below", F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"))
+            .withColumn("_total", F.sum("_size").over(group))
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+            .drop("_salts")
+        )
+        size_rows = len(percentiles) * self.group_count * (2 * self.cut_count + 1)
+        part = [*in_slice, "_salt"]
+        rank = F.when(F.col("_slice") % 2 == 1, (F.col("_size") + 1) / 2).otherwise(F.col("_rank"))
+        percentile = (F.col("_below") + rank) / F.col("_total")
+        return (
+            values.withColumn("_salt", F.pmod(F.hash("_row"), F.col("_salts")))
+            .withColumn("_rank", _average_rank("_value", Window.partitionBy(*part)))
+            .join(broadcast_if_small(sizes, size_rows), part)
+            .groupBy("_row")
+            .agg(*(F.max(F.when(F.col("_name") == n, percentile)).alias(n) for n in percentiles))
+        )
+
+    def _sliced_values(self, rows: DataFrame, percentiles: Mapping[str, str]) -> DataFrame:
+        """One row per known value, with its slice and the number of salts that the slice has.
+
         As in a range partitioning, the cuts between slices are estimated from some of the rows.
-        That affects how even the slices are, but never the result.
+        That affects how even the slices are, but never the result. The values equal to a cut can be
+        many but need no sorting, so they get a salt for every time that the cut turned up.
         """
         fraction = min(self.cut_count * _SKETCHED_ROWS_PER_CUT / self.row_count, 1.0)
         sketches = rows.sample(fraction, seed=0).agg(
             *(sketch_cuts(column, self.cut_count).alias(n) for n, column in percentiles.items())
-        ).first()
-        slices = {
-            f"_slice_{name}": slice_number(F.col(column), np.unique(sketches[name]))
-            for name, column in percentiles.items()
-        }
-        rows = rows.withColumns(slices)
-        sizes = materialize(self._slice_sizes(rows, list(slices)))
-        for name, column in percentiles.items():
-            own_sizes = sizes.where(F.col("_column") == f"_slice_{name}").drop("_column")
-            sliced = rows.withColumnRenamed(f"_slice_{name}", "_slice")
-            rows = self._with_percentile(sliced, name, column, own_sizes, sketches[name])
-        return rows
-
-    def _slice_sizes(self, rows: DataFrame, slice_columns: list[str]) -> DataFrame:
-        group = Window.partitionBy(*self.keys, "_column")
-        return (
-            rows.unpivot(list(self.keys), slice_columns, "_column", "_slice")
-            .groupBy(*self.keys, "_column", "_slice")
-            .agg(F.count("_slice").alias("_size"))
-            .withColumns(
-                {
-                    "_below": F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"),
-                    "_total": F.sum("_size").over(group),
-                }
-            )
-        )
-
-    def _with_percentile(
-        self, rows: DataFrame, name: str, column: str, sizes: DataFrame, cuts: Sequence[float]
-    ) -> DataFrame:
-        # Nulls and the values equal to a cut can be many, but need no sorting, so they are salted:
-        # a tied value once for every time that it turned up among the cuts.
-        repeats = np.unique(cuts, return_counts=True)[1]
-        by_slice = np.ones(2 * len(repeats) + 1)
-        by_slice[1::2] = repeats
-        salts = double_array(by_slice)[F.col("_slice")].cast("int")
-        salts = F.coalesce(salts, F.lit(self.cut_count))
-        sizes = sizes.dropna().withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        size_rows = self.group_count * (2 * self.cut_count + 1)
-
-        part = [*self.keys, "_slice", "_salt"]
-        is_tie = F.col("_slice") % 2 == 1
-        rank = F.when(is_tie, (F.col("_size") + 1) / 2).otherwise(F.col("_rank"))
-        return (
-            rows.withColumn("_salt", F.pmod(F.hash(*self.identity), salts))
-            .repartition(*part)
-            .withColumn("_rank", _average_rank(column, Window.partitionBy(*part)))
-            .join(broadcast_if_small(sizes, size_rows), part, "left")
-            .withColumn(name, (F.col("_below") + rank) / F.col("_total"))
-            .drop("_slice", "_salt", "_rank", "_size", "_below", "_total")
         )
+        slices, values = {}, {}
+        for (name, column), sketch in zip(percentiles.items(), sketches.first(), strict=True):
+            cuts, repeats = np.unique(sketch, return_counts=True)
+            salts = np.ones(2 * len(cuts) + 1)
+            salts[1::2] = repeats
+            slices[f"_slice_{name}"] = slice_number(F.col(column), cuts)
+            own_slice = F.col(f"_slice_{name}")
+            own_salts = double_array(salts)[own_slice].cast("int")
+            values[name] = {"_value": F.col(column), "_slice": own_slice, "_salts": own_salts}
+        long = F.inline(rows_from("_name", values))
+        return rows.withColumns(slices).select("_row", *self.keys, long).where("_value IS NOT NULL")
 
 
 def _ranking(column: str, group: WindowSpec) -> WindowSpec:
@@ -204,17 +196,6 @@ def _group_limit(rows: DataFrame, total: int) -> int:
     return max(min(max(average_partition, MIN_HOT_ROWS), ceiling), total // MAX_HOT_GROUPS)
 
 
-def transform_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    identity: Sequence[str],
-    transform: Callable[[Groups], DataFrame],
-) -> DataFrame:
-    """Apply one transformation to ordinary and hot groups, each by its own plan, and unite them."""
-    parts = [transform(groups) for groups in split_groups(rows, keys, identity) if groups]
-    return reduce(DataFrame.unionByName, (part.drop("_scatter") for part in parts))
-
-
 def with_group_statistics(
     rows: DataFrame,
     keys: Sequence[str],
@@ -223,6 +204,9 @@ def with_group_statistics(
     percentiles: Mapping[str, str],
 ) -> DataFrame:
     """:meth:`Groups.with_statistics` for groups of all sizes."""
-    return transform_groups(
-        rows, keys, identity, lambda part: part.with_statistics(part.rows, aggregates, percentiles)
+    parts = (
+        groups.with_statistics(groups.rows, aggregates, percentiles).drop("_scatter")
+        for groups in split_groups(rows, keys, identity)
+        if groups
     )
+    return reduce(DataFrame.unionByName, parts)

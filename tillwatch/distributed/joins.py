@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 
+# A key filter has at most this many 64-bit words, and each key sets three bits of one of them.
+_FILTER_WORDS = 1 << 20
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -34,3 +37,36 @@ def measured(table: DataFrame) -> DataFrame:
     """A narrow table computed once and counted, and marked for broadcast if it proves small."""
     table = materialize(table)
     return broadcast_if_small(table, table.count())
+
+
+class KeyFilter:
+    """A Bloom filter of the rows of ``keys``, to thin out a large table before it is shuffled.
+
+    Its size is fixed, so it can always be broadcast. It lets through about one stranger in a hundred
+    at five million keys, and more beyond that, but never turns a key away. Columns are matched by
+    name and must have the same types.
+    """
+
+    def __init__(self, keys: DataFrame) -> None:
+        self._columns = keys.columns
+        words = keys.groupBy(self._word().alias("_word")).agg(F.bit_or(self._bits()).alias("_bits"))
+        self._words = F.broadcast(words)
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and a few others."""
+        return rows.join(self._words, self._is_set(), "left_semi")
+
+    def failing(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not :meth:`passing`. Rows with equal keys always go the same way."""
+        return rows.join(self._words, self._is_set(), "left_anti")
+
+    def _is_set(self) -> Column:
+        bits = self._bits()
+        return (self._word() == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+
+    def _word(self) -> Column:
+        return F.expr(f"xxhash64({', '.join(self._columns)}) & {_FILTER_WORDS - 1}")
+
+    def _bits(self) -> Column:
+        places = (f"int((xxhash64({', '.join(self._columns)}) >> {at}) & 63)" for at in (32, 40, 48))
+        return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

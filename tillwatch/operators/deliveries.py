@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.distributed.joins import KeyFilter
 from tillwatch.distributed.ordering import top_per_group
-from tillwatch.functions.numeric import sum_or_zero
 from tillwatch.functions.signals import is_exception
 from tillwatch.operators.features import aggregate_employee_months
 from tillwatch.settings import EMPLOYEE_MONTH
+from tillwatch.sources.workspace import materialize
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
@@ -19,16 +18,14 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return top_per_group(lines, ["transaction_id"], [F.desc("received_at")])
 
 
-def current_lines_where(
-    lines: DataFrame, test: Column, columns: Sequence[Column | str]
-) -> DataFrame:
-    """``transaction_id`` and the given columns of the current lines that pass a selective test.
+def still_current(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of a few deliveries that no later one among all ``lines`` has replaced, each once.
 
-    Rather than sorting all deliveries, this takes the few that pass and then checks, by id and
-    arrival time alone, that no later delivery has replaced them.
+    Rather than sorting all deliveries, this looks up only the candidates' ids and arrival times.
     """
-    candidates = current_lines(lines.where(test).select("transaction_id", "received_at", *columns))
-    latest = lines.groupBy("transaction_id").agg(F.max("received_at").alias("last_received_at"))
+    candidates = materialize(current_lines(candidates))
+    arrivals = KeyFilter(candidates.select("transaction_id")).passing(lines)
+    latest = arrivals.groupBy("transaction_id").agg(F.max("received_at").alias("last_received_at"))
     return (
         candidates.join(latest, "transaction_id")
         .where(F.col("received_at") >= F.col("last_received_at"))
@@ -36,6 +33,12 @@ def current_lines_where(
     )
 
 
+def _redelivered(lines: DataFrame) -> KeyFilter:
+    """A filter for the few sale lines that came more than once, found from their ids alone."""
+    repeated = lines.groupBy("transaction_id").count().where("count > 1").select("transaction_id")
+    return KeyFilter(materialize(repeated))
+
+
 def redelivery_impact(lines: DataFrame) -> DataFrame:
     """Employee-months whose counts differ between all deliveries and only the current ones."""
     tallies = {
@@ -48,12 +51,14 @@ def redelivery_impact(lines: DataFrame) -> DataFrame:
         counts = (tally.alias(f"{view}_{name}") for name, tally in tallies.items())
         return aggregate_employee_months(rows, *counts)
 
-    raw, current = counted("raw", lines), counted("current", current_lines(lines))
-    names = [f"{view}_{name}" for name in tallies for view in ("raw", "current")]
+    newest_first = Window.partitionBy("transaction_id").orderBy(F.desc("received_at"))
+    ranked = _redelivered(lines).passing(lines).withColumn("age", F.row_number().over(newest_first))
+    figures = []
+    for name in tallies:
+        raw = F.col(f"raw_{name}")
+        figures += [raw, (raw - F.col(f"replaced_{name}")).alias(f"current_{name}")]
     return (
-        raw.unionByName(current, allowMissingColumns=True)
-        .groupBy(*EMPLOYEE_MONTH)
-        .agg(*(sum_or_zero(name).alias(name) for name in names))
-        # Current lines are a subset of the raw ones, so any difference shows in the line count.
-        .where(F.col("raw_lines") != F.col("current_lines"))
+        counted("raw", lines)
+        .join(counted("replaced", ranked.where("age > 1")), list(EMPLOYEE_MONTH))
+        .select(*EMPLOYEE_MONTH, *figures)
     )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.distributed.joins import join_summary
+from tillwatch.distributed.joins import KeyFilter, join_summary
 from tillwatch.distributed.ordering import top_per_group
 from tillwatch.functions import signals
 from tillwatch.functions.calendar import month_number
 from tillwatch.functions.numeric import share, sum_or_zero
-from tillwatch.operators.deliveries import current_lines_where
+from tillwatch.operators.deliveries import still_current
 from tillwatch.operators.features import aggregate_by_month
 from tillwatch.operators.scoring import FULL_SCALE, UNSCORED, baseline_scores, terminal_score
 from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTIONS, Bands, FeatureRules, TerminalWeights
@@ -35,7 +35,10 @@ def case_lines(
     """The suspects' current suspicious lines, once per pattern, with the suspects' columns."""
     evidence = ["store_id", "pos_terminal_id", "transaction_timestamp", "till_note"]
     columns = ["employee_id", signals.pattern_names(rules).alias("patterns"), *evidence]
-    current = current_lines_where(lines, signals.is_suspicious(rules), columns)
+    suspects = materialize(suspects)
+    suspicious = lines.where(signals.is_suspicious(rules))
+    candidates = KeyFilter(suspects.select("employee_id")).passing(suspicious)
+    current = still_current(candidates.select("transaction_id", "received_at", *columns), lines)
     return (
         join_summary(current, suspects, "employee_id", "inner")
         .select(

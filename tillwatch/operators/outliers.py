@@ -7,12 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.distributed.groups import Groups, transform_groups
+from tillwatch.distributed.groups import HotGroups, OrdinaryGroups, split_groups
+from tillwatch.distributed.joins import broadcast_if_small
 from tillwatch.distributed.quantiles import SKETCH_ACCURACY, exact_quantiles, few_partials
 from tillwatch.functions.calendar import is_calendar_month
 from tillwatch.functions.numeric import flag, or_zero, zscore
 from tillwatch.functions.reshape import aggregate_into_rows, rows_from
-from tillwatch.operators.peers import with_peer_statistics
+from tillwatch.operators.peers import with_peer_comparisons, with_peer_statistics
 from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTION_RATES, PEER_METRICS, OutlierRules
 from tillwatch.sources.workspace import materialize
 
@@ -58,6 +59,30 @@ def flag_outliers(
     return compared.withColumns(_outlier_flags(compared.columns, metrics, fences, rules))
 
 
+def peer_outlier_table(features: DataFrame, rules: OutlierRules = OutlierRules()) -> DataFrame:
+    """Every row with all that :func:`flag_outliers` adds, and with its ``time_anomaly``."""
+    metrics = [metric for metric in PEER_METRICS if metric in features.columns]
+    fences = exact_fences(features, metrics, rules)
+    compared = with_peer_comparisons(features)
+    return compared.withColumns(_outlier_flags(compared.columns, metrics, fences, rules))
+
+
+def flagged_values(flagged: DataFrame) -> DataFrame:
+    """One row per employee-month and metric that any rule flags, with its peer figures."""
+    flags = [f"outlier_{rule}" for rule in OUTLIER_RULES]
+    figures = {
+        metric: {
+            "store_id": F.col("store_id"),
+            "metric_value": F.col(metric),
+            **{name: F.col(f"{metric}_{name}") for name in ("zscore", "percentile", *flags)},
+        }
+        for metric in PEER_METRICS
+        if metric in flagged.columns
+    }
+    values = flagged.select(*EMPLOYEE_MONTH, F.inline(rows_from("metric", figures)))
+    return values.where(F.greatest(*flags) == 1)
+
+
 def _outlier_flags(
     columns: Sequence[str],
     metrics: Sequence[str],
@@ -183,32 +208,37 @@ def trimmed_baselines(
     max_passes: int = 10,
     rules: OutlierRules = OutlierRules(),
 ) -> DataFrame:
-    """Each store's mean and deviation after its outliers are removed, again and again.
+    """Each store's mean and deviation after its outliers are removed, again and again."""
+    placed = features.where(F.isnotnull("store_id")).select("store_id", *metrics)
+    ordinary, hot = split_groups(placed, ["store_id"], metrics)
+    trimmed = _trimmed_in_windows(ordinary, metrics, max_passes, rules)
+    if hot:
+        trimmed = trimmed.unionByName(_trimmed_in_scans(hot, metrics, max_passes, rules))
+    return trimmed.fillna({"kept_std": 0.0})
 
-    For ordinary stores all passes are windows over one shuffle. A pass that removes nothing leaves
-    the next with nothing to remove, so a fixed number of passes equals stopping early.
-    """
-    value, removed_in = F.col("value"), F.col("removed_in")
 
-    def trim(groups: Groups) -> DataFrame:
-        rows = groups.rows.withColumns({f"_out_{m}": F.lit(None).cast("int") for m in metrics})
-        statistics, falls_out = {}, {}
-        for m in metrics:
-            kept = F.when(F.isnull(f"_out_{m}"), F.col(m))
-            statistics |= {f"_mean_{m}": F.avg(kept), f"_std_{m}": F.stddev_samp(kept)}
-            score = zscore(kept, F.col(f"_mean_{m}"), f"_std_{m}")
-            falls_out[f"_out_{m}"] = _is_beyond(score, rules)
-        for number in range(1, max_passes + 1):
-            marks = {out: F.coalesce(out, F.when(test, number)) for out, test in falls_out.items()}
-            rows = groups.with_statistics(rows, statistics, {}).withColumns(marks).drop(*statistics)
-        return rows
+def _trimmed_in_windows(
+    stores: OrdinaryGroups, metrics: Sequence[str], max_passes: int, rules: OutlierRules
+) -> DataFrame:
+    """All passes as windows over one shuffle.
 
-    placed = features.where(F.isnotnull("store_id")).select("store_id", *metrics)
+    A pass that removes nothing leaves the next nothing to remove, so this equals stopping early.
+    """
+    rows = stores.rows.withColumns({f"_out_{m}": F.lit(None).cast("int") for m in metrics})
+    statistics, falls_out = {}, {}
+    for m in metrics:
+        kept = F.when(F.isnull(f"_out_{m}"), F.col(m))
+        statistics |= {f"_mean_{m}": F.avg(kept), f"_std_{m}": F.stddev_samp(kept)}
+        falls_out[f"_out_{m}"] = _is_beyond(zscore(kept, F.col(f"_mean_{m}"), f"_std_{m}"), rules)
+    for number in range(1, max_passes + 1):
+        marks = {out: F.coalesce(out, F.when(test, number)) for out, test in falls_out.items()}
+        rows = stores.with_statistics(rows, statistics, {}).withColumns(marks).drop(*statistics)
+
+    value, removed_in = F.col("value"), F.col("removed_in")
     outcomes = {m: {"value": F.col(m), "removed_in": F.col(f"_out_{m}")} for m in metrics}
     kept_value = F.when(removed_in.isNull(), value)
     return (
-        transform_groups(placed, ["store_id"], metrics, trim)
-        .select("store_id", F.inline(rows_from("metric", outcomes)))
+        rows.select("store_id", F.inline(rows_from("metric", outcomes)))
         .where(value.isNotNull())
         .groupBy("store_id", "metric")
         .agg(
@@ -216,6 +246,41 @@ def trimmed_baselines(
             F.count(kept_value).alias("kept_count"),
             F.count(removed_in).alias("removed_count"),
             F.avg(kept_value).alias("kept_mean"),
-            or_zero(F.stddev_samp(kept_value)).alias("kept_std"),
+            F.stddev_samp(kept_value).alias("kept_std"),
         )
     )
+
+
+def _trimmed_in_scans(
+    stores: HotGroups, metrics: Sequence[str], max_passes: int, rules: OutlierRules
+) -> DataFrame:
+    """One scan per pass, until nothing falls out. The values themselves are never shuffled.
+
+    What is kept is always a range of values, so a pass hands on one row per store and metric.
+    """
+    keys, value = ["store_id", "metric"], F.col("value")
+    values = materialize(stores.rows).unpivot("store_id", list(metrics), "metric", "value").dropna()
+
+    def summary(rows: DataFrame, kept: Column, rounds: Column) -> DataFrame:
+        return materialize(
+            rows.groupBy(*keys).agg(
+                rounds.alias("rounds"),
+                F.count(kept).alias("kept_count"),
+                F.count_if(kept.isNull()).alias("removed_count"),
+                F.avg(kept).alias("kept_mean"),
+                F.stddev_samp(kept).alias("kept_std"),
+                F.min(kept).alias("lowest"),
+                F.max(kept).alias("highest"),
+            )
+        )
+
+    falls_out = _is_beyond(zscore(value, F.col("kept_mean"), "kept_std"), rules)
+    kept = F.when(value.between(F.col("lowest"), F.col("highest")) & ~falls_out, value)
+    rounds = F.max("rounds") + flag(F.count(kept) < F.max("kept_count"))
+    state = summary(values, value, F.lit(0))
+    for number in range(1, max_passes + 1):
+        bounds = broadcast_if_small(state, stores.group_count * len(metrics))
+        state = summary(values.join(bounds, keys), kept, rounds)
+        if state.where(F.col("rounds") == number).isEmpty():
+            break
+    return state.drop("lowest", "highest")

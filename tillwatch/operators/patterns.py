@@ -14,7 +14,7 @@ from tillwatch.functions.calendar import MICROS_PER_MINUTE, month_number, wall_m
 from tillwatch.functions.numeric import all_known, floor_div, or_zero
 from tillwatch.functions.reshape import rows_from
 from tillwatch.functions.text import reads_as
-from tillwatch.operators.deliveries import current_lines_where
+from tillwatch.operators.deliveries import still_current
 from tillwatch.operators.features import aggregate_by_month
 from tillwatch.settings import PATTERN_COUNTS, PATTERNS, FeatureRules
 from tillwatch.sources.workspace import materialize
@@ -129,7 +129,8 @@ def refund_bursts(lines: DataFrame, least_refunds: int = 3, span_minutes: int =
     """Current no-receipt refunds that complete a burst by one employee within the span."""
     moment = ["employee_id", "transaction_timestamp"]
     test = signals.is_refund_no_receipt() & all_known(moment)
-    refunds = materialize(current_lines_where(lines, test, [*moment, "refund_amount"]))
+    candidates = lines.where(test).select("transaction_id", "received_at", *moment, "refund_amount")
+    refunds = materialize(still_current(candidates, lines))
     moments = refunds.groupBy(*moment).agg(
         F.count("*").alias("refunds"), F.sum("refund_amount").alias("amount")
     )
