@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import signals
-from tillwatch.functions.calendar import month_label, time_slot
+from tillwatch.functions.calendar import minutes, month_label, time_slot
 from tillwatch.functions.numeric import sum_or_zero
 from tillwatch.settings import EXCEPTIONS
 
@@ -34,29 +34,39 @@ def away_store_rates(lines: DataFrame, employees: DataFrame) -> DataFrame:
     return placed.groupBy(*homes.columns).agg(*figures).where(F.col("away_lines") > 0)
 
 
-def shared_logins(lines: DataFrame, slot_minutes: int = 5) -> DataFrame:
-    """Employee-months in which one login rang on several terminals within one short time slot.
+def shared_logins(lines: DataFrame, within_minutes: int = 5) -> DataFrame:
+    """Employee-months in which one login went on to another terminal within a few minutes.
 
     Scores of such a login may describe several people, and should not be held against one.
+
+    Time is cut into slots of that length. A slot is shared if it has several terminals, or if its
+    first line follows that closely on another terminal's line in the slot before. Only a slot's
+    first and last line are compared, so the busiest login has one row per slot.
     """
-    at = F.col("transaction_timestamp")
+    at, terminal, store = "transaction_timestamp", "pos_terminal_id", "store_id"
     slots = (
-        lines.dropna(subset=["employee_id", "pos_terminal_id", "transaction_timestamp"])
-        .groupBy("employee_id", time_slot(at, slot_minutes))
+        lines.dropna(subset=["employee_id", terminal, at])
+        .groupBy("employee_id", time_slot(F.col(at), within_minutes).alias("slot"))
         .agg(
-            F.min(at).alias("first_at"),
-            (F.min("pos_terminal_id") != F.max("pos_terminal_id")).alias("is_shared"),
-            (F.min("store_id") != F.max("store_id")).alias("spans_stores"),
+            F.min(F.struct(at, terminal, store)).alias("first"),
+            F.max(F.struct(at, terminal, store)).alias("last"),
+            (F.min(terminal) != F.max(terminal)).alias("several_terminals"),
+            (F.min(store) != F.max(store)).alias("several_stores"),
         )
+        .withColumn("before", F.lag("last").over(Window.partitionBy("employee_id").orderBy("slot")))
     )
-    shared = F.col("is_shared")
+    first, before = F.col("first"), F.col("before")
+    is_soon = first[at] <= before[at] + minutes(within_minutes)
+    at_edge = is_soon & (first[terminal] != before[terminal])
+    shared = F.col("several_terminals") | at_edge
+    across_stores = shared & F.col("several_stores") | at_edge & (first[store] != before[store])
     return (
-        slots.groupBy("employee_id", month_label("first_at").alias("year_month"))
+        slots.groupBy("employee_id", month_label(first[at]).alias("year_month"))
         .agg(
             F.count("*").alias("active_slots"),
             F.count_if(shared).alias("shared_slots"),
-            F.count_if(shared & F.col("spans_stores")).alias("cross_store_slots"),
-            F.min(F.when(shared, F.col("first_at"))).alias("first_shared_at"),
+            F.count_if(across_stores).alias("cross_store_slots"),
+            F.min(F.when(shared, first[at])).alias("first_shared_at"),
         )
         .where(F.col("shared_slots") > 0)
     )

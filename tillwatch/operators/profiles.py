@@ -20,16 +20,10 @@ from tillwatch.sources.workspace import small_table
 
 UNBANDED = "Unbanded"
 
-# Every profile multiplies the work, so a longer table is taken to be the wrong input.
-MAX_PROFILES = 1000
-
 
 def collect_profiles(profiles: DataFrame) -> list[Row]:
     """The profiles as rows of settings."""
-    rows = profiles.select(*PROFILES.types).take(MAX_PROFILES + 1)
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"{PROFILES.name} has more than {MAX_PROFILES} rows")
-    return rows
+    return profiles.select(*PROFILES.types).collect()
 
 
 def _each_profile(profiles: Sequence[Row]) -> Column:
