@@ -34,6 +34,8 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         schemas.TERMINAL_FEED.name: _terminal_feed(rng),
         schemas.LABELS.name: _labels(rng),
         schemas.PROFILES.name: profiles(),
+        schemas.SALE_ITEMS.name: _sale_items(rng),
+        schemas.FRAUD_PERIODS.name: _fraud_periods(rng),
     }
 
 
@@ -216,6 +218,23 @@ def _labels(rng: random.Random) -> list[dict]:
     return [dict(zip(schemas.LABELS.types, row, strict=True)) for row in rows]
 
 
+def _sale_items(rng: random.Random) -> list[dict]:
+    def original() -> int | None:
+        return rng.choice((None, rng.randrange(5), rng.randrange(-10, 2600)))
+
+    numbers = (number for number in range(-10, 2520) if rng.random() < 0.97)
+    rows = [(n, rng.choice((7, 7, 8, rng.randrange(500), None)), original()) for n in numbers]
+    return [dict(zip(schemas.SALE_ITEMS.types, row, strict=True)) for row in rows]
+
+
+def _fraud_periods(rng: random.Random) -> list[dict]:
+    def day() -> date | None:
+        return rng.choice([None] + [date(2022, 1, 1) + timedelta(days=rng.randrange(700))] * 5)
+
+    rows = [(e, day(), day()) for e in (*OFFENDERS[1:], 8, 4242, None) for _ in range(3)]
+    return [dict(zip(schemas.FRAUD_PERIODS.types, row, strict=True)) for row in rows + rows[:5]]
+
+
 def profiles() -> list[dict]:
     rows = [
         ("standard", 0.3, 0.2, 0.2, 0.2, 0.1, 70.0, 85.0, 0.75, 0.1),

@@ -48,6 +48,24 @@ def test_text_ids_and_other_time_formats_are_opted_into(spark, tmp_path):
     assert_same_rows(read_table(spark, source, SALE_LINES), expected)
 
 
+def test_quoted_line_breaks_are_kept_and_short_records_filled_up(spark, tmp_path):
+    path = csv_file(tmp_path, 'employee_id,remarks,store_id\n1,"a,\nb",5\n2,"c,\n,d"\n\n3\n')
+    expected = [(1, "a,\nb", 5), (2, "c,\n,d", None), (3, None, None)]
+    assert_same_rows(read_table(spark, path, EMPLOYEES), expected)
+    with pytest.raises(PySparkException, match="employee_master has a record"):
+        read_table(spark, Source(path, one_line_records=True), EMPLOYEES).count()
+
+
+@pytest.mark.parametrize("one_line_records", [False, True])
+@pytest.mark.parametrize("record", ["2,0,04,x", "2,0,,", "2,0,,x"])
+def test_too_many_fields_fail_whichever_columns_are_used(spark, tmp_path, record, one_line_records):
+    path = csv_file(tmp_path, f"employee_id,store_id,remarks\n1,5,\n{record}\n")
+    rows = read_table(spark, Source(path, one_line_records=one_line_records), EMPLOYEES)
+    for action in (rows.count, rows.where("employee_id = 1").select("store_id").collect):
+        with pytest.raises(PySparkException, match=f"employee_master has a record.*{record}"):
+            action()
+
+
 def test_csv_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path):
     csv_file(tmp_path, "employee_id,store_id\n1,10\n", "a.csv")
     csv_file(tmp_path, "store_id,employee_id\n20,2\n", "b.csv")
@@ -84,15 +102,28 @@ def test_output_reads_back_equal_and_replaces_earlier_output(spark, tmp_path, wr
     texts = [None, "", " x ", 'a,"b"\\', "one\r\ntwo\n", "NA", "#1", "値" * 20_000]
     rows = small_table(spark, [(text, 0.1 + 0.2) for text in texts], "text string, x double")
     write(rows.unionAll(rows).repartition(3), str(tmp_path))
+    earlier = {part.name for part in tmp_path.glob("part-*")}
     assert_same_rows(write(rows, str(tmp_path)), rows, tolerance=0)
+    assert {part.name for part in tmp_path.glob(f"{sinks.SUPERSEDED}/*/part-*")} == earlier
 
 
-def test_output_never_replaces_other_files(spark, tmp_path):
-    notes = csv_file(tmp_path, "keep me", "notes.txt")
-    for location in (str(tmp_path), notes):
+@pytest.mark.parametrize("name", ["notes.txt", "part-00000.parquet", "_notes/keep.txt"])
+def test_output_never_replaces_other_files(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    for location in (str(tmp_path), csv_file(tmp_path, "keep me", name)):
         with pytest.raises(sinks.OccupiedOutputError):
             sinks.write_csv(spark.range(1), location)
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert (tmp_path / name).read_text() == "keep me"
+
+
+def test_output_must_not_overlap_with_an_input(spark, tmp_path):
+    stored = str(tmp_path / "out" / "cases")
+    sinks.write_parquet(small_table(spark, [(1, 1, None)], LABELS.ddl), stored)
+    inputs = Inputs(spark, {LABELS.name: stored})
+    assert inputs.labels.count() == 1 and inputs.apart(f"{stored}-2")
+    for location in (stored, f"file://{stored}/inner", str(tmp_path / "out")):
+        with pytest.raises(sinks.OccupiedOutputError, match="overlaps"):
+            inputs.apart(location)
 
 
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):

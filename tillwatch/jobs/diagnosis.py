@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import quality
 from tillwatch.settings import EMPLOYEE_MONTH
 from tillwatch.sources import schemas
 from tillwatch.sources.inputs import Inputs
-from tillwatch.sources.readers import Source
+from tillwatch.sources.readers import READING_FAILURES, Source, reason_of
 from tillwatch.sources.workspace import small_table
 
 # The tables that the feature build and the scoring run read.
@@ -47,25 +45,23 @@ def diagnose(spark: SparkSession, sources: Mapping[str, Source | str]) -> DataFr
     Each input is scanned in full by a job of its own, so damage anywhere in one is reported
     without stopping the others.
     """
-    reports = [(name, *_describe(spark, Source.of(source))) for name, source in sources.items()]
+    reports = [(name, *_describe(spark, name, Source.of(where))) for name, where in sources.items()]
     return small_table(spark, reports, _REPORT_SCHEMA)
 
 
-def _describe(spark: SparkSession, source: Source) -> tuple:
+def _describe(spark: SparkSession, name: str, source: Source) -> tuple:
     try:
         if not source.exists(spark):
             return _unreadable(f"nothing at {source.location}")
-        rows = source.load(spark)
+        rows = source.load(spark, name)
         size, example = quality.size_and_example(rows).first()
-    except Py4JJavaError as error:
-        return _unreadable(error.java_exception.toString())
-    except PySparkException as error:
-        return _unreadable(str(error))
+    except READING_FAILURES as failure:
+        return _unreadable(reason_of(failure))
     return True, size, len(rows.columns), ",".join(rows.columns), example, None
 
 
 def _unreadable(message: str) -> tuple:
-    return False, None, None, None, None, message.strip().partition("\n")[0]
+    return False, None, None, None, None, message
 
 
 def validate(inputs: Inputs) -> DataFrame:

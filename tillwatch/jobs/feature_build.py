@@ -20,12 +20,12 @@ def build_employee_features(
 ) -> DataFrame:
     """Write the employee features as CSV, replacing earlier output, and return what was written."""
     table = features.employee_features(inputs.sale_lines, inputs.employees, inputs.stores, rules)
-    return sinks.write_csv(table, output)
+    return sinks.write_csv(table, inputs.apart(output))
 
 
 def build_terminal_features(inputs: Inputs, output: str) -> DataFrame:
     """Write the terminal features as Parquet that terminal scoring can take as its feed."""
-    return sinks.write_parquet(features.terminal_features(inputs.sale_lines), output)
+    return sinks.write_parquet(features.terminal_features(inputs.sale_lines), inputs.apart(output))
 
 
 def stored_employee_features(

@@ -16,7 +16,8 @@ from tillwatch.functions.calendar import month_label, month_start
 from tillwatch.functions.numeric import at_least, flag, or_zero, strict_sum
 from tillwatch.settings import EXCEPTIONS, FeatureRules
 from tillwatch.sources import schemas
-from tillwatch.sources.readers import quoted, require_columns
+from tillwatch.sources.csv_files import quoted
+from tillwatch.sources.readers import require_columns
 
 # The additive figures of an employee-month, in their stored order.
 MEASURES = (

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import all_known, sum_or_zero
 from tillwatch.functions.reshape import aggregate_into_rows, computed_once
-from tillwatch.sources.readers import quoted, require_columns
+from tillwatch.sources.csv_files import quoted
+from tillwatch.sources.readers import require_columns
 
 # Size of the distinct-count sketches, as a power of two: about 0.8% standard error.
 _SKETCH_BITS = 14

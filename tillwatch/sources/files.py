@@ -1,4 +1,4 @@
-"""Read-only look-ups on whichever file system Spark is configured for."""
+"""Look-ups and moves on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 
 def files_under(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Paths, relative to the folder, of all files below it. They are listed lazily."""
+    """Paths, relative to the folder, of all data files below it. They are listed lazily."""
     file_system, path = _resolve(spark, folder)
     if not file_system.isDirectory(path):
         return
@@ -40,6 +40,8 @@ def files_under(spark: SparkSession, folder: str) -> Iterator[str]:
     while listing.hasNext():
         status = listing.next()
         name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
         if status.isDirectory():
             yield from (f"{name}/{inner}" for inner in files_under(spark, f"{prefix}/{name}"))
         else:
@@ -50,3 +52,30 @@ def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a path, with the scheme of its file system."""
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toString()
+
+
+def overlap(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths are the same, or one lies inside the other."""
+    shorter, longer = sorted((f"{qualified(spark, path)}/" for path in (one, other)), key=len)
+    return longer.startswith(shorter)
+
+
+def names_in(spark: SparkSession, location: str) -> set[str]:
+    """The names in a folder, a file's own name, or none if nothing is there."""
+    file_system, path = _resolve(spark, location)
+    listing = file_system.listStatus(path) if file_system.exists(path) else ()
+    return {status.getPath().getName() for status in listing}
+
+
+def create_empty(spark: SparkSession, location: str) -> None:
+    """Make an empty file, with the folders above it. An existing file is not replaced."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
+def move_into(spark: SparkSession, location: str, folder: str) -> None:
+    """Move a file or folder, under its own name, into a folder that is made if necessary."""
+    file_system, path = _resolve(spark, location)
+    _, target = _resolve(spark, f"{folder}/{path.getName()}")
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(path, target)):
+        raise OSError(f"could not move {location} into {folder}")

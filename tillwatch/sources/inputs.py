@@ -8,9 +8,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.sources import schemas
-from tillwatch.sources.readers import InputError, Source, read_table
+from tillwatch.sources import files, schemas
+from tillwatch.sources.readers import InputError, Source, read_table, require_rows
 from tillwatch.sources.schemas import TableSpec
+from tillwatch.sources.sinks import OccupiedOutputError
+from tillwatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +23,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, sources: Mapping[str, Source | str]):
         self.spark = spark
         self.sources = {name: Source.of(source) for name, source in sources.items()}
+        self._opened: list[Source] = []
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Inputs:
@@ -40,8 +43,22 @@ class Inputs:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table with its declared types."""
+        self._opened.append(self.source(spec))
         return read_table(self.spark, self.source(spec), spec)
 
+    def checked(self, spec: TableSpec) -> DataFrame:
+        """A table that must have rows. Text is parsed now, once, so that damage shows early."""
+        rows = self.read(spec)
+        is_text = self.source(spec).file_format(self.spark) in ("csv", "json")
+        return require_rows(materialize(rows) if is_text else rows, spec.name)
+
+    def apart(self, output: str) -> str:
+        """The output location, provided that it overlaps with no table opened so far."""
+        for source in self._opened:
+            if not source.catalog_name and files.overlap(self.spark, source.location, output):
+                raise OccupiedOutputError(f"{output} overlaps with the input {source.location}")
+        return output
+
     @cached_property
     def sale_lines(self) -> DataFrame:
         """One row per delivery of a sale line."""
@@ -50,6 +67,11 @@ class Inputs:
             log.warning("The sale lines have no transaction_timestamp, only %s", lines.columns)
         return lines
 
+    @cached_property
+    def sale_items(self) -> DataFrame:
+        """One row per sale line, with its item and the sale that a refund names."""
+        return self.read(schemas.SALE_ITEMS)
+
     @cached_property
     def export_lines(self) -> DataFrame:
         """One row per text line of the till export files."""
@@ -80,6 +102,11 @@ class Inputs:
         """Outcomes of investigations."""
         return self.read(schemas.LABELS)
 
+    @cached_property
+    def fraud_periods(self) -> DataFrame:
+        """The months that the investigations cover."""
+        return self.read(schemas.FRAUD_PERIODS)
+
     @cached_property
     def profiles(self) -> DataFrame:
         """Named sets of weights, band edges and targets."""

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.sources import files
+from tillwatch.sources.csv_files import quoted, read_csv
 from tillwatch.sources.schemas import ID_COLUMNS, TableSpec
 
 FILE_FORMATS = ("parquet", "csv", "orc", "json")
@@ -22,14 +25,26 @@ class InputError(ValueError):
     """An input is missing, empty or lacks a column that the job needs."""
 
 
+# What reading a bad input can raise, be it on opening or in the middle of a scan.
+READING_FAILURES = (InputError, Py4JJavaError, PySparkException)
+
+
+def reason_of(failure: Exception) -> str:
+    """The first line of what one of the :data:`READING_FAILURES` says."""
+    text = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else str(failure)
+    return text.strip().partition("\n")[0]
+
+
 @dataclass(frozen=True)
 class Source:
     """Where a table lies and how to read it.
 
     ``location`` is a file, a folder, a glob pattern or ``table:<name>`` for a catalog table.
-    Without a ``format``, file names decide. ``options`` go to Spark's reader; CSV whose fields span
-    lines needs ``multiLine``, which stops Spark from splitting a file. Text is read as ISO times
-    and whole-number ids unless ``timestamp_format`` or ``text_ids`` says otherwise.
+    Without a ``format``, file names decide. ``options`` go to Spark's reader. Text is read as ISO
+    times and whole-number ids unless ``timestamp_format`` or ``text_ids`` says otherwise.
+
+    CSV fields may span lines, so each file is read by one task. For very large files without such
+    fields, ``one_line_records`` lets Spark split them.
     """
 
     location: str
@@ -37,6 +52,8 @@ class Source:
     options: Mapping[str, str] = field(default_factory=dict)
     timestamp_format: str | None = None
     text_ids: bool = False
+    one_line_records: bool = False
+    missing_tokens: tuple[str, ...] = MISSING_TOKENS
 
     @classmethod
     def of(cls, source: Source | str) -> Source:
@@ -65,16 +82,14 @@ class Source:
         found = map(_format_in_name, files.files_under(spark, self.location))
         return next(filter(None, found), "parquet")
 
-    def load(self, spark: SparkSession) -> DataFrame:
+    def load(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as it is stored. CSV gives text columns, named by its header."""
         if self.catalog_name:
             return spark.table(self.catalog_name)
         file_format = self.file_format(spark)
-        reader = spark.read.format(file_format)
         if file_format == "csv":
-            # Checking every header turns a file with reordered columns into an error.
-            reader = reader.options(header=True, escape='"', enforceSchema=False)
-        return reader.options(**self.options).load(self.location)
+            return read_csv(spark, self.location, table, self.options, self.one_line_records)
+        return spark.read.format(file_format).options(**self.options).load(self.location)
 
 
 def _format_in_name(path: str) -> str | None:
@@ -87,13 +102,11 @@ def read_table(spark: SparkSession, source: Source | str, spec: TableSpec) -> Da
     source = Source.of(source)
     if not source.exists(spark):
         raise InputError(f"{spec.name} is missing: nothing at {source.location}")
-    rows = source.load(spark)
+    rows = source.load(spark, spec.name)
     if source.file_format(spark) != "csv":
         return conform(rows, spec, source.timestamp_format)
-    texts = {name: F.col(quoted(name)) for name in rows.columns}
-    rows = rows.select(
-        *(F.when(~text.isin(*MISSING_TOKENS), text).alias(name) for name, text in texts.items())
-    )
+    texts, missing = {name: F.col(quoted(name)) for name in rows.columns}, source.missing_tokens
+    rows = rows.select(*(F.when(~text.isin(*missing), text).alias(n) for n, text in texts.items()))
     return conform(rows, spec, source.timestamp_format, source.text_ids)
 
 
@@ -135,11 +148,6 @@ def _from_text(table: str, name: str, data_type: str, timestamp_format: str | No
     return F.nanvl(value, F.lit(None)) if data_type == "double" else value
 
 
-def quoted(name: str) -> str:
-    """A column name escaped so that dots and backticks in it are taken literally."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def require_columns(rows: DataFrame, table: str, columns: Iterable[str]) -> DataFrame:
     """The rows, provided that they have all the columns."""
     absent = [name for name in columns if name not in rows.columns]

@@ -14,7 +14,14 @@ from tillwatch.settings import (
 )
 
 # Opaque keys: a typed source that stores them as text keeps them as text.
-ID_COLUMNS = ("transaction_id", "employee_id", "store_id", "pos_terminal_id")
+ID_COLUMNS = (
+    "transaction_id",
+    "employee_id",
+    "store_id",
+    "pos_terminal_id",
+    "item_code",
+    "original_transaction_id",
+)
 
 
 @dataclass(frozen=True)
@@ -60,6 +67,12 @@ FEATURE_INPUT_COLUMNS = tuple(
 
 SALE_LINES = TableSpec("pos_transactions", {**TILL_COLUMNS, "received_at": "timestamp_ntz"})
 
+SALE_ITEMS = TableSpec(
+    "sale_line_items",
+    {"transaction_id": "bigint", "item_code": "bigint", "original_transaction_id": "bigint"},
+    required=("transaction_id", "item_code", "original_transaction_id"),
+)
+
 EXPORT_LINES = TableSpec(
     "till_export_lines",
     {"file_name": "string", "line_no": "bigint", "line_text": "string"},
@@ -118,6 +131,12 @@ LABELS = TableSpec(
     "anomaly_employees", {"employee_id": "bigint", "ground_truth": "int", "fraud_type": "string"}
 )
 
+FRAUD_PERIODS = TableSpec(
+    "fraud_periods",
+    {"employee_id": "bigint", "first_month": "date", "last_month": "date"},
+    required=("employee_id", "first_month", "last_month"),
+)
+
 _PROFILE_FIGURES = (
     "refund_weight",
     "void_weight",
@@ -136,4 +155,21 @@ PROFILES = TableSpec(
     required=("profile_name", *_PROFILE_FIGURES),
 )
 
-ALL_TABLES = (SALE_LINES, EXPORT_LINES, EMPLOYEES, STORES, ARCHIVE, TERMINAL_FEED, LABELS, PROFILES)
+ALL_TABLES = (
+    SALE_LINES,
+    SALE_ITEMS,
+    EXPORT_LINES,
+    EMPLOYEES,
+    STORES,
+    ARCHIVE,
+    TERMINAL_FEED,
+    LABELS,
+    FRAUD_PERIODS,
+    PROFILES,
+)
+
+
+def spec_named(name: str) -> TableSpec:
+    """The table of that name. Any other name gets the types that its columns have elsewhere."""
+    all_types = {column: kind for spec in ALL_TABLES for column, kind in spec.types.items()}
+    return {spec.name: spec for spec in ALL_TABLES}.get(name, TableSpec(name, all_types))

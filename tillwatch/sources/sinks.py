@@ -2,15 +2,23 @@
 
 Each writer replaces earlier output and returns the rows as read back from what it wrote, so later
 steps neither recompute them nor see anything that a reader of the files would not.
+
+No writer deletes anything. A folder must be new, empty or marked as this library's output. Earlier
+files in it go into its ``_superseded`` subfolder, which readers skip.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import uuid
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillwatch.sources import files
+from tillwatch.sources.csv_files import DIALECT
 
-_CSV_DIALECT = {"header": True, "escape": '"'}
+MARKER = "_tillwatch_output"
+SUPERSEDED = "_superseded"
 
 # Spark reads both an empty field and a quoted empty one as null, unless null has another spelling.
 # This one is a Unicode noncharacter, so only the unquoted empty field is left to mean null.
@@ -18,15 +26,15 @@ _UNUSED_TEXT = "
 
 
 class OccupiedOutputError(FileExistsError):
-    """The output location holds something other than the part files of an earlier run."""
+    """The output location holds something other than this library's earlier output."""
 
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """CSV with a header in each part. Null is an empty field, and text is kept exactly."""
-    writer = _replacing(rows, folder).options(**_CSV_DIALECT)
+    writer = _replacing(rows, folder).options(**DIALECT)
     writer.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    reader = rows.sparkSession.read.schema(rows.schema).options(**_CSV_DIALECT)
-    return reader.csv(folder, multiLine=True, nullValue=_UNUSED_TEXT, mode="FAILFAST")
+    reader = rows.sparkSession.read.schema(rows.schema).options(**DIALECT)
+    return reader.csv(folder, nullValue=_UNUSED_TEXT, mode="FAILFAST")
 
 
 def write_json(rows: DataFrame, folder: str) -> DataFrame:
@@ -41,10 +49,24 @@ def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def withdraw(spark: SparkSession, folder: str) -> None:
+    """Set this library's earlier output in the folder aside. Any other folder is left alone."""
+    names = files.names_in(spark, folder)
+    if MARKER not in names:
+        return
+    shelf = f"{folder}/{SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    # Spark's marker of success sorts before the parts, so half an output never looks complete.
+    for name in sorted(names - {MARKER, SUPERSEDED}):
+        files.move_into(spark, f"{folder}/{name}", shelf)
+
+
 def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces earlier output, but refuses a path that holds anything else."""
     spark = rows.sparkSession
-    names = files.files_under(spark, folder)
-    if files.is_file(spark, folder) or not all(n.startswith(("part-", "_", ".")) for n in names):
+    names = files.names_in(spark, folder)
+    if MARKER in names:
+        withdraw(spark, folder)
+    elif names:
         raise OccupiedOutputError(f"{folder} holds files that are not the output of an earlier run")
-    return rows.write.mode("overwrite")
+    else:
+        files.create_empty(spark, f"{folder}/{MARKER}")
+    return rows.write.mode("append")
