@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +12,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute
-from tests.support import assert_matches_sql, assert_same_rows, run_sql
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, run_sql, sale
 from tillwatch import Inputs
 from tillwatch.cli import main
 from tillwatch.operators.clustering import with_clusters
 from tillwatch.plans.catalogue import sql_of
 from tillwatch.plans.streams import queries
+from tillwatch.sources import files
 from tillwatch.sources.schemas import ARCHIVE, SALE_LINES
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.streaming import alerts, clusters, totals
@@ -72,8 +74,7 @@ def test_result_survives_disorder_a_crash_and_compaction(spark, odd, tmp_path, m
 @pytest.mark.parametrize(
     "name", ["stream_repeat_refund_alerts", "stream_terminal_spikes", "stream_void_resale_pairs"]
 )
-def test_large_batches_give_the_same_alerts(spark, odd, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(alerts, "MAX_BROADCAST_ROWS", 0)
+def test_batches_in_order_of_arrival_give_the_same_alerts(spark, odd, tmp_path, name):
     inbox = tmp_path / "inbox"
     lines = pq.read_table(f"{odd}/{SALE_LINES.name}.parquet").sort_by("received_at")
     for part in (lines[:900], lines[:0], lines[900:1800], lines[1800:]):
@@ -83,6 +84,39 @@ def test_large_batches_give_the_same_alerts(spark, odd, tmp_path, monkeypatch, n
     assert_matches_sql(job.catch_up(), odd, sql_of(name))
 
 
+def test_the_cost_of_a_batch_stays_flat_while_history_grows(spark, tmp_path, monkeypatch):
+    def at(day, minute=0):
+        return str(datetime(2024, 1, 1, 12, minute) + timedelta(days=day))
+
+    days, inbox = range(50), tmp_path / "inbox"
+    for day in days:
+        sales = [sale(100 * day + till, at(day, 1), pos_terminal_id=till) for till in range(40)]
+        late_void = sale(-1 - day, at(day // 2), at(day), pos_terminal_id=7, void_flag=1)
+        deliver(inbox, arrow_table(SALE_LINES, [*sales, late_void]))
+
+    revisited, listings = [], []
+    passing, matching = alerts.KeyFilter.passing, files.matching
+
+    def watched_passing(key_filter, rows):
+        revisited.append((rows.inputFiles(), passing(key_filter, rows)))
+        return revisited[-1][1]
+
+    def watched_matching(*arguments):
+        listings.append(arguments)
+        return matching(*arguments)
+
+    inputs = Inputs(spark, {SALE_LINES.name: inbox})
+    job = alerts.VoidResalePairs(inputs, str(tmp_path / "job"), files_per_batch=1)
+    with monkeypatch.context() as patch:
+        patch.setattr(alerts.KeyFilter, "passing", watched_passing)
+        patch.setattr(files, "matching", watched_matching)
+        job.start(availableNow=True)[0].awaitTermination()
+    assert len(revisited) == 49 and len(listings) == 2
+    assert max(len({Path(name).parent for name in read}) for read, _ in revisited) <= 14
+    assert max(rows.count() for _, rows in revisited[::12]) <= 3
+    assert_same_rows(job.result(), [(-1 - day, 100 * (day // 2) + 7, 7) for day in days])
+
+
 def test_command_line_catches_up_and_compacts(spark, odd, tmp_path, capsys):
     inbox, lines = tmp_path / "inbox", pq.read_table(f"{odd}/{SALE_LINES.name}.parquet")
     places = ["--input", f"{SALE_LINES.name}={inbox}", "--output", str(tmp_path / "job")]
@@ -111,7 +145,7 @@ def test_daily_close_sets_late_and_incomplete_lines_aside(spark, odd, tmp_path):
 
 
 def test_cluster_updates_follow_the_forgetful_rule(spark, folder):
-    archive = brute.archive_frame(folder)
+    archive = brute.archive_frame(folder).replace({"year_month": {"2022-13": "NaT"}})
     result = queries.stream_cluster_updates(spark, folder).toPandas()
     steps = [step.sort_values("cluster") for _, step in result.groupby("step")]
     assert [step.year_month.iloc[0] for step in steps] == sorted(set(archive.year_month))
@@ -122,7 +156,7 @@ def test_cluster_updates_follow_the_forgetful_rule(spark, folder):
         arrivals, centres = brute.rates(archive[archive.year_month == month]), brute.rates(before)
         scaled = (brute.standardized(values, by=seen) for values in (arrivals, centres))
         members = brute.squared_distances(*scaled).argmin(1) == np.arange(5)[:, None]
-        kept = 0.9 * before.weight.to_numpy()
+        kept = (1.0 if month == "NaT" else 0.9) * before.weight.to_numpy()
         weights = kept + members.sum(1)
         moved = (kept[:, None] * centres + members @ arrivals) / weights[:, None]
         assert list(after.new_rows) == list(members.sum(1))
@@ -132,6 +166,16 @@ def test_cluster_updates_follow_the_forgetful_rule(spark, folder):
         np.testing.assert_allclose(after.cluster_risk, risks, atol=1e-9)
 
 
+def test_rows_without_a_month_do_not_stop_the_forgetting(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    job = clusters.ClusterUpdates(Inputs(spark, {ARCHIVE.name: inbox}), str(tmp_path / "job"))
+    for months in (["2023-12", "NaT", "junk"], ["2024-01", "2024-02"]):
+        deliver(inbox, arrow_table(ARCHIVE, [{"employee_id": 1, "year_month": m} for m in months]))
+        steps = job.catch_up().select("step", "year_month", "weight")
+    expected = [(1, "2023-12", 1), (2, "NaT", 3), (3, "2024-01", 3.7), (4, "2024-02", 4.33)]
+    assert_same_rows(steps, expected)
+
+
 def test_cluster_updates_resume_and_fill_unused_clusters(spark, odd, tmp_path, monkeypatch):
     archive = pq.read_table(f"{odd}/{ARCHIVE.name}.parquet")
     months = [archive.filter(pc.field("year_month") == f"2023-0{n}") for n in (1, 2, 3)]

@@ -14,6 +14,11 @@ def is_exception(name: str) -> Column:
     return F.col(f"{name}_flag") == 1
 
 
+def is_sale() -> Column:
+    """Whether the line is known to be neither a refund nor a void."""
+    return (F.col("refund_flag") == 0) & (F.col("void_flag") == 0)
+
+
 def exception_counts() -> list[Column]:
     """Aggregates ``refund_count``, ``void_count`` and ``override_count``: lines flagged as such."""
     return [F.count_if(is_exception(name)).alias(f"{name}_count") for name in EXCEPTIONS]

@@ -1,12 +1,15 @@
 """A Parquet table that grows by numbered commits, so that a repeated or broken write is harmless.
 
 Every commit is a new folder that counts only once Spark has marked it complete. Nothing is renamed,
-overwritten or deleted, which makes the table safe on object stores, and a commit costs as much as
-the rows in it, however large the table is. One writer at a time is assumed.
+overwritten or deleted, which makes the table safe on object stores. One writer at a time is assumed.
+
+A commit costs as much as the rows in it, however large the table is. As commits pile up, runs of
+equally old ones are folded into one, so the folders in use grow only with their logarithm.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -16,29 +19,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.distributed.joins import KeyFilter
 from tillwatch.distributed.ordering import top_per_group
 from tillwatch.sources import files
 
 VERSION = "commit_version"
 _ATTEMPT = "commit_attempt"
-_MARKER = re.compile(rf"(.*/{VERSION}=(-?[0-9]+)/{_ATTEMPT}=(change|snapshot)-\w+)/_SUCCESS")
+_FOLDER = re.compile(rf".*/{VERSION}=(-?\d+)/{_ATTEMPT}=(?:change|(snapshot)|from(-?\d+))-\w+")
+_FOLDED_AT_ONCE = 8
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True, order=True)
 class _Commit:
+    """A folder that stands for its own version and for ``reach`` versions before it."""
+
     version: int
-    is_snapshot: bool
+    reach: float
     folder: str
 
+    @classmethod
+    def at(cls, folder: str) -> _Commit:
+        version, snapshot, first = _FOLDER.fullmatch(folder).groups()
+        reach = math.inf if snapshot else int(version) - int(first or version)
+        return cls(int(version), reach, folder)
+
 
 class StoredTable:
     """A table of appended rows or, given ``keys``, of upserted ones.
 
     By default a later commit's row replaces the earlier row with its key. ``merge`` sets another
     rule: it receives all stored rows of some keys and returns their current rows. Keys are never
-    null, and the rows of a single commit need no merging among themselves.
+    null, and the rows of a single commit need no merging among themselves. Rows are stored in the
+    order of the column ``ordered_by``, if any, so that a filter on it skips most of the files.
     """
 
     def __init__(
@@ -47,12 +61,19 @@ class StoredTable:
         folder: str,
         keys: Sequence[str] = (),
         merge: Transform | None = None,
+        ordered_by: str | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
+        self.ordered_by = ordered_by
         self._merge = merge
         self._schema: StructType | None = None
+        self._in_use: list[_Commit] | None = None
+
+    def forget(self) -> None:
+        """Look at the folder anew next time. Otherwise a writer lists it once and then keeps track."""
+        self._in_use = None
 
     def latest_version(self) -> int | None:
         """The number of the last complete commit, or None before the first."""
@@ -70,23 +91,24 @@ class StoredTable:
         following = 0 if latest is None else latest + 1
         version = following if version is None else version
         if version >= following:
+            self._fold_recent()
             self._write(rows, version, "change")
 
     def read(self) -> DataFrame:
-        """The current rows.
-
-        The oldest commit, which usually is most of the table, is only joined against the keys
-        that changed later. While Spark finds those few, it is never sorted or regrouped.
-        """
+        """The current rows. Only keys that occur in several commits are shuffled and merged."""
+        self.forget()
         commits = self._commits()
-        if len(commits) <= 1 or not self.keys:
-            return self._scan(commits).drop(VERSION)
-        base, changes = self._scan(commits[:1]), self._scan(commits[1:])
-        changed_keys = changes.select(*self.keys)
-        untouched = base.join(changed_keys, self.keys, "left_anti").select(*base.columns)
-        if self._merge:
-            changes = changes.unionByName(base.join(changed_keys, self.keys, "left_semi"))
-        return untouched.drop(VERSION).unionByName(self._current(changes))
+        rows = self._scan(commits)
+        if len(commits) == 1 or not self.keys:
+            return rows.drop(VERSION)
+        oldest, later = self._scan(commits[:1]), self._scan(commits[1:])
+        spread = (
+            later.unionByName(KeyFilter(later.select(*self.keys)).passing(oldest))
+            .groupBy(*self.keys)
+            .agg((F.min(VERSION) < F.max(VERSION)).alias("_is_spread"))
+        )
+        merging = KeyFilter(spread.where("_is_spread").select(*self.keys))
+        return merging.failing(rows).drop(VERSION).unionByName(self._current(merging.passing(rows)))
 
     def read_part(self, restrict: Transform) -> DataFrame:
         """The current rows of the keys that ``restrict`` keeps. Only those keys are merged."""
@@ -96,16 +118,30 @@ class StoredTable:
 
     def read_commit(self, version: int) -> DataFrame:
         """The rows that one commit stored."""
-        stored = [c for c in self._complete() if c.version == version and not c.is_snapshot]
+        commits = self._commits()
+        if not any((commit.version, commit.reach) == (version, 0) for commit in commits):
+            commits = self._complete()
+        stored = [commit for commit in commits if (commit.version, commit.reach) == (version, 0)]
         return self._scan(stored[-1:]).drop(VERSION)
 
     def compact(self) -> list[str]:
         """Fold all commits into one snapshot; returns the folders that are no longer read."""
+        self.forget()
         commits = self._commits()
         if len(commits) > 1:
             self._write(self.read(), commits[-1].version, "snapshot")
-        in_use = self._commits()
-        return [commit.folder for commit in self._complete() if commit not in in_use]
+        complete = self._complete()
+        in_use = _covering(complete)
+        return [commit.folder for commit in complete if commit not in in_use]
+
+    def _fold_recent(self) -> None:
+        while len(recent := self._commits()[-_FOLDED_AT_ONCE:]) == _FOLDED_AT_ONCE:
+            oldest, newest = recent[0], recent[-1]
+            if oldest.reach > newest.reach:
+                return
+            rows = self._scan(recent)
+            rows = self._current(rows) if self.keys else rows.drop(VERSION)
+            self._write(rows, newest.version, f"from{oldest.version - oldest.reach}")
 
     def _current(self, rows: DataFrame) -> DataFrame:
         if self._merge:
@@ -114,19 +150,21 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.folder}/{VERSION}={version}/{_ATTEMPT}={kind}-{uuid.uuid4().hex}"
+        commits = [*self._commits(), _Commit.at(folder)]
+        if self.ordered_by:
+            rows = (rows.sortWithinPartitions if kind == "change" else rows.sort)(self.ordered_by)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        self._schema = rows.schema
+        self._schema, self._in_use = rows.schema, _covering(commits)
 
     def _complete(self) -> list[_Commit]:
         markers = files.matching(self.spark, f"{self.folder}/{VERSION}=*/{_ATTEMPT}=*/_SUCCESS")
-        found = filter(None, map(_MARKER.fullmatch, markers))
-        return sorted(_Commit(int(match[2]), match[3] == "snapshot", match[1]) for match in found)
+        folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
+        return sorted(map(_Commit.at, filter(_FOLDER.fullmatch, folders)))
 
     def _commits(self) -> list[_Commit]:
-        """One commit per version, oldest first, from the latest snapshot on."""
-        commits = list({commit.version: commit for commit in self._complete()}.values())
-        start = max((i for i, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return commits[start:]
+        if self._in_use is None:
+            self._in_use = _covering(self._complete())
+        return self._in_use
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
@@ -136,3 +174,12 @@ class StoredTable:
         schema = StructType(list(self._schema)).add(VERSION, "long").add(_ATTEMPT, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return reader.parquet(*(commit.folder for commit in commits)).drop(_ATTEMPT)
+
+
+def _covering(commits: Sequence[_Commit]) -> list[_Commit]:
+    """The commits, oldest first, that stand for each version once, preferring folded ones."""
+    chosen: list[_Commit] = []
+    for commit in sorted(commits, reverse=True):
+        if not chosen or commit.version < chosen[-1].version - chosen[-1].reach:
+            chosen.append(commit)
+    return chosen[::-1]

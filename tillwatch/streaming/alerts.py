@@ -1,7 +1,7 @@
 """Alerts raised while sale lines arrive.
 
 Alerts that depend on several lines keep a slim history of them. A batch adds to that history, then
-revisits only the keys and the stretch of time that it touches.
+revisits only the keys and the days that it touches.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.distributed.joins import MAX_BROADCAST_ROWS
+from tillwatch.distributed.joins import KeyFilter
 from tillwatch.distributed.ordering import top_per_group
 from tillwatch.functions import calendar, signals
 from tillwatch.functions.numeric import floor_div
@@ -22,25 +22,28 @@ from tillwatch.sources.stored_table import StoredTable
 from tillwatch.streaming.job import StreamJob, commit_to
 
 
-def _history_at(history: StoredTable, places: DataFrame, period: str) -> DataFrame:
-    """The history's rows at the given places, one of whose columns is a period, and perhaps more.
+def _history_at(history: StoredTable, places: DataFrame) -> DataFrame:
+    """The history's rows at the given places, which include the period that it is ordered by.
 
-    Constant bounds on the period let the scan skip old files. If the places are few enough to
-    broadcast, all other rows are dropped as well before anything is shuffled.
+    The scan skips all other periods, and a filter of the places drops nearly all other rows before
+    the shuffle. So what is shuffled grows with the batch, not with the history.
     """
     if history.latest_version() == 0:
-        return history.read()
-    count, first, last = places.agg(F.count("*"), F.min(period), F.max(period)).first()
+        return history.read_commit(0)
+    periods = [period for (period,) in places.select(history.ordered_by).distinct().collect()]
 
     def restrict(rows: DataFrame) -> DataFrame:
-        rows = rows.where(F.col(period).between(first, last))
-        if count > MAX_BROADCAST_ROWS:
-            return rows
-        return rows.join(F.broadcast(places), places.columns, "left_semi")
+        likely = KeyFilter(places).passing(rows.where(F.col(history.ordered_by).isin(periods)))
+        return likely.join(places.distinct(), places.columns, "left_semi")
 
     return history.read_part(restrict)
 
 
+def _with_day(rows: DataFrame, slot_minutes: int) -> DataFrame:
+    """Add the number of the ``day`` on which the row's ``slot`` begins."""
+    return rows.withColumn("day", floor_div(F.col("slot") * slot_minutes, 24 * 60))
+
+
 def _slots_around(before: int, after: int) -> Column:
     """Generator of the row's own ``slot`` and those just before and after it."""
     slot = F.col("slot")
@@ -83,7 +86,8 @@ class RepeatRefundCases(StreamJob):
     least_refunds: int = 3
 
     def prepare(self) -> None:
-        self.refunds = self._table("refunds", [*EMPLOYEE_MONTH, "transaction_id"], self._earliest)
+        keys = [*EMPLOYEE_MONTH, "transaction_id"]
+        self.refunds = self._table("refunds", keys, self._earliest, ordered_by="year_month")
         self.cases = self._table("cases", EMPLOYEE_MONTH)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -103,7 +107,7 @@ class RepeatRefundCases(StreamJob):
         keys = list(EMPLOYEE_MONTH)
         self.refunds.commit(self._earliest(batch), batch_id)
         touched = self.refunds.read_commit(batch_id).select(*keys)
-        refunds = _history_at(self.refunds, touched, "year_month")
+        refunds = _history_at(self.refunds, touched)
         triggers = (
             top_per_group(refunds, keys, ["rung_at", "transaction_id"], self.least_refunds, "nth")
             .where(F.col("nth") == self.least_refunds)
@@ -132,7 +136,7 @@ class TerminalSpikes(StreamJob):
     steps: int = 4
 
     def prepare(self) -> None:
-        self.counts = self._table("counts")
+        self.counts = self._table("counts", ordered_by="day")
         self.spikes = self._table("spikes", ["pos_terminal_id", "window_start"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -149,12 +153,12 @@ class TerminalSpikes(StreamJob):
             F.count_if("is_exception").alias("exception_count"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        self.counts.commit(counts, batch_id)
+        self.counts.commit(_with_day(counts, self.step_minutes), batch_id)
         reach = self.steps - 1
         new = self.counts.read_commit(batch_id)
         touched = new.select("pos_terminal_id", _slots_around(reach, reach))
         spikes = (
-            _history_at(self.counts, touched, "slot")
+            _history_at(self.counts, _with_day(touched, self.step_minutes))
             .withColumn("slot", _slots_around(reach, 0))
             .groupBy("pos_terminal_id", "slot")
             .agg(
@@ -188,14 +192,13 @@ class VoidResalePairs(StreamJob):
 
     def prepare(self) -> None:
         keys = ["void_transaction_id", "sale_transaction_id", "pos_terminal_id"]
-        self.events = self._table("events")
+        self.events = self._table("events", ordered_by="day")
         self.pairs = self._table("pairs", keys)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         is_void = signals.is_exception("void")
-        is_sale = (F.col("void_flag") == 0) & (F.col("refund_flag") == 0)
         events = (
-            stream.where(is_void | is_sale)
+            stream.where(is_void | signals.is_sale())
             .dropna(subset=["pos_terminal_id", "item_price", "transaction_timestamp"])
             .select(
                 "transaction_id",
@@ -210,10 +213,19 @@ class VoidResalePairs(StreamJob):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         reach = self.within_minutes * calendar.MICROS_PER_MINUTE
         slotted = batch.withColumn("slot", floor_div(F.col("micros"), reach))
-        self.events.commit(slotted.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        slotted = slotted.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self.events.commit(_with_day(slotted, self.within_minutes), batch_id)
         place = ["pos_terminal_id", "item_price", "slot"]
-        touched = self.events.read_commit(batch_id).select(*place[:2], _slots_around(1, 1))
-        events = _history_at(self.events, touched, "slot")
+        new = self.events.read_commit(batch_id)
+        # A void looks for sales in its slot and the next, a sale for voids in its slot and the last.
+        beside = F.col("slot") + F.when(F.col("is_void"), 1).otherwise(-1)
+        wanted = new.select(
+            *place[:2],
+            F.explode(F.array("slot", beside)).alias("slot"),
+            (~F.col("is_void")).alias("is_void"),
+        )
+        stored = _history_at(self.events, _with_day(wanted, self.within_minutes))
+        events = new.unionByName(stored.where(F.col("batch_id") < batch_id))
 
         def side(name: str, rows: DataFrame) -> DataFrame:
             own = (F.col(c).alias(f"{name}_{c}") for c in ("transaction_id", "micros", "batch_id"))

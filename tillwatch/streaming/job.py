@@ -55,6 +55,8 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Run the job with a trigger, such as ``processingTime="1 minute"``."""
+        for table in self._tables:
+            table.forget()
         location = self.inputs.source(self.streamed).location
         stream = read_stream(self.inputs.spark, location, self.streamed, self.files_per_batch)
         queries = []
@@ -75,13 +77,18 @@ class StreamJob(ABC):
         return self.result()
 
     def compact(self) -> list[str]:
-        """Between runs: fold each table's commits together. Returns the folders no longer read."""
+        """Between runs: fold all of each table's commits. Returns the folders no longer read."""
         return [folder for table in self._tables for folder in table.compact()]
 
     def _table(
-        self, name: str, keys: Sequence[str] = (), merge: Transform | None = None
+        self,
+        name: str,
+        keys: Sequence[str] = (),
+        merge: Transform | None = None,
+        ordered_by: str | None = None,
     ) -> StoredTable:
-        self._tables.append(StoredTable(self.inputs.spark, f"{self.folder}/{name}", keys, merge))
+        folder = f"{self.folder}/{name}"
+        self._tables.append(StoredTable(self.inputs.spark, folder, keys, merge, ordered_by))
         return self._tables[-1]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,7 @@ from tillwatch.settings import EXCEPTIONS
 from tillwatch.streaming.job import StreamJob, commit_to
 
 _OPERATOR = ["employee_id", "pos_terminal_id"]
+_OPERATOR_DAY = [*_OPERATOR, "day"]
 _SESSION_COUNTS = ["line_count", *(f"{name}_count" for name in EXCEPTIONS), "late_night_count"]
 
 
@@ -55,12 +57,13 @@ class TillSessions(StreamJob):
     A batch stores its own sessions; those that touch earlier ones are joined with them, so a late
     line can bridge two. Lines are first folded into slots as long as the gap, inside which there
     can be no break. A busy shared login then has two rows an hour, whatever its number of lines.
+    Sessions are stored and merged day by day, and only those near midnight are joined across days.
     """
 
     gap_minutes: int = 30
 
     def prepare(self) -> None:
-        self.sessions = self._table("sessions", _OPERATOR, self._joined)
+        self.sessions = self._table("sessions", _OPERATOR_DAY, self._joined)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         needed = [*_OPERATOR, "transaction_timestamp"]
@@ -69,7 +72,8 @@ class TillSessions(StreamJob):
 
     def _cut(self, lines: DataFrame) -> DataFrame:
         at = F.col("transaction_timestamp")
-        slots = lines.groupBy(*_OPERATOR, time_slot(at, self.gap_minutes)).agg(
+        dated = lines.withColumn("day", F.to_date(at))
+        slots = dated.groupBy(*_OPERATOR_DAY, time_slot(at, self.gap_minutes)).agg(
             F.min(at).alias("session_start"),
             F.max(at).alias("session_end"),
             F.count("*").alias("line_count"),
@@ -78,15 +82,15 @@ class TillSessions(StreamJob):
         )
         return self._joined(slots)
 
-    def _joined(self, stretches: DataFrame) -> DataFrame:
+    def _joined(self, stretches: DataFrame, keys: Sequence[str] = _OPERATOR_DAY) -> DataFrame:
         """Join stretches of work that overlap or lie within the gap of each other."""
-        in_order = Window.partitionBy(*_OPERATOR).orderBy("session_start")
+        in_order = Window.partitionBy(*keys).orderBy("session_start")
         busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         after_pause = F.col("session_start") > busy_until + minutes(self.gap_minutes)
         return (
             stretches.withColumn("after_pause", after_pause)
             .withColumn("session", F.count_if("after_pause").over(in_order))
-            .groupBy(*_OPERATOR, "session")
+            .groupBy(*keys, "session")
             .agg(
                 F.min("session_start").alias("session_start"),
                 F.max("session_end").alias("session_end"),
@@ -96,4 +100,7 @@ class TillSessions(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        by_day, gap = self.sessions.read().drop("day"), minutes(self.gap_minutes)
+        at_midnight = F.to_date(F.col("session_start") - gap) < F.to_date(F.col("session_end") + gap)
+        overnight = self._joined(by_day.where(at_midnight), _OPERATOR)
+        return by_day.where(~at_midnight).unionByName(overnight)
