@@ -6,17 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NO_RECEIPT, assert_matches_sql, assert_same_rows, frame, sale
-from tillwatch import Inputs
+from tillwatch import InputError, Inputs
 from tillwatch.jobs import merges, refresh
 from tillwatch.operators.features import employee_features
 from tillwatch.plans.catalogue import sql_of
+from tillwatch.sources import files
 from tillwatch.sources.schemas import SALE_LINES
 from tillwatch.sources.stored_table import StoredTable
+from tillwatch.sources.workspace import small_table
 
 
 @pytest.fixture
 def pairs(spark):
-    return lambda *rows: spark.createDataFrame(list(rows), "value int, key int")
+    return lambda *rows: small_table(spark, rows, "value int, key int")
 
 
 def test_later_commits_replace_rows_by_key(spark, tmp_path, pairs):
@@ -57,6 +59,19 @@ def test_compaction_keeps_the_rows_and_names_what_it_replaced(spark, tmp_path, p
     assert_same_rows(table.read(), [(111, 1), (2, 2)])
 
 
+def test_a_writer_lists_once_and_folds_its_commits_as_it_goes(spark, tmp_path, pairs, monkeypatch):
+    table = StoredTable(spark, str(tmp_path), ["key"], ordered_by="key")
+    table.commit(pairs((0, 0)))
+    with monkeypatch.context() as patch:
+        patch.delattr(files, "matching")
+        for number in range(1, 18):
+            table.commit(pairs((number, number % 10)))
+    reopened = StoredTable(spark, str(tmp_path), ["key"])
+    assert len({name.rpartition("/")[0] for name in reopened.read().inputFiles()}) == 4
+    assert_same_rows(reopened.read(), [(number, number % 10) for number in range(8, 18)])
+    assert_same_rows(reopened.read_commit(3), [(3, 3)])
+
+
 def test_reading_before_any_commit_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path / "new")).read()
@@ -91,6 +106,23 @@ def test_refresh_continues_after_the_last_finished_batch(spark, odd, tmp_path):
     assert_matches_sql(result, odd, sql_of("incremental_feature_refresh"))
 
 
+def test_refresh_counts_tied_and_overdue_lines_once_even_after_a_stop(spark, tmp_path):
+    tied = [sale(number, "2024-01-31", received="2024-02-01 08:00") for number in range(3)]
+    overdue = sale(3, "2024-01-02", refund_flag=None)
+    lines = frame(spark, SALE_LINES, [*tied, overdue])
+
+    def counts(visible):
+        table = refresh.refresh_features(lines.where(visible), str(tmp_path))
+        return table.select("transaction_count", "refund_count", "last_batch").collect()
+
+    assert counts("transaction_id < 2") == [(2, 0, "2024-02")]
+    assert counts("true") == [(4, None, "2024-02")]
+    max(tmp_path.glob("progress/*/*/_SUCCESS")).unlink()
+    assert counts("true") == counts("transaction_id < 3") == [(4, None, "2024-02")]
+    with pytest.raises(InputError, match="lost lines received in 2024-02"):
+        counts("transaction_id < 2")
+
+
 def test_a_late_line_rewrites_only_its_month_and_the_sums_after_it(spark, tmp_path):
     on_time = [sale(month, f"2024-0{month}-05") for month in range(1, 7)]
     other = sale(7, "2024-02-05", employee_id=2)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwatch.functions.calendar import from_wall_micros, month_label, month_start, wall_micros
+from tillwatch.distributed.joins import KeyFilter
+from tillwatch.functions.calendar import month_label, month_start
 from tillwatch.functions.numeric import strict_sum
 from tillwatch.operators import features
 from tillwatch.settings import EMPLOYEE_MONTH, FeatureRules
+from tillwatch.sources.readers import InputError
+from tillwatch.sources.schemas import SALE_LINES
 from tillwatch.sources.stored_table import StoredTable
-from tillwatch.sources.workspace import materialize
+from tillwatch.sources.workspace import materialize, small_table
 
 REFRESHED_MEASURES = (
     "transaction_count",
@@ -20,57 +25,80 @@ REFRESHED_MEASURES = (
     "total_final_price",
 )
 
+_PROGRESS_SCHEMA = "batch date, line_count bigint, digest bigint"
+
 
 def refresh_features(
     lines: DataFrame, folder: str, rules: FeatureRules = FeatureRules()
 ) -> DataFrame:
-    """Apply the lines that have arrived since the last run to the stored table, and return it.
+    """Bring the stored table up to date with the lines, and return it.
+
+    Lines are applied in batches, one per calendar month of ``received_at``, oldest first. The count
+    and a digest of each finished batch are recorded, and a batch is applied again whenever they
+    change, so lines may become visible in any order. Each stored row keeps every batch's share of
+    its sums, and a batch replaces its own, so nothing counts twice, even after a stop.
 
-    They are applied in batches, one per calendar month of ``received_at``, oldest first. A batch is
-    committed under its last arrival time and only later arrivals are new, so a restart continues
-    where it stopped and nothing counts twice. ``lines`` must therefore grow in order of arrival.
-    One scan reduces all new lines to monthly sums; the batches work on those alone.
+    Months that were applied may be left out of ``lines``, but a month must not lose lines.
     """
-    table = StoredTable(lines.sparkSession, folder, EMPLOYEE_MONTH)
-    applied_until = table.latest_version()
-    if applied_until is not None:
-        lines = lines.where(F.col("received_at") > from_wall_micros(F.lit(applied_until)))
+    spark = lines.sparkSession
+    table = StoredTable(spark, folder, EMPLOYEE_MONTH)
+    progress = StoredTable(spark, f"{folder}/progress", ["batch"])
+    lines = lines.where(F.isnotnull("employee_id")).withColumn("batch", month_start("received_at"))
+    batches = _changed_batches(lines, progress)
+    since = batches[0].batch if batches else date.max
     sums = materialize(
         features.aggregate_by_month(
-            lines.where(F.isnotnull("employee_id")).withColumn("batch", month_start("received_at")),
+            lines.where(F.col("received_at") >= F.lit(since).cast("timestamp_ntz")),
             ["employee_id", "batch"],
             *features.measure_aggregates(rules, REFRESHED_MEASURES),
-            month_label("batch").alias("last_batch"),
-            wall_micros(F.max("received_at")).alias("last_arrival"),
         )
     )
-    batches = sorted(sums.groupBy("last_batch").agg(F.max("last_arrival")).collect())
-    for batch, last_arrival in batches:
-        repaired = _repaired_rows(table, sums.where(F.col("last_batch") == batch), rules)
-        table.commit(repaired, last_arrival)
-    is_unused = applied_until is None and not batches
-    return _repaired_rows(table, sums, rules) if is_unused else table.read()
+    for batch in batches:
+        table.commit(_repaired_rows(table, sums, batch.batch, rules))
+        progress.commit(small_table(spark, [batch], _PROGRESS_SCHEMA))
+    is_unused = table.latest_version() is None
+    return (_repaired_rows(table, sums, since, rules) if is_unused else table.read()).drop("shares")
 
 
-def _repaired_rows(table: StoredTable, sums: DataFrame, rules: FeatureRules) -> DataFrame:
+def _changed_batches(lines: DataFrame, progress: StoredTable) -> list[Row]:
+    """The count and digest of each month of arrivals that is not as it was when last applied."""
+    terms = F.xxhash64("employee_id", "received_at").cast("decimal(38, 0)")
+    digest = (F.sum(terms) % 2**62).cast("long").alias("digest")
+    found = lines.groupBy("batch").agg(F.count("*").alias("line_count"), digest).collect()
+    recorded = progress.read_part(lambda rows: rows).collect() if progress.has_version(0) else []
+    applied = {row.batch: row for row in recorded}
+    changed = [row for row in found if row != applied.get(row.batch)]
+    for row in changed:
+        if row.batch is None:
+            raise InputError(f"{SALE_LINES.name} has lines without received_at")
+        if row.batch in applied and row.line_count <= applied[row.batch].line_count:
+            raise InputError(f"{SALE_LINES.name} has lost lines received in {row.batch:%Y-%m}")
+    return sorted(changed)
+
+
+def _repaired_rows(
+    table: StoredTable, sums: DataFrame, batch: date, rules: FeatureRules
+) -> DataFrame:
     """The rows that a batch changes: its own months, and those whose rolling sums reach them."""
-    parts = sums
+    is_own = F.col("batch") == batch
+    shares = sums.where(is_own)
     if table.latest_version() is not None:
-        stored = table.read_part(lambda rows: rows.join(sums, "employee_id", "left_semi"))
-        parts = sums.unionByName(stored, allowMissingColumns=True)
+        stored = table.read_part(KeyFilter(shares.select("employee_id")).passing)
+        shares = shares.unionByName(stored.select(*EMPLOYEE_MONTH, F.inline("shares")).where(~is_own))
     months = (
-        parts.repartition("employee_id")
+        shares.repartition("employee_id")
         .groupBy(*EMPLOYEE_MONTH)
         .agg(
             *(strict_sum(name).alias(name) for name in REFRESHED_MEASURES),
-            F.max("last_batch").alias("last_batch"),
-            F.max("batch").alias("batch"),
+            month_label(F.max("batch")).alias("last_batch"),
+            F.collect_list(F.struct("batch", *REFRESHED_MEASURES)).alias("shares"),
+            F.max(is_own).alias("changed"),
         )
     )
     rolling = [features.ROLLING_PREFIX + name for name in REFRESHED_MEASURES]
     return (
         features.with_rolling_sums(months, rules.rolling_months, REFRESHED_MEASURES)
-        .withColumn("batch", F.max("batch").over(features.recent_months(rules.rolling_months)))
-        .where(F.isnotnull("batch"))
-        .select(*EMPLOYEE_MONTH, *REFRESHED_MEASURES, *rolling, "last_batch")
+        .withColumn("changed", F.max("changed").over(features.recent_months(rules.rolling_months)))
+        .where("changed")
+        .select(*EMPLOYEE_MONTH, *REFRESHED_MEASURES, *rolling, "last_batch", "shares")
     )
