@@ -16,10 +16,10 @@ import pytest
 
 import tillwatch
 from tests import awkward, brute
-from tests.support import assert_same_rows, read_records, run_sql, write_tables
+from tests.support import assert_same_rows, frame, read_records, run_sql, write_tables
 from tillwatch import InputError, Inputs, Settings, Source
 from tillwatch.cli import main
-from tillwatch.jobs import diagnosis, feature_build, risk_run
+from tillwatch.jobs import csv_load, diagnosis, feature_build, risk_run
 from tillwatch.plans.catalogue import all_queries, sql_of
 from tillwatch.plans.scoring import queries
 from tillwatch.settings import EXCEPTION_RATES, PATTERN_COUNTS, Targets
@@ -130,7 +130,7 @@ def test_a_rerun_from_csv_replaces_all_outputs_with_the_same_rows(spark, odd, tm
         counts = list(store["top_patterns"].values())
         assert counts == sorted(counts, reverse=True) and sum(counts) == store["total_patterns"]
 
-    reading = ["--data", as_csv(odd, tmp_path), "--format", "csv", "--multiline"]
+    reading = ["--data", as_csv(odd, tmp_path), "--format", "csv"]
     with caplog.at_level(logging.INFO, "tillwatch"):
         assert main(["score", *reading, "--output", str(out)]) == 0
     assert "precision" in caplog.text and "Pattern counts of 64 employees" in caplog.text
@@ -153,11 +153,76 @@ def test_failed_tuning_reports_the_errors_of_the_high_band(spark, odd, tmp_path)
     rows = run.employee_risk.toPandas()
     positive, flagged = rows.employee_id.isin(awkward.OFFENDERS), rows.risk_flag == "High"
     assert run.threshold is None and "Moderate" in set(rows.risk_flag)
-    assert run.tuning.errors == {
+    assert run.errors.totals == {
         "false_negative": (positive & ~flagged).sum(),
         "false_positive": (~positive & flagged).sum(),
     }
-    assert run.tuning.missed_fraud_types["combined"] == ((rows.employee_id == 1) & ~flagged).sum()
+    missed = csv_parts(tmp_path / risk_run.MISSED_FRAUD_TYPES).set_index("fraud_type").missed_rows
+    assert missed["combined"] == ((rows.employee_id == 1) & ~flagged).sum()
+    summary = csv_parts(tmp_path / risk_run.EVALUATION)
+    assert summary.to_dict("records") == [{"threshold": 85, **run.errors.totals}]
+    wrong = csv_parts(tmp_path / risk_run.MISCLASSIFIED)
+    assert_same_rows(wrong[brute.KEY].values, rows[positive != flagged][brute.KEY].values)
+
+
+def test_the_error_report_judges_the_published_scores(spark, odd):
+    rows = all_queries()["risk_run_error_report"](spark, odd).toPandas()
+    published = queries.risk_scoring_run(spark, odd).select(*rows.columns[:6]).toPandas()
+    ordered = (t.sort_values(brute.KEY, ignore_index=True) for t in (rows.iloc[:, :6], published))
+    pd.testing.assert_frame_equal(*ordered)
+    cases = [case for case in read_records(odd, LABELS) if case["ground_truth"] == 1]
+    outcomes = [["true_negative", "false_positive"], ["false_negative", "true_positive"]]
+    for row in rows.itertuples():
+        kinds = {case["fraud_type"] for case in cases if case["employee_id"] == row.employee_id}
+        assert (row.positive, row.fraud_types) == (bool(kinds), ",".join(sorted(kinds - {None})))
+        assert row.outcome == outcomes[bool(kinds)][row.risk_score >= row.threshold]
+
+
+def test_every_missed_fraud_type_is_reported(spark, tmp_path):
+    risk = spark.range(150).selectExpr("id AS employee_id", "84.9D AS risk_score")
+    cases = [{"employee_id": n, "ground_truth": 1, "fraud_type": f"kind {n}"} for n in range(150)]
+    report = risk_run.report_errors(risk, frame(spark, LABELS, cases), 85.0, str(tmp_path))
+    assert_same_rows(report.missed_fraud_types, [(f"kind {n}", 1, 1, 1) for n in range(150)])
+
+
+def test_the_outlier_job_takes_csv_and_settings(spark, tmp_path):
+    rates = "".join(f"{n},2024-01,{rate}\n" for n, rate in enumerate([0.1, 0.2, 0.3, 0.4, 0.9]))
+    (tmp_path / f"{ARCHIVE.name}.csv").write_text(f"employee_id,year_month,void_rate\n{rates}")
+    (tmp_path / f"{EMPLOYEES.name}.csv").write_text("employee_id,store_id\n3,7\n4,7\n")
+    (tmp_path / "wide.json").write_text('{"outliers": {"fence_multiplier": 3}}')
+
+    def top_row(*options):
+        places = ["--data", str(tmp_path), "--format", "csv", "--output", str(tmp_path / "out")]
+        assert main(["outliers", *places, *options]) == 0
+        table = pd.read_parquet(tmp_path / "out").set_index("employee_id")
+        assert len(table) == 5 and "refund_rate_zscore" not in table
+        return list(table.loc[4, ["store_id", "time_anomaly", "void_rate_outlier_iqr"]])
+
+    assert top_row() == [7, 0, 1]
+    assert top_row("--settings", str(tmp_path / "wide.json")) == [7, 0, 0]
+
+
+def test_a_damaged_csv_input_is_refused_and_stops_no_other(spark, tmp_path, capsys):
+    # Made-up damage: a decimal comma gives the second record one field too many.
+    feed, stores = tmp_path / f"{TERMINAL_FEED.name}.csv", tmp_path / "store_master.csv"
+    feed.write_text("pos_terminal_id,refund_rate,void_rate\n1,0.01,0\n2,0,04,0\n")
+    stores.write_text('remarks,store_id\n" a\nb",3\nNA,4\nNone,\n')
+    sources = {"feed": feed, "store_master": stores}
+    report = csv_load.load_csv_inputs(spark, sources, str(tmp_path / "typed"))
+    expected = [
+        ("feed", None, False, None, None, None, None, None),
+        ("store_master", "remarks", True, 3, 1, None, 8, 1),
+        ("store_master", "store_id", True, 3, 1, 7, None, None),
+    ]
+    assert_same_rows(report.drop("error"), expected)
+    assert "feed has a record" in report.where("NOT loaded").first().error
+    assert [table.name for table in (tmp_path / "typed").iterdir()] == ["store_master.parquet"]
+    assert [row.row_count for row in diagnosis.diagnose(spark, sources).collect()] == [None, 3]
+    for job in ("load", "terminals"):
+        places = ["--data", str(tmp_path), "--format", "csv", "--output", str(tmp_path / job)]
+        assert main([job, *places]) == 1
+        assert "features_pos_monthly has a record" in capsys.readouterr().err
+    assert not (tmp_path / "terminals").exists()
 
 
 @pytest.mark.parametrize("spec", [ARCHIVE, TERMINAL_FEED, EMPLOYEES], ids=lambda spec: spec.name)
@@ -196,6 +261,13 @@ def test_a_restart_reuses_only_complete_features_of_the_same_inputs(spark, tmp_p
     assert len(builds_after_a_stopped_run()) == 3
 
 
+def test_built_features_with_line_breaks_in_remarks_are_scored(spark, odd, tmp_path):
+    built = feature_build.build_employee_features(Inputs.in_folder(spark, odd), f"{tmp_path}/built")
+    assert built.where("remarks_x LIKE '%\\n%'").count() > 0
+    stored = Inputs(spark, {ARCHIVE.name: f"{tmp_path}/built"})
+    assert risk_run.score_employees(stored, f"{tmp_path}/out").count() == built.count()
+
+
 def test_built_features_feed_the_scoring_jobs(spark, tiny, tmp_path):
     reading = ["--data", as_csv(tiny, tmp_path), "--format", "csv"]
     for build, score, spec in (

@@ -6,14 +6,17 @@ import re
 
 import pytest
 
-from tests.support import executed_plan, spark_conf
+from tests.support import count_jobs, executed_plan, spark_conf
 from tillwatch import InputError, Inputs
 from tillwatch.operators.features import employee_features
+from tillwatch.operators.outliers import trimmed_baselines
 from tillwatch.plans.catalogue import all_queries, has_sql
 
 QUERIES = all_queries()
 NEED_ROWS = {
     "employee_risk_scores",
+    "peer_outlier_run",
+    "risk_run_error_report",
     "risk_scoring_run",
     "terminal_risk_scores",
     "transactions_to_risk_run",
@@ -62,3 +65,28 @@ def test_the_feature_build_scans_once_and_shuffles_only_monthly_rows(spark, tiny
 def test_all_peer_statistics_share_one_shuffle(spark, tiny, name, windows):
     plan = executed_plan(QUERIES[name](spark, tiny))
     assert (plan.count("Exchange "), plan.count("Window ")) == (1, windows)
+
+
+def test_hot_stores_rank_all_metrics_in_one_narrow_shuffle(spark, odd, hot_groups):
+    plan = executed_plan(QUERIES["peer_comparisons"](spark, odd))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    # One ranks, two bring the ranks to their rows, one serves the other stores, three are summaries.
+    counts = [sum(f"{key}#" in keys for keys in shuffles) for key in ("_salt", "_row", "_scatter")]
+    assert counts == [1, 2, 1] and len(shuffles) == 7
+
+
+def test_trimming_hot_stores_stops_when_nothing_falls_out(spark, hot_groups):
+    rows = spark.range(40).selectExpr("1L AS store_id", "if(id = 0, 1D, 0D) AS refund_rate")
+
+    def jobs(max_passes):
+        return count_jobs(spark, lambda: trimmed_baselines(rows, ["refund_rate"], max_passes))
+
+    assert jobs(10) <= jobs(2) + 4
+
+
+@pytest.mark.parametrize("name", ["redelivery_impact", "over_refunded_sales"])
+def test_only_filtered_lines_are_sorted(spark, tiny, name):
+    plan = executed_plan(QUERIES[name](spark, tiny))
+    below_window = plan[plan.index("Window [") :]
+    steps = re.findall(r"Exchange hashpartitioning|LeftSemi|FileScan", below_window)
+    assert steps[:3] == ["Exchange hashpartitioning", "LeftSemi", "FileScan"]

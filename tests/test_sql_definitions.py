@@ -15,8 +15,8 @@ CASES = [
     (name, tables)
     for name in sorted(filter(has_sql, QUERIES))
     for tables in ("small", "odd", "empty")
-    # Terminal scoring refuses an empty feed.
-    if (name, tables) != ("terminal_risk_scores", "empty")
+    # These jobs refuse an empty input.
+    if tables != "empty" or name not in ("terminal_risk_scores", "peer_outlier_run")
 ]
 
 

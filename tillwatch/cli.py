@@ -9,9 +9,19 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs import diagnosis, feature_build, ingest, merges, refresh, risk_run
+from tillwatch.jobs import (
+    csv_load,
+    diagnosis,
+    feature_build,
+    ingest,
+    merges,
+    outlier_run,
+    refresh,
+    risk_run,
+)
 from tillwatch.plans.catalogue import all_queries
 from tillwatch.session import build_session
 from tillwatch.settings import Settings
@@ -36,6 +46,7 @@ _JOBS = {
     "run": ("build the features and score them, resuming if stopped", risk_run.run_from_sale_lines),
     "employees": ("write only the employee risk table, with fixed bands", risk_run.score_employees),
     "terminals": ("write only the terminal risk table", risk_run.score_terminals),
+    "outliers": ("write the features with peer comparisons and flags", outlier_run.run_outliers),
     "patterns": (
         "write only the report of repeat patterns per store",
         lambda inputs, out, s: risk_run.report_patterns(inputs, out),
@@ -87,7 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     where.add_argument("--timestamp-format", help="pattern of times in text that are not ISO")
     where.add_argument("--text-ids", action="store_true", help="keep ids in CSV as text")
-    where.add_argument("--multiline", action="store_true", help="CSV fields may span lines")
+    where.add_argument(
+        "--one-line-records", action="store_true", help="split CSV files; no field spans lines"
+    )
 
     writing = argparse.ArgumentParser(add_help=False)
     writing.add_argument("--output", required=True, help="folder to write to")
@@ -105,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     pace = stream.add_mutually_exclusive_group()
     pace.add_argument("--every", metavar="INTERVAL", help="keep running, instead of catching up")
     pace.add_argument("--compact", action="store_true", help="fold the commits after catching up")
+    commands.add_parser("load", help="turn CSV inputs into typed tables", parents=[where, writing])
     commands.add_parser("diagnose", help="show the shape of each input", parents=[where])
     commands.add_parser("validate", help="count null, repeated and unknown keys", parents=[where])
     commands.add_parser("queries", help="list the ready-made queries")
@@ -119,7 +133,7 @@ def _inputs(spark: SparkSession, arguments: argparse.Namespace) -> Inputs:
     names = _TABLE_NAMES if arguments.data else []
     locations = {name: f"{arguments.data}/{name}.{arguments.format}" for name in names}
     reading = {
-        "options": {"multiLine": "true"} if arguments.multiline else {},
+        "one_line_records": arguments.one_line_records,
         "timestamp_format": arguments.timestamp_format,
         "text_ids": arguments.text_ids,
     }
@@ -140,6 +154,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None
         return diagnosis.diagnose(spark, inputs.sources)
     if arguments.command == "validate":
         return diagnosis.validate(inputs)
+    if arguments.command == "load":
+        return _load(inputs, arguments)
     if arguments.command == "stream":
         _run_stream(inputs, arguments)
     else:
@@ -147,6 +163,16 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None
     return None
 
 
+def _load(inputs: Inputs, arguments: argparse.Namespace) -> DataFrame:
+    """Load what was named or is in the folder, and fail afterwards if any input was refused."""
+    spark, named = inputs.spark, dict(arguments.input)
+    sources = {n: source for n, source in inputs.sources.items() if n in named or source.exists(spark)}
+    report = csv_load.load_csv_inputs(spark, sources, arguments.output)
+    if refusals := report.where("NOT loaded").collect():
+        raise InputError("; ".join(row.error for row in refusals))
+    return report
+
+
 def _run_stream(inputs: Inputs, arguments: argparse.Namespace) -> None:
     job_class = STREAM_JOBS[arguments.name]
     job = job_class(inputs, arguments.output, arguments.settings, arguments.files_per_batch)
@@ -170,7 +196,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     try:
         shown = _run(SparkSession.getActiveSession() or build_session(), arguments)
-    except (InputError, sinks.OccupiedOutputError) as error:
+    except (InputError, sinks.OccupiedOutputError, SparkRuntimeException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     if shown is not None:

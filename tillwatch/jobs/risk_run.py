@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.distributed.concurrency import side_by_side
 from tillwatch.functions.centroids import NEUTRAL_RISK, RISK_FEATURES
 from tillwatch.jobs.feature_build import stored_employee_features
 from tillwatch.operators import clustering, evaluation, labels, patterns, peers, scoring
@@ -15,7 +18,7 @@ from tillwatch.settings import EXCEPTION_RATES, PATTERN_COUNTS, Settings
 from tillwatch.sources import schemas, sinks
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.readers import require_columns, require_rows
-from tillwatch.sources.workspace import materialize
+from tillwatch.sources.workspace import materialize, small_table
 
 log = logging.getLogger(__name__)
 
@@ -24,31 +27,43 @@ EMPLOYEE_RISK = "employee_risk"
 TERMINAL_RISK = "pos_risk"
 PATTERN_REPORT = "repeat_patterns"
 FEATURES = "employee_features"
+MISCLASSIFIED = "misclassified"
+MISSED_FRAUD_TYPES = "missed_fraud_types"
+EVALUATION = "evaluation"
 
-# A run's summary names this many of the most missed kinds of fraud.
-REPORTED_FRAUD_TYPES = 100
+_RESULT_FOLDERS = (EMPLOYEE_RISK, TERMINAL_RISK, PATTERN_REPORT)
+_ERROR_FOLDERS = (MISCLASSIFIED, MISSED_FRAUD_TYPES, EVALUATION)
 
 
 @dataclass(frozen=True)
 class Tuning:
-    """The tuned threshold with its detection rates or, if none meets the targets, what went wrong.
-
-    ``errors`` and ``missed_fraud_types`` then count employee-months at the edge of the High band.
-    """
+    """The tuned threshold with its detection rates; None and no rates if none meets the targets."""
 
     threshold: float | None
     rates: dict[str, float] = field(default_factory=dict)
-    errors: dict[str, int] = field(default_factory=dict)
-    missed_fraud_types: dict[str, int] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class ErrorReport:
+    """What the published scores get wrong at the tuned ``threshold``, or else at the High band.
+
+    ``totals`` counts the ``misclassified`` employee-months by kind.
+    """
+
+    threshold: float
+    totals: dict[str, int]
+    misclassified: DataFrame
+    missed_fraud_types: DataFrame
 
 
 @dataclass(frozen=True)
 class RiskRun:
-    """The three outputs as they were written, and the tuning if there were labels."""
+    """The three outputs as they were written and, if there were labels, the tuning and errors."""
 
     employee_risk: DataFrame
     terminal_risk: DataFrame
     pattern_report: DataFrame
+    errors: ErrorReport | None
     tuning: Tuning | None
 
     @property
@@ -66,8 +81,10 @@ def score_features(
     """
     present = set(settings.clusters.features) & set(features.columns)
     can_rank_clusters = len(present) >= RISK_FEATURES
-    model = clustering.fit_clusters(features, settings.clusters) if can_rank_clusters else None
-    compared = peers.with_peer_comparisons(features, EXCEPTION_RATES, percentiles=["refund_rate"])
+    model, compared = side_by_side(
+        lambda: clustering.fit_clusters(features, settings.clusters) if can_rank_clusters else None,
+        lambda: peers.with_peer_comparisons(features, EXCEPTION_RATES, percentiles=["refund_rate"]),
+    )
     clustered = clustering.with_clusters(compared, model).fillna({"cluster_risk": NEUTRAL_RISK})
     return scoring.with_risk_score(clustered, settings.weights, settings.bands, decimals)
 
@@ -78,27 +95,26 @@ def _pattern_counts(features: DataFrame) -> DataFrame:
     )
 
 
-def _stored_features(inputs: Inputs) -> DataFrame:
-    """The features with a store. Scoring scans them often, so text is parsed only once."""
-    features = require_rows(inputs.archive, schemas.ARCHIVE.name)
-    if "store_id" not in features.columns:
-        return materialize(peers.with_home_store(features, inputs.employees))
-    is_text = inputs.source(schemas.ARCHIVE).file_format(inputs.spark) in ("csv", "json")
-    return materialize(features) if is_text else features
+def stored_features(inputs: Inputs) -> DataFrame:
+    """The stored employee features, with the home store from the master if they have none."""
+    features = inputs.checked(schemas.ARCHIVE)
+    if "store_id" in features.columns:
+        return features
+    return materialize(peers.with_home_store(features, inputs.employees))
 
 
 def score_employees(inputs: Inputs, output: str, settings: Settings = Settings()) -> DataFrame:
     """Write the employee risk table, with its fixed bands, as CSV and return what was written."""
-    features = _stored_features(inputs)
+    features = stored_features(inputs)
     counts = _pattern_counts(features)
     table = scoring.employee_risk_table(score_features(features, settings), counts)
-    return sinks.write_csv(table, output)
+    return sinks.write_csv(table, inputs.apart(output))
 
 
 def score_terminals(inputs: Inputs, output: str, settings: Settings = Settings()) -> DataFrame:
     """Write the terminal risk table as CSV and return what was written."""
-    feed = require_rows(inputs.terminal_feed, schemas.TERMINAL_FEED.name)
-    return _write_terminal_risk(feed, output, settings)
+    feed = inputs.checked(schemas.TERMINAL_FEED)
+    return _write_terminal_risk(feed, inputs.apart(output), settings)
 
 
 def _write_terminal_risk(feed: DataFrame, output: str, settings: Settings) -> DataFrame:
@@ -109,7 +125,7 @@ def _write_terminal_risk(feed: DataFrame, output: str, settings: Settings) -> Da
 def report_patterns(inputs: Inputs, output: str) -> DataFrame:
     """Write each store's ranked repeat patterns as JSON and return what was written."""
     report = patterns.store_pattern_report(_pattern_counts(inputs.archive), inputs.employees)
-    return sinks.write_json(report, output)
+    return sinks.write_json(report, inputs.apart(output))
 
 
 def log_pattern_preview(counts: DataFrame, size: int = 5) -> None:
@@ -119,50 +135,61 @@ def log_pattern_preview(counts: DataFrame, size: int = 5) -> None:
 
 
 def tune_threshold(risk: DataFrame, cases: DataFrame, settings: Settings = Settings()) -> Tuning:
-    """Find the lowest threshold that meets the targets, or else analyse the High band's errors."""
-    labelled = labels.with_label(risk, cases)
-    best = evaluation.best_threshold(labelled, settings.targets).first()
-    if best.found:
-        return Tuning(best.threshold, {name: best[name] for name in evaluation.DETECTION_RATES})
-    edge = settings.bands.high
-    missed = {}
-    if "fraud_type" in cases.columns:
-        by_type = evaluation.missed_fraud_types(risk, cases, edge)
-        ranked = by_type.orderBy(F.desc("missed_rows"), "fraud_type")
-        missed = {row.fraud_type: row.missed_rows for row in ranked.take(REPORTED_FRAUD_TYPES)}
-    errors = evaluation.error_totals(evaluation.misclassified(labelled, edge))
-    return Tuning(None, errors=errors, missed_fraud_types=missed)
+    """Find the lowest threshold that meets the targets."""
+    best = evaluation.best_threshold(labels.with_label(risk, cases), settings.targets).first()
+    rates = {name: best[name] for name in evaluation.DETECTION_RATES if best.found}
+    return Tuning(best.threshold, rates)
+
+
+def report_errors(risk: DataFrame, cases: DataFrame, threshold: float, output: str) -> ErrorReport:
+    """Write every missed and wrongly flagged row, the misses of every fraud type, and the totals."""
+    judged = evaluation.with_outcome(risk, cases, threshold)
+    wrong = judged.where(F.col("outcome").startswith("false"))
+    by_type = evaluation.missed_fraud_types(risk, cases, threshold)
+    wrong, by_type = side_by_side(
+        partial(sinks.write_csv, wrong, f"{output}/{MISCLASSIFIED}"),
+        partial(sinks.write_csv, by_type, f"{output}/{MISSED_FRAUD_TYPES}"),
+    )
+    totals = evaluation.error_totals(wrong, "outcome")
+    ddl = ", ".join(["threshold double", *(f"{kind} bigint" for kind in totals)])
+    summary = small_table(risk.sparkSession, [(threshold, *totals.values())], ddl)
+    sinks.write_csv(summary, f"{output}/{EVALUATION}")
+    log.info("Errors at a threshold of %g: %s", threshold, totals)
+    return ErrorReport(threshold, totals, wrong, by_type)
 
 
 def run_scoring(inputs: Inputs, output: str, settings: Settings = Settings()) -> RiskRun:
     """Score the stored features and write all three outputs into subfolders of ``output``.
 
-    With labels, the bands are replaced by High or Monitor at the tuned threshold. Every input is
-    checked before anything is written, and a rerun replaces the outputs with the same rows.
+    With labels, the bands are replaced by High or Monitor at the tuned threshold, and the errors of
+    the published scores are written too. Every input is checked before anything is written, and a
+    rerun replaces the outputs with the same rows.
     """
-    _check_side_inputs(inputs)
-    return _score_and_publish(_stored_features(inputs), inputs, output, settings)
+    return _score_and_publish(lambda: stored_features(inputs), inputs, output, settings)
 
 
 def run_from_sale_lines(inputs: Inputs, output: str, settings: Settings = Settings()) -> RiskRun:
     """Build and store the features, or reuse them after a stop, and score and publish them."""
-    _check_side_inputs(inputs)
-    features = stored_employee_features(inputs, f"{output}/{FEATURES}", settings.features)
-    return _score_and_publish(require_rows(features, FEATURES), inputs, output, settings)
 
+    def built() -> DataFrame:
+        features = stored_employee_features(inputs, f"{output}/{FEATURES}", settings.features)
+        return require_rows(features, FEATURES)
 
-def _check_side_inputs(inputs: Inputs) -> None:
-    require_rows(inputs.terminal_feed, schemas.TERMINAL_FEED.name)
-    require_rows(inputs.employees, schemas.EMPLOYEES.name)
+    return _score_and_publish(built, inputs, output, settings)
 
 
 def _score_and_publish(
-    features: DataFrame, inputs: Inputs, output: str, settings: Settings
+    load_features: Callable[[], DataFrame], inputs: Inputs, output: str, settings: Settings
 ) -> RiskRun:
+    feed, employees = inputs.checked(schemas.TERMINAL_FEED), inputs.checked(schemas.EMPLOYEES)
+    features = load_features()
     cases = inputs.labels if inputs.has(schemas.LABELS) else None
+    folders = {name: inputs.apart(f"{output}/{name}") for name in _RESULT_FOLDERS + _ERROR_FOLDERS}
     counts = materialize(_pattern_counts(features))
-    log_pattern_preview(counts)
-    scored = score_features(features, settings, scoring.SCORE_DECIMALS)
+    scored, _ = side_by_side(
+        partial(score_features, features, settings, scoring.SCORE_DECIMALS),
+        partial(log_pattern_preview, counts),
+    )
     risk = scoring.employee_risk_table(scored, counts)
 
     tuning = None
@@ -173,11 +200,20 @@ def _score_and_publish(
         log.info("%s", tuning)
     else:
         log.info("No usable labels: the fixed bands are kept")
-
-    report = patterns.store_pattern_report(counts, inputs.employees)
-    return RiskRun(
-        sinks.write_csv(risk, f"{output}/{EMPLOYEE_RISK}"),
-        _write_terminal_risk(inputs.terminal_feed, f"{output}/{TERMINAL_RISK}", settings),
-        sinks.write_json(report, f"{output}/{PATTERN_REPORT}"),
-        tuning,
+        for name in _ERROR_FOLDERS:
+            sinks.withdraw(inputs.spark, folders[name])
+
+    def errors() -> ErrorReport | None:
+        if tuning is None:
+            return None
+        edge = settings.bands.high if tuning.threshold is None else tuning.threshold
+        return report_errors(risk, cases, edge, output)
+
+    report = patterns.store_pattern_report(counts, employees)
+    published = side_by_side(
+        partial(sinks.write_csv, risk, folders[EMPLOYEE_RISK]),
+        partial(_write_terminal_risk, feed, folders[TERMINAL_RISK], settings),
+        partial(sinks.write_json, report, folders[PATTERN_REPORT]),
+        errors,
     )
+    return RiskRun(*published, tuning)

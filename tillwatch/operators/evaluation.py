@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.distributed.ordering import running_totals
 from tillwatch.functions.numeric import floor_div, or_zero, share
 from tillwatch.functions.reshape import aggregate_into_rows, rows_from
-from tillwatch.operators.labels import FOLDS, confirmed, fold_of, with_label
+from tillwatch.operators.labels import FOLDS, confirmed_types, fold_of, with_label
 from tillwatch.operators.scoring import HIGH, MONITOR, SCORE_DECIMALS
 from tillwatch.settings import Targets
 
@@ -134,27 +134,42 @@ def misclassified(labelled: DataFrame, threshold: float) -> DataFrame:
     return labelled.where(flagged != positive).withColumn("error_kind", kind)
 
 
-def error_totals(errors: DataFrame) -> dict[str, int]:
-    """How many :func:`misclassified` rows there are of each kind."""
-    counted = errors.groupBy("error_kind").count().collect()
+def with_outcome(scored: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+    """Add ``positive``, the ``outcome`` at the threshold, and the employee's ``fraud_types``."""
+    listed = F.array_join(F.sort_array(F.collect_list("fraud_type")), ",").alias("fraud_types")
+    flagged, positive = F.col("risk_score") >= threshold, F.col("label") == 1
+    outcome = F.concat(
+        F.when(flagged == positive, "true_").otherwise("false_"),
+        F.when(flagged, "positive").otherwise("negative"),
+    )
+    return (
+        with_label(scored, labels)
+        .withColumns({"positive": positive, "outcome": outcome})
+        .join(confirmed_types(labels).groupBy("employee_id").agg(listed), "employee_id", "left")
+        .fillna({"fraud_types": ""})
+        .drop("label")
+    )
+
+
+def error_totals(errors: DataFrame, kind_column: str = "error_kind") -> dict[str, int]:
+    """How many misclassified rows there are of each kind."""
+    counted = errors.groupBy(kind_column).count().collect()
     return {"false_negative": 0, "false_positive": 0} | dict(map(tuple, counted))
 
 
 def missed_fraud_types(scored: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
     """Per kind of confirmed fraud: the rows of its offenders that stay below the threshold."""
-    kinds = confirmed(labels).select("employee_id", "fraud_type").dropna().distinct()
     per_employee = scored.groupBy("employee_id").agg(
         F.count_if(F.col("risk_score") < threshold).alias("missed"), F.count("*").alias("rows")
     )
     return (
-        per_employee.join(kinds, "employee_id")
+        per_employee.join(confirmed_types(labels), "employee_id")
         .groupBy("fraud_type")
         .agg(
             F.sum("missed").alias("missed_rows"),
             F.count_if(F.col("missed") > 0).alias("missed_employees"),
             F.sum("rows").alias("positive_rows"),
         )
-        .where(F.col("missed_rows") > 0)
     )
 
 

@@ -19,6 +19,13 @@ def confirmed(labels: DataFrame) -> DataFrame:
     return labels.where((F.col("ground_truth") == 1) & F.isnotnull("employee_id"))
 
 
+def confirmed_types(labels: DataFrame) -> DataFrame:
+    """Each ``employee_id`` once with each known ``fraud_type`` of their confirmed cases."""
+    if "fraud_type" not in labels.columns:
+        labels = labels.withColumn("fraud_type", F.lit(None).cast("string"))
+    return confirmed(labels).select("employee_id", "fraud_type").dropna().distinct()
+
+
 def offenders(labels: DataFrame) -> DataFrame:
     """One row, with ``label`` 1, per employee who has a confirmed case."""
     return confirmed(labels).select("employee_id", F.lit(1).alias("label")).distinct()

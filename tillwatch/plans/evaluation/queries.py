@@ -1,4 +1,7 @@
-"""The baseline score, which holds cluster risk neutral, measured against confirmed cases."""
+"""Scores measured against confirmed cases.
+
+Unless a query says otherwise it judges the baseline score, which holds cluster risk neutral.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +10,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators import evaluation, outliers, profiles, uncertainty
+from tillwatch.jobs import risk_run
+from tillwatch.operators import delays, evaluation, outliers, profiles, uncertainty
 from tillwatch.operators.evaluation import CONFUSION, DETECTION_RATES
 from tillwatch.operators.labels import with_label
 from tillwatch.operators.scoring import baseline_scores, neutral_components
 from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTIONS, PEER_METRICS, Bands
 from tillwatch.sources.inputs import Inputs
-from tillwatch.sources.workspace import materialize
+from tillwatch.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +65,26 @@ def misclassified_rows(spark: SparkSession, folder: str) -> DataFrame:
 def missed_fraud_types(spark: SparkSession, folder: str) -> DataFrame:
     """Employee-months below the High band per kind of confirmed fraud: the score's blind spots."""
     inputs = Inputs.in_folder(spark, folder)
-    return evaluation.missed_fraud_types(baseline_scores(inputs.archive), inputs.labels, Bands.high)
+    scores = baseline_scores(inputs.archive)
+    return evaluation.missed_fraud_types(scores, inputs.labels, Bands.high).where("missed_rows > 0")
+
+
+def risk_run_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole scoring job with its error report; returns each published score's outcome."""
+    inputs = Inputs.in_folder(spark, folder)
+    labels, run = inputs.labels, risk_run.run_scoring(inputs, new_folder(spark, "risk-run"))
+    threshold = F.lit(run.threshold).cast("double").alias("threshold")
+    scores = run.employee_risk.select(
+        *EMPLOYEE_MONTH, "store_id", "cluster_risk", "risk_score", threshold
+    )
+    return evaluation.with_outcome(scores, labels, run.errors.threshold)
+
+
+def detection_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Months from the start of a confirmed fraud to its first High score, per kind of fraud."""
+    inputs, flags = Inputs.in_folder(spark, folder), calibrated_risk_flags(spark, folder)
+    rules = {"default": "default_flag", "tuned": "risk_flag"}
+    return delays.detection_delay(flags, inputs.labels, inputs.fraud_periods, rules)
 
 
 def ranking_quality(spark: SparkSession, folder: str) -> DataFrame:

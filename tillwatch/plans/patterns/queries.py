@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.jobs import risk_run
-from tillwatch.operators import activity, networks, patterns
+from tillwatch.operators import activity, networks, patterns, refunds
 from tillwatch.settings import PATTERN_COUNTS
 from tillwatch.sources import sinks
 from tillwatch.sources.inputs import Inputs
@@ -57,6 +57,18 @@ def refund_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.refund_bursts(Inputs.in_folder(spark, folder).sale_lines)
 
 
+def unmatched_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds for which no earlier sale of the same item can be found, and why not."""
+    inputs = Inputs.in_folder(spark, folder)
+    return refunds.unmatched_refunds(inputs.sale_lines, inputs.sale_items)
+
+
+def over_refunded_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales against which more was refunded than was paid, as when a receipt is used again."""
+    inputs = Inputs.in_folder(spark, folder)
+    return refunds.over_refunded_sales(inputs.sale_lines, inputs.sale_items)
+
+
 def discount_rule_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Where the two high-discount rules disagree, and which spellings of cash both overlook."""
     return patterns.discount_rule_comparison(Inputs.in_folder(spark, folder).sale_lines)

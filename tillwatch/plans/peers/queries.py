@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.jobs.outlier_run import run_outliers
 from tillwatch.operators import features, outliers, peers
-from tillwatch.settings import EMPLOYEE_MONTH, LATE_NIGHT_METRIC, PEER_METRICS
+from tillwatch.settings import (
+    EMPLOYEE_MONTH,
+    LATE_NIGHT_METRIC,
+    PEER_METRICS,
+    OutlierRules,
+    Settings,
+)
 from tillwatch.sources.inputs import Inputs
+from tillwatch.sources.workspace import new_folder
 
 
 def peer_comparisons(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +33,18 @@ def outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.select(*EMPLOYEE_MONTH, "store_id", *flags)
 
 
+def peer_outlier_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole outlier job under default and under wide limits; returns what each run flags."""
+    inputs = Inputs.in_folder(spark, folder)
+
+    def flagged(name: str, rules: OutlierRules) -> DataFrame:
+        table = run_outliers(inputs, new_folder(spark, "outliers"), Settings(outliers=rules))
+        return outliers.flagged_values(table).select(F.lit(name).alias("settings_name"), "*")
+
+    wide = OutlierRules(z_limit=3.5, fence_multiplier=3.0)
+    return flagged("default", OutlierRules()).unionByName(flagged("wide", wide))
+
+
 def metric_quartile_fences(spark: SparkSession, folder: str) -> DataFrame:
     """Exact chain-wide quartiles and fences of six metrics, with the rows beyond them counted."""
     return outliers.quartile_fences(Inputs.in_folder(spark, folder).archive)
