@@ -4,8 +4,11 @@ Two sets that share at least ``needed`` values must share one that is not among
 ``needed - 1`` most common (the prefix filter; Chaudhuri, Ganti and Kaushik, 2006). So common values
 are left out of the lists, and what is left brings few unrelated sets together.
 
-A list is the rows of one ``value``. Each row has a ``member``, a struct that describes a set well
-enough to rule most pairs out while they are being joined.
+A list is the rows of one ``value``, each with a ``node``. They stay narrow for as long as possible.
+``profiles`` has what rules most pairs out at the end: each node's ``n_shingles``, the ``signature``
+of its sketch, and how many ``spare_values`` of that sketch a partner may lack.
+
+Pairs have the nodes ``one`` and ``other``, and an ``anchor`` that neighbouring pairs share.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.distributed.joins import join_summary
 from tillwatch.llm.shingles import SIGNATURE_WORDS
+from tillwatch.sources.workspace import written
 
 # Longer lists are salted into blocks of about this many members.
 _BLOCK_MEMBERS = 256
@@ -23,53 +27,48 @@ _BLOCK_MEMBERS = 256
 def rarest_values(sets: DataFrame) -> DataFrame:
     """The values under which each ``node`` is listed, of all its ``values``, given ``needed``.
 
-    ``reach`` is how many of the node's values are this common or more so. ``support`` is how often
-    other nodes repeat its values. A value that only one node has joins nothing and is left out.
+    ``reach`` is how many of the node's values are this common or more so. ``typicality`` is the
+    share of its values that is repeated by others, and is highest for the original of some copies.
+    A value that only one node has joins nothing and is left out.
     """
-    held = sets.select("node", "needed", F.explode("values").alias("value"))
+    sized = sets.withColumn("size", F.size("values"))
+    held = sized.select("node", "needed", "size", F.explode("values").alias("value"))
     shared = held.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     own = Window.partitionBy("node").orderBy(F.desc("holders"), "value")
     whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    typicality = F.sum(1 - 1 / F.col("holders")).over(whole) / F.col("size")
     return (
         join_summary(held, shared, "value", "inner")
-        .withColumn("reach", F.row_number().over(own))
-        .withColumn("support", F.sum(F.col("holders") - 1).over(whole))
+        .withColumns({"reach": F.row_number().over(own), "typicality": typicality.cast("float")})
         .where(F.col("reach") >= F.col("needed"))
-        .select("value", "node", "reach", "support")
+        .select("value", "node", "reach", "typicality")
     )
 
 
-def member(largest_partner: Column, spare_values: Column, typicality: Column) -> Column:
-    """The ``member`` struct of a row with ``node``, ``n_shingles`` and ``signature``.
+def pivot_pairs(lists: DataFrame, profiles: DataFrame) -> DataFrame:
+    """At most one pair per node: with the pivot, a list's most typical node, that it meets most."""
+    pivots = lists.groupBy("value").agg(F.max(F.struct("typicality", "node"))["node"].alias("other"))
+    pairs = (
+        join_summary(lists, pivots, "value", "inner")
+        .where("node != other")
+        .groupBy(F.col("node").alias("one"), "other")
+        .count()
+        .groupBy("one")
+        .agg(F.max(F.struct("count", "other"))["other"].alias("other"))
+    )
+    described = with_both(pairs, profiles.withColumn("profile", F.struct("*")), "profile")
+    plausible = described.where(_signatures_agree(F.col("one_profile"), F.col("other_profile")))
+    return plausible.select("one", "other", F.col("other").alias("anchor"))
+
 
-    A partner has at most ``largest_partner`` shingles and lacks at most ``spare_values`` of this
-    node's sketch. The most typical member of a list is its pivot. Two members that are both marked
-    as ``relisted`` meet in other lists, so they are not paired here.
-    """
-    return F.struct(
-        typicality.cast("float").alias("typicality"),
-        "node",
-        "n_shingles",
-        largest_partner.alias("largest_partner"),
-        spare_values.alias("spare_values"),
-        "signature",
-        F.lit(False).alias("relisted"),
-    ).alias("member")
-
-
-def pivot_pairs(lists: DataFrame) -> DataFrame:
-    """At most one pair per node: with the pivot that it overlaps with in the most lists."""
-    pivots = lists.groupBy("value").agg(F.max("member").alias("partner"))
-    overlaps = _plausible(join_summary(lists, pivots, "value", "inner")).groupBy("one", "other")
-    best = F.max(F.struct("count", "other"))["other"]
-    return overlaps.count().groupBy("one").agg(best.alias("other"))
-
-
-def remaining_pairs(lists: DataFrame) -> DataFrame:
+def remaining_pairs(lists: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """Every plausible pair that shares a list but not yet a ``group``.
 
-    Such a pair has a stray in it, a member outside the list's largest group. Only strays are
-    compared with the others, so a list that is one group costs nothing, however long it is.
+    Such a pair has a stray in it, a node outside the list's largest group. Only strays are compared
+    with the others, so a list that is one group costs nothing, however long it is.
+
+    A row's ``reach``, unless null, bounds the shingles shared with a node that it first meets here.
+    Two rows that are both ``relisted`` meet in other lists, so they are not paired.
     """
     shapes = (
         lists.groupBy("value", "group")
@@ -82,31 +81,41 @@ def remaining_pairs(lists: DataFrame) -> DataFrame:
         )
         .where("groups > 1")
     )
-    mixed = join_summary(lists, shapes, "value", "inner")
-    members = mixed.withColumn("block", F.pmod(F.hash("member.node"), F.col("blocks")))
-    strays = mixed.where(F.col("group") != F.col("main_group")).select(
-        "value",
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.col("group").alias("stray_group"),
-        F.col("member").alias("partner"),
+    mixed = join_summary(lists, shapes, "value", "inner").join(profiles, "node")
+    mixed = written(mixed.drop("typicality", "groups"), "mixed-lists")
+    members = mixed.withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
+    strays = mixed.where(F.col("group") != F.col("main_group")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
-    apart = (F.col("group") == F.col("main_group")) | (F.col("group") < F.col("stray_group"))
-    pairs = _plausible(members.join(strays, ["value", "block"]).where(apart))
-    ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-    return pairs.select(*ends).distinct()
+    meetings = members.select("value", "block", F.struct("*").alias("member")).join(
+        strays.select("value", "block", F.struct("*").alias("stray")), ["value", "block"]
+    )
+    member, stray = F.col("member"), F.col("stray")
+    sizes = member["n_shingles"], stray["n_shingles"]
+    most_shared = F.least(*sizes, member["reach"], stray["reach"])
+    return (
+        meetings.where(
+            ((member["group"] == member["main_group"]) | (member["group"] < stray["group"]))
+            & ~(member["relisted"] & stray["relisted"])
+            & (most_shared * (100 + percent) >= sum(sizes) * percent)
+            & _signatures_agree(member, stray)
+        )
+        .groupBy(member["node"].alias("one"), stray["node"].alias("other"))
+        .agg(F.min(member["main_group"]).alias("anchor"))
+    )
+
+
+def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Add a column of the nodes to each pair, as ``one_<column>`` and ``other_<column>``."""
+    for end in ("one", "other"):
+        side = nodes.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}"))
+        pairs = pairs.join(side, end)
+    return pairs
 
 
-def _plausible(meetings: DataFrame) -> DataFrame:
-    """The nodes of each ``member`` and ``partner`` whose sizes and signatures allow a link."""
-    one, other = F.col("member"), F.col("partner")
+def _signatures_agree(one: Column, other: Column) -> Column:
     differing_bits = sum(
         F.bit_count(one["signature"][word].bitwiseXOR(other["signature"][word]))
         for word in range(SIGNATURE_WORDS)
     )
-    return meetings.where(
-        (one["node"] != other["node"])
-        & ~(one["relisted"] & other["relisted"])
-        & (one["n_shingles"] <= other["largest_partner"])
-        & (other["n_shingles"] <= one["largest_partner"])
-        & (differing_bits <= one["spare_values"] + other["spare_values"])
-    ).select(one["node"].alias("one"), other["node"].alias("other"))
+    return differing_bits <= one["spare_values"] + other["spare_values"]

@@ -13,7 +13,6 @@
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -24,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.components import connected_components
-from tillwatch.distributed.joins import join_summary, measured
+from tillwatch.distributed.joins import KeyFilter, join_summary, measured
 from tillwatch.llm import inverted_lists, shingles
 from tillwatch.llm.columns import document_key, pack, unpack
+from tillwatch.llm.verification import verified_links
 from tillwatch.session import ship_package
 from tillwatch.sources.workspace import materialize, written
 
@@ -126,18 +126,19 @@ class _Search:
 
     def leaders(self) -> DataFrame:
         """Every ``document`` with its ``n_shingles`` and the ``leader`` of its group."""
-        merges = [measured(self._equal_sets())]
-        nodes = self.sketches.where("n_shingles > 0").join(merges[0], "node", "anti")
-        lists = self._lists(nodes).withColumn("group", F.col("member.node"))
-        for candidates in (inverted_lists.pivot_pairs, inverted_lists.remaining_pairs):
-            links = self._links(candidates(lists))
-            for end, merge in itertools.product(("one", "other"), merges[1:]):
-                links = _merged(links, end, merge)
-            merges.append(measured(connected_components(links, "one", "other")))
-            lists = _merged(lists, "group", merges[-1])
+        equal = measured(self._equal_sets())
+        lists = self._lists(self.sketches.where("n_shingles > 0").join(equal, "node", "anti"))
+        size, similarity = F.col("n_shingles"), self.similarity
+        spare = F.least(size, F.lit(similarity.sketch_size)) - similarity.needed_in_sketch(size)
+        profiles = self.sketches.select("node", size, "signature", spare.alias("spare_values"))
+
+        stars = _roots(self._links(inverted_lists.pivot_pairs(lists, profiles)))
+        lists = _merged(lists.withColumn("group", F.col("node")), "group", stars)
+        links = self._links(inverted_lists.remaining_pairs(lists, profiles, similarity.percent))
+        bridges = _roots(_merged(_merged(links, "one", stars), "other", stars))
 
         members = self.sketches.select("document", "n_shingles", F.col("node").alias("group"))
-        for merge in merges:
+        for merge in (equal, stars, bridges):
             members = _merged(members, "group", merge)
         first = F.min(F.struct(F.isnull("document.id"), "document"))["document"]
         return join_summary(members, members.groupBy("group").agg(first.alias("leader")), "group")
@@ -152,67 +153,53 @@ class _Search:
 
     def _lists(self, nodes: DataFrame) -> DataFrame:
         """Inverted lists, in one of which any two linked nodes meet."""
-        by_sketch = written(self._sketch_lists(nodes), "sketch-lists")
+        needed = self.similarity.needed_in_sketch(F.col("n_shingles"))
+        sets = nodes.select("node", needed.alias("needed"), F.col("sketch").alias("values"))
+        by_sketch = written(inverted_lists.rarest_values(sets).drop("reach"), "sketch-lists")
+        by_sketch = by_sketch.withColumn("reach", F.lit(None).cast("long"))
         lengths = by_sketch.groupBy("value").count()
         crowded = measured(lengths.where(F.col("count") > self.similarity.longest_list))
         if crowded.isEmpty():
-            return by_sketch
-        crowd = self._keys(by_sketch.join(crowded, "value", "semi").select("member.node"))
+            return by_sketch.withColumn("relisted", F.lit(False))
+
+        crowd = by_sketch.join(crowded, "value", "semi").select("node").distinct()
+        crowd = measured(self.sketches.select("node", "document").join(crowd, "node"))
         short_lists = (
             by_sketch.join(crowded, "value", "anti")
-            .join(crowd, F.col("member.node") == F.col("node"), "left")
-            .withColumn("member", F.col("member").withField("relisted", F.isnotnull("node")))
+            .join(crowd, "node", "left")
+            .select(*by_sketch.columns, F.isnotnull("document").alias("relisted"))
         )
-        by_set = written(self._whole_set_lists(crowd), "shingle-lists")
-        return short_lists.select("value", "member").unionByName(by_set)
-
-    def _sketch_lists(self, nodes: DataFrame) -> DataFrame:
-        size = F.col("n_shingles")
-        needed = self.similarity.needed_in_sketch(size)
-        sets = nodes.select("node", needed.alias("needed"), F.col("sketch").alias("values"))
-        listed = inverted_lists.rarest_values(sets).join(self.sketches, "node")
-        return listed.select("value", self._member(size, self._retained()))
+        return short_lists.unionByName(self._whole_set_lists(crowd))
 
-    def _whole_set_lists(self, keys: DataFrame) -> DataFrame:
+    def _whole_set_lists(self, crowd: DataFrame) -> DataFrame:
         """Lists of all shingles. Their values are negated, to stay apart from the sketches'."""
-        sets = written(_hashed(self._texts_of(keys), self.similarity.words), "shingles")
-        sets = sets.withColumn("needed", self.similarity.needed_of(F.size("values").cast("long")))
-        listed = inverted_lists.rarest_values(sets).join(self.sketches, "node")
-        member = self._member(F.col("reach").cast("long"), F.col("n_shingles"))
-        return listed.select(F.bitwise_not("value").alias("value"), member)
-
-    def _retained(self) -> Column:
-        return F.least("n_shingles", F.lit(self.similarity.sketch_size))
-
-    def _member(self, greatest_overlap: Column, listed_values: Column) -> Column:
-        percent, size = self.similarity.percent, F.col("n_shingles")
-        return inverted_lists.member(
-            largest_partner=F.floor(greatest_overlap * (100 + percent) / percent) - size,
-            spare_values=self._retained() - self.similarity.needed_in_sketch(size),
-            typicality=F.col("support") / listed_values,
-        )
-
-    def _keys(self, nodes: DataFrame) -> DataFrame:
-        return measured(self.sketches.select("node", "document").join(nodes.distinct(), "node"))
-
-    def _texts_of(self, keys: DataFrame) -> DataFrame:
-        return self.texts.join(keys, "document").select("node", "text").dropDuplicates(["node"])
+        texts = KeyFilter(crowd.select("document")).passing(self.texts).join(crowd, "document")
+        texts = texts.select("node", "text").dropDuplicates(["node"])
+        sets = written(_hashed(texts, self.similarity.words), "shingles")
+        needed = self.similarity.needed_of(F.size("values").cast("long"))
+        lists = written(inverted_lists.rarest_values(sets.withColumn("needed", needed)), "set-lists")
+        return lists.withColumns({"value": F.bitwise_not("value"), "relisted": F.lit(False)})
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """The pairs of ``one`` and ``other`` that pass the estimate and then the exact check."""
-        pairs = materialize(pairs)
+        pairs, similarity = materialize(pairs), self.similarity
         if pairs.isEmpty():
             return pairs
-        keys = self._keys(pairs.select(F.explode(F.array("one", "other")).alias("node")))
-        sketches = self.sketches.join(keys, "node", "semi")
-        union = F.array_sort(F.array_union("one_sketch", "other_sketch"))
-        union_sketch = F.slice(union, 1, self.similarity.sketch_size)
-        shared = F.array_intersect(union_sketch, F.array_intersect("one_sketch", "other_sketch"))
-        likely = _with_both(pairs, sketches, "sketch").where(
-            F.size(shared) >= self.similarity.needed_in_sketch(F.size(union_sketch))
+        involved = KeyFilter(pairs.select(F.explode(F.array("one", "other")).alias("node")))
+        nodes = involved.passing(self.sketches).withColumn("set", F.struct("n_shingles", "sketch"))
+        both = F.col("one_set.sketch"), F.col("other_set.sketch")
+        union_sketch = F.slice(F.sort_array(F.array_union(*both)), 1, similarity.sketch_size)
+        shared = F.array_intersect(union_sketch, F.array_intersect(*both))
+        likely = (
+            inverted_lists.with_both(pairs, nodes, "set")
+            .where(F.size(shared) >= similarity.needed_in_sketch(F.size(union_sketch)))
+            .select(*pairs.columns, F.col("one_set.n_shingles").alias("one_size"))
         )
-        with_texts = _with_both(likely.select("one", "other"), self._texts_of(keys), "text")
-        return _verified(with_texts, self.similarity.words, self.similarity.percent)
+        return verified_links(likely, self.sketches, self.texts, similarity.words, similarity.percent)
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return measured(connected_components(links, "one", "other"))
 
 
 def _merged(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
@@ -222,13 +209,6 @@ def _merged(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     return moved.drop("root")
 
 
-def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    for end in ("one", "other"):
-        side = nodes.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}"))
-        pairs = pairs.join(side, end)
-    return pairs
-
-
 def _sketched(texts: DataFrame, words: int, sketch_size: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,20 +227,3 @@ def _hashed(texts: DataFrame, words: int) -> DataFrame:
             yield pa.record_batch({"node": batch["node"], "values": values})
 
     return texts.mapInArrow(all_hashes, "node long, values array<long>")
-
-
-def _verified(pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle_set = functools.lru_cache(maxsize=2)(shingles.shingle_set)
-
-        def linked(one: pa.Scalar, other: pa.Scalar) -> bool:
-            first, second = (shingle_set(text.as_py(), words) for text in (one, other))
-            shared = len(first & second)
-            return 100 * shared >= percent * (len(first) + len(second) - shared)
-
-        for batch in batches:
-            verdicts = pa.array(map(linked, batch["one_text"], batch["other_text"]), pa.bool_())
-            yield batch.select(["one", "other"]).filter(verdicts)
-
-    as_bytes = {name: F.col(name).cast("binary") for name in ("one_text", "other_text")}
-    return pairs.withColumns(as_bytes).mapInArrow(verify, "one long, other long")
