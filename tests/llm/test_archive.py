@@ -87,11 +87,12 @@ def test_nulls_are_stored_as_empty_and_damage_is_noticed(spark, tmp_path):
 
 def test_different_payloads_with_one_digest_are_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive, "_digest", lambda: F.substring("payload", 1, 1))
+    records = cluttered(spark, [(b"", b"ab"), (b"", b"ac")], warc.RECORD_SCHEMA)
     with pytest.raises(PySparkException, match="different payloads have the digest"):
-        Archive(spark, str(tmp_path)).add(cluttered(spark, [(b"", b"ab"), (b"", b"ac")], warc.RECORD_SCHEMA))
+        Archive(spark, str(tmp_path)).add(records)
 
 
-@pytest.mark.parametrize("content", [b"junk", record(b"resource", b"abc")[:-5], b"WARC/1.1\r\n\r\n"])
+@pytest.mark.parametrize("content", [b"junk", record(b"resource", b"a")[:-5], b"WARC/1.1\r\n\r\n"])
 def test_a_damaged_file_is_an_error(content):
     with pytest.raises(ValueError):
         list(warc.parse_records(content))
@@ -99,7 +100,8 @@ def test_a_damaged_file_is_an_error(content):
 
 def test_revisits_name_their_response_and_carry_no_payload(spark, tmp_path):
     html = "é" * 500
-    rows = [(1, "http://a.example/ü x\r\nPage-ID: 9", html), *[(2, None, html)] * 2, (None, "", None)]
+    rows = [(1, "http://a.example/ü x\r\nPage-ID: 9", html), (None, "", None)]
+    rows += [(2, None, html)] * 2
     records = warc.page_records(cluttered(spark, rows, PAGES), queries.UNKNOWN_CAPTURE_TIME)
     warc.write_warc(records, f"{tmp_path}/out")
     found = warc.read_warc(spark, f"{tmp_path}/out")
@@ -116,7 +118,8 @@ def test_revisits_name_their_response_and_carry_no_payload(spark, tmp_path):
 
 @pytest.mark.parametrize("copies", [0, 3])
 def test_the_query_matches_its_definition(spark, tmp_path, copies):
-    htmls = [None, "", "x" * 999, "é" * 500, "<p>\r\n\r\n" * 100_000] * copies + ["y" * 1000][:copies]
+    htmls = [None, "", "x" * 999, "é" * 500, "<p>\r\n\r\n" * 100_000] * copies
+    htmls += ["y" * (1000 + number) for number in range(copies)]
     schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
     pages = [{"page_id": number - 2, "html": html} for number, html in enumerate(htmls)]
     pq.write_table(pa.Table.from_pylist(pages, schema), tmp_path / "pages.parquet")

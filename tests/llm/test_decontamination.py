@@ -23,10 +23,11 @@ ITEMS = "item_id bigint, text string"
 
 def overlaps(document, item):
     window = min(len(item), 16)
+    needed = window - window * 3 // 16
     for shift in range(-len(item), len(document)):
         places = enumerate(item, shift)
         equal = [0 <= place < len(document) and document[place] == token for place, token in places]
-        if max(sum(equal[at : at + window]) for at in range(len(item))) >= window - window * 3 // 16:
+        if max(sum(equal[at : at + window]) for at in range(len(item))) >= needed:
             return len(item) >= 8
     return False
 
@@ -57,8 +58,9 @@ def test_every_overlap_is_found_and_no_other(spark, monkeypatch, broadcast_rows)
 
 def test_odd_documents_and_items(spark):
     item, other = prose("item", 20), prose("other", 20)
+    respelled = item.upper().replace(" ", ".\n")
     rows = [
-        *[(1, f"Zero, one: {item.upper().replace(' ', '.\n')}!")] * 2,
+        *[(1, f"Zero, one: {respelled}!")] * 2,
         (1, "the same id, but clean"),
         (None, f"{other} {item} {item}"),
         (2, f"{prose('long', 50_000)} {other}"),
@@ -77,7 +79,8 @@ def test_odd_documents_and_items(spark):
         *((number, *clean) for number in (1, 3, 4)),
     ]
     assert_same_rows([(row.doc_id, *row[-6:]) for row in flagged], expected)
-    assert {row[-6:] for row in flag_contaminated(documents, benchmark.limit(0)).collect()} == {clean}
+    unopposed = flag_contaminated(documents, benchmark.limit(0))
+    assert {row[-6:] for row in unopposed.collect()} == {clean}
     assert flag_contaminated(documents.limit(0), benchmark).collect() == []
 
 

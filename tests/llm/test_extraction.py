@@ -27,7 +27,7 @@ LAYOUTS = [
     <main><article>{HEAD}{BODY}<footer>{NOISE}</footer></article>
     <section id=comments><h2>Replies</h2><article><p>{NOISE * 9}</p></article></section></main>
     <aside><p>{NOISE}</p></aside><footer>{NOISE}</footer>""",
-    f"""<body class="has-sidebar"><div id=topNav><ul>{MENU}</ul></div><div class="cookie-bar">{NOISE}
+    f"""<body class="has-sidebar"><div id=topNav><ul>{MENU}</ul></div><div class=cookie-bar>{NOISE}
     </div><div class=wrap><div class=entry-content>{HEAD}<p>{FIRST}</p><div class="ad-slot">{NOISE}
     </div><p>{SECOND}</p><form><label>Mail</label><input></form><p>{THIRD}</p></div>
     <div class=sidebar><h3>About</h3>{NOISE}</div></div><div class=comment><p>{NOISE}</div>""",

@@ -60,7 +60,8 @@ def test_groups_around_the_threshold_equal_brute_force(spark, similarity):
     texts = list(map(" ".join, documents))
     expected = expected_groups(texts, similarity.words)
     assert 40 < sum(kept for *_, kept in expected) < len(texts) - 40
-    assert_same_rows(near_duplicate_groups(cluttered(spark, enumerate(texts)), similarity), expected)
+    groups = near_duplicate_groups(cluttered(spark, enumerate(texts)), similarity)
+    assert_same_rows(groups, expected)
 
 
 def test_a_large_group_is_joined_with_about_one_comparison_each(spark, monkeypatch):
@@ -92,8 +93,8 @@ def test_odd_rows(spark):
     ]
     documents = cluttered(spark, rows, also=["kept", "n_shingles", "sketch"])
     groups = near_duplicate_groups(documents, Similarity(2)).drop("n_shingles")
-    expected = [(6, 5, False), (None, 5, False), (None, None, True), (11, 10, False), (15, 14, False)]
-    expected += [(number, number, True) for number in (5, 5, 7, 8, 9, 10, 12, 13, 14, 16)]
+    expected = [(6, 5, False), (None, 5, False), (11, 10, False), (15, 14, False)]
+    expected += [(number, number, True) for number in (None, 5, 5, 7, 8, 9, 10, 12, 13, 14, 16)]
     assert_same_rows(groups, expected)
     assert near_duplicate_groups(documents.limit(0)).collect() == []
 

@@ -1,4 +1,4 @@
-"""Pseudonyms as exact round trips. All numbers, addresses and keys here are made up for the test."""
+"""Pseudonyms as exact round trips. All numbers, addresses and keys are made up for the test."""
 
 from __future__ import annotations
 
@@ -45,7 +45,8 @@ def made_up_values(rng):
 
 
 def replaced_texts(spark, texts, key="test key"):
-    return [row.text for row in sorted(pseudonymize(cluttered(spark, enumerate(texts)), key).collect())]
+    hidden = pseudonymize(cluttered(spark, enumerate(texts)), key)
+    return [row.text for row in sorted(hidden.collect())]
 
 
 def test_the_network_permutes_a_whole_domain(spark):
@@ -81,7 +82,11 @@ def test_pseudonyms_are_valid_and_can_be_undone(spark):
 
 
 def test_one_value_gets_one_pseudonym_in_every_spelling_but_not_under_another_key(spark):
-    layouts = {"1987-03-09T10:00": "%Y-%m-%dT10:00", "09.03.1987": "%d.%m.%Y", "03/09/1987": "%m/%d/%Y"}
+    layouts = {
+        "1987-03-09T10:00": "%Y-%m-%dT10:00",
+        "09.03.1987": "%d.%m.%Y",
+        "03/09/1987": "%m/%d/%Y",
+    }
     numbers = ["4111111111111111", "4111-1111-1111-1111", "+12125550123", "(212) 555-0123"]
     numbers += ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"]
     texts = [*layouts, *numbers]
@@ -110,7 +115,7 @@ def test_odd_rows(spark):
     found = sorted(pseudonymize(documents, "test key").collect(), key=lambda row: row.doc_id or 0)
     assert_clutter_kept(found)
     address = found[0].text
-    expected = [(address, 1), (address, 1), (None, 0), ("", 0), (long.replace("10.0.0.1", address), 300)]
+    expected = [*[(address, 1)] * 2, (None, 0), ("", 0), (long.replace("10.0.0.1", address), 300)]
     assert [(row.text, row.n_replaced) for row in found] == expected
     assert pseudonymize(documents.limit(0), "test key").collect() == []
     with pytest.raises(ValueError, match="need a key"):
@@ -118,7 +123,7 @@ def test_odd_rows(spark):
 
 
 def test_the_query_hides_all_personal_data_and_changes_nothing_else(spark, small):
-    personal = re.compile(r"\S+@\S+\.com\b|\b\d{16}\b|\+1 \(\d{3}\) \d{3}-\d{4}\b|\b\d+(?:\.\d+){3}\b")
+    personal = re.compile(r"\S+@\S+\.com\b|\b\d{16}\b|\+1 \(...\) ...-\d{4}\b|\b\d+(?:\.\d+){3}\b")
     before = dict(queries.read_table(spark, small, "documents").select("doc_id", "text").collect())
     for row in queries.pseudonymized_documents(spark, small).collect():
         original = before.pop(row.doc_id)

@@ -39,14 +39,17 @@ def test_a_shard_is_exact_with_ties_and_negative_weights(corpus, query, k):
 
 
 def test_common_terms_of_little_weight_are_only_probed():
-    corpus = [{0: 1 + n % 3, 1: 1} | ({2: 50 + n // 100} if n % 100 == 0 else {}) for n in range(5000)]
+    corpus = [{0: 1 + number % 3, 1: 1} for number in range(5000)]
+    for weight, vector in enumerate(corpus[::100], 50):
+        vector[2] = weight
     shard, query = shard_of(corpus), {0: 1, 1: 1, 2: 1}
     assert list(zip(*shard.search([0, 1, 2], [1, 1, 1], 5))) == best_of(corpus, query, 5)
     assert shard.touched < 100
 
 
 def test_shards_and_blocks_merge_to_the_exact_result(spark):
-    corpus = [dict(enumerate(row)) for row in np.random.default_rng(0).integers(-2, 3, (90, 4)).tolist()]
+    dense = np.random.default_rng(0).integers(-2, 3, (90, 4))
+    corpus = [dict(enumerate(row)) for row in dense.tolist()]
     rows = [(number, list(vector), list(vector.values())) for number, vector in enumerate(corpus)]
     broken = [(None, [0], [9]), (100, None, None), (101, [0], [None]), (102, [0, 1], [9])]
     vectors = cluttered(spark, rows + broken, VECTORS, also=["score", "rank", "shard"])

@@ -1,4 +1,4 @@
-"""The kernel against its definition, and the classifier on held-out texts. The insults are made up."""
+"""The kernel against its definition, and the classifier on held-out texts with made-up insults."""
 
 from __future__ import annotations
 
@@ -95,6 +95,7 @@ def test_the_sample_is_bounded_and_no_held_out_label_is_in_it(spark, tiny, monke
 
 def test_held_out_documents_are_classified_well(spark, medium):
     labels = queries.read_table(spark, medium, "labels")
-    rows = queries.toxicity_scores(spark, medium).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = queries.toxicity_scores(spark, medium).where("held_out")
+    rows = held_out.join(labels, "doc_id").toPandas()
     flagged = rows.groupby("toxic").predicted.mean()
     assert flagged[1] > 0.9 and flagged[0] < 0.03 and rows.score.between(0, 1).all()

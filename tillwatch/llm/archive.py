@@ -26,7 +26,7 @@ _FEWEST_SALTED_RECORDS = 200
 
 
 class Archive:
-    """The archive in a folder, on any file system that Spark can reach. It has one writer at a time.
+    """The archive in a folder, on any of Spark's file systems. It has one writer at a time.
 
     A new archive gets as many ``buckets`` as the session has shuffle partitions, unless told
     otherwise; aim at a few hundred MB each. An existing one keeps its own number.

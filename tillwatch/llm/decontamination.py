@@ -21,7 +21,8 @@ from tillwatch.distributed.joins import join_summary, measured
 from tillwatch.llm.columns import document_key, pack, unpack
 from tillwatch.sources.workspace import materialize
 
-RESULTS = ("contaminated", "n_items", "item_id", "matched_tokens", "first_token", "last_token")
+_LARGEST_OVERLAP = ("item_id", "matched_tokens", "first_token", "last_token")
+RESULTS = ("contaminated", "n_items", *_LARGEST_OVERLAP)
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
@@ -78,19 +79,18 @@ def flag_contaminated(
     same answer. Against an empty benchmark all is clean, an empty table gives an empty one, and
     input columns named like the results are replaced.
     """
-    largest = F.struct(-F.col("matched_tokens"), "item_id", "first_token", "last_token")
-    verdicts = (
+    largest = F.struct((-F.col("matched_tokens")).alias("order"), *_LARGEST_OVERLAP)
+    findings = (
         find_overlaps(documents, benchmark, rule, id_column, text_column)
         .groupBy("document", "item")
         .agg(F.first("n_items").alias("n_items"), F.min(largest).alias("largest"))
         .groupBy("document")
         .agg(F.sum("n_items").alias("n_items"), F.min("largest").alias("largest"))
         .select("document", "n_items", "largest.*")
-        .withColumn("matched_tokens", -F.col("col1"))
     )
     flagged = (
         pack(documents, RESULTS, document=document_key(id_column, text_column))
-        .join(measured(verdicts), "document", "left")
+        .join(measured(findings), "document", "left")
         .withColumn("contaminated", F.col("n_items").isNotNull())
         .withColumn("n_items", F.coalesce("n_items", F.lit(0)))
     )

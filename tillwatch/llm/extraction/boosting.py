@@ -15,7 +15,7 @@ _RIDGE = 1.0
 
 
 class Tree(NamedTuple):
-    """A complete binary tree. Split ``n``, from 1, leads on to ``2n`` or, if exceeded, ``2n + 1``."""
+    """A complete binary tree. Split ``n``, from 1, leads to ``2n`` or, if exceeded, ``2n + 1``."""
 
     features: np.ndarray
     thresholds: np.ndarray

@@ -31,8 +31,8 @@ class Forest:
     """The nodes of some pages, with one entry per node in each array.
 
     ``parent`` is a root's own index. A subtree reaches up to ``end``, exclusive. A leaf has its
-    text in ``texts``, the ``group`` of its element, and counts of its ``chars``, its ``link_chars``,
-    its ``inline_tags`` and its punctuation ``marks``; an element has no text.
+    text in ``texts``, the ``group`` of its element, and counts of its ``chars``, ``link_chars``,
+    ``inline_tags`` and punctuation ``marks``; an element has no text.
     """
 
     def __init__(self, pages: Iterable[str]) -> None:
@@ -57,7 +57,7 @@ class Forest:
         return running[self.end] - running[:-1]
 
     def nearest(self, marked: np.ndarray) -> np.ndarray:
-        """For each node, the closest marked one among itself and its ancestors, or else its root."""
+        """For each node, the closest marked one of itself and its ancestors, or else its root."""
         found = self.index.copy()
         for level in self.levels[1:]:
             found[level] = np.where(marked[level], level, found[self.parent[level]])
@@ -120,7 +120,7 @@ class _PageReader:
     def _text(self, raw: str) -> None:
         if self.hidden_by or (not self.pieces and raw.isspace()):
             return
-        text = html.unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+        text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
         self.pieces.append(text)
         if self.in_link:
             self.link_chars += len(text)
@@ -171,5 +171,6 @@ class _PageReader:
 
     def _add(self, group: int, hints: int, text: str) -> None:
         counts = min(self.link_chars, len(text)), self.inline_tags
-        self.rows.append([len(self.rows) + 1, self.open[-1][1], len(self.open), group, hints, *counts])
+        end, parent, depth = len(self.rows) + 1, self.open[-1][1], len(self.open)
+        self.rows.append([end, parent, depth, group, hints, *counts])
         self.texts.append(text)

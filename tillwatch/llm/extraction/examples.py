@@ -206,7 +206,8 @@ class _Composer:
         paragraph = self.random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br><br>"])
 
         def listed(outer: str, inner: str, most_words: int) -> str:
-            return outer.format(self._several(lambda: inner.format(self._main(1, most_words)), 2, 6))
+            entries = self._several(lambda: inner.format(self._main(1, most_words)), 2, 6)
+            return outer.format(entries)
 
         def row() -> str:
             return listed("<tr>{}</tr>", "<td>{}</td>", 5)
@@ -224,7 +225,8 @@ class _Composer:
             insets += [self._advert, self._advert, self._notice, self._sidebar, self._footer]
 
         def block() -> str:
-            text = paragraph.format(self._main(*self.random.choice([(1, 20), (15, 200), (15, 200)])))
+            length = self.random.choice([(1, 20), (15, 200), (15, 200)])
+            text = paragraph.format(self._main(*length))
             return text + self._some(*extras, chance=0.04) + self._some(*insets, chance=0.02)
 
         return self._several(block, 1, 14)

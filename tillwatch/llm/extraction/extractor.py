@@ -1,7 +1,7 @@
 """Fitting the node classifier, and extracting main text with it.
 
 The trees give every node, element or block of text, the odds that it holds main text. Taken one by
-one, those verdicts could keep a paragraph inside a rejected sidebar. Decoding therefore picks the
+one, those odds could keep a paragraph inside a rejected sidebar. Decoding therefore picks the
 likeliest choice in which every kept node has a kept parent and every kept element a kept child.
 """
 

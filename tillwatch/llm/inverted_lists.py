@@ -47,7 +47,8 @@ def rarest_values(sets: DataFrame) -> DataFrame:
 
 def pivot_pairs(lists: DataFrame, profiles: DataFrame) -> DataFrame:
     """At most one pair per node: with the pivot, a list's most typical node, that it meets most."""
-    pivots = lists.groupBy("value").agg(F.max(F.struct("typicality", "node"))["node"].alias("other"))
+    most_typical = F.max(F.struct("typicality", "node"))["node"]
+    pivots = lists.groupBy("value").agg(most_typical.alias("other"))
     pairs = (
         join_summary(lists, pivots, "value", "inner")
         .where("node != other")

@@ -146,10 +146,11 @@ class _Search:
     def _equal_sets(self) -> DataFrame:
         """Each ``node`` that has the same shingles as a smaller one, the ``root``."""
         sets = self.sketches.where("n_shingles > 0").select("fingerprint", "node")
-        roots = sets.groupBy("fingerprint").agg(F.min("node").alias("root"), F.max("node"))
-        repeated = roots.where(F.col("root") < F.col("max(node)"))
-        copies = join_summary(sets, repeated, "fingerprint", "inner").where("node > root")
-        return copies.select("node", "root")
+        roots = sets.groupBy("fingerprint").agg(
+            F.min("node").alias("root"), F.count("*").alias("copies")
+        )
+        copies = join_summary(sets, roots.where("copies > 1"), "fingerprint", "inner")
+        return copies.where("node > root").select("node", "root")
 
     def _lists(self, nodes: DataFrame) -> DataFrame:
         """Inverted lists, in one of which any two linked nodes meet."""
@@ -176,8 +177,8 @@ class _Search:
         texts = KeyFilter(crowd.select("document")).passing(self.texts).join(crowd, "document")
         texts = texts.select("node", "text").dropDuplicates(["node"])
         sets = written(_hashed(texts, self.similarity.words), "shingles")
-        needed = self.similarity.needed_of(F.size("values").cast("long"))
-        lists = written(inverted_lists.rarest_values(sets.withColumn("needed", needed)), "set-lists")
+        sets = sets.withColumn("needed", self.similarity.needed_of(F.size("values").cast("long")))
+        lists = written(inverted_lists.rarest_values(sets), "set-lists")
         return lists.withColumns({"value": F.bitwise_not("value"), "relisted": F.lit(False)})
 
     def _links(self, pairs: DataFrame) -> DataFrame:
@@ -195,7 +196,9 @@ class _Search:
             .where(F.size(shared) >= similarity.needed_in_sketch(F.size(union_sketch)))
             .select(*pairs.columns, F.col("one_set.n_shingles").alias("one_size"))
         )
-        return verified_links(likely, self.sketches, self.texts, similarity.words, similarity.percent)
+        return verified_links(
+            likely, self.sketches, self.texts, similarity.words, similarity.percent
+        )
 
 
 def _roots(links: DataFrame) -> DataFrame:

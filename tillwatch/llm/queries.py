@@ -107,7 +107,7 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words taken from every document for a mix of 150% of the corpus, in two epochs at most."""
+    """The words taken from every document for a mix of 150% of the corpus, none over twice."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "source")
     weights = mixing.cycled_weights(documents, SOURCE_WEIGHT_CYCLE)
     return mixing.plan_mix(documents, weights, MIXTURE).select(

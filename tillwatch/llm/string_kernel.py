@@ -27,7 +27,7 @@ def _triples(length: int) -> np.ndarray:
 
 
 def _by_length(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunks of equally long words: their indices, and their letter codes with a word per column."""
+    """Chunks of equally long words: their indices, and their letter codes, a word per column."""
     spelled = np.array(words, np.str_)
     points = spelled.view(np.int32).reshape(len(spelled), spelled.itemsize // 4)
     lengths = np.count_nonzero(points, axis=1)

@@ -61,7 +61,7 @@ def verified_links(
 
 
 def _requests(pairs: DataFrame) -> DataFrame:
-    """Each ``node`` that a ``tile`` needs: a visitor with its ``partners``, a resident with none."""
+    """Each ``node`` that a ``tile`` needs: a visitor with ``partners``, a resident with none."""
     load = F.greatest("one_size", F.lit(_TILE_SHINGLES // _TILE_RESIDENTS))
     tiles = (
         pairs.select("anchor", "one", "one_size")

@@ -25,7 +25,9 @@ RECORD_SCHEMA = "header binary, payload binary"
 
 _END = b"\r\n\r\n"
 _BATCH_BYTES = 8 << 20
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def field(name: str) -> Column:
@@ -62,11 +64,12 @@ def page_records(
         .withColumn("digest", F.sha2("payload", 256))
         .withColumn("record_id", _record_id(F.lit(date), "page_id", "uri", "digest"))
     )
+    last_page = F.max(F.struct("page_id", "uri", "record_id"))
     originals = (
         captures.where(F.length("payload") >= smallest_revisit)
         .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "uri", "record_id")).alias("original"), F.count("*"))
-        .where(F.col("count(1)") > 1)
+        .agg(last_page.alias("original"), F.count("*").alias("pages"))
+        .where("pages > 1")
         .select("digest", "original")
     )
     revisit = F.col("original.record_id") != F.col("record_id")
