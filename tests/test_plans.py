@@ -70,7 +70,7 @@ def test_all_peer_statistics_share_one_shuffle(spark, tiny, name, windows):
 def test_hot_stores_rank_all_metrics_in_one_narrow_shuffle(spark, odd, hot_groups):
     plan = executed_plan(QUERIES["peer_comparisons"](spark, odd))
     shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan)
-    # One ranks, two bring the ranks to their rows, one serves the other stores, three are summaries.
+    # One ranks, two bring the ranks to the rows, one serves the other stores, three are summaries.
     counts = [sum(f"{key}#" in keys for keys in shuffles) for key in ("_salt", "_row", "_scatter")]
     assert counts == [1, 2, 1] and len(shuffles) == 7
 

@@ -40,7 +40,7 @@ def test_flags_turn_just_past_their_limits(run):
     lines = [
         sale(1, "2024-01-31 19:59:59", item_price=100.0, payment_type="Cash", discount_amount=30.0),
         sale(2, "2024-01-31 20:00", item_price=0.5, payment_type="Cash", discount_amount=0.31),
-        sale(3, "2024-02-01", item_price=100.5, payment_type="cash", refund_flag=None, quantity=NAN),
+        sale(3, "2024-02-01", item_price=101, payment_type="cash", refund_flag=None, quantity=NAN),
         sale(4, None, **NO_RECEIPT),
     ]
     expected = [
@@ -70,7 +70,8 @@ def test_rolling_rates_span_three_worked_months_and_skip_spoiled_ones(run):
 
 
 def test_a_trailing_window_holds_day_29_but_not_day_30(run):
-    lines = [sale(1, "2023-12-31 23:59", **NO_RECEIPT), sale(2, "2024-01-29"), sale(3, "2024-01-30")]
+    refund = sale(1, "2023-12-31 23:59", **NO_RECEIPT)
+    lines = [refund, sale(2, "2024-01-29"), sale(3, "2024-01-30")]
     expected = [
         (1, date(2023, 12, 31), 1, 1, 0, 0, 1, 1),
         (1, date(2024, 1, 29), 2, 0.5, 0, 0, 1, 2),
@@ -219,7 +220,8 @@ def test_a_refund_needs_a_strictly_earlier_sale_of_its_item(run):
 
 
 def test_refunds_must_exceed_the_price_by_more_than_half_a_cent(run):
-    refunds = [(1, 5, 6.0), (1, 4, 4.01), (1, None, NAN), (1, None, 0.0), (2, 4, 10.004), (3, 4, 9.0)]
+    refunds = [(1, 5, 6.0), (1, 4, 4.01), (1, None, NAN), (1, None, 0.0)]
+    refunds += [(2, 4, 10.004), (3, 4, 9.0)]
     lines = [sale(1), sale(2), sale(3, final_price=None)]
     for number, (_, employee, amount) in enumerate(refunds, 10):
         lines += [sale(number, employee_id=employee, refund_flag=1, refund_amount=amount)] * 2

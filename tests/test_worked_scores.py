@@ -101,9 +101,9 @@ def test_terminal_risk_counts_known_staff_and_all_lines(run):
 
 
 def test_case_files_leave_out_a_line_that_was_moved_to_somebody_else(run):
-    cases = run("high_risk_case_files").select("transaction_id", "pattern", "peak_score", "till_note")
+    cases = run("high_risk_case_files")
     expected = [(1, "high_discount_cash", 90, "both"), (1, "refund_no_receipt", 90, "both")]
-    assert_same_rows(cases, expected)
+    assert_same_rows(cases.select("transaction_id", "pattern", "peak_score", "till_note"), expected)
 
 
 def test_moves_cross_the_new_year_but_no_gap(run):

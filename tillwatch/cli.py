@@ -166,7 +166,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None
 def _load(inputs: Inputs, arguments: argparse.Namespace) -> DataFrame:
     """Load what was named or is in the folder, and fail afterwards if any input was refused."""
     spark, named = inputs.spark, dict(arguments.input)
-    sources = {n: source for n, source in inputs.sources.items() if n in named or source.exists(spark)}
+    sources = {n: where for n, where in inputs.sources.items() if n in named or where.exists(spark)}
     report = csv_load.load_csv_inputs(spark, sources, arguments.output)
     if refusals := report.where("NOT loaded").collect():
         raise InputError("; ".join(row.error for row in refusals))

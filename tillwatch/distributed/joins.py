@@ -42,13 +42,13 @@ def measured(table: DataFrame) -> DataFrame:
 class KeyFilter:
     """A Bloom filter of the rows of ``keys``, to thin out a large table before it is shuffled.
 
-    Its size is fixed, so it can always be broadcast. It lets through about one stranger in a hundred
-    at five million keys, and more beyond that, but never turns a key away. Columns are matched by
-    name and must have the same types.
+    Its size is bounded, so it can always be broadcast. It lets through about one stranger in a
+    hundred at five million keys, and more beyond that, but never turns a key away. Columns are
+    matched by name and must have the same types.
     """
 
     def __init__(self, keys: DataFrame) -> None:
-        self._columns = keys.columns
+        self._hash = f"xxhash64({', '.join(keys.columns)})"
         words = keys.groupBy(self._word().alias("_word")).agg(F.bit_or(self._bits()).alias("_bits"))
         self._words = F.broadcast(words)
 
@@ -65,8 +65,8 @@ class KeyFilter:
         return (self._word() == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
 
     def _word(self) -> Column:
-        return F.expr(f"xxhash64({', '.join(self._columns)}) & {_FILTER_WORDS - 1}")
+        return F.expr(f"{self._hash} & {_FILTER_WORDS - 1}")
 
     def _bits(self) -> Column:
-        places = (f"int((xxhash64({', '.join(self._columns)}) >> {at}) & 63)" for at in (32, 40, 48))
+        places = (f"int(({self._hash} >> {at}) & 63)" for at in (32, 40, 48))
         return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

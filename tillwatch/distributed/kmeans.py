@@ -94,9 +94,9 @@ class TablePoints:
     def totals(self, centres: np.ndarray, models: np.ndarray) -> np.ndarray:
         """Per model and cluster: the count, the squared error and the sum of each coordinate."""
         sums = ", ".join(f"sum({name})" for name in ("1D", DISTANCE, *axes(self.dimensions)))
-        found = self._placed(centres, models).groupBy(MODEL, "cluster").agg(F.expr(f"array({sums})"))
+        clusters = self._placed(centres, models).groupBy(MODEL, "cluster")
         totals = np.zeros((*centres.shape[:2], 2 + self.dimensions))
-        for model, cluster, figures in found.collect():
+        for model, cluster, figures in clusters.agg(F.expr(f"array({sums})")).collect():
             totals[model, cluster] = figures
         return totals[models]
 

@@ -49,8 +49,8 @@ def _load(inputs: Inputs, name: str, output: str) -> DataFrame:
     try:
         parsed = written(inputs.read(schemas.spec_named(name)), "parsed-csv")
     except READING_FAILURES as error:
-        refusal = (name, False, f"{name} was refused: {reason_of(error)}")
-        return small_table(inputs.spark, [refusal], "input_name string, loaded boolean, error string")
+        refusal = [(name, False, f"{name} was refused: {reason_of(error)}")]
+        return small_table(inputs.spark, refusal, "input_name string, loaded boolean, error string")
     table = sinks.write_parquet(parsed, inputs.apart(f"{output}/{name}.parquet"))
     figures = {field.name: _control_figures(field) for field in table.schema}
     return aggregate_into_rows(table, "column_name", figures).withColumns(

@@ -84,7 +84,8 @@ def _repaired_rows(
     shares = sums.where(is_own)
     if table.latest_version() is not None:
         stored = table.read_part(KeyFilter(shares.select("employee_id")).passing)
-        shares = shares.unionByName(stored.select(*EMPLOYEE_MONTH, F.inline("shares")).where(~is_own))
+        others = stored.select(*EMPLOYEE_MONTH, F.inline("shares")).where(~is_own)
+        shares = shares.unionByName(others)
     months = (
         shares.repartition("employee_id")
         .groupBy(*EMPLOYEE_MONTH)

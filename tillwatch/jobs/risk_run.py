@@ -142,7 +142,7 @@ def tune_threshold(risk: DataFrame, cases: DataFrame, settings: Settings = Setti
 
 
 def report_errors(risk: DataFrame, cases: DataFrame, threshold: float, output: str) -> ErrorReport:
-    """Write every missed and wrongly flagged row, the misses of every fraud type, and the totals."""
+    """Write every missed and wrongly flagged row, the misses of each fraud type and the totals."""
     judged = evaluation.with_outcome(risk, cases, threshold)
     wrong = judged.where(F.col("outcome").startswith("false"))
     by_type = evaluation.missed_fraud_types(risk, cases, threshold)

@@ -30,15 +30,16 @@ def unmatched_refunds(lines: DataFrame, items: DataFrame) -> DataFrame:
         F.col("item_code").alias("sold_item"),
         F.lit(True).alias("is_known"),
     )
+    shelf = ["store_id", "item_code"]
     first_sales = (
         current_lines(lines)
         .where(is_sale())
         .join(items.select(_ID, "item_code"), _ID)
-        .groupBy("store_id", "item_code")
+        .groupBy(*shelf)
         .agg(F.min(_AT).alias("sold_at"), F.col("item_code").alias("sold_item"))
     )
     named = join_summary(refunds.where(F.isnotnull(_ORIGINAL)), originals, _ORIGINAL)
-    unnamed = join_summary(refunds.where(F.isnull(_ORIGINAL)), first_sales, ["store_id", "item_code"])
+    unnamed = join_summary(refunds.where(F.isnull(_ORIGINAL)), first_sales, shelf)
 
     matches = (F.col("sold_item") == F.col("item_code")) & (F.col("sold_at") < F.col(_AT))
     untraceable = F.isnull("store_id") & F.isnull(_ORIGINAL)

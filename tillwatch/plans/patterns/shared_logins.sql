@@ -8,7 +8,8 @@ WITH steps AS (
     WHERE employee_id IS NOT NULL AND pos_terminal_id IS NOT NULL
       AND transaction_timestamp IS NOT NULL
     WINDOW in_order AS (
-        PARTITION BY employee_id ORDER BY transaction_timestamp, pos_terminal_id, store_id NULLS FIRST
+        PARTITION BY employee_id
+        ORDER BY transaction_timestamp, pos_terminal_id, store_id NULLS FIRST
     )
 ), slots AS (
     SELECT employee_id, year_month, min(rung_at) AS first_at, bool_or(moved) AS shared,

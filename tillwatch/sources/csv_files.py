@@ -39,7 +39,8 @@ def read_csv(
     plain = spark.read.options(**options).csv(location)
     if not plain.columns:
         return plain
-    reader = spark.read.schema(StructType(list(plain.schema)).add(_RAW, "string")).options(**options)
+    schema = StructType(list(plain.schema)).add(_RAW, "string")
+    reader = spark.read.schema(schema).options(**options)
     rows = reader.csv(location, mode="PERMISSIVE", columnNameOfCorruptRecord=_RAW)
 
     fields, raw = [F.col(quoted(name)) for name in plain.columns], F.col(_RAW)

@@ -22,7 +22,7 @@ SUPERSEDED = "_superseded"
 
 # Spark reads both an empty field and a quoted empty one as null, unless null has another spelling.
 # This one is a Unicode noncharacter, so only the unquoted empty field is left to mean null.
-_UNUSED_TEXT = "￾"
+_UNUSED_TEXT = "\ufffe"
 
 
 class OccupiedOutputError(FileExistsError):

@@ -1,7 +1,7 @@
 """A Parquet table that grows by numbered commits, so that a repeated or broken write is harmless.
 
 Every commit is a new folder that counts only once Spark has marked it complete. Nothing is renamed,
-overwritten or deleted, which makes the table safe on object stores. One writer at a time is assumed.
+overwritten or deleted, which makes the table safe on object stores. It has one writer at a time.
 
 A commit costs as much as the rows in it, however large the table is. As commits pile up, runs of
 equally old ones are folded into one, so the folders in use grow only with their logarithm.
@@ -72,7 +72,7 @@ class StoredTable:
         self._in_use: list[_Commit] | None = None
 
     def forget(self) -> None:
-        """Look at the folder anew next time. Otherwise a writer lists it once and then keeps track."""
+        """List the folder anew next time. Otherwise a writer lists it once and keeps track."""
         self._in_use = None
 
     def latest_version(self) -> int | None:

@@ -217,7 +217,7 @@ class VoidResalePairs(StreamJob):
         self.events.commit(_with_day(slotted, self.within_minutes), batch_id)
         place = ["pos_terminal_id", "item_price", "slot"]
         new = self.events.read_commit(batch_id)
-        # A void looks for sales in its slot and the next, a sale for voids in its slot and the last.
+        # Besides its own slot, a void looks for sales in the next and a sale for voids in the last.
         beside = F.col("slot") + F.when(F.col("is_void"), 1).otherwise(-1)
         wanted = new.select(
             *place[:2],

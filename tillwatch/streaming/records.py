@@ -101,6 +101,7 @@ class TillSessions(StreamJob):
 
     def result(self) -> DataFrame:
         by_day, gap = self.sessions.read().drop("day"), minutes(self.gap_minutes)
-        at_midnight = F.to_date(F.col("session_start") - gap) < F.to_date(F.col("session_end") + gap)
+        before, after = F.col("session_start") - gap, F.col("session_end") + gap
+        at_midnight = F.to_date(before) < F.to_date(after)
         overnight = self._joined(by_day.where(at_midnight), _OPERATOR)
         return by_day.where(~at_midnight).unionByName(overnight)
