@@ -84,6 +84,12 @@ def test_layouts_written_by_hand_give_exactly_the_article(spark, model):
         assert row.text.split("\n") == [TITLE, FIRST, SECOND, THIRD], row.page_id
 
 
+def test_a_page_that_is_only_a_few_words_keeps_them(spark, model):
+    pages = ["Hello", "<p>Hello</p>", "<article>Hello</article>"]
+    found = extraction.extract_main_text(cluttered(spark, enumerate(pages), PAGES), model)
+    assert [row.text for row in found.collect()] == ["Hello"] * 3
+
+
 def test_held_out_layouts_are_mostly_exact(spark, model):
     found = extraction.extract_main_text(extraction.composed_pages(spark, 200, seed=1), model)
     assert found.where("text = main_text").count() >= 180

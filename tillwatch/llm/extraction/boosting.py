@@ -46,7 +46,7 @@ class BoostedTrees:
 class Boosting:
     """How trees are grown. Each sees about ``points_per_tree`` points, the badly fitted first."""
 
-    trees: int = 80
+    trees: int = 100
     depth: int = 6
     learning_rate: float = 0.25
     points_per_tree: int = 6000

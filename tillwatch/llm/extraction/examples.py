@@ -62,7 +62,7 @@ def _plain_article(page: str) -> str | None:
     return forest.page_texts(inside)[0] if plain[inside].all() else None
 
 
-def composed_pages(spark: SparkSession, count: int = 900, seed: int = 0) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 1300, seed: int = 0) -> DataFrame:
     """That many pages of filler words in random layouts, the same for the same seed."""
 
     def composed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,9 +85,20 @@ class _Composer:
 
     def page(self) -> tuple[str, str]:
         """The html and its main text."""
+        body = self._sparse_body() if self._chance(0.14) else self._full_body()
+        return f"<html><body>{body}</body></html>", "\n".join(self.main_lines)
+
+    def _sparse_body(self) -> str:
+        """Main text, or none, with few parts around it. Only their names can tell them apart."""
+        self.naming = 1
+        main = self.random.choice([self._stub, self._article, self._loose_article, str])
+        before = self._some(self._menu, self._advert, self._notice, chance=0.3)
+        return before + main() + self._some(self._footer, chance=0.4)
+
+    def _full_body(self) -> str:
         top = self._some(self._notice, self._header, self._menu, self._advert, chance=0.6)
         middle = self._some(self._menu, self._advert, self._notice, chance=0.15)
-        middle += self._article() if self._chance(0.96) else ""
+        middle += self._article() if self._chance(0.94) else self._some(self._stub)
         middle += self._some(self._teasers, self._advert, self._comments, self._form, chance=0.35)
         if self._chance(0.6):
             middle = f"<main>{middle}</main>" if self.semantic else self._part("content", middle)
@@ -98,7 +109,7 @@ class _Composer:
         body = self._wrapped(top + self._wrapped("".join(columns)) + bottom)
         if self._chance(0.08):
             body = self.random.choice([f"<form>{body}</form>", f'<div id="with-side">{body}</div>'])
-        return f"<html><body>{body}</body></html>", "\n".join(self.main_lines)
+        return body
 
     def _chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -124,6 +135,8 @@ class _Composer:
         """An element around one part of the page, named as this site names things."""
         tag = _SEMANTIC_TAGS.get(kind, "div") if self.semantic or kind == "form" else "div"
         name = self.random.choice(markup.HINTS[kind].split()) if self._chance(self.naming) else ""
+        if name and inner.count("<") == 2 and inner.startswith("<p>") and self._chance(0.5):
+            return inner.replace("<p>", f'<p class="{name}">')
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _prose(self, least: int, most: int) -> str:
@@ -147,14 +160,14 @@ class _Composer:
         return self._part("header", name.format(self._words(1, 3)) + rest)
 
     def _footer(self) -> str:
-        return self._part("footer", self._some(self._links) + self._prose(4, 60))
+        return self._part("footer", self._some(self._links) + self._prose(4, 120))
 
     def _notice(self) -> str:
         return self._part("notice", self._prose(8, 60) + self._some(lambda: "<button>xx</button>"))
 
     def _advert(self) -> str:
         link = f"<a>{self._words(2, 12)}</a>"
-        return self._part("advert", self._some(lambda: self._prose(4, 50), lambda: link) or link)
+        return self._part("advert", self._some(lambda: self._prose(2, 100), lambda: link) or link)
 
     def _form(self) -> str:
         controls = f"<label>{self._words(1, 5)}</label><input><button>{self._words(1, 2)}</button>"
@@ -189,6 +202,14 @@ class _Composer:
             words[at] = self.random.choice(["<a>{}</a>", "<b>{}</b>"]).format(words[at])
         return " ".join(words)
 
+    def _stub(self) -> str:
+        """Main text of a single block."""
+        block = self.random.choice(["{}", "<p>{}</p>"]).format(self._main(1, 40))
+        return self._part("content", block) if self._chance(0.7) else block
+
+    def _loose_article(self) -> str:
+        return f"<h1>{self._main(2, 14)}</h1>{self._article_body()}"
+
     def _article(self) -> str:
         title = self._some(lambda: f"<h1>{self._main(2, 14)}</h1>", chance=0.85)
         if self.naming == 1:
@@ -215,6 +236,7 @@ class _Composer:
         extras = (
             lambda: f"<h2>{self._main(1, 9)}</h2>",
             lambda: f"<blockquote><p>{self._main(5, 60)}</p></blockquote>",
+            lambda: f"<p><a>{self._main(1, 12)}</a></p>",
             lambda: f"<pre>{self._main(3, 60)}</pre>",
             lambda: f"<figure><img><figcaption>{self._main(3, 20)}</figcaption></figure>",
             lambda: listed("<ul>{}</ul>", "<li>{}</li>", 30),
