@@ -142,14 +142,12 @@ class Iban(Format):
 class Card(Format):
     """A payment card number. It keeps its first digit and its Luhn remainder.
 
-    It must pass the Luhn check unless it has the usual 16 digits, since a card number with a typing
-    error still gives the card away. Valid numbers stay valid, and mistyped ones stay mistyped.
+    It must begin with 2 to 6 and pass the Luhn check, unless it has the usual 16 digits: a number
+    with a typing error still gives the card away. Valid ones stay valid, and mistyped ones stay so.
     """
 
     kind = "card"
-    pattern = (
-        r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5})(?!\.\d)"
-    )
+    pattern = r"\d{4}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5})(?!\.\d)"
 
     @staticmethod
     def _luhn(digits: Column) -> Column:
@@ -161,7 +159,8 @@ class Card(Format):
         return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
     def valid(self, value: Column) -> Column:
-        return (F.length(_digits_of(value)) == 16) | (self._luhn(_digits_of(value)) == 0)
+        digits = _digits_of(value)
+        return (F.length(digits) == 16) | (value.rlike("^[2-6]") & (self._luhn(digits) == 0))
 
     def symbols(self, value: Column) -> Column:
         return _decimal_symbols(F.regexp_replace(value, r"^\d|\D|\d$", ""))
@@ -173,23 +172,32 @@ class Card(Format):
 
 
 class NorthAmericanPhone(Format):
-    """Ten digits in which area code and exchange begin with 2 to 9, after an optional 1."""
+    """Ten digits in which area code and exchange begin with 2 to 9, after an optional 1.
+
+    After +1 there is no doubt, so any digits will do. A code that is not valid stays invalid.
+    """
 
     kind = "phone"
     pattern = (
-        r"\+1[2-9]\d\d[2-9]\d{6}"
-        r"|(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
+        r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}"
+        r"|(?:1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
     )
 
-    def symbols(self, value: Column) -> Column:
-        def part(start: int, length: int) -> Column:
-            return F.substring(_digits_of(value), start, length).cast("int")
+    @staticmethod
+    def _codes(value: Column) -> list[Column]:
+        """The area code and the exchange."""
+        return [F.substring(_digits_of(value), start, 3).cast("int") for start in (-10, -7)]
 
-        area, exchange, line = part(-10, 3), part(-7, 3), part(-4, 4)
-        return F.array(symbol(area - 200, 800), symbol(line, 10_000), symbol(exchange - 200, 800))
+    def symbols(self, value: Column) -> Column:
+        area, exchange = (
+            F.when(code >= 200, symbol(code - 200, 800)).otherwise(symbol(code, 200))
+            for code in self._codes(value)
+        )
+        return F.array(area, symbol(F.substring(value, -4, 4), 10_000), exchange)
 
     def written(self, value: Column, digits: Column) -> Column:
-        number = F.format_string("%d%d%04d", digits[0] + 200, digits[2] + 200, digits[1])
+        area, exchange = (F.when(code >= 200, 200).otherwise(0) for code in self._codes(value))
+        number = F.format_string("%03d%03d%04d", area + digits[0], exchange + digits[2], digits[1])
         return _ending_in(value, number)
 
 
