@@ -17,3 +17,5 @@ def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     )
     for start, count in zip(starts, counts):
         yield texts.slice(start, count).fill_null("")
+    # Workers outlive their task, and Arrow would otherwise hold on to what the slices needed.
+    pa.default_memory_pool().release_unused()

@@ -39,7 +39,7 @@ _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 # Longer runs of letters are read through windows of this length, each overlapping half the last.
 _LONGEST_WORD = 20
 _SLICE_BYTES = 1 << 20
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -182,15 +182,21 @@ def _distinct_examples(examples: DataFrame) -> DataFrame:
 def _vocabulary(texts: DataFrame) -> DataFrame:
     """Every ``word``, with the numbers of ``toxic`` and ``clean`` texts that have it."""
 
-    @F.arrow_udf("array<string>")
-    def words(batch: pa.Array) -> pa.Array:
-        return pa.array((list(words_of(text.as_py())) for text in batch), pa.list_(pa.string()))
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = iter(batch["toxic"].to_pylist())
+            for part in text_slices(batch["text"], _SLICE_BYTES):
+                clean, toxic = Counter(), Counter()
+                for text in part.to_pylist():
+                    (toxic if next(labels) else clean).update(words_of(text))
+                if words := list(clean.keys() | toxic.keys()):
+                    counts = [[tally[word] for word in words] for tally in (toxic, clean)]
+                    yield pa.record_batch([words, *counts], ["word", "toxic", "clean"])
 
     return (
-        texts.select("toxic", F.explode_outer(words("text")).alias("word"))
+        texts.mapInArrow(counted, "word string, toxic long, clean long")
         .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-        .dropna()
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
 
 
