@@ -28,6 +28,10 @@ AUDIT_DECIMALS = 9
 
 _MLLIB_PARTITION_ROWS = 500_000
 
+# A table this small may be a single input split, although each row is scanned once per start.
+_SINGLE_SPLIT_ROWS = 1_000_000
+_ROWS_WORTH_A_TASK = 4000
+
 MODEL_SCHEMA = (
     "features array<string>, row_count bigint, feature_means array<double>,"
     " feature_deviations array<double>, centres array<array<double>>, sizes array<double>,"
@@ -167,6 +171,10 @@ def fit_models(
     """
     features, first = scalings[0].features, variants[0]
     owner = [MODEL] if MODEL in rows.columns else []
+    size = sum(scaling.row_count for scaling in scalings)
+    if _ROWS_WORTH_A_TASK < size < _SINGLE_SPLIT_ROWS:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(min(cores, 1 + size // _ROWS_WORTH_A_TASK))
     with _cached_points(rows, scalings, hash_of_rows(rows, features), *owner) as points:
         fits = centroids.best_fits(
             kmeans.TablePoints(points, len(features), first.starts),
