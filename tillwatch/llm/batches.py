@@ -7,6 +7,24 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from tillwatch.session import ship_package
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package to the Python workers, and have texts sent to them in small batches.
+
+    Spark's default of 64 MB suits narrow rows. Texts fill it, and every task then holds several
+    such buffers outside the heap, in the JVM and again in Python. The setting stays on the session,
+    since Spark reads it only when a result is computed. A size that the session names is kept.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from tillwatch.distributed.components import connected_components
 from tillwatch.distributed.joins import KeyFilter, join_summary, measured
 from tillwatch.llm import inverted_lists, shingles
+from tillwatch.llm.batches import prepare_workers
 from tillwatch.llm.columns import document_key, pack, unpack
 from tillwatch.llm.verification import verified_links
-from tillwatch.session import ship_package
 from tillwatch.sources.workspace import materialize, written
 
 
@@ -114,7 +114,7 @@ class _Search:
     def __init__(
         self, documents: DataFrame, similarity: Similarity, id_column: str, text_column: str
     ) -> None:
-        ship_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         self.similarity = similarity
         self.texts = documents.select(
             document_key(id_column, text_column).alias("document"), F.col(text_column).alias("text")

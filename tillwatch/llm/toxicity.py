@@ -23,11 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.joins import join_summary
-from tillwatch.llm.batches import text_slices
+from tillwatch.llm.batches import prepare_workers, text_slices
 from tillwatch.llm.columns import pack, unpack
 from tillwatch.llm.shingles import shingle_hashes
 from tillwatch.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
-from tillwatch.session import ship_package
 from tillwatch.sources.workspace import written
 
 RESULTS = ("score", "predicted")
@@ -102,7 +101,7 @@ def score_toxicity(
                 margins += [max(map(known.get, bag), default=machine.bias) for bag in bags]
             yield pa.array(margins, pa.float64())
 
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     score = F.round(1 / (1 + F.exp(-3 * worst_margin(text_column))), 4)
     scored = pack(documents, RESULTS, score=score)
     return unpack(scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")), RESULTS)
@@ -140,7 +139,7 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Kernel
     unlabelled. Near copies count once, and rows with a null are ignored. Without examples of both
     classes the machine finds everything clean.
     """
-    ship_package(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     texts = written(_distinct_examples(examples), "toxicity-examples")
     vocabulary = written(_vocabulary(texts), "toxicity-vocabulary")
     size, in_toxic, in_clean = vocabulary.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
