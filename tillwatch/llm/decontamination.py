@@ -151,19 +151,23 @@ def _tokens(text: Column) -> Column:
 
 
 def _seeds(tokenized: DataFrame, rule: OverlapRule, *carried: str) -> DataFrame:
-    """One row per ``seed`` of the ``tokens``, with the ``place`` where its mask begins."""
-    tokens = F.col("tokens")
+    """One row per ``seed`` of the ``tokens``, with the ``place`` where its mask begins.
 
-    def seed(number: int, mask: str, place: Column) -> Column:
-        kept = [F.get(tokens, place + offset) for offset, bit in enumerate(mask) if bit == "1"]
-        return F.when(place + len(mask) <= F.size(tokens), F.xxhash64(F.lit(number), *kept))
+    Shifted copies of the tokens are zipped into stretches. Unlike a lambda over the places, that
+    stays inside generated code. A stretch that runs past the end of the text is padded with nulls.
+    """
+    offsets = range(max(map(len, rule.masks)))
+    shifted = (F.slice("tokens", at + 1, F.size("tokens")).alias(f"token_{at}") for at in offsets)
+    stretches = F.posexplode(F.arrays_zip(*shifted)).alias("place", "stretch")
 
-    def seeds_at(_: Column, place: Column) -> Column:
-        return F.array(*(seed(number, mask, place) for number, mask in enumerate(rule.masks)))
+    def seed(number: int, mask: str) -> Column:
+        kept = [F.col(f"stretch.token_{at}") for at, bit in enumerate(mask) if bit == "1"]
+        return F.when(kept[-1].isNotNull(), F.xxhash64(F.lit(number), *kept))
 
+    seeds = F.array(*itertools.starmap(seed, enumerate(rule.masks)))
     return (
-        tokenized.select(*carried, F.posexplode(F.transform(tokens, seeds_at)).alias("place", "s"))
-        .select(*carried, "place", F.explode("s").alias("seed"))
+        tokenized.select(*carried, stretches)
+        .select(*carried, "place", F.explode(seeds).alias("seed"))
         .where(F.col("seed").isNotNull())
     )
 
