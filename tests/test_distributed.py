@@ -63,6 +63,21 @@ def test_a_join_to_a_summary_splits_the_hot_key(skewed):
     assert "skew=true" in executed_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_large_lookup_is_salted_without_adaptive_execution(spark, skewed, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    # The hot key has two entries, null has some that match nothing, and many keys have none.
+    lookup = spark.range(802).selectExpr("nullif(id % 800, 0) AS key", "id AS entry")
+    digest = F.count("*"), F.bit_xor(F.xxhash64("id", "key", "entry"))
+    with spark_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plain = skewed.join(lookup, "key", how)
+        salted = joins.join_lookup(skewed, lookup, "key", ["id"], how)
+        assert salted.columns == plain.columns
+        assert salted.agg(*digest).first() == plain.agg(*digest).first()
+        assert largest_task_share(salted, "entry") < 0.2 < largest_task_share(plain, "entry")
+        assert joins.join_lookup(skewed.limit(0), lookup, "key", ["id"], how).isEmpty()
+
+
 def test_a_key_filter_keeps_every_key_and_few_strangers(spark):
     rows = spark.range(200_000).selectExpr("id", "nullif(id % 7, 0) AS part")
     key_filter = joins.KeyFilter(rows.where("id % 4 = 0"))

@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from tests.support import count_jobs, executed_plan, spark_conf
+from tests.support import assert_same_rows, count_jobs, executed_plan, spark_conf
 from tillwatch import InputError, Inputs
+from tillwatch.distributed import joins
 from tillwatch.operators.features import employee_features
 from tillwatch.operators.outliers import trimmed_baselines
 from tillwatch.plans.catalogue import all_queries, has_sql
@@ -75,6 +76,15 @@ def test_hot_stores_rank_all_metrics_in_one_narrow_shuffle(spark, odd, hot_group
     assert counts == [1, 2, 1] and len(shuffles) == 7
 
 
+@pytest.mark.parametrize(
+    "name", ["export_csv_ingest", "role_region_percentiles", "risk_propagation", "fraud_type_model"]
+)
+def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, tiny, monkeypatch, name):
+    broadcast = QUERIES[name](spark, tiny).toArrow()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(QUERIES[name](spark, tiny).toArrow(), broadcast)
+
+
 def test_trimming_hot_stores_stops_when_nothing_falls_out(spark, hot_groups):
     rows = spark.range(40).selectExpr("1L AS store_id", "if(id = 0, 1D, 0D) AS refund_rate")
 

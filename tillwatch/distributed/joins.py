@@ -39,6 +39,36 @@ def measured(table: DataFrame) -> DataFrame:
     return broadcast_if_small(table, table.count())
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A left or inner join to a narrow table that never gives one task all rows of a hot key.
+
+    The lookup is counted, so it should be cheap to read twice. A small one is broadcast. Otherwise
+    a key with more rows than an average shuffle partition is salted by the ``spread_by`` columns,
+    and its lookup rows are copied to each salt. There are fewer such keys than partitions, so their
+    list is broadcast. Null keys match nothing, and are spread too. No adaptive execution is needed.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError(f"a lookup is a left or an inner join, not {how!r}")
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = materialize(rows.groupBy(F.col(key).alias("_hot")).count())
+    share = max((sizes.agg(F.sum("count")).first()[0] or 0) / partitions, 1)
+    hot = sizes.select("_hot", F.ceil(F.col("count") / share).alias("_salts")).where("_salts > 1")
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot")), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 class KeyFilter:
     """A Bloom filter of the rows of ``keys``, to thin out a large table before it is shuffled.
 

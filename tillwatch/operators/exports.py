@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.distributed.joins import join_summary
+from tillwatch.distributed.joins import join_lookup, join_summary
 from tillwatch.distributed.ordering import top_per_group
 from tillwatch.functions.csv_fields import parse_field, split_fields, unless_missing, unquoted
 from tillwatch.functions.reshape import computed_once
@@ -45,7 +45,8 @@ def parse_exports(export_lines: DataFrame) -> DataFrame:
     column, ``shape`` for broken quoting or the wrong number of fields, and ``value`` for a missing
     id or a field that is no value of its type. Such lines keep their ``line_text`` instead.
     """
-    lines = export_lines.where(_is_data()).join(_layouts(export_lines), "file_name", "left")
+    layouts = _layouts(export_lines)
+    lines = join_lookup(export_lines.where(_is_data()), layouts, "file_name", ["line_no"])
     lines = computed_once(lines, {"fields": split_fields(F.col("line_text"))})
     for kind, names in _COLUMNS_OF.items():
         lines = _with_values(lines, kind, names)

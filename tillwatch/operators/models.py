@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.distributed.joins import join_summary
+from tillwatch.distributed.joins import join_lookup
 from tillwatch.distributed.logistic import LogisticFit, fit_logistic, with_probability
 from tillwatch.functions.numeric import at_least, at_most, or_zero
 from tillwatch.functions.text import folded
@@ -118,7 +118,7 @@ def fraud_types(features: DataFrame, labels: DataFrame, folds: int = FOLDS) -> D
 
     cost = F.round(sum(map(misfit, _METRICS)) - 2 * F.log("cases"), 9)
     return (
-        join_summary(offenders, kinds, "fold")
+        join_lookup(offenders, materialize(kinds), "fold", ["employee_id"])
         .groupBy("employee_id", "fold", "known_type")
         .agg(F.min(F.struct(cost, "candidate"))["candidate"].alias("predicted_type"))
     )

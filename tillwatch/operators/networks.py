@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.components import connected_components
-from tillwatch.distributed.joins import join_summary
+from tillwatch.distributed.joins import join_lookup, join_summary
 from tillwatch.functions.signals import is_suspicious
 from tillwatch.operators.labels import offenders
 from tillwatch.settings import FeatureRules
@@ -72,7 +72,7 @@ def propagate_risk(
             exposed_links.groupBy("pos_terminal_id").agg(mean_exposure.alias("exposure"))
         )
         employees = (
-            links.join(terminals, "pos_terminal_id")
+            join_lookup(links, terminals, "pos_terminal_id", ["employee_id"], "inner")
             .groupBy("employee_id")
             .agg(blended.alias("exposure"))
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.distributed import moments
 from tillwatch.distributed.groups import with_group_statistics
-from tillwatch.distributed.joins import join_summary
+from tillwatch.distributed.joins import join_lookup, join_summary
 from tillwatch.distributed.quantiles import few_partials, sketch_cuts
 from tillwatch.functions.calendar import is_calendar_month
 from tillwatch.functions.numeric import all_known, double_array, or_zero, slice_number, zscore
@@ -84,7 +84,8 @@ def role_region_percentiles(
     roles = employees.select("employee_id", folded("job_role").alias("peer_role"))
     regions = stores.select("store_id", folded("store_region").alias("peer_region"))
     described = [*EMPLOYEE_MONTH, "peer_role", "peer_region"]
-    rows = features.join(roles, "employee_id", "left").join(regions, "store_id", "left")
+    rows = join_lookup(features, regions, "store_id", EMPLOYEE_MONTH)
+    rows = rows.join(roles, "employee_id", "left")
     percentiles = {f"{name}_percentile": name for name in metrics}
     keys = ["peer_role", "peer_region", "year_month"]
     rows = materialize(rows.select(*described, *metrics))
