@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.distributed.joins import join_summary
+from tillwatch.distributed.joins import join_lookup, join_summary
 from tillwatch.llm import (
     decontamination,
     extraction,
@@ -20,16 +20,24 @@ from tillwatch.llm import (
     sharding,
     token_counts,
     toxicity,
+    url_filter,
     warc,
 )
 from tillwatch.llm.archive import Archive
 from tillwatch.llm.string_kernel import KernelMachine
+from tillwatch.llm.url_filter import ALLOW, BLOCK, SiteRule
 from tillwatch.sources.workspace import materialize, new_folder, written
 
 RING = sharding.Ring(shards=8)
 MIXTURE = mixing.Mixture(budget=1.5, max_epochs=2)
 SOURCE_WEIGHT_CYCLE = (5, 2, 1)
 TOKENIZER = "byte_bpe_50k.tiktoken"
+SITE_RULES = (
+    SiteRule(BLOCK, "net", "/"),
+    SiteRule(ALLOW, "example.net", "/en/"),
+    SiteRule(BLOCK, "example.com", "/de/"),
+    SiteRule(ALLOW, "org", "/fr/"),
+)
 
 # The session setting that holds the key for pseudonyms. The example key protects nothing.
 PSEUDONYM_KEY_SETTING = "spark.tillwatch.pseudonymSecret"
@@ -178,3 +186,21 @@ def token_length_histogram(
     """
     tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
     return token_counts.length_histogram(read_table(spark, folder, "documents"), tokenizer)
+
+
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Addresses of labelled documents, ``unwanted`` if the document is toxic or of low quality.
+
+    A page shows the document whose id is the first number that begins a segment of its path.
+    """
+    number = F.regexp_extract(url_filter.path_of(F.col("url")), "/([0-9]++)", 1)
+    shown = pages.select("url", number.try_cast("long").alias("doc_id")).distinct()
+    unwanted = ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("unwanted")
+    return join_lookup(shown, labels.select("doc_id", unwanted), "doc_id", ["url"], "inner")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, by the site rules or else by rules mined from the labels."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    mined = url_filter.mine_url_rules(labelled_urls(pages, read_table(spark, folder, "labels")))
+    return url_filter.judge_urls(pages, mined, SITE_RULES).drop("url")
