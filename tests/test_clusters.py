@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests import brute
 from tests.support import assert_same_rows, frame, spark_conf
 from tillwatch import Inputs
+from tillwatch.distributed import kmeans
 from tillwatch.distributed.groups import MAX_GROUP_ROWS_SETTING
+from tillwatch.functions import centroids
 from tillwatch.jobs import model_store
 from tillwatch.operators import clustering
 from tillwatch.plans.clusters import queries
@@ -80,6 +82,51 @@ def test_a_fit_that_runs_out_of_iterations_says_so(spark, caplog):
     assert "may not have settled" in caplog.text
 
 
+class WatchedPoints(centroids.ArrayPoints):
+    """Notes the share of the points that each scan has to read."""
+
+    def __init__(self, points, scans, weights=1.0):
+        hashes = np.random.default_rng(0).integers(centroids.HASH_RANGE, size=len(points))
+        super().__init__(points, hashes, weights)
+        self.scans = scans
+
+    def nearest(self, centres):
+        self.scans.append(np.mean(self.weights))
+        return super().nearest(centres)
+
+    def split(self, centres, models, margins):
+        safe, unsure, border = super().split(centres, models, margins)
+        return safe, unsure, WatchedPoints(self.points, self.scans, border.weights)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_ten_starts_take_few_scans_and_bounds_change_nothing(medium, monkeypatch, seed):
+    points, scans = brute.standardized(brute.rates(brute.archive_frame(medium))), []
+    (fit,) = centroids.best_fits(WatchedPoints(points, scans), [(5, seed)], 10, 2.5e-5, 300)
+    assert scans.count(1) <= 8 and min(scans) <= 0.5
+    assert fit.errors.sum() <= 1.01 * brute.best_error_of_ten(points, 5)
+    monkeypatch.setattr(centroids, "BoundedScans", lambda unbounded: unbounded)
+    (plain,) = centroids.best_fits(WatchedPoints(points, []), [(5, seed)], 10, 2.5e-5, 300)
+    assert list(fit.sizes) == list(plain.sizes)
+    np.testing.assert_allclose([*fit.centres, fit.errors], [*plain.centres, plain.errors])
+
+
+def test_a_handful_of_far_rows_gets_its_own_cluster(spark):
+    ordinary = np.random.default_rng(0).normal(0.02, 0.002, 20_000)
+    rows = clustered(months_at(spark, [0.9, 0.9, 0.9, *ordinary])).where("cluster_risk > 0.5")
+    assert sorted(row.employee_id for row in rows.collect()) == [0, 1, 2]
+
+
+def test_only_rows_near_a_border_are_scanned_again(spark):
+    line = spark.range(101).selectExpr("id / 100 AS _x0")
+    points, only = kmeans.TablePoints(line, 1), np.array([0])
+    safe, unsure, border = points.split(np.array([[[0.25], [0.75]]]), only, np.array([0.05]))
+    assert sorted(row["_x0"] for row in border.points.collect()) == [0.48, 0.49, 0.5, 0.51, 0.52]
+    assert (list(safe[0, :, 0]), list(unsure[0, :, 0])) == ([48, 48], [3, 2])
+    points.release()
+    assert not border.points.storageLevel.useMemory
+
+
 def test_infinite_rates_are_refused(spark):
     with pytest.raises(ValueError, match="infinite"):
         clustered(months_at(spark, [0.1, float("inf")]))

@@ -8,19 +8,32 @@ how the rows are partitioned.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.centroids import DISTANCE_FLOOR, HASH_RANGE, LUCK_MODULUS, TIE_RATIO, Fit
+from tillwatch.functions.centroids import (
+    CELL_AXES,
+    CELL_MARGIN,
+    DISTANCE_FLOOR,
+    HASH_RANGE,
+    LUCK_MODULUS,
+    TIE_RATIO,
+    Fit,
+)
 from tillwatch.functions.reshape import with_parameters
 
 MODEL = "_model"
 DISTANCE = "_squared_distance"
 ROW_HASH = "_row_hash"
+_SECOND_DISTANCE = "_second_squared_distance"
+
+# Spark generates no code for rows of over 100 fields. More centres than fit are compared in turns.
+_MAX_CENTRE_FIELDS = 80
 
 
 def axes(dimensions: int) -> list[str]:
@@ -45,85 +58,149 @@ def assign(
 
     The lowest number wins among distances that differ only by noise, or agree to ``decimals``.
     """
+    return _with_nearest_two(points, centres, decimals).drop(_SECOND_DISTANCE)
+
+
+def _with_nearest_two(
+    points: DataFrame, centres: Sequence[np.ndarray], decimals: int | None
+) -> DataFrame:
     count, dimensions = max(map(len, centres)), centres[0].shape[1]
     padded = np.full((len(centres), count, dimensions), np.inf)
     for model, own in enumerate(centres):
         padded[model, : len(own)] = np.where(np.isnan(own), np.inf, own)
 
-    point = axes(dimensions)
-    centre_of = {f"_to{i}": [f"_centre{i}{axis}" for axis in point] for i in range(count)}
-    coordinates = [name for centre in centre_of.values() for name in centre]
+    at_once = max(1, _MAX_CENTRE_FIELDS // (dimensions + 1))
+    for numbers in np.array_split(np.arange(count), math.ceil(count / at_once)):
+        points = _compared_with(points, padded[:, numbers], numbers[0], decimals)
+    return points
+
+
+def _compared_with(
+    points: DataFrame, centres: np.ndarray, first: int, decimals: int | None
+) -> DataFrame:
+    """The nearest two of some centres numbered from ``first``, and of those before them."""
+    point, numbers = axes(centres.shape[2]), range(first, first + centres.shape[1])
+    coordinates = [f"_centre{number}{axis}" for number in numbers for axis in point]
     rounded = "{}" if decimals is None else f"rint(({{}}) * 1e{decimals}) / 1e{decimals}"
-    distances = (
-        f"{rounded.format(squared_distance_sql(point, centre))} AS {name}"
-        for name, centre in centre_of.items()
-    )
+    gaps = {
+        f"_to{n}": rounded.format(squared_distance_sql(point, [f"_centre{n}{x}" for x in point]))
+        for n in numbers
+    }
+    labels, spent = dict(zip(gaps, numbers, strict=True)), list(gaps)
+    if first:
+        earlier = {DISTANCE: "_to_earlier", "cluster": "_earlier", _SECOND_DISTANCE: "_to_second"}
+        points = points.withColumnsRenamed(earlier)
+        labels, spent = {"_to_earlier": "_earlier", **labels}, [*spent, *earlier.values()]
+
     tied = f"{DISTANCE} * {TIE_RATIO}D" if decimals is None else DISTANCE
-    first_match = " ".join(f"WHEN {name} <= {tied} THEN {i}" for i, name in enumerate(centre_of))
+    first_match = " ".join(f"WHEN {gap} <= {tied} THEN {label}" for gap, label in labels.items())
+    others = [f"if(cluster = {label}, NULL, {gap})" for gap, label in labels.items()]
+    others.append("_to_second" if first else "double('inf')")
     return (
-        with_parameters(points, MODEL, coordinates, padded.reshape(len(centres), -1))
-        .selectExpr("*", *distances)
-        .selectExpr("*", f"least({', '.join(centre_of)}, double('inf')) AS {DISTANCE}")
+        with_parameters(points, MODEL, coordinates, centres.reshape(len(centres), -1))
+        .selectExpr(_all_but(coordinates), *(f"{gap} AS {name}" for name, gap in gaps.items()))
+        .selectExpr("*", f"least({', '.join(labels)}, double('inf')) AS {DISTANCE}")
         .selectExpr("*", f"CASE {first_match} END AS cluster")
-        .drop(*coordinates, *centre_of)
+        .selectExpr(_all_but(spent), f"least({', '.join(others)}) AS {_SECOND_DISTANCE}")
     )
 
 
-def rows_of_models(points: DataFrame, models: Sequence[int], starts: int = 1) -> DataFrame:
-    """The rows that each of the models sees, marked with its index.
+def _all_but(columns: Sequence[str]) -> str:
+    return f"* EXCEPT ({', '.join(columns)})"
 
-    Rows that already have an index belong to that many ``starts``, numbered one after another.
-    """
+
+def rows_of_models(points: DataFrame, models: Sequence[int]) -> DataFrame:
+    """The rows that each of the models sees, marked with its index."""
     chosen = f"array({', '.join(map(str, models))})"
-    if MODEL not in points.columns:
-        return points.selectExpr("*", f"explode({chosen}) AS {MODEL}")
-    own = ", ".join(f"{MODEL} * {starts} + {start}" for start in range(starts))
-    numbered = points.withColumn(MODEL, F.expr(f"explode(array({own}))"))
-    return numbered.where(f"array_contains({chosen}, {MODEL})")
+    if MODEL in points.columns:
+        return points.where(f"array_contains({chosen}, {MODEL})")
+    return points.selectExpr("*", f"explode({chosen}) AS {MODEL}")
 
 
-@dataclass(frozen=True)
+@dataclass
 class TablePoints:
     """Points in a DataFrame, as the k-means recipe scans them. Draws need a :data:`ROW_HASH`."""
 
     points: DataFrame
     dimensions: int
-    starts: int = 1
     decimals: int | None = None
+    _border: DataFrame | None = field(default=None, init=False)
 
     def totals(self, centres: np.ndarray, models: np.ndarray) -> np.ndarray:
         """Per model and cluster: the count, the squared error and the sum of each coordinate."""
-        sums = ", ".join(f"sum({name})" for name in ("1D", DISTANCE, *axes(self.dimensions)))
-        clusters = self._placed(centres, models).groupBy(MODEL, "cluster")
-        totals = np.zeros((*centres.shape[:2], 2 + self.dimensions))
-        for model, cluster, figures in clusters.agg(F.expr(f"array({sums})")).collect():
-            totals[model, cluster] = figures
-        return totals[models]
+        return self._summed(self._placed(centres, models), "cluster", centres.shape[:2])[models]
 
-    def draw(self, centres: np.ndarray, models: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-        """Per model, a point drawn with odds by its squared distance; NaN if all are centres.
+    def draw(
+        self, centres: np.ndarray, models: np.ndarray, multipliers: np.ndarray, lanes: np.ndarray
+    ) -> np.ndarray:
+        """Per model and lane, a point drawn with odds by its squared distance, or else NaN.
 
-        Every row waits an exponential time at that rate, and the first to finish wins.
+        Every row waits an exponential time at that rate, and the first of its lane to finish wins.
         """
         mixed = f"{ROW_HASH} % {LUCK_MODULUS} * bigint(_multiplier) % {LUCK_MODULUS}"
         luck = f"({mixed} + {ROW_HASH} / {HASH_RANGE}) / {LUCK_MODULUS}"
         rate = f"if({DISTANCE} = double('inf'), 1D, {DISTANCE})"
         wait = f"if({DISTANCE} > {DISTANCE_FLOOR}D, -log1p(-{luck}) / {rate}, NULL) AS _wait"
         winner = ", ".join(f"min_by({axis}, _wait)" for axis in axes(self.dimensions))
-        placed = self._placed(centres, models)
+        parameters = np.column_stack([multipliers, lanes])
         found = (
-            with_parameters(placed, MODEL, ["_multiplier"], multipliers[:, None])
-            .selectExpr("*", wait)
-            .groupBy(MODEL)
+            with_parameters(self._placed(centres, models), MODEL, ["_multiplier", "_n"], parameters)
+            .selectExpr("*", wait, f"{mixed} % bigint(_n) AS _lane")
+            .groupBy(MODEL, "_lane")
             .agg(F.expr(f"array({winner})"))
         )
-        drawn = np.full((len(centres), self.dimensions), np.nan)
-        for model, point in found.collect():
-            drawn[model] = point
+        drawn = np.full((len(centres), lanes.max(), self.dimensions), np.nan)
+        for model, lane, point in found.collect():
+            drawn[model, lane] = point
         return drawn[models]
 
+    def cells(self, centres: np.ndarray) -> list[np.ndarray]:
+        """Per model, the totals of the cells that have points, ordered by centre and side."""
+        (model_count, count, _), sides = centres.shape, axes(min(self.dimensions, CELL_AXES))
+        placed = with_parameters(
+            self._placed(centres, np.arange(model_count)),
+            f"{MODEL} * {count} + cluster",
+            [f"_own{axis}" for axis in sides],
+            np.vstack(centres)[:, : len(sides)] + CELL_MARGIN,
+        )
+        cell = "cluster"
+        for axis in sides:
+            cell = f"2 * ({cell}) + int({axis} > _own{axis})"
+        totals = self._summed(placed, cell, (model_count, count << len(sides)))
+        return [cells[cells[:, 0] > 0] for cells in totals]
+
+    def split(
+        self, centres: np.ndarray, models: np.ndarray, margins: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, TablePoints]:
+        """The totals of the safe points and of the others, and those others for further scans.
+
+        The first of those scans caches them, until the next split or :meth:`release`.
+        """
+        placed = with_parameters(self._placed(centres, models), MODEL, ["_lead"], margins[:, None])
+        is_safe = f"sqrt({_SECOND_DISTANCE}) > sqrt({DISTANCE}) + _lead"
+        # The generator keeps Spark from copying all the distances into the filter.
+        marked = placed.selectExpr("*", f"explode(array({is_safe})) AS _is_safe")
+        shape = (len(centres), 2 * centres.shape[1])
+        totals = self._summed(marked, "2 * cluster + int(_is_safe)", shape)[models]
+        self.release()
+        self._border = marked.where("NOT _is_safe").select(MODEL, *axes(self.dimensions)).persist()
+        return totals[:, 1::2], totals[:, ::2], TablePoints(self._border, self.dimensions)
+
+    def release(self) -> None:
+        """Give up what :meth:`split` has cached."""
+        if self._border is not None:
+            self._border.unpersist()
+
     def _placed(self, centres: np.ndarray, models: np.ndarray) -> DataFrame:
-        return assign(rows_of_models(self.points, models, self.starts), centres, self.decimals)
+        return _with_nearest_two(rows_of_models(self.points, models), centres, self.decimals)
+
+    def _summed(self, placed: DataFrame, group: str, shape: tuple[int, int]) -> np.ndarray:
+        sums = ", ".join(f"sum({name})" for name in ("1D", DISTANCE, *axes(self.dimensions)))
+        groups = placed.groupBy(MODEL, F.expr(group)).agg(F.expr(f"array({sums})"))
+        totals = np.zeros((*shape, 2 + self.dimensions))
+        for model, number, figures in groups.collect():
+            totals[model, number] = figures
+        return totals
 
 
 def iterate(points: DataFrame, centres: np.ndarray, decimals: int | None = None) -> Fit:

@@ -1,7 +1,15 @@
 """The k-means recipe: how starts are seeded, moved, ranked and stopped.
 
 It sees the rows only through :class:`Points`, so a table spread over a cluster and one store's rows
-inside a task get the same fit. Every step covers all the rows.
+inside a task get the same fit. Every step covers all the rows:
+
+1. Two scans draw several times as many candidates as there are clusters, with odds by squared
+   distance (k-means||; Bahmani et al., 2012).
+2. One scan sums up the rows in small cells around the candidates.
+3. All starts are seeded, settled and ranked on those cells, without any scan. Every row is in a
+   cell, so they are ranked by the exact error of their groupings of the whole table.
+4. The best start is settled on the rows. Once its centres move little, the triangle inequality
+   shows that most rows cannot change cluster, and only the others are scanned (Hamerly, 2010).
 
 This module travels to Spark's Python workers by value, so it imports nothing from the package.
 """
@@ -27,8 +35,17 @@ HASH_RANGE = 2**62
 TIE_RATIO = 1 + 1e-9
 DISTANCE_FLOOR = 1e-20
 
-# Starts are ranked once they have settled this far. Only the best one is taken further.
-_RANKING_TOLERANCE = 4e-3
+# Candidates are drawn in this many scans, with this many per cluster in each.
+_CANDIDATE_SCANS = 2
+_OVERSAMPLING = 2
+
+# A candidate's rows fall into cells by whether they exceed it, on each of the first few axes.
+CELL_AXES = 6
+CELL_MARGIN = 1e-9
+
+# Bounds allow for this many further moves like the last, and must spare this share of the rows.
+_MOVES_FORESEEN = 3
+_LEAST_SPARED = 0.5
 
 # A centre that keeps its direction goes this far past its mean. Below 2, the error still falls.
 _OVERSHOOT = 1.9
@@ -61,15 +78,34 @@ class Fit:
 
 
 class Points(Protocol):
-    """Two scans of all points, for several ``models`` at once. ``centres`` has those of all."""
+    """Scans of all points, for several ``models`` at once. ``centres`` has those of all.
+
+    The totals of some points are their count, their squared error and each coordinate's sum.
+    """
 
     dimensions: int
 
     def totals(self, centres: np.ndarray, models: np.ndarray) -> np.ndarray:
-        """Per model and cluster: the count, the squared error and the sum of each coordinate."""
+        """The totals per model and cluster."""
 
-    def draw(self, centres: np.ndarray, models: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-        """Per model, a point drawn with odds by its squared distance; NaN if all are centres."""
+    def draw(
+        self, centres: np.ndarray, models: np.ndarray, multipliers: np.ndarray, lanes: np.ndarray
+    ) -> np.ndarray:
+        """Per model and lane, a point drawn with odds by its squared distance, or else NaN.
+
+        The points are dealt at random into as many lanes as the model has.
+        """
+
+    def cells(self, centres: np.ndarray) -> list[np.ndarray]:
+        """Per model, the totals of the cells that have points, ordered by centre and side."""
+
+    def split(
+        self, centres: np.ndarray, models: np.ndarray, margins: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, Points]:
+        """The totals of the safe points and of the others, and those others for further scans.
+
+        A point is safe if its second-nearest centre is over the margin farther than its nearest.
+        """
 
 
 def best_fits(
@@ -79,23 +115,115 @@ def best_fits(
     tolerance: float,
     max_iterations: int,
 ) -> list[Fit]:
-    """For each count of clusters and seed, the start with the least error on all points, settled.
+    """For each count of clusters and seed, the best of some starts, settled on all points.
+
+    The points must be centred. The variants share their scans, and do not affect each other.
+    """
+    counts = np.array([count for count, _ in variants])
+    streams = [np.random.default_rng(seed) for _, seed in variants]
+    fitting = _Fitting(BoundedScans(points), counts, streams)
+    for model, cells in enumerate(points.cells(_candidates(points, counts, streams))):
+        own_streams = streams[model].spawn(starts)
+        start = _best_start(cells, counts[model], own_streams, tolerance, max_iterations)
+        fitting.centres[model, : counts[model]] = start
+    if not fitting.settle(tolerance, max_iterations):
+        logging.getLogger(__name__).warning(
+            "k-means was stopped after %d iterations and may not have settled", max_iterations
+        )
+    return [fitting.fit_of(model) for model in range(len(counts))]
+
+
+def _multipliers(streams: Sequence[np.random.Generator], models: np.ndarray) -> np.ndarray:
+    multipliers = np.zeros(len(streams), np.int64)
+    multipliers[models] = [streams[model].integers(1, LUCK_MODULUS) for model in models]
+    return multipliers
 
-    Starts are seeded by k-means++ (Arthur and Vassilvitskii, 2007), and all share the same scans.
+
+def _candidates(
+    points: Points, counts: np.ndarray, streams: Sequence[np.random.Generator]
+) -> np.ndarray:
+    """Per model: the mean of all points, and points drawn for being far from earlier candidates."""
+    models = np.arange(len(counts))
+    found = np.zeros((len(counts), 1, points.dimensions))
+    for _ in range(_CANDIDATE_SCANS):
+        drawn = points.draw(found, models, _multipliers(streams, models), _OVERSAMPLING * counts)
+        found = np.concatenate([found, drawn], axis=1)
+    return found
+
+
+def _best_start(
+    cells: np.ndarray,
+    count: int,
+    streams: Sequence[np.random.Generator],
+    tolerance: float,
+    max_iterations: int,
+) -> np.ndarray:
+    """The centres of the best grouping of whole cells, from one k-means++ seeding per stream."""
+    sizes = cells[:, 0]
+    hashes = np.random.default_rng(0).integers(HASH_RANGE, size=len(cells))
+    means = ArrayPoints(cells[:, 2:] / sizes[:, None], hashes, sizes)
+    fitting = _Fitting(means, np.full(len(streams), count), streams)
+    for _ in range(count):
+        fitting.add_centres(np.arange(len(streams)))
+    fitting.settle(tolerance, max_iterations)
+    errors = fitting.totals[..., 1].sum(axis=1)
+    return fitting.centres[(errors <= errors.min() * TIE_RATIO + DISTANCE_FLOOR).argmax()]
+
+
+class BoundedScans:
+    """Gives the totals of all points, but leaves out of its scans those that cannot have switched.
+
+    A point's lead over its second-nearest centre shrinks by no more than two centres have moved.
+    So the points with a wide lead are summed up once, and need no distances until that is used up.
     """
-    counts = np.repeat([count for count, _ in variants], starts)
-    streams = [np.random.default_rng([seed, n]) for _, seed in variants for n in range(starts)]
-    fitting = _Fitting(points, counts, streams, max_iterations)
-    for cluster in range(counts.max()):
-        fitting.add_centres(np.flatnonzero(counts > cluster))
-    chosen = np.arange(len(counts))
-    if starts > 1:
-        fitting.settle(chosen, max(tolerance, _RANKING_TOLERANCE))
-        errors = fitting.totals[..., 1].sum(axis=1).reshape(-1, starts)
-        is_best = errors <= errors.min(axis=1, keepdims=True) * TIE_RATIO + DISTANCE_FLOOR
-        chosen = chosen[::starts] + is_best.argmax(axis=1)
-    fitting.settle(chosen, tolerance)
-    return [fitting.fit_of(model) for model in chosen]
+
+    def __init__(self, points: Points) -> None:
+        self.points, self.dimensions, self.draw = points, points.dimensions, points.draw
+        self._last: np.ndarray | None = None
+        self._bounds: _Bounds | None = None
+
+    def totals(self, centres: np.ndarray, models: np.ndarray) -> np.ndarray:
+        """As :meth:`Points.totals`. A model that is left out once must not come back."""
+        last, self._last = self._last, centres.copy()
+        if last is None:
+            return self.points.totals(centres, models)
+        if self._bounds and self._bounds.hold_for(centres, models):
+            return self._bounds.totals(centres, models)
+        margins = _MOVES_FORESEEN * _drift(last, centres)
+        safe, unsure, border = self.points.split(centres, models, margins)
+        all_safe = np.zeros((len(centres), *safe.shape[1:]))
+        all_safe[models] = safe
+        pays = safe[..., 0].sum() >= _LEAST_SPARED * (safe + unsure)[..., 0].sum()
+        self._bounds = _Bounds(self._last, margins, all_safe, border) if pays else None
+        return safe + unsure
+
+
+@dataclass(frozen=True)
+class _Bounds:
+    """The totals of the points that were ``safe`` at the ``anchors``, and all other points."""
+
+    anchors: np.ndarray
+    margins: np.ndarray
+    safe: np.ndarray
+    border: Points
+
+    def hold_for(self, centres: np.ndarray, models: np.ndarray) -> bool:
+        return bool((_drift(self.anchors, centres) < self.margins)[models].all())
+
+    def totals(self, centres: np.ndarray, models: np.ndarray) -> np.ndarray:
+        safe = self.safe[models]
+        old, new = np.nan_to_num(self.anchors[models]), np.nan_to_num(centres[models])
+        sizes, sums = safe[..., :1], safe[..., 2:]
+        safe[..., 1] += ((new - old) * (sizes * (new + old) - 2 * sums)).sum(axis=2)
+        safe[..., 1] = safe[..., 1].clip(0)
+        return safe + self.border.totals(centres, models)
+
+
+def _drift(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Per model, the sum of its two longest moves. A centre that comes or goes has no bound."""
+    moves = np.nan_to_num(np.linalg.norm(after - before, axis=2))
+    moves[np.isnan(before[..., 0]) != np.isnan(after[..., 0])] = np.inf
+    return np.sort(moves, axis=1)[:, -2:].sum(axis=1)
 
 
 class _Fitting:
@@ -103,43 +231,38 @@ class _Fitting:
 
     def __init__(
         self,
-        points: Points,
+        points: Points | BoundedScans,
         counts: np.ndarray,
         streams: Sequence[np.random.Generator],
-        max_iterations: int,
     ) -> None:
         self.points, self.counts, self.streams = points, counts, streams
-        self.max_iterations = max_iterations
         self.centres = np.full((len(counts), counts.max(), points.dimensions), np.nan)
         self.last_moves = np.zeros_like(self.centres)
-        self.totals: np.ndarray | None = None
+        self.totals = np.zeros((len(counts), counts.max(), 2 + points.dimensions))
 
     def add_centres(self, models: np.ndarray) -> None:
         """Draw a centre for the first cluster without one in each of these models."""
-        multipliers = np.zeros(len(self.counts), np.int64)
-        multipliers[models] = [self.streams[m].integers(1, LUCK_MODULUS) for m in models]
-        vacant = np.isnan(self.centres[models, :, 0]).argmax(axis=1)
-        self.centres[models, vacant] = self.points.draw(self.centres, models, multipliers)
-
-    def settle(self, models: np.ndarray, tolerance: float) -> None:
-        """Lloyd's iterations. A model takes no part in further scans once it has settled."""
-        if self.totals is None:
-            self.totals = self.points.totals(self.centres, np.arange(len(self.counts)))
-        for _ in range(self.max_iterations):
+        multipliers, one_lane = _multipliers(self.streams, models), np.ones_like(self.counts)
+        drawn = self.points.draw(self.centres, models, multipliers, one_lane)
+        self.centres[models, np.isnan(self.centres[models, :, 0]).argmax(axis=1)] = drawn[:, 0]
+
+    def settle(self, tolerance: float, max_iterations: int) -> bool:
+        """Lloyd's iterations, and whether they sufficed. A settled model is scanned no more."""
+        models = np.arange(len(self.counts))
+        self.totals = self.points.totals(self.centres, models)
+        for _ in range(max_iterations):
             fit = Fit.from_totals(self.centres[models], self.totals[models])
             has_spare_points = fit.errors.sum(axis=1) > DISTANCE_FLOOR * fit.sizes.sum(axis=1)
             lacking = has_spare_points & ((fit.sizes > 0).sum(axis=1) < self.counts[models])
             moving = lacking | ~fit.has_settled(tolerance)
             if not moving.any():
-                return
+                return True
             self._move(models[moving], (fit.means - fit.centres)[moving])
             if lacking.any():
                 self.add_centres(models[lacking])
             models = models[moving]
             self.totals[models] = self.points.totals(self.centres, models)
-        logging.getLogger(__name__).warning(
-            "k-means was stopped after %d iterations and may not have settled", self.max_iterations
-        )
+        return False
 
     def _move(self, models: np.ndarray, moves: np.ndarray) -> None:
         onward = (moves * self.last_moves[models]).sum(axis=2, keepdims=True) > 1e-12
@@ -153,38 +276,84 @@ class _Fitting:
 
 
 class ArrayPoints:
-    """:class:`Points` that fit in memory, each with its hash."""
+    """:class:`Points` that fit in memory, each with its hash and with how often it counts.
+
+    The ``weights`` are one number, one per point, or a row of those for each model.
+    """
 
     _CHUNK_ROWS = 20_000
 
-    def __init__(self, points: np.ndarray, hashes: np.ndarray) -> None:
-        self.points, self.hashes, self.dimensions = points, hashes, points.shape[1]
+    def __init__(
+        self, points: np.ndarray, hashes: np.ndarray, weights: np.ndarray | float = 1.0
+    ) -> None:
+        self.points, self.hashes, self.weights = points, hashes, weights
+        self.dimensions = points.shape[1]
 
-    def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per model and point, the nearest centre and the squared distance to it."""
+    def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per model and point: the nearest centre, and the least two squared distances."""
         centres = np.where(np.isnan(centres), np.inf, centres)
-        labels, distances = [], []
+        numbers, chunks = np.arange(centres.shape[1])[:, None], []
         for start in range(0, len(self.points), self._CHUNK_ROWS):
             axes = enumerate(self.points[start : start + self._CHUNK_ROWS].T)
             gaps = sum((values - centres[:, :, axis, None]) ** 2 for axis, values in axes)
-            distances.append(gaps.min(axis=1))
-            labels.append((gaps <= distances[-1][:, None] * TIE_RATIO).argmax(axis=1))
-        return np.hstack(labels), np.hstack(distances)
+            least = gaps.min(axis=1)
+            labels = (gaps <= least[:, None] * TIE_RATIO).argmax(axis=1)
+            others = np.where(numbers == labels[:, None], np.inf, gaps)
+            chunks.append((labels, least, others.min(axis=1)))
+        return tuple(map(np.hstack, zip(*chunks, strict=True)))
 
     def totals(self, centres: np.ndarray, models: np.ndarray) -> np.ndarray:
-        labels, distances = self.nearest(centres[models])
-        shape = (len(models), centres.shape[1])
-        cells = (labels + shape[1] * np.arange(shape[0])[:, None]).ravel()
-        amounts = (np.broadcast_to(a, labels.shape).ravel() for a in (1, distances, *self.points.T))
-        return np.dstack([np.bincount(cells, a, np.prod(shape)).reshape(shape) for a in amounts])
+        labels, distances, _ = self.nearest(centres[models])
+        return self._summed(labels, centres.shape[1], distances, self._weights(centres)[models])
 
-    def draw(self, centres: np.ndarray, models: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+    def draw(
+        self, centres: np.ndarray, models: np.ndarray, multipliers: np.ndarray, lanes: np.ndarray
+    ) -> np.ndarray:
         distances = np.nan_to_num(self.nearest(centres[models])[1], posinf=1.0)
+        rates = np.where(distances > DISTANCE_FLOOR, distances, 0) * self._weights(centres)[models]
         mixed = self.hashes % LUCK_MODULUS * multipliers[models, None] % LUCK_MODULUS
         waits = -np.log1p(-(mixed + self.hashes / HASH_RANGE) / LUCK_MODULUS)
-        is_new = distances > DISTANCE_FLOOR
-        winners = np.where(is_new, waits / distances.clip(DISTANCE_FLOOR), np.inf).argmin(axis=1)
-        return np.where(is_new.any(axis=1, keepdims=True), self.points[winners], np.nan)
+        waits = np.where(rates > 0, waits / rates.clip(DISTANCE_FLOOR), np.inf)
+        drawn = np.full((len(models), lanes.max(), self.dimensions), np.nan)
+        for lane in range(lanes.max()):
+            own = np.where(mixed % lanes[models, None] == lane, waits, np.inf)
+            has_winner = np.isfinite(own.min(axis=1))
+            drawn[has_winner, lane] = self.points[own.argmin(axis=1)[has_winner]]
+        return drawn
+
+    def cells(self, centres: np.ndarray) -> list[np.ndarray]:
+        labels, distances, _ = self.nearest(centres)
+        places, axes = labels, min(self.dimensions, CELL_AXES)
+        for axis in range(axes):
+            own = np.take_along_axis(centres[..., axis], labels, axis=1)
+            places = 2 * places + (self.points[:, axis] > own + CELL_MARGIN)
+        totals = self._summed(places, centres.shape[1] << axes, distances, self._weights(centres))
+        return [cells[cells[:, 0] > 0] for cells in totals]
+
+    def split(
+        self, centres: np.ndarray, models: np.ndarray, margins: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, ArrayPoints]:
+        labels, distances, second = self.nearest(centres[models])
+        weights = self._weights(centres)
+        border = weights.copy()
+        border[models] *= np.sqrt(second) <= np.sqrt(distances) + margins[models, None]
+        safe, unsure = (
+            self._summed(labels, centres.shape[1], distances, part[models])
+            for part in (weights - border, border)
+        )
+        return safe, unsure, ArrayPoints(self.points, self.hashes, border)
+
+    def _weights(self, centres: np.ndarray) -> np.ndarray:
+        return np.broadcast_to(self.weights, (len(centres), len(self.points)))
+
+    def _summed(
+        self, groups: np.ndarray, count: int, distances: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """The totals per model and group."""
+        places = (groups + count * np.arange(len(groups))[:, None]).ravel()
+        amounts = ((weights * amount).ravel() for amount in (1, distances, *self.points.T))
+        sums = [np.bincount(places, amount, len(groups) * count) for amount in amounts]
+        return np.stack(sums, axis=1).reshape(len(groups), count, -1)
 
 
 def cluster_risks(means: np.ndarray) -> np.ndarray:

@@ -28,9 +28,8 @@ AUDIT_DECIMALS = 9
 
 _MLLIB_PARTITION_ROWS = 500_000
 
-# A table this small may be a single input split, although each row is scanned once per start.
-_SINGLE_SPLIT_ROWS = 1_000_000
-_ROWS_WORTH_A_TASK = 4000
+# Up to this many rows fill just one input split. Saying so saves each scan its shuffle.
+_SINGLE_SPLIT_ROWS = 100_000
 
 MODEL_SCHEMA = (
     "features array<string>, row_count bigint, feature_means array<double>,"
@@ -149,6 +148,8 @@ def _cached_points(
     rows: DataFrame, scalings: Sequence[Scaling], *extras: Column | str
 ) -> Iterator[DataFrame]:
     axes = kmeans.axes(len(scalings[0].features))
+    if sum(scaling.row_count for scaling in scalings) <= _SINGLE_SPLIT_ROWS:
+        rows = rows.coalesce(1)
     points = with_coordinates(rows, scalings).select(*axes, *extras).persist()
     try:
         yield points
@@ -171,18 +172,15 @@ def fit_models(
     """
     features, first = scalings[0].features, variants[0]
     owner = [MODEL] if MODEL in rows.columns else []
-    size = sum(scaling.row_count for scaling in scalings)
-    if _ROWS_WORTH_A_TASK < size < _SINGLE_SPLIT_ROWS:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        rows = rows.repartition(min(cores, 1 + size // _ROWS_WORTH_A_TASK))
-    with _cached_points(rows, scalings, hash_of_rows(rows, features), *owner) as points:
-        fits = centroids.best_fits(
-            kmeans.TablePoints(points, len(features), first.starts),
-            [(variant.count, variant.seed) for variant in variants],
-            first.starts,
-            first.tolerance,
-            first.max_iterations,
-        )
+    recipes = [(variant.count, variant.seed) for variant in variants]
+    with _cached_points(rows, scalings, hash_of_rows(rows, features), *owner) as cached:
+        points = kmeans.TablePoints(cached, len(features))
+        try:
+            fits = centroids.best_fits(
+                points, recipes, first.starts, first.tolerance, first.max_iterations
+            )
+        finally:
+            points.release()
     return [ClusterModel(scalings[n if owner else 0], fit) for n, fit in enumerate(fits)]
 
 
