@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,10 @@ from tillwatch.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 
-# A key filter has at most this many 64-bit words, and each key sets three bits of one of them.
-_FILTER_WORDS = 1 << 20
+# A key filter is made of blocks of eight 64-bit words. A key sets one bit in each word of a block.
+_BLOCK_WORDS = 8
+_KEYS_PER_BLOCK = 40
+_MIN_BLOCKS, _MAX_BLOCKS = 1 << 17, 1 << 22
 
 
 def join_summary(
@@ -66,37 +70,42 @@ def join_lookup(
 
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 class KeyFilter:
     """A Bloom filter of the rows of ``keys``, to thin out a large table before it is shuffled.
 
-    Its size is bounded, so it can always be broadcast. It lets through about one stranger in a
-    hundred at five million keys, and more beyond that, but never turns a key away. Columns are
-    matched by name and must have the same types.
+    It never turns a key away, and lets through under one stranger in a hundred for up to five
+    million keys. Given the ``key_count``, it grows to keep that rate for up to 170 million. It is
+    bounded either way, by 8 or 256 MB of bits, so it can always be broadcast. Columns are matched
+    by name and must have the same types.
     """
 
-    def __init__(self, keys: DataFrame) -> None:
-        self._hash = f"xxhash64({', '.join(keys.columns)})"
-        words = keys.groupBy(self._word().alias("_word")).agg(F.bit_or(self._bits()).alias("_bits"))
-        self._words = F.broadcast(words)
+    def __init__(self, keys: DataFrame, key_count: int = 0) -> None:
+        blocks = min(max(key_count // _KEYS_PER_BLOCK, _MIN_BLOCKS), _MAX_BLOCKS)
+        key_hash = f"xxhash64({', '.join(keys.columns)})"
+        self._block = F.expr(f"pmod(xxhash64({key_hash}), {blocks})")
+        self._bits = {
+            f"_word{word}": F.expr(f"shiftleft(1L, int(({key_hash} >> {6 * word}) & 63))")
+            for word in range(_BLOCK_WORDS)
+        }
+        words = (F.bit_or(bit).alias(name) for name, bit in self._bits.items())
+        self._blocks = F.broadcast(keys.groupBy(self._block.alias("_filter_block")).agg(*words))
+
+    @classmethod
+    def sized_for(cls, stored_keys: DataFrame) -> KeyFilter:
+        """A filter as large as its keys need. They are counted, so they should be cheap to read."""
+        return cls(stored_keys, stored_keys.count())
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """All rows that have one of the keys, and a few others."""
-        return rows.join(self._words, self._is_set(), "left_semi")
+        return rows.join(self._blocks, self._is_set(), "left_semi")
 
     def failing(self, rows: DataFrame) -> DataFrame:
         """The rows that are not :meth:`passing`. Rows with equal keys always go the same way."""
-        return rows.join(self._words, self._is_set(), "left_anti")
+        return rows.join(self._blocks, self._is_set(), "left_anti")
 
     def _is_set(self) -> Column:
-        bits = self._bits()
-        return (self._word() == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-
-    def _word(self) -> Column:
-        return F.expr(f"{self._hash} & {_FILTER_WORDS - 1}")
-
-    def _bits(self) -> Column:
-        places = (f"int(({self._hash} >> {at}) & 63)" for at in (32, 40, 48))
-        return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+        tests = (F.col(name).bitwiseAND(bit) != 0 for name, bit in self._bits.items())
+        return reduce(and_, tests, self._block == F.col("_filter_block"))

@@ -24,7 +24,7 @@ def still_current(candidates: DataFrame, lines: DataFrame) -> DataFrame:
     Rather than sorting all deliveries, this looks up only the candidates' ids and arrival times.
     """
     candidates = materialize(current_lines(candidates))
-    arrivals = KeyFilter(candidates.select("transaction_id")).passing(lines)
+    arrivals = KeyFilter.sized_for(candidates.select("transaction_id")).passing(lines)
     latest = arrivals.groupBy("transaction_id").agg(F.max("received_at").alias("last_received_at"))
     return (
         candidates.join(latest, "transaction_id")
@@ -33,10 +33,35 @@ def still_current(candidates: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_ids(lines: DataFrame) -> DataFrame:
+    deliveries = lines.groupBy("transaction_id").count()
+    return materialize(deliveries.where("count > 1").select("transaction_id"))
+
+
 def _redelivered(lines: DataFrame) -> KeyFilter:
     """A filter for the few sale lines that came more than once, found from their ids alone."""
-    repeated = lines.groupBy("transaction_id").count().where("count > 1").select("transaction_id")
-    return KeyFilter(materialize(repeated))
+    return KeyFilter.sized_for(_repeated_ids(lines))
+
+
+def once_each(lines: DataFrame) -> DataFrame:
+    """The :func:`current_lines` of a whole table, in which few lines came more than once.
+
+    Only the ids and those few lines are shuffled. The table is scanned three times.
+    """
+    repeated = _redelivered(lines)
+    return repeated.failing(lines).unionByName(current_lines(repeated.passing(lines)))
+
+
+def rebooked(lines: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Each sale line once, with the columns of the bookings: as booked, or else as last delivered.
+
+    Lines that were neither booked nor delivered twice are not shuffled.
+    """
+    bookings = materialize(bookings)
+    contested = KeyFilter.sized_for(_repeated_ids(lines).union(bookings.select("transaction_id")))
+    unbooked = current_lines(contested.passing(lines)).join(bookings, "transaction_id", "left_anti")
+    delivered = contested.failing(lines).unionByName(unbooked)
+    return bookings.unionByName(delivered, allowMissingColumns=True).select(bookings.columns)
 
 
 def redelivery_impact(lines: DataFrame) -> DataFrame:

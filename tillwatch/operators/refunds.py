@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.distributed.joins import KeyFilter, join_summary
 from tillwatch.functions.numeric import sum_or_zero
 from tillwatch.functions.signals import is_exception, is_sale
-from tillwatch.operators.deliveries import current_lines, still_current
+from tillwatch.operators.deliveries import current_lines, once_each, still_current
 from tillwatch.sources.workspace import materialize
 
 _ID, _ORIGINAL, _AT = "transaction_id", "original_transaction_id", "transaction_timestamp"
@@ -31,15 +31,17 @@ def unmatched_refunds(lines: DataFrame, items: DataFrame) -> DataFrame:
         F.lit(True).alias("is_known"),
     )
     shelf = ["store_id", "item_code"]
+    asked = refunds.where(F.isnull(_ORIGINAL))
+    asked_items = KeyFilter(asked.select("item_code")).passing(items.select(_ID, "item_code"))
+    sales = once_each(lines).where(is_sale()).join(asked_items, _ID)
     first_sales = (
-        current_lines(lines)
-        .where(is_sale())
-        .join(items.select(_ID, "item_code"), _ID)
+        KeyFilter(asked.select(*shelf))
+        .passing(sales)
         .groupBy(*shelf)
         .agg(F.min(_AT).alias("sold_at"), F.col("item_code").alias("sold_item"))
     )
     named = join_summary(refunds.where(F.isnotnull(_ORIGINAL)), originals, _ORIGINAL)
-    unnamed = join_summary(refunds.where(F.isnull(_ORIGINAL)), first_sales, shelf)
+    unnamed = join_summary(asked, first_sales, shelf)
 
     matches = (F.col("sold_item") == F.col("item_code")) & (F.col("sold_at") < F.col(_AT))
     untraceable = F.isnull("store_id") & F.isnull(_ORIGINAL)
@@ -89,11 +91,11 @@ def _current_refunds(lines: DataFrame, items: DataFrame, columns: list[str]) ->
 
 
 def _with_items(few_lines: DataFrame, items: DataFrame) -> DataFrame:
-    theirs = KeyFilter(few_lines.select(_ID)).passing(items.select(_ID, "item_code", _ORIGINAL))
-    return few_lines.join(theirs, _ID, "left")
+    theirs = KeyFilter.sized_for(few_lines.select(_ID)).passing(items)
+    return few_lines.join(theirs.select(_ID, "item_code", _ORIGINAL), _ID, "left")
 
 
 def _originals(refunds: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
     """The current lines that the refunds name, and a few others."""
-    named = KeyFilter(refunds.select(F.col(_ORIGINAL).alias(_ID)).dropna()).passing(lines)
+    named = KeyFilter.sized_for(refunds.select(F.col(_ORIGINAL).alias(_ID)).dropna()).passing(lines)
     return current_lines(named).select(_ID, "refund_flag", "void_flag", *columns)
