@@ -12,7 +12,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, run_sql, sale
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    run_sql,
+    sale,
+    spark_conf,
+)
 from tillwatch import Inputs
 from tillwatch.cli import main
 from tillwatch.operators.clustering import with_clusters
@@ -56,7 +63,9 @@ def test_result_survives_disorder_a_crash_and_compaction(spark, odd, tmp_path, m
     inputs = Inputs(spark, Inputs.in_folder(spark, odd).sources | {SALE_LINES.name: inbox})
 
     def new_job():
-        return JOBS[name](inputs, str(tmp_path / "job"), files_per_batch=1)
+        expires = issubclass(JOBS[name], totals.ExpiringTotals)
+        options = {"state_span": "2 seconds"} if expires else {}
+        return JOBS[name](inputs, str(tmp_path / "job"), files_per_batch=1, **options)
 
     def catch_up():
         return new_job().catch_up()
@@ -117,6 +126,31 @@ def test_the_cost_of_a_batch_stays_flat_while_history_grows(spark, tmp_path, mon
     assert_same_rows(job.result(), [(-1 - day, 100 * (day // 2) + 7, 7) for day in days])
 
 
+def test_monthly_state_stays_flat_and_no_late_line_is_lost(spark, tmp_path):
+    def at(month):
+        return f"{2020 + month // 12}-{month % 12 + 1:02}-05"
+
+    months, staff, inbox = range(50), range(10), tmp_path / "inbox"
+    for month in months:
+        on_time = [sale(100 * month + n, at(month), employee_id=n) for n in staff]
+        late = sale(-1 - month, at(0), at(month), employee_id=0, refund_flag=1)
+        deliver(inbox, arrow_table(SALE_LINES, [*on_time, late]))
+    inputs = Inputs(spark, {SALE_LINES.name: inbox})
+    job = totals.MonthlyMeasures(
+        inputs, str(tmp_path / "job"), files_per_batch=1, state_span="10 milliseconds"
+    )
+    with spark_conf(spark, {"spark.sql.shuffle.partitions": 1}):
+        (query,) = job.start(availableNow=True)
+        query.awaitTermination()
+
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert len(states) >= 50 and max(state.numRowsTotal for state in states) <= 3 * 11
+    assert not any(state.numRowsDroppedByWatermark for state in states)
+    expected = [(n, at(month)[:7], 1, 0) for month in months for n in staff if month or n]
+    counts = job.result().select("employee_id", "year_month", "transaction_count", "refund_count")
+    assert_same_rows(counts, [(0, "2020-01", 51, 50), *expected])
+
+
 def test_command_line_catches_up_and_compacts(spark, odd, tmp_path, capsys):
     inbox, lines = tmp_path / "inbox", pq.read_table(f"{odd}/{SALE_LINES.name}.parquet")
     places = ["--input", f"{SALE_LINES.name}={inbox}", "--output", str(tmp_path / "job")]

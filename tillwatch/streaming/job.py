@@ -1,8 +1,8 @@
 """What all streaming jobs have in common.
 
-Sale lines can arrive weeks late and must still count, so no job drops rows behind a watermark.
-State that grows only with employees, stores and dates lives in Spark's state store. State that
-grows with the lines lives in stored tables, of which a batch reads only the part it touches.
+Sale lines can arrive weeks late and must still count, so no job drops rows for their time. Recent
+sums live in Spark's state store. State that grows with the lines lives in stored tables, of which a
+batch reads only the part it touches.
 """
 
 from __future__ import annotations

@@ -2,34 +2,76 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.distributed.joins import join_summary
-from tillwatch.functions.numeric import flag, sum_or_zero
+from tillwatch.functions.calendar import month_label, month_start
+from tillwatch.functions.numeric import flag, strict_sum, sum_or_zero
 from tillwatch.functions.signals import is_exception
 from tillwatch.operators import features, peers
 from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTIONS
+from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.workspace import materialize
 from tillwatch.streaming.job import StreamJob, commit_to
 
 
-class MonthlyMeasures(StreamJob):
+@dataclass
+class ExpiringTotals(StreamJob):
+    """A job whose sums leave the state store, so that its state does not grow with history.
+
+    Sums are kept per key and ``state_span`` of processing time, and each change is upserted as that
+    span's share. One span later, Spark drops the state, and the share lives on in the table alone.
+    A line that comes after that, however late, opens a new share. Readers add the shares up.
+
+    The watermark follows the cluster's clock and not the lines, so it turns no line away as long as
+    that clock is never set back by more than a span. Keep the span when resuming a job.
+    """
+
+    state_span: str = field(default="7 days", kw_only=True)
+
+    def _shares(
+        self, stream: DataFrame, keys: Sequence[Column | str], sums: Sequence[Column]
+    ) -> DataFrame:
+        timed = stream.withColumn("processed_at", F.current_timestamp())
+        return (
+            timed.withWatermark("processed_at", self.state_span)
+            .groupBy(*keys, F.window("processed_at", self.state_span).alias("span"))
+            .agg(*sums)
+            .withColumn("span", F.unix_micros("span.start"))
+        )
+
+    def _share_table(self, name: str, keys: Sequence[str]) -> StoredTable:
+        return self._table(name, [*keys, "span"])
+
+    @staticmethod
+    def _added_up(table: StoredTable) -> DataFrame:
+        shares = table.read()
+        sums = (strict_sum(name).alias(name) for name in shares.columns if name not in table.keys)
+        return shares.groupBy(*table.keys[:-1]).agg(*sums)
+
+
+class MonthlyMeasures(ExpiringTotals):
     """Keeps the measures of every employee-month current, as the batch build defines them."""
 
     def prepare(self) -> None:
-        self.measures = self._table("measures", EMPLOYEE_MONTH)
+        self.measures = self._share_table("measures", EMPLOYEE_MONTH)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        measures = features.monthly_measures(stream, self.settings.features)
-        changed = measures.writeStream.outputMode("update")
+        shares = self._shares(
+            stream.where(F.isnotnull("employee_id")),
+            ["employee_id", month_start("transaction_timestamp").alias("year_month")],
+            features.measure_aggregates(self.settings.features),
+        ).withColumn("year_month", month_label("year_month"))
+        changed = shares.writeStream.outputMode("update")
         return {"measures": changed.foreachBatch(commit_to(self.measures))}
 
     def result(self) -> DataFrame:
-        return self.measures.read()
+        return self._added_up(self.measures)
 
 
 class LivePeerScores(StreamJob):
@@ -67,7 +109,7 @@ class LivePeerScores(StreamJob):
 
 
 @dataclass
-class StoreDailyClose(StreamJob):
+class StoreDailyClose(ExpiringTotals):
     """Daily store totals, with lines that arrive after the day's close counted apart.
 
     Lateness is judged by each line's own arrival time, so it does not depend on batch boundaries.
@@ -77,7 +119,7 @@ class StoreDailyClose(StreamJob):
     closing_hour: int = 6
 
     def prepare(self) -> None:
-        self.totals = self._table("totals", ["store_id", "business_date"])
+        self.totals = self._share_table("totals", ["store_id", "business_date"])
         self.set_aside = self._table("set_aside")
 
     def _is_late(self) -> Column:
@@ -88,17 +130,17 @@ class StoreDailyClose(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         lines = stream.withColumn("late", self._is_late())
         late, price = F.col("late"), F.col("final_price")
-        totals = (
-            lines.dropna(subset=["store_id", "transaction_timestamp"])
-            .groupBy("store_id", F.to_date("transaction_timestamp").alias("business_date"))
-            .agg(
+        totals = self._shares(
+            lines.dropna(subset=["store_id", "transaction_timestamp"]),
+            ["store_id", F.to_date("transaction_timestamp").alias("business_date")],
+            [
                 F.count_if(~late).alias("on_time_lines"),
                 F.count_if(late).alias("late_lines"),
                 F.count_if(~late & is_exception("refund")).alias("refund_count"),
                 F.count_if(~late & is_exception("void")).alias("void_count"),
                 sum_or_zero(F.when(~late, price)).alias("on_time_amount"),
                 sum_or_zero(F.when(late, price)).alias("late_amount"),
-            )
+            ],
         )
         reason = (
             F.when(F.isnull("store_id"), "no_store")
@@ -112,4 +154,4 @@ class StoreDailyClose(StreamJob):
         }
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self._added_up(self.totals)
