@@ -123,6 +123,13 @@ def test_refresh_counts_tied_and_overdue_lines_once_even_after_a_stop(spark, tmp
         counts("transaction_id < 2")
 
 
+def test_refresh_refuses_a_price_that_was_corrected_in_place(spark, tmp_path):
+    refresh.refresh_features(frame(spark, SALE_LINES, [sale(1)]), str(tmp_path))
+    corrected = frame(spark, SALE_LINES, [sale(1, final_price=99.0)])
+    with pytest.raises(InputError, match="altered lines received in 2024-01"):
+        refresh.refresh_features(corrected, str(tmp_path))
+
+
 def test_a_late_line_rewrites_only_its_month_and_the_sums_after_it(spark, tmp_path):
     on_time = [sale(month, f"2024-0{month}-05") for month in range(1, 7)]
     other = sale(7, "2024-02-05", employee_id=2)

@@ -11,7 +11,7 @@ from tillwatch.distributed.joins import KeyFilter
 from tillwatch.functions.calendar import month_label, month_start
 from tillwatch.functions.numeric import strict_sum
 from tillwatch.operators import features
-from tillwatch.settings import EMPLOYEE_MONTH, FeatureRules
+from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTIONS, FeatureRules
 from tillwatch.sources.readers import InputError
 from tillwatch.sources.schemas import SALE_LINES
 from tillwatch.sources.stored_table import StoredTable
@@ -25,6 +25,15 @@ REFRESHED_MEASURES = (
     "total_final_price",
 )
 
+# All that the stored sums depend on, so that a line corrected in place changes its batch's digest.
+_DIGESTED = (
+    "employee_id",
+    "received_at",
+    "transaction_timestamp",
+    "final_price",
+    *(f"{name}_flag" for name in EXCEPTIONS),
+)
+
 _PROGRESS_SCHEMA = "batch date, line_count bigint, digest bigint"
 
 
@@ -38,7 +47,8 @@ def refresh_features(
     change, so lines may become visible in any order. Each stored row keeps every batch's share of
     its sums, and a batch replaces its own, so nothing counts twice, even after a stop.
 
-    Months that were applied may be left out of ``lines``, but a month must not lose lines.
+    Months that were applied may be left out of ``lines``, but a month must not lose lines. One
+    whose lines were altered in place is refused too; corrections come as new deliveries.
     """
     spark = lines.sparkSession
     table = StoredTable(spark, folder, EMPLOYEE_MONTH)
@@ -62,7 +72,9 @@ def refresh_features(
 
 def _changed_batches(lines: DataFrame, progress: StoredTable) -> list[Row]:
     """The count and digest of each month of arrivals that is not as it was when last applied."""
-    terms = F.xxhash64("employee_id", "received_at").cast("decimal(38, 0)")
+    # A hash skips nulls, so each value is followed by whether it is known.
+    terms = F.xxhash64(*(part for name in _DIGESTED for part in (name, F.isnull(name))))
+    terms = terms.cast("decimal(38, 0)")
     digest = (F.sum(terms) % 2**62).cast("long").alias("digest")
     found = lines.groupBy("batch").agg(F.count("*").alias("line_count"), digest).collect()
     recorded = progress.read_part(lambda rows: rows).collect() if progress.has_version(0) else []
@@ -72,7 +84,8 @@ def _changed_batches(lines: DataFrame, progress: StoredTable) -> list[Row]:
         if row.batch is None:
             raise InputError(f"{SALE_LINES.name} has lines without received_at")
         if row.batch in applied and row.line_count <= applied[row.batch].line_count:
-            raise InputError(f"{SALE_LINES.name} has lost lines received in {row.batch:%Y-%m}")
+            fault = "lost" if row.line_count < applied[row.batch].line_count else "altered"
+            raise InputError(f"{SALE_LINES.name} has {fault} lines received in {row.batch:%Y-%m}")
     return sorted(changed)
 
 
