@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,12 @@ MAX_PARTIALS = 8192
 MAX_BRACKET_VALUES = 100_000
 
 
+# Stored sketches have this size parameter. They place a quantile within 0.07% of its rank 99 times
+# in 100, and are trusted to 1 / accuracy, which is three times as much.
+_STORED_SKETCH_SIZE = 4096
+_STORED_SKETCH_ACCURACY = 500
+
+
 def few_partials(rows: DataFrame) -> DataFrame:
     """The rows in few enough tasks that merging one sketch from each stays cheap; no shuffle."""
     return rows.coalesce(MAX_PARTIALS)
@@ -35,6 +41,11 @@ def sketch_cuts(column: str, count: int) -> Column:
     return F.coalesce(F.percentile_approx(column, shares, 4 * count), double_array([]))
 
 
+def mergeable_sketch(column: str) -> Column:
+    """Aggregate: a KLL sketch of the known values, which can be stored and merged with others."""
+    return F.kll_sketch_agg_double(F.col(column).cast("double"), _STORED_SKETCH_SIZE)
+
+
 @dataclass(frozen=True)
 class _Bracket:
     """Two values that enclose both neighbours of a quantile, with at most ``inside`` between."""
@@ -56,39 +67,89 @@ def exact_quantiles(
     columns: Sequence[str],
     probabilities: Sequence[float],
     max_bracket_values: int = MAX_BRACKET_VALUES,
+    sketches: DataFrame | None = None,
 ) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles per column; None for a column without values.
 
     Spark's exact percentile gathers all distinct values in one task. But clamping a column to a
     bracket around the quantile leaves the quantile as it is, and leaves few distinct values. So
     sketches first narrow each bracket, some two hundred times per scan, until it is small.
+
+    ``sketches`` may hold, under each column's name, a :func:`mergeable_sketch` of every part of the
+    rows. They take the place of the scan that counts and of the first that narrows. The last scan
+    checks them, so sketches that do not fit the rows cost time but never change the result.
     """
-    counts = rows.agg(*(F.count(name) for name in columns)).first() if columns else ()
-    brackets = [
-        _Bracket(name, probability, inside=count, value_count=count)
-        for name, count in zip(columns, counts, strict=True)
-        for probability in probabilities
-        if count
-    ]
+    if not columns:
+        return {}
+    if sketches is None:
+        counts = dict(zip(columns, rows.agg(*map(F.count, columns)).first(), strict=True))
+        brackets = _open_brackets(counts, probabilities)
+    else:
+        counts, brackets = _sketched_brackets(sketches, columns, probabilities)
     small = max(max_bracket_values, _NARROWEST)
     while wide := [bracket for bracket in brackets if bracket.inside > small]:
         brackets = [bracket for bracket in brackets if bracket not in wide] + _narrowed(rows, wide)
+
+    checks = [F.lit(True)]
+    if sketches is not None:
+        checks += [*(F.count(name) == n for name, n in counts.items()), *map(_encloses, brackets)]
+    held, *neighbours = rows.agg(F.array(*checks), *map(_neighbours, brackets)).first()
+    if not all(held):
+        return exact_quantiles(rows, columns, probabilities, max_bracket_values)
     found = {}
-    if brackets:
-        neighbours = rows.agg(*map(_neighbours, brackets)).first()
-        for bracket, (lower, upper) in zip(brackets, neighbours, strict=True):
-            value = lower if lower == upper else lower + (upper - lower) * (bracket.position % 1)
-            found[bracket.column, bracket.probability] = value
+    for bracket, (lower, upper) in zip(brackets, neighbours, strict=True):
+        value = lower if lower == upper else lower + (upper - lower) * (bracket.position % 1)
+        found[bracket.column, bracket.probability] = value
     return {name: [found.get((name, p)) for p in probabilities] for name in columns}
 
 
+def _open_brackets(counts: Mapping[str, int], probabilities: Sequence[float]) -> list[_Bracket]:
+    return [
+        _Bracket(name, probability, inside=count, value_count=count)
+        for name, count in counts.items()
+        for probability in probabilities
+        if count
+    ]
+
+
+def _sketched_brackets(
+    sketches: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> tuple[dict[str, int], list[_Bracket]]:
+    """Each column's number of values and first brackets, according to its merged sketches."""
+    shares = _shares()
+
+    def summary_of(name: str) -> Column:
+        count = F.kll_sketch_get_n_double(name)
+        return F.struct(count, F.when(count > 0, F.kll_sketch_get_quantile_double(name, shares)))
+
+    merges = (F.kll_merge_agg_double(name, _STORED_SKETCH_SIZE).alias(name) for name in columns)
+    merged = sketches.agg(*merges)
+    summaries = dict(zip(columns, merged.select(*map(summary_of, columns)).first(), strict=True))
+    counts = {name: count for name, (count, _) in summaries.items()}
+    return counts, [
+        _tightened(bracket, 0, *summaries[bracket.column], _STORED_SKETCH_ACCURACY)
+        for bracket in _open_brackets(counts, probabilities)
+    ]
+
+
+def _encloses(bracket: _Bracket) -> Column:
+    """Aggregate: whether both neighbours of the quantile really lie within the bracket."""
+    value = F.col(bracket.column)
+    starts_in_time = F.count_if(value < bracket.low) <= math.floor(bracket.position)
+    return starts_in_time & (F.count_if(value <= bracket.high) > math.ceil(bracket.position))
+
+
 # Narrowing looks at this many evenly spaced ranks, and always makes progress above _NARROWEST.
 _STEPS = 1000
 _NARROWEST = 16
 
 
+def _shares() -> Column:
+    return double_array(step / _STEPS for step in range(_STEPS + 1))
+
+
 def _narrowed(rows: DataFrame, brackets: Sequence[_Bracket]) -> list[_Bracket]:
-    shares = double_array(step / _STEPS for step in range(_STEPS + 1))
+    shares = _shares()
 
     def summary_of(column: str, low: float, high: float) -> Column:
         value = F.col(column)
@@ -102,11 +163,17 @@ def _narrowed(rows: DataFrame, brackets: Sequence[_Bracket]) -> list[_Bracket]:
     return [_tightened(b, *measured[b.column, b.low, b.high]) for b in brackets]
 
 
-def _tightened(bracket: _Bracket, below: int, inside: int, cuts: list[float] | None) -> _Bracket:
+def _tightened(
+    bracket: _Bracket,
+    below: int,
+    inside: int,
+    cuts: list[float] | None,
+    accuracy: int = SKETCH_ACCURACY,
+) -> _Bracket:
     """Move the bounds to the nearest cuts that the sketch's error cannot put on the wrong side."""
     if not inside:
         return replace(bracket, inside=0)
-    slack = inside / SKETCH_ACCURACY + 2
+    slack = inside / accuracy + 2
     rank = math.floor(bracket.position) - below
     first = min(math.floor((rank - slack) / inside * _STEPS), _STEPS)
     last = max(math.ceil((rank + 2 + slack) / inside * _STEPS), 0)

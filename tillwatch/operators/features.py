@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tillwatch.functions import signals
 from tillwatch.functions.calendar import month_label, month_start
 from tillwatch.functions.numeric import at_least, flag, or_zero, strict_sum
-from tillwatch.settings import EXCEPTIONS, FeatureRules
+from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTIONS, FeatureRules
 from tillwatch.sources import schemas
 from tillwatch.sources.csv_files import quoted
 from tillwatch.sources.readers import require_columns
+from tillwatch.sources.workspace import materialize
 
 # The additive figures of an employee-month, in their stored order.
 MEASURES = (
@@ -158,6 +159,15 @@ def employee_features(
     )
 
 
+def overlaid(archive: DataFrame, built: DataFrame) -> DataFrame:
+    """The archive with built rows in place of, or beside, those of their employee and month.
+
+    They are given the archive's columns, null where they lack one, and are computed once.
+    """
+    fresh = materialize(built.to(archive.schema))
+    return fresh.unionByName(archive.join(fresh, list(EMPLOYEE_MONTH), "left_anti"))
+
+
 def rolling_rates(monthly: DataFrame, months: int = FeatureRules.rolling_months) -> DataFrame:
     """Exception rates over the recent months, using only months whose count is known."""
     window = recent_months(months)

@@ -28,12 +28,19 @@ def _fences(q1: Column, q3: Column, rules: OutlierRules) -> dict[str, Column]:
 
 
 def exact_fences(
-    features: DataFrame, metrics: Sequence[str], rules: OutlierRules = OutlierRules()
+    features: DataFrame,
+    metrics: Sequence[str],
+    rules: OutlierRules = OutlierRules(),
+    sketches: DataFrame | None = None,
 ) -> dict[str, dict[str, Column]]:
-    """Per metric, the whole table's exact quartiles and Tukey fences as constant columns."""
+    """Per metric, the whole table's exact quartiles and Tukey fences as constant columns.
+
+    The ``sketches`` of a feature store save up to two of the scans that this takes.
+    """
+    found = exact_quantiles(features, metrics, _QUARTILES, sketches=sketches)
     return {
         metric: _fences(*(F.lit(value).cast("double") for value in quartiles), rules)
-        for metric, quartiles in exact_quantiles(features, metrics, _QUARTILES).items()
+        for metric, quartiles in found.items()
     }
 
 
@@ -59,10 +66,12 @@ def flag_outliers(
     return compared.withColumns(_outlier_flags(compared.columns, metrics, fences, rules))
 
 
-def peer_outlier_table(features: DataFrame, rules: OutlierRules = OutlierRules()) -> DataFrame:
+def peer_outlier_table(
+    features: DataFrame, rules: OutlierRules = OutlierRules(), sketches: DataFrame | None = None
+) -> DataFrame:
     """Every row with all that :func:`flag_outliers` adds, and with its ``time_anomaly``."""
     metrics = [metric for metric in PEER_METRICS if metric in features.columns]
-    fences = exact_fences(features, metrics, rules)
+    fences = exact_fences(features, metrics, rules, sketches)
     compared = with_peer_comparisons(features)
     return compared.withColumns(_outlier_flags(compared.columns, metrics, fences, rules))
 
@@ -101,7 +110,10 @@ def _outlier_flags(
 
 
 def quartile_fences(
-    features: DataFrame, metrics: Sequence[str] = PEER_METRICS, rules: OutlierRules = OutlierRules()
+    features: DataFrame,
+    metrics: Sequence[str] = PEER_METRICS,
+    rules: OutlierRules = OutlierRules(),
+    sketches: DataFrame | None = None,
 ) -> DataFrame:
     """One row per metric: exact quartiles, fences, and how many values lie beyond each fence."""
     figures = {
@@ -111,7 +123,7 @@ def quartile_fences(
             "below_count": F.count_if(F.col(metric) < fence["lower_fence"]),
             "above_count": F.count_if(F.col(metric) > fence["upper_fence"]),
         }
-        for metric, fence in exact_fences(features, metrics, rules).items()
+        for metric, fence in exact_fences(features, metrics, rules, sketches).items()
     }
     return aggregate_into_rows(features, "metric", figures)
 

@@ -15,7 +15,7 @@ from tillwatch.functions.numeric import all_known, floor_div, or_zero
 from tillwatch.functions.reshape import rows_from
 from tillwatch.functions.text import reads_as
 from tillwatch.operators.deliveries import still_current
-from tillwatch.operators.features import aggregate_by_month
+from tillwatch.operators.features import aggregate_by_month, with_rolling_sums
 from tillwatch.settings import PATTERN_COUNTS, PATTERNS, FeatureRules
 from tillwatch.sources.workspace import materialize
 
@@ -60,6 +60,19 @@ def latest_pattern_counts(features: DataFrame) -> DataFrame:
     )
 
 
+def pattern_history(features: DataFrame, months: int = FeatureRules.rolling_months) -> DataFrame:
+    """Each month's pattern counts, with their rolling sums and the employee's ``latest_`` counts.
+
+    It shows whether the count on the risk table is a habit or a single month. All steps are per
+    employee, so on the feature store none of them needs a shuffle.
+    """
+    latest = latest_pattern_counts(features).select(
+        "employee_id", *(F.col(name).alias(f"latest_{name}") for name in PATTERN_COUNTS)
+    )
+    own = features.select("employee_id", "year_month", *PATTERN_COUNTS)
+    return with_rolling_sums(own, months, PATTERN_COUNTS).join(latest.hint("merge"), "employee_id")
+
+
 def store_pattern_report(counts: DataFrame, employees: DataFrame, top: int = 5) -> DataFrame:
     """Per home store: ``top_patterns``, a map from name to total with the largest first.
 

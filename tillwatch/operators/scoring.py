@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 from functools import reduce
 from operator import add
@@ -109,44 +109,58 @@ def with_risk_score(
     )
 
 
-def neutral_components(features: DataFrame) -> DataFrame:
+def neutral_components(features: DataFrame, percentiles: Sequence[str] = ()) -> DataFrame:
     """The score's components with cluster risk held neutral, so no fitted model is involved."""
-    compared = with_peer_comparisons(features, zscores=EXCEPTION_RATES, percentiles=())
+    compared = with_peer_comparisons(features, EXCEPTION_RATES, percentiles)
     return with_components(compared.withColumn("cluster_risk", F.lit(NEUTRAL_RISK)))
 
 
 def baseline_scores(
-    features: DataFrame, weights: Weights = Weights(), bands: Bands = Bands()
+    features: DataFrame,
+    weights: Weights = Weights(),
+    bands: Bands = Bands(),
+    percentiles: Sequence[str] = (),
 ) -> DataFrame:
-    """Scores that can be checked by hand: the sum of the points of the neutral components."""
+    """Scores that can be checked by hand: the sum of the points of the neutral components.
+
+    The store ``percentiles`` of further metrics can be had from the same shuffle.
+    """
     score = F.round(_total(F.col(f"{name}_points") for name in COMPONENTS), SCORE_DECIMALS)
     band = band_of(F.col("risk_score"), bands.moderate, bands.high)
     return (
-        _with_points_and_reason(neutral_components(features), weights)
+        _with_points_and_reason(neutral_components(features, percentiles), weights)
         .withColumn("risk_score", score)
         .withColumns({"risk_score": or_zero("risk_score"), "risk_flag": band})
     )
 
 
-def employee_risk_table(scored: DataFrame, pattern_counts: DataFrame) -> DataFrame:
+def with_pattern_counts(months: DataFrame, pattern_counts: DataFrame) -> DataFrame:
+    """Put each employee's given pattern counts on all their months, in place of the month's own."""
+    counts = pattern_counts.select("employee_id", *PATTERN_COUNTS)
+    return months.drop(*PATTERN_COUNTS).join(counts, "employee_id", "left")
+
+
+def employee_risk_table(scored: DataFrame, pattern_counts: DataFrame | None = None) -> DataFrame:
     """The published columns of scored employee-months, with each employee's pattern counts.
 
+    Without ``pattern_counts``, the rows must have them from :func:`with_pattern_counts` already.
     Unknown figures are shown as 0. The store and the band stay null, since 0 can be a real store.
     """
 
     def figure(name: str) -> Column:
         return or_zero(name) if name in scored.columns else F.lit(0.0)
 
-    rows = scored.select(
+    if pattern_counts is not None:
+        scored = with_pattern_counts(scored, pattern_counts)
+    return scored.select(
         *EMPLOYEE_MONTH,
         "store_id",
         *(figure(name).alias(name) for name in ("cluster_risk", "risk_score", *EXCEPTION_RATES)),
         (figure("refund_rate_percentile") * FULL_SCALE).alias("peer_percentile"),
         "risk_flag",
         "reason_code",
+        *(or_zero(name).alias(name) for name in PATTERN_COUNTS),
     )
-    counts = pattern_counts.select("employee_id", *PATTERN_COUNTS)
-    return rows.join(counts, "employee_id", "left").fillna(0, subset=list(PATTERN_COUNTS))
 
 
 def terminal_score(columns: Iterable[str], weights: TerminalWeights = TerminalWeights()) -> Column:

@@ -1,8 +1,11 @@
-"""Look-ups and moves on whichever file system Spark is configured for."""
+"""Look-ups, moves and small notes on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +57,19 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def parent(spark: SparkSession, location: str) -> str:
+    """The folder in which a path lies."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).getParent().toString()
+
+
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files that match a glob pattern, or lie below a folder that does."""
+    file_system, path = _resolve(spark, pattern)
+    found = file_system.globStatus(path) or ()
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def overlap(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two paths are the same, or one lies inside the other."""
     shorter, longer = sorted((f"{qualified(spark, path)}/" for path in (one, other)), key=len)
@@ -73,9 +89,48 @@ def create_empty(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
-def move_into(spark: SparkSession, location: str, folder: str) -> None:
-    """Move a file or folder, under its own name, into a folder that is made if necessary."""
+def rename(spark: SparkSession, location: str, destination: str) -> None:
+    """Move a file or folder to a path that is still free. Folders above it are made."""
     file_system, path = _resolve(spark, location)
-    _, target = _resolve(spark, f"{folder}/{path.getName()}")
+    _, target = _resolve(spark, qualified(spark, destination))
+    if file_system.exists(target):
+        raise FileExistsError(f"{destination} exists already")
     if not (file_system.mkdirs(target.getParent()) and file_system.rename(path, target)):
-        raise OSError(f"could not move {location} into {folder}")
+        raise OSError(f"could not move {location} to {destination}")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small file that appears whole or not at all. An existing one is an error."""
+    with scratch_folder(spark, parent(spark, location)) as scratch:
+        file_system, path = _resolve(spark, f"{scratch}/text")
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(text.encode())
+        rename(spark, f"{scratch}/text", location)
+
+
+def unique_name() -> str:
+    """A name that was never used, and that sorts by the time when it was made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, within: str) -> Iterator[str]:
+    """An unused path that readers skip. What the block leaves there is discarded."""
+    folder = f"{within}/_staged-{unique_name()}"
+    try:
+        yield folder
+    finally:
+        discard(spark, folder)
+
+
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run has made itself, under a name never used before."""
+    file_system, path = _resolve(spark, own_folder)
+    file_system.delete(path, True)

@@ -1,21 +1,22 @@
-"""Publishing results as folders of part files.
+"""Publishing single results as folders of part files.
 
 Each writer replaces earlier output and returns the rows as read back from what it wrote, so later
-steps neither recompute them nor see anything that a reader of the files would not.
+steps neither recompute them nor see anything that a reader of the files would not. The new files
+are finished in a hidden folder first, so a job that fails leaves the earlier ones in place. For
+several results that must change together, see :mod:`tillwatch.sources.releases`.
 
-No writer deletes anything. A folder must be new, empty or marked as this library's output. Earlier
-files in it go into its ``_superseded`` subfolder, which readers skip.
+No writer deletes earlier files. A folder must be new, empty or marked as this library's output.
+What it held goes into its ``_superseded`` subfolder, which readers skip.
 """
 
 from __future__ import annotations
 
-import uuid
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwatch.sources import files
 from tillwatch.sources.csv_files import DIALECT
+from tillwatch.sources.errors import OccupiedOutputError
 
 MARKER = "_tillwatch_output"
 SUPERSEDED = "_superseded"
@@ -24,49 +25,64 @@ SUPERSEDED = "_superseded"
 # This one is a Unicode noncharacter, so only the unquoted empty field is left to mean null.
 _UNUSED_TEXT = "\ufffe"
 
-
-class OccupiedOutputError(FileExistsError):
-    """The output location holds something other than this library's earlier output."""
+_WRITING = {
+    "csv": {**DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "json": {"ignoreNullFields": False},
+    "parquet": {},
+}
+_READING = {
+    "csv": {**DIALECT, "nullValue": _UNUSED_TEXT, "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
+    "parquet": {},
+}
 
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """CSV with a header in each part. Null is an empty field, and text is kept exactly."""
-    writer = _replacing(rows, folder).options(**DIALECT)
-    writer.csv(folder, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    reader = rows.sparkSession.read.schema(rows.schema).options(**DIALECT)
-    return reader.csv(folder, nullValue=_UNUSED_TEXT, mode="FAILFAST")
+    return _replace(rows, folder, "csv")
 
 
 def write_json(rows: DataFrame, folder: str) -> DataFrame:
     """One JSON record per line, with nulls spelled out."""
-    _replacing(rows, folder).json(folder, ignoreNullFields=False)
-    return rows.sparkSession.read.schema(rows.schema).json(folder, mode="FAILFAST")
+    return _replace(rows, folder, "json")
 
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Parquet, for tables that other jobs read."""
-    _replacing(rows, folder).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _replace(rows, folder, "parquet")
+
+
+def save(rows: DataFrame, folder: str, file_format: str) -> None:
+    """Write rows in one of those three formats to a folder that does not exist yet."""
+    rows.write.save(folder, file_format, **_WRITING[file_format])
 
 
-def withdraw(spark: SparkSession, folder: str) -> None:
-    """Set this library's earlier output in the folder aside. Any other folder is left alone."""
-    names = files.names_in(spark, folder)
-    if MARKER not in names:
-        return
-    shelf = f"{folder}/{SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    # Spark's marker of success sorts before the parts, so half an output never looks complete.
-    for name in sorted(names - {MARKER, SUPERSEDED}):
-        files.move_into(spark, f"{folder}/{name}", shelf)
+def load(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
+    """Exactly the rows that were saved."""
+    return spark.read.load(folder, file_format, schema, **_READING[file_format])
 
 
-def _replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+def _replace(rows: DataFrame, folder: str, file_format: str) -> DataFrame:
     spark = rows.sparkSession
-    names = files.names_in(spark, folder)
-    if MARKER in names:
-        withdraw(spark, folder)
-    elif names:
+    earlier, is_new = files.names_in(spark, folder), not files.exists(spark, folder)
+    if earlier and MARKER not in earlier:
         raise OccupiedOutputError(f"{folder} holds files that are not the output of an earlier run")
-    else:
+    if not is_new:
         files.create_empty(spark, f"{folder}/{MARKER}")
-    return rows.write.mode("append")
+    with files.scratch_folder(spark, files.parent(spark, folder) if is_new else folder) as staged:
+        save(rows, staged, file_format)
+        if is_new:
+            files.create_empty(spark, f"{staged}/{MARKER}")
+            files.rename(spark, staged, folder)
+        else:
+            _switch(spark, folder, earlier - {MARKER, SUPERSEDED}, staged)
+    return load(spark, folder, file_format, rows.schema)
+
+
+def _switch(spark: SparkSession, folder: str, earlier: set[str], staged: str) -> None:
+    """Spark's marker of success leaves first and comes last, so no mixture looks complete."""
+    shelf = f"{folder}/{SUPERSEDED}/{files.unique_name()}"
+    for name in sorted(earlier):
+        files.rename(spark, f"{folder}/{name}", f"{shelf}/{name}")
+    for name in sorted(files.names_in(spark, staged), reverse=True):
+        files.rename(spark, f"{staged}/{name}", f"{folder}/{name}")
