@@ -107,6 +107,17 @@ def test_output_reads_back_equal_and_replaces_earlier_output(spark, tmp_path, wr
     assert {part.name for part in tmp_path.glob(f"{sinks.SUPERSEDED}/*/part-*")} == earlier
 
 
+def test_a_failed_write_leaves_earlier_output_as_it_was(spark, tmp_path):
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id")
+    earlier = sinks.write_csv(spark.range(3), str(tmp_path / "used"))
+    before = sorted(tmp_path.rglob("*"))
+    for name in ("used", "new"):
+        with pytest.raises(PySparkException, match="stopped"):
+            sinks.write_csv(failing, str(tmp_path / name))
+    assert {path for path in tmp_path.rglob("*") if "_staged" not in str(path)} == set(before)
+    assert_same_rows(earlier, [(0,), (1,), (2,)])
+
+
 @pytest.mark.parametrize("name", ["notes.txt", "part-00000.parquet", "_notes/keep.txt"])
 def test_output_never_replaces_other_files(spark, tmp_path, name):
     (tmp_path / name).parent.mkdir(exist_ok=True)

@@ -18,7 +18,7 @@ from tillwatch.sources import schemas, sinks
 from tillwatch.sources.csv_files import quoted
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.readers import READING_FAILURES, Source, reason_of
-from tillwatch.sources.workspace import small_table, written
+from tillwatch.sources.workspace import small_table
 
 _REPORT_SCHEMA = (
     "input_name string, column_name string, loaded boolean, row_count bigint, null_count bigint,"
@@ -35,23 +35,34 @@ def load_csv_inputs(
     An input that cannot be read in full, say for a record with too many fields, writes no table and
     gets one row with its ``error``. It does not stop the others.
     """
-    as_csv = {
-        name: replace(Source.of(source), format="csv", missing_tokens=MISSING_FIELDS)
-        for name, source in sources.items()
-    }
-    inputs = Inputs(spark, as_csv)
-    reports = side_by_side(*(partial(_load, inputs, name, output) for name in as_csv))
+    inputs = _csv_inputs(spark, sources)
+    reports = side_by_side(*(partial(_load, inputs, name, output) for name in sources))
     nothing = small_table(spark, [], _REPORT_SCHEMA)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports, nothing)
 
 
+def load_sale_lines(spark: SparkSession, source: Source | str, output: str) -> DataFrame:
+    """Write a CSV file of sale lines, however large, as a typed table; returns what that holds.
+
+    Many tasks share the file, quoted line breaks included. A record with too many fields, or a
+    quoted field that is never closed, is an error that names the file and publishes nothing.
+    """
+    inputs = _csv_inputs(spark, {schemas.SALE_LINES.name: source})
+    return sinks.write_parquet(inputs.sale_lines, inputs.apart(output))
+
+
+def _csv_inputs(spark: SparkSession, sources: Mapping[str, Source | str]) -> Inputs:
+    as_csv = partial(replace, format="csv", missing_tokens=MISSING_FIELDS)
+    return Inputs(spark, {name: as_csv(Source.of(source)) for name, source in sources.items()})
+
+
 def _load(inputs: Inputs, name: str, output: str) -> DataFrame:
     try:
-        parsed = written(inputs.read(schemas.spec_named(name)), "parsed-csv")
+        rows = inputs.read(schemas.spec_named(name))
+        table = sinks.write_parquet(rows, inputs.apart(f"{output}/{name}.parquet"))
     except READING_FAILURES as error:
         refusal = [(name, False, f"{name} was refused: {reason_of(error)}")]
         return small_table(inputs.spark, refusal, "input_name string, loaded boolean, error string")
-    table = sinks.write_parquet(parsed, inputs.apart(f"{output}/{name}.parquet"))
     figures = {field.name: _control_figures(field) for field in table.schema}
     return aggregate_into_rows(table, "column_name", figures).withColumns(
         {"input_name": F.lit(name), "loaded": F.lit(True)}

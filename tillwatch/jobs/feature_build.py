@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwatch.operators import features
 from tillwatch.settings import FeatureRules
 from tillwatch.sources import schemas, sinks
+from tillwatch.sources.feature_store import FeatureStore
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.stored_table import StoredTable
+from tillwatch.sources.workspace import materialize
 
 
 def build_employee_features(
@@ -36,24 +34,28 @@ def stored_employee_features(
     They are filed under a fingerprint of the input files and the rules. A restart therefore skips
     the scan of the sale lines, while new or changed inputs are never answered with old features.
     """
-    stored = StoredTable(inputs.spark, f"{folder}/{_fingerprint(inputs, rules)}")
+    basis = inputs.fingerprint([schemas.SALE_LINES, schemas.EMPLOYEES, schemas.STORES], rules)
+    stored = StoredTable(inputs.spark, f"{folder}/{basis}")
     if not stored.has_version(0):
         masters = (inputs.employees, inputs.stores)
         stored.commit(features.employee_features(inputs.sale_lines, *masters, rules), 0)
     return stored.read()
 
 
-def _fingerprint(inputs: Inputs, rules: FeatureRules) -> str:
-    """A digest of the rules, the reading options and each input file's name, size and time."""
-    tables = (inputs.sale_lines, inputs.employees, inputs.stores)
-    sources = [inputs.source(s) for s in (schemas.SALE_LINES, schemas.EMPLOYEES, schemas.STORES)]
-    paths = []
-    for source, table in zip(sources, tables, strict=True):
-        own = table.inputFiles() if source.catalog_name else [source.location]
-        if not own:
-            # A table that does not list its files cannot be recognised again.
-            return uuid.uuid4().hex
-        paths += own
-    listing = inputs.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-    state = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return hashlib.sha256(repr((rules, sources, state)).encode()).hexdigest()[:32]
+def update_feature_store(
+    inputs: Inputs, folder: str, rules: FeatureRules = FeatureRules()
+) -> FeatureStore:
+    """Let the months built from the sale lines replace or join the rows of a feature store.
+
+    A new store starts from the archive, and with its columns, if there is one. Any job can then
+    read the folder as its ``employee_archive``.
+    """
+    built = features.employee_features(inputs.sale_lines, inputs.employees, inputs.stores, rules)
+    store = FeatureStore(inputs.spark, inputs.apart(folder))
+    if store.is_started():
+        store.upsert(materialize(built.to(store.read().schema)))
+    elif inputs.has(schemas.ARCHIVE):
+        store.replace_months(features.overlaid(inputs.archive, built))
+    else:
+        store.replace_months(built)
+    return store

@@ -17,5 +17,6 @@ def run_outliers(inputs: Inputs, output: str, settings: Settings = Settings()) -
     Whichever metrics the features have are compared, under the limits in ``settings.outliers``.
     Features without a store take it from the employee master.
     """
-    table = outliers.peer_outlier_table(stored_features(inputs), settings.outliers)
+    features, store = stored_features(inputs), inputs.feature_store
+    table = outliers.peer_outlier_table(features, settings.outliers, store and store.sketches())
     return sinks.write_parquet(table, inputs.apart(output))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.sources.csv_splits import SplitScan, misshapen
+
 # A header, doubled inner quotes, and line breaks allowed inside quoted fields.
 DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
 
@@ -26,13 +28,32 @@ def read_csv(
     table: str,
     options: Mapping[str, str],
     one_line_records: bool = False,
+    split_bytes: int | None = None,
 ) -> DataFrame:
-    """Text columns, named by the header. A record with too many fields fails, naming the table.
+    """Text columns, named by the header. Large files are shared among tasks.
+
+    A record with too many fields fails, naming the table and the file, whichever columns are used.
+    So does a quoted field that is never closed, and a file whose header differs from the rest. A
+    short record is filled up with nulls.
 
-    That holds whichever columns are used. A short record is filled up with nulls. With
-    ``one_line_records`` Spark can split large files, and since a quoted line break would then tear
-    a record in two, short records fail as well. So does a file whose header differs from the rest.
+    ``one_line_records`` saves the scan that looks for quoted line breaks. Since one would then tear
+    a record in two, short records fail as well. Files that need other options than a separator, or
+    whose plain fields end in quotes, are read by one task each.
     """
+    if SplitScan.understands(options) and not one_line_records:
+        scan = SplitScan(spark, location, table, options, split_bytes)
+        if scan.is_regular:
+            return scan.rows()
+    return _read_with_parser(spark, location, table, options, one_line_records)
+
+
+def _read_with_parser(
+    spark: SparkSession,
+    location: str,
+    table: str,
+    options: Mapping[str, str],
+    one_line_records: bool,
+) -> DataFrame:
     options = {**DIALECT, "enforceSchema": "false", **options}
     if one_line_records:
         options["multiLine"] = "false"
@@ -51,7 +72,5 @@ def read_csv(
     is_sound = raw.isNull() if one_line_records else raw.isNull() | is_short
 
     # Spark only counts fields when it parses all of them, which naming them here makes it do.
-    excerpt = F.substring(F.coalesce(raw, *fields), 1, 200)
-    complaint = f"{table} has a record whose fields do not match its {len(fields)} columns: "
-    refusal = F.raise_error(F.concat(F.lit(complaint), excerpt))
+    refusal = misshapen(table, len(fields), F.col("_metadata.file_path"), F.coalesce(raw, *fields))
     return rows.where(F.when(is_sound, True).otherwise(refusal)).drop(_RAW)

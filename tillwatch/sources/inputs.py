@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.sources import files, schemas
-from tillwatch.sources.readers import InputError, Source, read_table, require_rows
+from tillwatch.sources.errors import InputError, OccupiedOutputError
+from tillwatch.sources.feature_store import FeatureStore
+from tillwatch.sources.readers import FEATURE_STORE, Source, read_table, require_rows
 from tillwatch.sources.schemas import TableSpec
-from tillwatch.sources.sinks import OccupiedOutputError
 from tillwatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -59,6 +63,23 @@ class Inputs:
                 raise OccupiedOutputError(f"{output} overlaps with the input {source.location}")
         return output
 
+    def fingerprint(self, specs: Sequence[TableSpec], settings: object) -> str:
+        """A digest of settings and of those of the tables that are there, without reading them.
+
+        It covers the reading options and each file's name, size and time.
+        """
+        sources, paths = [self.source(spec) for spec in specs if self.has(spec)], []
+        for source in sources:
+            name = source.catalog_name
+            own = self.spark.table(name).inputFiles() if name else [source.location]
+            if not own:
+                # A table that does not list its files cannot be recognised again.
+                return uuid.uuid4().hex
+            paths += own
+        listing = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+        state = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        return hashlib.sha256(repr((settings, sources, state)).encode()).hexdigest()[:32]
+
     @cached_property
     def sale_lines(self) -> DataFrame:
         """One row per delivery of a sale line."""
@@ -92,6 +113,13 @@ class Inputs:
         """The stored features that scoring reads: one row per employee and month."""
         return self.read(schemas.ARCHIVE)
 
+    @cached_property
+    def feature_store(self) -> FeatureStore | None:
+        """The feature store that the archive lies in, if it does."""
+        source = self.source(schemas.ARCHIVE)
+        is_store = source.file_format(self.spark) == FEATURE_STORE
+        return FeatureStore(self.spark, source.location) if is_store else None
+
     @cached_property
     def terminal_feed(self) -> DataFrame:
         """Monthly rates per terminal."""

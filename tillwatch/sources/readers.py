@@ -12,19 +12,17 @@ from pyspark.sql import functions as F
 
 from tillwatch.sources import files
 from tillwatch.sources.csv_files import quoted, read_csv
+from tillwatch.sources.errors import InputError
+from tillwatch.sources.feature_store import FeatureStore
 from tillwatch.sources.schemas import ID_COLUMNS, TableSpec
 
 FILE_FORMATS = ("parquet", "csv", "orc", "json")
 CATALOG_PREFIX = "table:"
+FEATURE_STORE = "feature_store"
 
 # How spreadsheets and data tools commonly spell a missing value in CSV.
 MISSING_TOKENS = ("", "#N/A", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
-
-class InputError(ValueError):
-    """An input is missing, empty or lacks a column that the job needs."""
-
-
 # What reading a bad input can raise, be it on opening or in the middle of a scan.
 READING_FAILURES = (InputError, Py4JJavaError, PySparkException)
 
@@ -39,12 +37,12 @@ def reason_of(failure: Exception) -> str:
 class Source:
     """Where a table lies and how to read it.
 
-    ``location`` is a file, a folder, a glob pattern or ``table:<name>`` for a catalog table.
+    ``location`` is a file, a folder, a glob pattern, a feature store or ``table:<name>``.
     Without a ``format``, file names decide. ``options`` go to Spark's reader. Text is read as ISO
     times and whole-number ids unless ``timestamp_format`` or ``text_ids`` says otherwise.
 
-    CSV fields may span lines, so each file is read by one task. For very large files without such
-    fields, ``one_line_records`` lets Spark split them.
+    CSV files are shared among tasks in pieces of ``split_bytes``, by default enough to use all
+    cores. Fields may span lines; ``one_line_records`` promises that none does, and saves a scan.
     """
 
     location: str
@@ -54,6 +52,7 @@ class Source:
     text_ids: bool = False
     one_line_records: bool = False
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
+    split_bytes: int | None = None
 
     @classmethod
     def of(cls, source: Source | str) -> Source:
@@ -79,6 +78,8 @@ class Source:
         known = self.format or _format_in_name(self.location)
         if known:
             return known
+        if FeatureStore.lies_at(spark, self.location):
+            return FEATURE_STORE
         found = map(_format_in_name, files.files_under(spark, self.location))
         return next(filter(None, found), "parquet")
 
@@ -88,7 +89,10 @@ class Source:
             return spark.table(self.catalog_name)
         file_format = self.file_format(spark)
         if file_format == "csv":
-            return read_csv(spark, self.location, table, self.options, self.one_line_records)
+            splitting = self.one_line_records, self.split_bytes
+            return read_csv(spark, self.location, table, self.options, *splitting)
+        if file_format == FEATURE_STORE:
+            return FeatureStore(spark, self.location).read()
         return spark.read.format(file_format).options(**self.options).load(self.location)
 
 
@@ -136,9 +140,9 @@ def _from_text(table: str, name: str, data_type: str, timestamp_format: str | No
     text = F.trim(name)
     if data_type in ("int", "bigint"):
         # Tools write whole numbers as 1.0 in a column with gaps, and flags as True and False.
-        word = F.lower(text)
-        digits = F.when(word == "true", "1").when(word == "false", "0")
-        value = digits.otherwise(F.regexp_replace(text, r"\.0*\z", "")).try_cast(data_type)
+        word = F.when(F.lower(text) == "true", "1").when(F.lower(text) == "false", "0")
+        digits = F.when(text.contains("."), F.regexp_replace(text, r"\.0*\z", ""))
+        value = digits.when(text >= "A", word).otherwise(text).try_cast(data_type)
     elif data_type == "timestamp_ntz" and timestamp_format:
         value = F.to_timestamp_ntz(text, F.lit(timestamp_format))
     else:
