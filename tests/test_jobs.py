@@ -24,6 +24,7 @@ from tillwatch.plans.catalogue import all_queries, sql_of
 from tillwatch.plans.scoring import queries
 from tillwatch.settings import EXCEPTION_RATES, PATTERN_COUNTS, Targets
 from tillwatch.sources import schemas
+from tillwatch.sources.releases import Releases
 from tillwatch.sources.schemas import ARCHIVE, EMPLOYEES, LABELS, SALE_LINES, TERMINAL_FEED
 
 
@@ -31,6 +32,10 @@ def csv_parts(folder) -> pd.DataFrame:
     return pd.concat(map(pd.read_csv, folder.glob("part-*.csv")), ignore_index=True)
 
 
+def published(spark, output, name: str) -> Path:
+    return Path(Releases(spark, str(output)).current().folder(name))
+
+
 def as_csv(folder, tmp_path) -> str:
     """Copies of the tables as another tool would export them."""
     for spec in diagnosis.RUN_INPUTS:
@@ -115,8 +120,9 @@ def test_a_rerun_from_csv_replaces_all_outputs_with_the_same_rows(spark, odd, tm
     out = tmp_path / "out"
 
     def outputs():
-        report = [json.loads(line) for part in out.glob("*/part-*.json") for line in part.open()]
-        tables = (csv_parts(out / name) for name in ("employee_risk", "pos_risk"))
+        parts = published(spark, out, "repeat_patterns").glob("part-*.json")
+        report = [json.loads(line) for part in parts for line in part.open()]
+        tables = (csv_parts(published(spark, out, name)) for name in ("employee_risk", "pos_risk"))
         ordered = [table.sort_values(list(table), ignore_index=True) for table in tables]
         return *ordered, sorted(report, key=str)
 
@@ -157,11 +163,12 @@ def test_failed_tuning_reports_the_errors_of_the_high_band(spark, odd, tmp_path)
         "false_negative": (positive & ~flagged).sum(),
         "false_positive": (~positive & flagged).sum(),
     }
-    missed = csv_parts(tmp_path / risk_run.MISSED_FRAUD_TYPES).set_index("fraud_type").missed_rows
+    by_type = csv_parts(published(spark, tmp_path, risk_run.MISSED_FRAUD_TYPES))
+    missed = by_type.set_index("fraud_type").missed_rows
     assert missed["combined"] == ((rows.employee_id == 1) & ~flagged).sum()
-    summary = csv_parts(tmp_path / risk_run.EVALUATION)
+    summary = csv_parts(published(spark, tmp_path, risk_run.EVALUATION))
     assert summary.to_dict("records") == [{"threshold": 85, **run.errors.totals}]
-    wrong = csv_parts(tmp_path / risk_run.MISCLASSIFIED)
+    wrong = csv_parts(published(spark, tmp_path, risk_run.MISCLASSIFIED))
     assert_same_rows(wrong[brute.KEY].values, rows[positive != flagged][brute.KEY].values)
 
 
@@ -181,8 +188,9 @@ def test_the_error_report_judges_the_published_scores(spark, odd):
 def test_every_missed_fraud_type_is_reported(spark, tmp_path):
     risk = spark.range(150).selectExpr("id AS employee_id", "84.9D AS risk_score")
     cases = [{"employee_id": n, "ground_truth": 1, "fraud_type": f"kind {n}"} for n in range(150)]
-    report = risk_run.report_errors(risk, frame(spark, LABELS, cases), 85.0, str(tmp_path))
-    assert_same_rows(report.missed_fraud_types, [(f"kind {n}", 1, 1, 1) for n in range(150)])
+    with Releases(spark, str(tmp_path)).drafting() as draft:
+        report = risk_run.report_errors(risk, frame(spark, LABELS, cases), 85.0, draft)
+        assert_same_rows(report.missed_fraud_types, [(f"kind {n}", 1, 1, 1) for n in range(150)])
 
 
 def test_the_outlier_job_takes_csv_and_settings(spark, tmp_path):
@@ -295,7 +303,7 @@ def test_text_ids_work_from_sale_lines_to_scores(spark, tiny, tmp_path):
     reading = ["--data", str(tmp_path), "--format", "csv", "--text-ids"]
     assert main(["run", *reading, "--output", str(tmp_path / "out")]) == 0
     built = run_sql(tiny, sql_of("employee_feature_build"))["employee_id"].to_pylist()
-    written = csv_parts(tmp_path / "out" / "employee_risk")
+    written = csv_parts(published(spark, tmp_path / "out", "employee_risk"))
     assert sorted(written.employee_id) == sorted(map("ID-{}".format, built))
 
 

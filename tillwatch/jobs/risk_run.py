@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +18,23 @@ from tillwatch.operators import clustering, evaluation, labels, patterns, peers,
 from tillwatch.settings import EXCEPTION_RATES, PATTERN_COUNTS, Settings
 from tillwatch.sources import schemas, sinks
 from tillwatch.sources.inputs import Inputs
+from tillwatch.sources.meter import FIGURES, Meter
 from tillwatch.sources.readers import require_columns, require_rows
+from tillwatch.sources.releases import CONTENTS, MANIFESTS, Draft, Release, Releases
 from tillwatch.sources.workspace import materialize, small_table
 
 log = logging.getLogger(__name__)
 
-# Subfolders of a run's output location.
+# The outputs of a release. The last three are only there if the run had labels.
 EMPLOYEE_RISK = "employee_risk"
 TERMINAL_RISK = "pos_risk"
 PATTERN_REPORT = "repeat_patterns"
-FEATURES = "employee_features"
 MISCLASSIFIED = "misclassified"
 MISSED_FRAUD_TYPES = "missed_fraud_types"
 EVALUATION = "evaluation"
 
-_RESULT_FOLDERS = (EMPLOYEE_RISK, TERMINAL_RISK, PATTERN_REPORT)
-_ERROR_FOLDERS = (MISCLASSIFIED, MISSED_FRAUD_TYPES, EVALUATION)
+# The subfolder of the output location in which built features are kept.
+FEATURES = "employee_features"
 
 
 @dataclass(frozen=True)
@@ -58,8 +60,9 @@ class ErrorReport:
 
 @dataclass(frozen=True)
 class RiskRun:
-    """The three outputs as they were written and, if there were labels, the tuning and errors."""
+    """A release with its three outputs and, if there were labels, the tuning and errors."""
 
+    release: Release
     employee_risk: DataFrame
     terminal_risk: DataFrame
     pattern_report: DataFrame
@@ -103,23 +106,39 @@ def stored_features(inputs: Inputs) -> DataFrame:
     return materialize(peers.with_home_store(features, inputs.employees))
 
 
+def _risk_table(
+    features: DataFrame,
+    counts: DataFrame,
+    settings: Settings,
+    is_bucketed: bool,
+    decimals: int | None = None,
+) -> DataFrame:
+    """Features that are bucketed by employee meet the counts first, which takes no shuffle."""
+    if is_bucketed:
+        features = scoring.with_pattern_counts(features, _pattern_counts(features))
+    scored = score_features(features, settings, decimals)
+    return scoring.employee_risk_table(scored, None if is_bucketed else counts)
+
+
+def employee_risk(inputs: Inputs, settings: Settings = Settings()) -> DataFrame:
+    """The employee risk table of the stored features, with its fixed bands."""
+    features, is_bucketed = stored_features(inputs), inputs.feature_store is not None
+    return _risk_table(features, _pattern_counts(features), settings, is_bucketed)
+
+
 def score_employees(inputs: Inputs, output: str, settings: Settings = Settings()) -> DataFrame:
     """Write the employee risk table, with its fixed bands, as CSV and return what was written."""
-    features = stored_features(inputs)
-    counts = _pattern_counts(features)
-    table = scoring.employee_risk_table(score_features(features, settings), counts)
-    return sinks.write_csv(table, inputs.apart(output))
+    return sinks.write_csv(employee_risk(inputs, settings), inputs.apart(output))
 
 
 def score_terminals(inputs: Inputs, output: str, settings: Settings = Settings()) -> DataFrame:
     """Write the terminal risk table as CSV and return what was written."""
     feed = inputs.checked(schemas.TERMINAL_FEED)
-    return _write_terminal_risk(feed, inputs.apart(output), settings)
+    return sinks.write_csv(_terminal_risk(feed, settings), inputs.apart(output))
 
 
-def _write_terminal_risk(feed: DataFrame, output: str, settings: Settings) -> DataFrame:
-    table = scoring.terminal_risk_table(feed, settings.terminal_weights, settings.terminal_bands)
-    return sinks.write_csv(table, output)
+def _terminal_risk(feed: DataFrame, settings: Settings) -> DataFrame:
+    return scoring.terminal_risk_table(feed, settings.terminal_weights, settings.terminal_bands)
 
 
 def report_patterns(inputs: Inputs, output: str) -> DataFrame:
@@ -141,31 +160,31 @@ def tune_threshold(risk: DataFrame, cases: DataFrame, settings: Settings = Setti
     return Tuning(best.threshold, rates)
 
 
-def report_errors(risk: DataFrame, cases: DataFrame, threshold: float, output: str) -> ErrorReport:
+def report_errors(risk: DataFrame, cases: DataFrame, threshold: float, draft: Draft) -> ErrorReport:
     """Write every missed and wrongly flagged row, the misses of each fraud type and the totals."""
     judged = evaluation.with_outcome(risk, cases, threshold)
     wrong = judged.where(F.col("outcome").startswith("false"))
     by_type = evaluation.missed_fraud_types(risk, cases, threshold)
     wrong, by_type = side_by_side(
-        partial(sinks.write_csv, wrong, f"{output}/{MISCLASSIFIED}"),
-        partial(sinks.write_csv, by_type, f"{output}/{MISSED_FRAUD_TYPES}"),
+        partial(draft.write, MISCLASSIFIED, wrong),
+        partial(draft.write, MISSED_FRAUD_TYPES, by_type),
     )
     totals = evaluation.error_totals(wrong, "outcome")
     ddl = ", ".join(["threshold double", *(f"{kind} bigint" for kind in totals)])
-    summary = small_table(risk.sparkSession, [(threshold, *totals.values())], ddl)
-    sinks.write_csv(summary, f"{output}/{EVALUATION}")
+    draft.write(EVALUATION, small_table(risk.sparkSession, [(threshold, *totals.values())], ddl))
     log.info("Errors at a threshold of %g: %s", threshold, totals)
     return ErrorReport(threshold, totals, wrong, by_type)
 
 
 def run_scoring(inputs: Inputs, output: str, settings: Settings = Settings()) -> RiskRun:
-    """Score the stored features and write all three outputs into subfolders of ``output``.
+    """Score the stored features and publish all three outputs as the next release at ``output``.
 
     With labels, the bands are replaced by High or Monitor at the tuned threshold, and the errors of
-    the published scores are written too. Every input is checked before anything is written, and a
-    rerun replaces the outputs with the same rows.
+    the published scores are part of the release. Every input is checked before anything is written.
+    A rerun replaces the current outputs with the same rows, and one that fails replaces nothing.
     """
-    return _score_and_publish(lambda: stored_features(inputs), inputs, output, settings)
+    is_bucketed = inputs.feature_store is not None
+    return publish_scores(lambda: stored_features(inputs), inputs, output, settings, is_bucketed)
 
 
 def run_from_sale_lines(inputs: Inputs, output: str, settings: Settings = Settings()) -> RiskRun:
@@ -175,45 +194,63 @@ def run_from_sale_lines(inputs: Inputs, output: str, settings: Settings = Settin
         features = stored_employee_features(inputs, f"{output}/{FEATURES}", settings.features)
         return require_rows(features, FEATURES)
 
-    return _score_and_publish(built, inputs, output, settings)
+    return publish_scores(built, inputs, output, settings)
 
 
-def _score_and_publish(
-    load_features: Callable[[], DataFrame], inputs: Inputs, output: str, settings: Settings
+def publish_scores(
+    load_features: Callable[[], DataFrame],
+    inputs: Inputs,
+    output: str,
+    settings: Settings,
+    is_bucketed: bool = False,
+    **facts: Any,
 ) -> RiskRun:
+    """The scoring run on any features, which are loaded once the other inputs have been checked.
+
+    The release records the given facts, the ``threshold`` with its ``rates``, and ``rows_in``.
+    """
     feed, employees = inputs.checked(schemas.TERMINAL_FEED), inputs.checked(schemas.EMPLOYEES)
     features = load_features()
     cases = inputs.labels if inputs.has(schemas.LABELS) else None
-    folders = {name: inputs.apart(f"{output}/{name}") for name in _RESULT_FOLDERS + _ERROR_FOLDERS}
-    counts = materialize(_pattern_counts(features))
-    scored, _ = side_by_side(
-        partial(score_features, features, settings, scoring.SCORE_DECIMALS),
-        partial(log_pattern_preview, counts),
-    )
-    risk = scoring.employee_risk_table(scored, counts)
-
-    tuning = None
-    if labels.are_usable(cases):
+    for folder in (MANIFESTS, CONTENTS):
+        inputs.apart(f"{output}/{folder}")
+    meter = Meter()
+    counts = materialize(_pattern_counts(meter.watch(schemas.ARCHIVE.name, features)))
+    terminals = _terminal_risk(meter.watch(schemas.TERMINAL_FEED.name, feed), settings)
+    report = patterns.store_pattern_report(counts, meter.watch(schemas.EMPLOYEES.name, employees))
+
+    def write_employees(draft: Draft) -> tuple[DataFrame, ErrorReport | None, Tuning | None]:
+        risk = _risk_table(features, counts, settings, is_bucketed, scoring.SCORE_DECIMALS)
+        if not labels.are_usable(cases):
+            log.info("No usable labels: the fixed bands are kept")
+            return draft.write(EMPLOYEE_RISK, risk), None, None
         risk = materialize(risk)
-        tuning = tune_threshold(risk, cases, settings)
-        risk = evaluation.with_calibrated_flag(risk, tuning.threshold).drop("threshold")
+        tuning = tune_threshold(risk, meter.watch(schemas.LABELS.name, cases), settings)
         log.info("%s", tuning)
-    else:
-        log.info("No usable labels: the fixed bands are kept")
-        for name in _ERROR_FOLDERS:
-            sinks.withdraw(inputs.spark, folders[name])
-
-    def errors() -> ErrorReport | None:
-        if tuning is None:
-            return None
+        risk = evaluation.with_calibrated_flag(risk, tuning.threshold).drop("threshold")
         edge = settings.bands.high if tuning.threshold is None else tuning.threshold
-        return report_errors(risk, cases, edge, output)
-
-    report = patterns.store_pattern_report(counts, employees)
-    published = side_by_side(
-        partial(sinks.write_csv, risk, folders[EMPLOYEE_RISK]),
-        partial(_write_terminal_risk, feed, folders[TERMINAL_RISK], settings),
-        partial(sinks.write_json, report, folders[PATTERN_REPORT]),
-        errors,
-    )
-    return RiskRun(*published, tuning)
+        flags = partial(draft.write, EMPLOYEE_RISK, risk)
+        return *side_by_side(flags, partial(report_errors, risk, cases, edge, draft)), tuning
+
+    with Releases(inputs.spark, output).drafting() as draft:
+        (risk, errors, tuning), terminals, report, _ = side_by_side(
+            partial(write_employees, draft),
+            partial(draft.write, TERMINAL_RISK, terminals),
+            partial(draft.write, PATTERN_REPORT, report, "json"),
+            partial(log_pattern_preview, counts),
+        )
+        release = draft.publish(**facts, **vars(tuning or Tuning(None)), rows_in=meter.readings())
+    log.info("Release %d read %s", release.number, release.facts["rows_in"])
+    log.info("Release %d holds %s", release.number, release.rows_out)
+    return RiskRun(release, risk, terminals, report, errors, tuning)
+
+
+def row_counts(release: Release) -> DataFrame:
+    """One row per table that went ``in`` or came ``out`` of a run, as counted during that run."""
+    records = [
+        (direction, name, *(figures[figure] for figure in FIGURES))
+        for direction, tables in (("in", release.facts["rows_in"]), ("out", release.rows_out))
+        for name, figures in tables.items()
+    ]
+    ddl = ", ".join(["direction string", "table_name string", *map("{} bigint".format, FIGURES)])
+    return small_table(release.spark, records, ddl)
