@@ -16,8 +16,10 @@ from tillwatch.plans.catalogue import all_queries, has_sql
 QUERIES = all_queries()
 NEED_ROWS = {
     "employee_risk_scores",
+    "month_end_release",
     "peer_outlier_run",
     "risk_run_error_report",
+    "risk_run_row_counts",
     "risk_scoring_run",
     "terminal_risk_scores",
     "transactions_to_risk_run",
@@ -94,7 +96,7 @@ def test_trimming_hot_stores_stops_when_nothing_falls_out(spark, hot_groups):
     assert jobs(10) <= jobs(2) + 4
 
 
-@pytest.mark.parametrize("name", ["redelivery_impact", "over_refunded_sales"])
+@pytest.mark.parametrize("name", ["redelivery_impact", "over_refunded_sales", "unmatched_refunds"])
 def test_only_filtered_lines_are_sorted(spark, tiny, name):
     plan = executed_plan(QUERIES[name](spark, tiny))
     below_window = plan[plan.index("Window [") :]

@@ -18,16 +18,20 @@ from tillwatch.jobs import (
     feature_build,
     ingest,
     merges,
+    month_end,
     outlier_run,
     refresh,
+    rescoring,
     risk_run,
 )
 from tillwatch.plans.catalogue import all_queries
 from tillwatch.session import build_session
 from tillwatch.settings import Settings
 from tillwatch.sources import schemas, sinks
+from tillwatch.sources.errors import InputError, OccupiedOutputError
 from tillwatch.sources.inputs import Inputs
-from tillwatch.sources.readers import FILE_FORMATS, InputError, Source
+from tillwatch.sources.readers import FILE_FORMATS, Source
+from tillwatch.sources.releases import Releases
 from tillwatch.streaming.launch import STREAM_JOBS
 
 _TABLE_NAMES = [spec.name for spec in schemas.ALL_TABLES]
@@ -42,7 +46,13 @@ _JOBS = {
         "build the monthly terminal features from sale lines",
         lambda inputs, out, s: feature_build.build_terminal_features(inputs, out),
     ),
-    "score": ("score stored features, tune on labels and write all outputs", risk_run.run_scoring),
+    "feature-store": (
+        "keep the features by month and employee, to be read as the archive",
+        lambda inputs, out, s: feature_build.update_feature_store(inputs, out, s.features),
+    ),
+    "score": ("score stored features, tune on labels and publish a release", risk_run.run_scoring),
+    "month-end": ("take in all deliveries and publish a release", month_end.release_month_end),
+    "rescore": ("keep baseline scores current, store by store", rescoring.rescore_stores),
     "run": ("build the features and score them, resuming if stopped", risk_run.run_from_sale_lines),
     "employees": ("write only the employee risk table, with fixed bands", risk_run.score_employees),
     "terminals": ("write only the terminal risk table", risk_run.score_terminals),
@@ -51,6 +61,12 @@ _JOBS = {
         "write only the report of repeat patterns per store",
         lambda inputs, out, s: risk_run.report_patterns(inputs, out),
     ),
+    "load-sale-lines": (
+        "turn a large CSV file of sale lines into a typed table",
+        lambda inputs, out, s: csv_load.load_sale_lines(
+            inputs.spark, inputs.source(schemas.SALE_LINES), out
+        ),
+    ),
     "ingest": (
         "load till export lines into a typed table and a quarantine",
         lambda inputs, out, s: ingest.load_exports(inputs.export_lines, out),
@@ -99,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     where.add_argument("--timestamp-format", help="pattern of times in text that are not ISO")
     where.add_argument("--text-ids", action="store_true", help="keep ids in CSV as text")
     where.add_argument(
-        "--one-line-records", action="store_true", help="split CSV files; no field spans lines"
+        "--one-line-records", action="store_true", help="no CSV field spans lines; saves a scan"
     )
 
     writing = argparse.ArgumentParser(add_help=False)
@@ -121,6 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("load", help="turn CSV inputs into typed tables", parents=[where, writing])
     commands.add_parser("diagnose", help="show the shape of each input", parents=[where])
     commands.add_parser("validate", help="count null, repeated and unknown keys", parents=[where])
+    releases = commands.add_parser("releases", help="show where the current outputs lie")
+    releases.add_argument("--output", required=True, help="folder that a scoring job published to")
+    releases.add_argument("--restore", type=int, metavar="NUMBER", help="go back to that release")
     commands.add_parser("queries", help="list the ready-made queries")
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -149,6 +168,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None
             return result
         sinks.write_parquet(result, arguments.output)
         return None
+    if arguments.command == "releases":
+        return _show_release(Releases(spark, arguments.output), arguments.restore)
     inputs = _inputs(spark, arguments)
     if arguments.command == "diagnose":
         return diagnosis.diagnose(spark, inputs.sources)
@@ -163,6 +184,15 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None
     return None
 
 
+def _show_release(releases: Releases, restored: int | None) -> DataFrame:
+    release = releases.current() if restored is None else releases.restore(restored)
+    if release is None:
+        raise InputError(f"nothing has been published at {releases.location}")
+    for name in release.outputs:
+        print(f"release {release.number} {name}: {release.folder(name)}")
+    return risk_run.row_counts(release)
+
+
 def _load(inputs: Inputs, arguments: argparse.Namespace) -> DataFrame:
     """Load what was named or is in the folder, and fail afterwards if any input was refused."""
     spark, named = inputs.spark, dict(arguments.input)
@@ -196,7 +226,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     try:
         shown = _run(SparkSession.getActiveSession() or build_session(), arguments)
-    except (InputError, sinks.OccupiedOutputError, SparkRuntimeException) as error:
+    except (InputError, OccupiedOutputError, SparkRuntimeException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     if shown is not None:

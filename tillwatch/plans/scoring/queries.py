@@ -5,15 +5,18 @@ The views use the baseline score, which holds cluster risk neutral and so involv
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.jobs import risk_run
+from tillwatch.jobs import month_end, rescoring, risk_run
 from tillwatch.operators import monitoring, scoring
 from tillwatch.operators.scoring import baseline_scores
-from tillwatch.settings import EMPLOYEE_MONTH
+from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTION_RATES, PATTERN_COUNTS
 from tillwatch.sources import sinks
 from tillwatch.sources.inputs import Inputs
+from tillwatch.sources.releases import Releases
 from tillwatch.sources.workspace import new_folder
 
 
@@ -35,6 +38,30 @@ def transactions_to_risk_run(spark: SparkSession, folder: str) -> DataFrame:
     return _flagged(risk_run.run_from_sale_lines(inputs, new_folder(spark, "risk-run")))
 
 
+def risk_run_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole scoring job; returns what it counted of its inputs and outputs along the way."""
+    run = risk_run.run_scoring(Inputs.in_folder(spark, folder), new_folder(spark, "risk-run"))
+    return risk_run.row_counts(run.release)
+
+
+def month_end_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the scores before and after taking in all deliveries, and show the alert changes."""
+    output = new_folder(spark, "month-end")
+    month_end.release_month_end(Inputs.in_folder(spark, folder), output)
+    figures = (*EXCEPTION_RATES, "peer_percentile", *PATTERN_COUNTS, "cluster_risk", "risk_score")
+    verdict = ("reason_code", "threshold", "risk_flag", "alert_change")
+    history = month_end.alert_history(Releases(spark, output).all())
+    return history.select("release_no", *EMPLOYEE_MONTH, "store_id", *figures, *verdict)
+
+
+def incremental_store_rescoring(
+    spark: SparkSession, folder: str, first_batch: date = date(2024, 5, 1)
+) -> DataFrame:
+    """Stored baseline scores after monthly batches, each of which rescored only its own stores."""
+    inputs, output = Inputs.in_folder(spark, folder), new_folder(spark, "store-scores")
+    return rescoring.rescore_stores(inputs, output, first_batch=first_batch)
+
+
 def employee_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The employee risk table with score, band, reason and pattern counts, as written to CSV."""
     inputs = Inputs.in_folder(spark, folder)
