@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.calendar import month_number
 from tillwatch.functions.reshape import rows_from
-from tillwatch.operators.labels import confirmed_types
+from tillwatch.operators.labels import confirmed_types, fraud_spans
 from tillwatch.operators.scoring import HIGH
 
 
@@ -21,13 +21,7 @@ def detection_delay(
     ``rules`` names the band columns of the ``flagged`` employee-months. Only months inside one of
     the offender's fraud periods count, and the delay runs from the first month of the earliest.
     """
-    first, last = (F.year(name) * 12 + F.month(name) for name in ("first_month", "last_month"))
-    spans = (
-        periods.select("employee_id", first.alias("first"), last.alias("last"))
-        .where("first <= coalesce(last, first)")
-        .distinct()
-    )
-    month = F.col("month")
+    spans, month = fraud_spans(periods), F.col("month")
     alerts = (F.min(F.when(F.col(band) == HIGH, month)).alias(band) for band in rules.values())
     seen = (
         flagged.withColumn("month", month_number("year_month"))

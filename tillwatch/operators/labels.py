@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tillwatch.functions.calendar import month_number
+
 FOLDS = 5
 
 
@@ -39,6 +41,37 @@ def with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(offenders(labels), "employee_id", "left").fillna({"label": 0})
 
 
+def fraud_spans(periods: DataFrame) -> DataFrame:
+    """Each employee's distinct periods as month numbers, ``first`` to ``last`` or without an end.
+
+    A period without a start, or that ends before it, covers nothing and is left out.
+    """
+    first, last = (F.year(name) * 12 + F.month(name) for name in ("first_month", "last_month"))
+    spans = periods.select("employee_id", first.alias("first"), last.alias("last"))
+    return spans.where("first <= coalesce(last, first)").distinct()
+
+
+def with_period_label(months: DataFrame, labels: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add ``label`` to employee-months: 1 inside a fraud period of an offender, else 0.
+
+    Of periods that begin together only the longest matters, so an offender has at most one per
+    calendar month, and the months are joined with one row per offender.
+    """
+    longest = F.when(F.count("last") == F.count("*"), F.max("last")).alias("last")
+    spans = (
+        fraud_spans(periods)
+        .join(offenders(labels), "employee_id", "left_semi")
+        .groupBy("employee_id", "first")
+        .agg(longest)
+        .groupBy("employee_id")
+        .agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
+    )
+    month = month_number("year_month")
+    inside = F.exists("_spans", lambda s: month.between(s["first"], F.coalesce(s["last"], month)))
+    labelled = months.join(spans, "employee_id", "left")
+    return labelled.withColumn("label", F.when(inside, 1).otherwise(0)).drop("_spans")
+
+
 def fold_of(rows: DataFrame, folds: int = FOLDS) -> Column:
     """The cross-validation fold of the row's employee, so that nobody is in two folds."""
     is_number = isinstance(rows.schema["employee_id"].dataType, IntegralType)

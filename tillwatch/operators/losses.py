@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.distributed.ordering import top_per_group
+from tillwatch.distributed.ordering import running_totals, top_per_group
 from tillwatch.distributed.quantiles import few_partials
 from tillwatch.functions import signals
 from tillwatch.functions.numeric import sum_or_zero
+from tillwatch.operators.deliveries import current_lines
 from tillwatch.operators.features import aggregate_by_month
+from tillwatch.settings import FeatureRules
+from tillwatch.sources.workspace import materialize
 
 
 def loss_exposure(lines: DataFrame, stores: DataFrame) -> DataFrame:
@@ -42,6 +45,43 @@ def loss_exposure(lines: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def item_losses(
+    lines: DataFrame, items: DataFrame, rules: FeatureRules = FeatureRules()
+) -> DataFrame:
+    """Items ranked by the money refunded on them, with the share of all refunds up to each.
+
+    Only current deliveries count, and lines without a known item form one group. One shuffle by
+    sale line serves both to find those deliveries and to meet the items. Amounts are added up in
+    whole cents, so the shares do not depend on the order of the additions.
+    """
+    is_refund = signals.is_exception("refund")
+    counts = {
+        "line_count": F.lit(True),
+        "high_value_count": signals.is_high_value(rules),
+        "refund_count": is_refund,
+        "no_receipt_count": signals.is_refund_no_receipt(),
+    }
+    totals = materialize(
+        current_lines(lines)
+        .join(items.select("transaction_id", "item_code"), "transaction_id", "left")
+        .groupBy("item_code")
+        .agg(
+            *(F.count_if(test).alias(name) for name, test in counts.items()),
+            F.count_distinct(F.when(is_refund, F.col("employee_id"))).alias("refunding_employees"),
+            F.round(sum_or_zero(F.when(is_refund, F.col("refund_amount"))), 2).alias("amount"),
+        )
+    )
+    cents = F.round(F.col("amount") * 100).cast("long")
+    addends = totals.withColumns({"cents": cents, "items": F.lit(1)})
+    order = [F.desc("cents"), F.asc_nulls_last("item_code")]
+    return running_totals(addends, [], order, ["cents", "items"]).select(
+        *totals.columns[:-1],
+        F.col("amount").alias("refunded_amount"),
+        F.col("running_items").alias("loss_rank"),
+        F.try_divide("running_cents", "total_cents").alias("cumulative_share"),
+    )
+
+
 def refund_quantiles(
     lines: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 1000
 ) -> DataFrame:

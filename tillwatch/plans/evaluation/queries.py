@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.jobs import risk_run
 from tillwatch.operators import delays, evaluation, outliers, profiles, uncertainty
 from tillwatch.operators.evaluation import CONFUSION, DETECTION_RATES
-from tillwatch.operators.labels import with_label
+from tillwatch.operators.labels import with_label, with_period_label
 from tillwatch.operators.scoring import baseline_scores, neutral_components
 from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTIONS, PEER_METRICS, Bands
 from tillwatch.sources.inputs import Inputs
@@ -43,6 +43,13 @@ def best_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.best_threshold(_labelled_scores(spark, folder))
 
 
+def period_aware_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """The best threshold if only the months inside an offender's fraud periods are to be caught."""
+    inputs = Inputs.in_folder(spark, folder)
+    scores = baseline_scores(inputs.archive)
+    return evaluation.best_threshold(with_period_label(scores, inputs.labels, inputs.fraud_periods))
+
+
 def calibrated_risk_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee-month's fixed band beside its flag at the tuned threshold."""
     scores = _labelled_scores(spark, folder)

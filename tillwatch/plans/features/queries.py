@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import feature_build
-from tillwatch.operators import features, losses
+from tillwatch.operators import features, losses, outliers, patterns
+from tillwatch.sources.feature_store import FeatureStore
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.workspace import new_folder
 
@@ -45,6 +46,28 @@ def loss_exposure_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return losses.loss_exposure(inputs.sale_lines, inputs.stores)
 
 
+def item_loss_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Items by the money refunded on them, which shows if a high price really means high risk."""
+    inputs = Inputs.in_folder(spark, folder)
+    return losses.item_losses(inputs.sale_lines, inputs.sale_items)
+
+
+def _feature_store(spark: SparkSession, folder: str) -> FeatureStore:
+    inputs = Inputs.in_folder(spark, folder)
+    return feature_build.update_feature_store(inputs, new_folder(spark, "feature-store"))
+
+
+def stored_pattern_history(spark: SparkSession, folder: str) -> DataFrame:
+    """From the feature store, with no shuffle: each month's recent and latest pattern counts."""
+    return patterns.pattern_history(_feature_store(spark, folder).read())
+
+
+def stored_quartile_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact fences over archived and built months, found with the feature store's sketches."""
+    store = _feature_store(spark, folder)
+    return outliers.quartile_fences(store.read(), sketches=store.sketches())
+
+
 def approx_refund_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and extreme refund sizes per store, as a basis for approval limits."""
     return losses.refund_quantiles(Inputs.in_folder(spark, folder).sale_lines)
