@@ -8,15 +8,21 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwatch.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The tables written so far by the chain of steps that is running, if one is.
+_CHAIN_TABLES: ContextVar[list[str]] = ContextVar("chain_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints, which every executor can reach.
@@ -59,9 +65,29 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder, compression="zstd")
+    _CHAIN_TABLES.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def written_in_turn(
+    rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Apply named steps, each to the :func:`written` result of the one before.
+
+    Once a step's result is complete, all tables that the chain wrote before it are discarded.
+    """
+    tables: list[str] = []
+    token = _CHAIN_TABLES.set(tables)
+    try:
+        for purpose, step in steps:
+            rows = written(step(rows), purpose)
+            while len(tables) > 1:
+                files.discard(rows.sparkSession, tables.pop(0))
+    finally:
+        _CHAIN_TABLES.reset(token)
+    return rows
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few computed records. Going through Arrow spares it a Python worker."""
     schema = StructType.fromDDL(ddl)
