@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tests.llm.support import assert_matches_definition, cluttered
 from tests.support import assert_same_rows
@@ -65,7 +67,7 @@ def test_shards_and_blocks_merge_to_the_exact_result(spark):
 
 
 def test_only_finite_vectors_take_part(spark, tmp_path):
-    spoiled = [None, [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1e30, 1.0]]
+    spoiled = [None, [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0]]
     vectors = [[0.5, -0.0001], [1.0, 1.0], [], [1.0], *spoiled]
     rows = [*enumerate(vectors), (1, [1.0, 1.0]), (100, None), (None, [1.0, 1.0])]
     table = cluttered(spark, rows, "vec_id long, embedding array<float>")
@@ -74,6 +76,24 @@ def test_only_finite_vectors_take_part(spark, tmp_path):
     assert_same_rows(queries.nearest_vectors(spark, str(tmp_path)), expected)
 
 
+def test_large_vectors_take_part_too(spark, tmp_path):
+    def hits(name, vectors):
+        table = cluttered(spark, vectors.items(), "vec_id long, embedding array<float>")
+        table.write.parquet(f"{tmp_path}/{name}/embeddings.parquet")
+        return queries.nearest_vectors(spark, f"{tmp_path}/{name}").collect()
+
+    unit = 1024**2
+    found = hits("long", {0: [1, 0], 1: [0.5, 0.5], 2: [3e6, 0], 100: [0, 4e6]})
+    first = [(0, 1, 2, 3_000_000 * unit), (0, 2, 1, unit // 2), (0, 3, 100, 0)]
+    assert_same_rows(found, [*first, (100, 1, 1, 2_000_000 * unit), (100, 2, 0, 0), (100, 3, 2, 0)])
+
+    ordinary = {number: [0, 0, 1] for number in range(3, 13)}
+    found = hits("huge", {0: [1, 1, 1], 1: [1e30, -1e30, 2], 2: [-1e30, 0, 0], **ordinary})
+    assert_same_rows(found, [(0, 1, 1, 2 * unit), *((0, n - 1, n, unit) for n in range(3, 12))])
+    with pytest.raises(PySparkException, match="score of 7 for query 0 does not fit"):
+        hits("overflowing", {0: [1], 7: [1e30]})
+
+
 def test_the_query_matches_its_definition(spark, medium):
     result = queries.nearest_vectors(spark, medium)
     assert_matches_definition(result, medium, "embeddings", definitions.NEAREST_VECTORS_SQL)

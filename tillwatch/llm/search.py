@@ -15,31 +15,40 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.ordering import top_per_group
 from tillwatch.session import ship_package
 
-# Two vectors with squared lengths below this have an inner product that fits a long.
-_MAX_SQUARED_LENGTH = 9.2e18
+_LONG = np.iinfo(np.int64)
+
+# Sums that may exceed this are taken with Python's unbounded integers.
+_SAFE_SUM = 2**62
 
 
 def quantized(embeddings: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
     """Dense vectors as ``id``, ``terms`` (positions) and ``weights`` (floor of scale times x).
 
-    Rows without an id or a vector take no part. Nor do vectors with a null or non-finite component,
-    or so large that a score could overflow. A short vector counts as padded with zeros.
+    Rows without an id or a vector take no part, nor do vectors with a null or non-finite component.
+    All others do, however large: the weights are whole doubles. A short vector counts as padded
+    with zeros.
     """
-    scaled = embeddings.select(
+
+    def weight(component: Column) -> Column:
+        scaled = component * scale
+        # From 2 ** 52 on, every double is whole.
+        return F.when(F.abs(scaled) < 2**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    vectors = embeddings.select(
         F.col(id_column).cast("long").alias("id"),
-        F.transform(vector_column, lambda x: x.cast("double") * scale).alias("scaled"),
+        F.col(vector_column).cast("array<double>").alias("vector"),
     )
-    squared_length = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x)
-    return scaled.where(F.col("id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH)).select(
+    is_finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
+    return vectors.where(F.col("id").isNotNull() & is_finite).select(
         "id",
-        F.transform("scaled", lambda _, position: position.cast("long")).alias("terms"),
-        F.transform("scaled", lambda x: F.floor(x)).alias("weights"),
+        F.transform("vector", lambda _, position: position.cast("long")).alias("terms"),
+        F.transform("vector", weight).alias("weights"),
     )
 
 
@@ -53,10 +62,13 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest scores, as ``query_id``, ``rank`` from 1, ``id`` and ``score``.
 
-    Both inputs have ``id``, distinct ``terms`` and as many ``weights``, all longs; other columns
+    Both inputs have ``id``, distinct ``terms`` and as many ``weights``, all whole; other columns
     are ignored, and so are rows with a null in these. Every corpus row is a candidate, even with no
     term in common. Ties go to the smaller id. Repeated corpus rows are separate hits. Of queries
     with one id only the least vector is asked. If either side is empty, so is the result.
+
+    Scores are exact at any size. If one of the result does not fit a long, the job fails and names
+    the two rows.
     """
     if min(k, shard_rows, block_rows) < 1:
         raise ValueError("k, shard_rows and block_rows must be positive")
@@ -68,20 +80,23 @@ def top_k(
     blocks = max(1, math.ceil(queries.count() / block_rows))
 
     def search_shard(documents: pa.Table, asked: pa.Table) -> pa.Table:
-        shard, hits = Shard(documents), [np.empty((3, 0), np.int64)]
+        shard, hits = Shard(documents), [np.empty((4, 0), np.int64)]
         for query in asked.select(["id", "terms", "weights"]).to_pylist():
             own_id = query["id"] if exclude_own_id else None
             ids, scores = shard.search(query["terms"], query["weights"], k, own_id)
-            hits.append(np.stack([np.full_like(ids, query["id"]), ids, scores]))
-        return pa.table(list(np.hstack(hits)), names=["query_id", "id", "score"])
+            fitted = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+            hits.append(np.stack([np.full_like(ids, query["id"]), ids, fitted, fitted != scores]))
+        return pa.table(list(np.hstack(hits)), names=["query_id", "id", "score", "overflows"])
 
     hits = (
         _dealt(corpus, "shard", shards, "block", blocks)
         .cogroup(_dealt(queries, "block", blocks, "shard", shards))
-        .applyInArrow(search_shard, "query_id long, id long, score long")
+        .applyInArrow(search_shard, "query_id long, id long, score long, overflows long")
     )
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "id"], k, "rank")
-    return best.select("query_id", "rank", "id", "score")
+    overflow = F.format_string("the score of %d for query %d does not fit a long", "id", "query_id")
+    score = F.when(F.col("overflows") == 0, F.col("score")).otherwise(F.raise_error(overflow))
+    return best.select("query_id", "rank", "id", score.alias("score"))
 
 
 def _complete(vectors: DataFrame) -> DataFrame:
@@ -116,6 +131,17 @@ class Postings(NamedTuple):
         found = self.rows[:-1].searchsorted(rows)
         return self.weights[found] * (self.rows[found] == rows)
 
+    def unbounded(self) -> Postings:
+        """The same postings with weights that cannot overflow."""
+        return self._replace(weights=np.array(list(map(int, self.weights)), object))
+
+    @classmethod
+    def of(cls, rows: np.ndarray, weights: np.ndarray) -> Postings:
+        """The postings with these whole weights, as longs if they are small enough."""
+        least, greatest = int(weights.min()), int(weights.max())
+        is_small = max(-least, greatest) < _SAFE_SUM
+        return cls(rows, weights.astype(np.int64) if is_small else weights, least, greatest)
+
 
 class Shard:
     """An inverted index of some vectors. ``touched`` counts the postings that searches read."""
@@ -130,7 +156,7 @@ class Shard:
         weights = pc.list_flatten(vectors["weights"]).to_numpy()[order]
         distinct, starts = np.unique(terms[order], return_index=True)
         lists = zip(distinct.tolist(), np.split(rows, starts[1:]), np.split(weights, starts[1:]))
-        self.postings = {t: Postings(r, w, int(w.min()), int(w.max())) for t, r, w in lists}
+        self.postings = {term: Postings.of(*entries) for term, *entries in lists}
 
     def search(
         self, terms: list[int], weights: list[int], k: int, excluded_id: int | None = None
@@ -141,11 +167,14 @@ class Shard:
         has none of the others cannot win, so only the essential postings are traversed. The rest
         are probed, greatest bound first, for the rows that can still reach the threshold.
         """
-        lists = [(self.postings[t], w) for t, w in zip(terms, weights) if w and t in self.postings]
+        query, kind = zip(terms, map(int, weights)), np.int64
+        lists = [(self.postings[t], w) for t, w in query if w and t in self.postings]
+        if sum(abs(w) * max(-p.least, p.greatest, 1) for p, w in lists) >= _SAFE_SUM:
+            lists, kind = [(postings.unbounded(), w) for postings, w in lists], object
         lists.sort(key=lambda entry: entry[0].bound(entry[1]))
         reach = [0, *itertools.accumulate(postings.bound(w) for postings, w in lists)]
         eligible = self.ids != excluded_id
-        partial, seen = np.zeros(len(self.ids), np.int64), np.zeros(len(self.ids), bool)
+        partial, seen = np.zeros(len(self.ids), kind), np.zeros(len(self.ids), bool)
 
         # Each time the number of traversed lists has doubled, the threshold is raised.
         threshold, non_essential, waiting, step = -math.inf, 0, len(lists), 1
