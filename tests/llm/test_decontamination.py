@@ -16,19 +16,25 @@ from tests.llm.support import (
 from tests.support import assert_same_rows
 from tillwatch.distributed import joins
 from tillwatch.llm import queries
-from tillwatch.llm.decontamination import RESULTS, OverlapRule, find_overlaps, flag_contaminated
+from tillwatch.llm.decontamination import (
+    RESULTS,
+    OverlapRule,
+    drop_contaminated,
+    find_overlaps,
+    flag_contaminated,
+)
 
 ITEMS = "item_id bigint, text string"
 
 
 def overlaps(document, item):
     window = min(len(item), 16)
-    needed = window - window * 3 // 16
+    needed = window - window * 3 // 16 if window >= 8 else window
     for shift in range(-len(item), len(document)):
         places = enumerate(item, shift)
         equal = [0 <= place < len(document) and document[place] == token for place, token in places]
         if max(sum(equal[at : at + window]) for at in range(len(item))) >= needed:
-            return len(item) >= 8
+            return True
     return False
 
 
@@ -78,12 +84,33 @@ def test_odd_documents_and_items(spark):
         (2, True, 1, 6, 20, 50_000, 50_019),
         *((number, *clean) for number in (1, 3, 4)),
     ]
-    assert_same_rows([(row.doc_id, *row[-6:]) for row in flagged], expected)
+    assert_same_rows([(row.doc_id, *row[-7:-1]) for row in flagged], expected)
     unopposed = flag_contaminated(documents, benchmark.limit(0))
-    assert {row[-6:] for row in unopposed.collect()} == {clean}
+    assert {row[-7:-1] for row in unopposed.collect()} == {clean}
     assert flag_contaminated(documents.limit(0), benchmark).collect() == []
 
 
+def test_short_and_unspaced_items_are_searched(spark):
+    question = "What is the capital of Australia? Canberra"
+    unspaced = "一列火车以每小时六十公里的速度行驶，三个小时以后它离出发的车站有多远？"
+    benchmark = cluttered(spark, enumerate([question, unspaced, "Yes", "the capital"]), ITEMS)
+    expected = {
+        question: (True, 1, 0, 2),
+        f"A quiz. {question.upper()}, yes!": (True, 1, 0, 3),
+        "What is the capital of Austria? Vienna": (False, 0, None, 1),
+        "Yes, yes.": (False, 0, None, 1),
+        "Yes.": (True, 1, 2, 1),
+        f"请回答{unspaced.replace('六', '八')}谢谢": (True, 1, 1, 0),
+        "火车站离这里有多远？": (False, 0, None, 0),
+    }
+    documents = cluttered(spark, enumerate(expected), also=["length", "seed"])
+    rows = flag_contaminated(documents, benchmark).collect()
+    found = {r.text: (r.contaminated, r.n_items, r.item_id, r.n_short_items) for r in rows}
+    assert found == expected
+    kept = {row.text for row in drop_contaminated(documents, benchmark).collect()}
+    assert kept == {text for text, verdict in expected.items() if not verdict[0]}
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="the masks miss"):
         OverlapRule(masks=("11111",))

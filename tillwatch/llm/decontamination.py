@@ -5,7 +5,7 @@ substitutions at the positions that the mask ignores. Equal seeds of a document
 say how the two line up. They are then compared token by token along that alignment.
 
 Everything is a DataFrame expression. The benchmark's seeds are broadcast only if they count as
-small; otherwise the same join is a shuffle.
+small. Otherwise a Bloom filter of them thins out the documents' seeds, and the rest are shuffled.
 """
 
 from __future__ import annotations
@@ -17,14 +17,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.distributed.joins import join_summary, measured
+from tillwatch.distributed import joins
+from tillwatch.distributed.joins import KeyFilter, join_lookup, join_summary, measured
+from tillwatch.functions.reshape import computed_once
 from tillwatch.llm.columns import document_key, pack, unpack
 from tillwatch.sources.workspace import materialize
 
 _LARGEST_OVERLAP = ("item_id", "matched_tokens", "first_token", "last_token")
-RESULTS = ("contaminated", "n_items", *_LARGEST_OVERLAP)
+RESULTS = ("contaminated", "n_items", *_LARGEST_OVERLAP, "n_short_items")
 
-_TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# Kana and Han characters are written without spaces, so each of them is a token.
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+_TOKEN = rf"[a-z[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]++|[\p{{L}}&&[{_UNSPACED}]]"
 
 
 @dataclass(frozen=True)
@@ -32,8 +36,9 @@ class OverlapRule:
     """An overlap is ``window`` aligned tokens of which at most ``substitutions`` differ.
 
     By default that is 13 equal tokens within 16, which includes every shared 13-gram. A shorter
-    item must match as a whole, with proportionally fewer substitutions. Items of under
-    ``shortest_item`` tokens occur in clean text by chance, so they are no evidence.
+    item must match as a whole, with proportionally fewer substitutions, and one of under
+    ``shortest_item`` tokens must match exactly. Below ``telling_tokens``, such a match happens in
+    clean text by chance. It is reported, but only contaminates a document that has nothing else.
 
     The masks must be lossless: wherever the substitutions fall, one of them has to fit between.
     """
@@ -42,6 +47,7 @@ class OverlapRule:
     substitutions: int = 3
     shortest_item: int = 8
     masks: tuple[str, ...] = ("110111", "11001011")
+    telling_tokens: int = 5
 
     def __post_init__(self) -> None:
         if not all(re.fullmatch("1([01]*1)?", mask) for mask in self.masks):
@@ -78,21 +84,28 @@ def flag_contaminated(
     and empty texts are clean, texts of any length are searched whole, and repeated rows get the
     same answer. Against an empty benchmark all is clean, an empty table gives an empty one, and
     input columns named like the results are replaced.
+
+    ``n_short_items`` counts the items under ``shortest_item`` that occur, be it by chance or not.
     """
     largest = F.struct((-F.col("matched_tokens")).alias("order"), *_LARGEST_OVERLAP)
+    is_telling, is_short, count = map(F.col, ("is_telling", "is_short", "n_items"))
     findings = (
         find_overlaps(documents, benchmark, rule, id_column, text_column)
-        .groupBy("document", "item")
+        .groupBy("document", "item", is_telling, is_short)
         .agg(F.first("n_items").alias("n_items"), F.min(largest).alias("largest"))
         .groupBy("document")
-        .agg(F.sum("n_items").alias("n_items"), F.min("largest").alias("largest"))
-        .select("document", "n_items", "largest.*")
+        .agg(
+            F.sum(F.when(is_telling, count)).alias("n_items"),
+            F.min(F.when(is_telling, F.col("largest"))).alias("largest"),
+            F.sum(F.when(is_short, count)).alias("n_short_items"),
+        )
+        .select("document", "n_items", "largest.*", "n_short_items")
     )
     flagged = (
         pack(documents, RESULTS, document=document_key(id_column, text_column))
         .join(measured(findings), "document", "left")
         .withColumn("contaminated", F.col("n_items").isNotNull())
-        .withColumn("n_items", F.coalesce("n_items", F.lit(0)))
+        .fillna(0, ["n_items", "n_short_items"])
     )
     return unpack(flagged, RESULTS)
 
@@ -105,7 +118,7 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The input rows, unchanged, that :func:`flag_contaminated` finds clean."""
-    overlaps = find_overlaps(documents, benchmark, rule, id_column, text_column)
+    overlaps = find_overlaps(documents, benchmark, rule, id_column, text_column).where("is_telling")
     rows = pack(documents, document=document_key(id_column, text_column))
     return unpack(rows.join(measured(overlaps.select("document").distinct()), "document", "anti"))
 
@@ -122,17 +135,64 @@ def find_overlaps(
     The benchmark has ``item_id`` and ``text``. Tokens are runs of letters and digits in lower case.
     Items with equal tokens are searched once, as ``item``: ``n_items`` counts them and ``item_id``
     is their least id. The overlap has ``matched_tokens`` equal tokens, from the document's
-    ``first_token`` to its ``last_token``, counted from 0.
+    ``first_token`` to its ``last_token``, counted from 0. An item that ``is_short`` is given at its
+    first place only. ``is_telling`` says whether the overlap contaminates the document.
     """
     items = materialize(
         benchmark.groupBy(_tokens(F.col("text")).alias("tokens"))
         .agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
-        .where(F.size("tokens") >= rule.shortest_item)
+        .where(F.size("tokens") > 0)
         .withColumns({"item": F.monotonically_increasing_id(), "item_length": F.size("tokens")})
     )
     texts = documents.select(
         document_key(id_column, text_column).alias("document"), F.col(text_column).alias("text")
     )
+    is_short = F.col("item_length") < rule.shortest_item
+    overlaps = _tolerant_overlaps(texts, items.where(~is_short), rule)
+    overlaps = overlaps.withColumns({"is_short": F.lit(False), "is_telling": F.lit(True)})
+    lengths = items.where(is_short).agg(F.collect_set("item_length")).first()[0]
+    if not lengths:
+        return overlaps
+    return overlaps.unionByName(_exact_overlaps(texts, items.where(is_short), lengths, rule))
+
+
+def _exact_overlaps(
+    texts: DataFrame, items: DataFrame, lengths: list[int], rule: OverlapRule
+) -> DataFrame:
+    """Short items are their own seeds, so their hits need no verifying. They cost another scan."""
+    tokenized = computed_once(texts, {"tokens": _tokens(F.col("text"))})
+    tokens = [F.col(f"stretch.token_{at}") for at in range(max(lengths))]
+    phrases = (F.when(tokens[n - 1].isNotNull(), F.concat_ws(" ", *tokens[:n])) for n in lengths)
+    found = tokenized.select("document", F.size("tokens").alias("length"), "tokens").select(
+        "document", "length", _stretches(max(lengths))
+    )
+    found = found.select("document", "length", "place", F.explode(F.array(*phrases)).alias("seed"))
+    wanted = items.withColumn("seed", F.array_join("tokens", " ")).drop("tokens")
+    size, first = F.col("item_length"), F.min("place")
+    return (
+        _hits(found.where(F.isnotnull("seed")), wanted)
+        .groupBy("document", "item", "item_id", "n_items", "length", size)
+        .agg(
+            size.alias("matched_tokens"),
+            first.alias("first_token"),
+            (first + size - 1).alias("last_token"),
+            F.lit(True).alias("is_short"),
+            ((size >= rule.telling_tokens) | (size == F.col("length"))).alias("is_telling"),
+        )
+        .drop("length", "item_length")
+    )
+
+
+def _hits(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents' seeds beside the equal ones of the benchmark."""
+    wanted = materialize(wanted)
+    if (count := wanted.count()) <= joins.MAX_BROADCAST_ROWS:
+        return seeds.join(F.broadcast(wanted), "seed")
+    likely = materialize(KeyFilter(wanted.select("seed"), count).passing(seeds))
+    return join_lookup(likely, wanted, "seed", ["document"], "inner")
+
+
+def _tolerant_overlaps(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
     alignments = materialize(_alignments(texts, items, rule))
     suspects = (
         texts.join(measured(alignments.select("document").distinct()), "document", "semi")
@@ -150,15 +210,20 @@ def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
 
 
-def _seeds(tokenized: DataFrame, rule: OverlapRule, *carried: str) -> DataFrame:
-    """One row per ``seed`` of the ``tokens``, with the ``place`` where its mask begins.
+def _stretches(length: int) -> Column:
+    """A generator of each ``place`` in the ``tokens`` with the ``stretch`` that begins there.
 
-    Shifted copies of the tokens are zipped into stretches. Unlike a lambda over the places, that
-    stays inside generated code. A stretch that runs past the end of the text is padded with nulls.
+    Shifted copies of the tokens are zipped. Unlike a lambda over the places, that stays inside
+    generated code. A stretch that runs past the end of the text is padded with nulls.
     """
-    offsets = range(max(map(len, rule.masks)))
-    shifted = (F.slice("tokens", at + 1, F.size("tokens")).alias(f"token_{at}") for at in offsets)
-    stretches = F.posexplode(F.arrays_zip(*shifted)).alias("place", "stretch")
+    rest = F.size("tokens")
+    shifted = (F.slice("tokens", at + 1, rest).alias(f"token_{at}") for at in range(length))
+    return F.posexplode(F.arrays_zip(*shifted)).alias("place", "stretch")
+
+
+def _seeds(tokenized: DataFrame, rule: OverlapRule, *carried: str) -> DataFrame:
+    """One row per ``seed`` of the ``tokens``, with the ``place`` where its mask begins."""
+    stretches = _stretches(max(map(len, rule.masks)))
 
     def seed(number: int, mask: str) -> Column:
         kept = [F.col(f"stretch.token_{at}") for at, bit in enumerate(mask) if bit == "1"]
@@ -178,8 +243,7 @@ def _alignments(texts: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFr
     wanted = _seeds(items, rule, "item", "item_length").withColumnRenamed("place", "item_place")
     shift = F.col("place") - F.col("item_place")
     return (
-        _seeds(tokenized, rule, "document")
-        .join(measured(wanted), "seed")
+        _hits(_seeds(tokenized, rule, "document"), wanted)
         .select("document", "item", "item_length", shift.alias("shift"))
         .distinct()
     )
