@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import ipaddress
 import random
 import re
@@ -58,6 +59,62 @@ def test_the_network_permutes_a_whole_domain(spark):
     assert sorted(images) == sorted(domain) and sum(a == b for a, b in zip(images, domain)) < 8
 
 
+def plain_network(digits, radices, key, tweak):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    for number in range(feistel.ROUNDS):
+        seed = digest(f"{digest(key)}|{tweak}|{number}|{radices}|{digits[1 - number % 2 :: 2]}")
+        for at in range(number % 2, len(digits), 2):
+            digits[at] = (digits[at] + int(digest(f"{seed}{at}")[:15], 16)) % radices[at]
+    return digits
+
+
+def test_cards_and_phones_equal_a_plain_scanner_and_network(spark):
+    def replaced(match):
+        digits, kind = list(map(int, re.findall(r"\d", match[0]))), match.lastgroup
+        hidden = slice(1, -1) if kind == "card" else slice(2, None)
+        digits[hidden] = plain_network(digits[hidden], [10] * len(digits[hidden]), "test key", kind)
+        if kind == "card":
+            digits[-1] = (luhn(match[0]) - luhn(f"{digits[:-1]}0")) % 10
+        return re.sub(r"\d", "{}", match[0]).format(*digits)
+
+    rng, scanner = random.Random(1), re.compile(r"(?P<phone>\+44[ \d]{13})|(?P<card>\d[ \d]+\d)")
+    texts = ["{0[1]}, {1[1]} or {4[1]} 24 hours".format(*made_up_values(rng)) for _ in range(20)]
+    expected = [scanner.sub(replaced, text) for text in texts]
+    assert replaced_texts(spark, texts) == expected
+
+
+def test_a_value_gets_one_pseudonym_whatever_stands_beside_it(spark):
+    values = [
+        "BE68 5390 0754 7034",
+        "ES91 2100 0418 4502 0005 1332",
+        "4111 1111 1111 1111",
+        "4111-1111-1111-1111",
+        "+44 20 7946 0958",
+        "+33 (0)1 23 45 67 89",
+        "josé@example.com",
+        "anna@münchen.de",
+        "sean.o'brien@example.ie",
+        "иван@пример.рф",
+        "25/12/1980",
+        "5/3/1980",
+        "1980-12-25",
+    ]
+    frames = ["{0}", "{0} EUR 20", "{0} 100 euros", "in 2024 {0}", "{0} 24 hours", "'{0}' {0} {0}"]
+    frames += ["room 7305 {0} 0925"]
+    texts = [frame.format(value) for frame in frames for value in values] + [" ".join(values[::-1])]
+    documents = cluttered(spark, enumerate(texts))
+    result = pseudonymize(documents, "test key")
+    hidden = [row.text for row in sorted(result.collect())]
+    alone = hidden[: len(values)]
+    assert hidden == [*(f.format(value) for f in frames for value in alone), " ".join(alone[::-1])]
+    assert list(map(len, alone)) == list(map(len, values)) and not set(alone) & set(values)
+    assert not re.search("jos|anna|sean|brien|иван", " ".join(alone))
+    assert datetime.strptime(alone[-3], "%d/%m/%Y") == datetime.fromisoformat(alone[-1])
+    assert_same_rows(pseudonymize(result, "test key", inverse=True).drop(*RESULTS), documents)
+
+
 def test_pseudonyms_are_valid_and_can_be_undone(spark):
     rng = random.Random(0)
     values = [value for _ in range(25) for value in made_up_values(rng)]
@@ -122,7 +179,11 @@ def test_odd_rows(spark):
         pseudonymize(documents, "")
 
 
-def test_the_query_hides_all_personal_data_and_changes_nothing_else(spark, small):
+def test_the_query_hides_all_personal_data_and_changes_nothing_else(spark, small, monkeypatch):
+    monkeypatch.delenv(queries.PSEUDONYM_KEY_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="secret key"):
+        queries.pseudonymized_documents(spark, small)
+    monkeypatch.setenv(queries.PSEUDONYM_KEY_VARIABLE, "test key")
     personal = re.compile(r"\S+@\S+\.com\b|\b\d{16}\b|\+1 \(...\) ...-\d{4}\b|\b\d+(?:\.\d+){3}\b")
     before = dict(queries.read_table(spark, small, "documents").select("doc_id", "text").collect())
     for row in queries.pseudonymized_documents(spark, small).collect():

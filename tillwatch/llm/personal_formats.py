@@ -8,14 +8,49 @@ get the same pseudonym, each in its own spelling.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.llm.columns import let
+from tillwatch.llm.columns import let, long_array
 from tillwatch.llm.feistel import symbol
 
+# The first and last character of each run of code points within which a character is replaced.
+_ALPHABETS = "09 AZ az ÀÖ àö ØÞ øþ Āſ ΑΡ αρ ΣΩ σω АЯ ая"
+
+# The countries of the IBAN registry, by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# Calling codes of two digits, by the most digits that an ordinary number has after them.
+PHONE_LENGTHS = {
+    8: "45 47 65",
+    9: "27 31 32 33 34 36 40 41 46 48 51 56 61 66",
+    10: "20 30 44 52 57 63 74 77 78 79 81 82 90 91 92",
+    11: "55 86",
+}
+
+_PHONE_DIGIT = r"(?:(?:[ .-]| ?\(|\) ?)?\d)"
+
 
 class Format(ABC):
     """A kind of value. Its ``pattern`` has no capturing groups and matches a bounded length."""
@@ -27,6 +62,10 @@ class Format(ABC):
         """Whether a match really is such a value."""
         return F.lit(True)
 
+    def parts(self, match: Column) -> Column:
+        """A match of any format cut into values and the text between; null to leave it whole."""
+        return F.lit(None).cast("array<string>")
+
     @abstractmethod
     def symbols(self, value: Column) -> Column:
         """The part of the value that is to be hidden, as an array of symbols."""
@@ -66,37 +105,42 @@ def _ending_in(value: Column, ending: Column) -> Column:
     )
 
 
-def _by_class(char: Column, digit: int, upper: int, lower: int, other: Column | int) -> Column:
-    return (
-        F.when(char.between("0", "9"), digit)
-        .when(char.between("A", "Z"), upper)
-        .when(char.between("a", "z"), lower)
-        .otherwise(other)
-    )
+def _alphabet(char: Column) -> Column:
+    """The first and last character of the alphabet that has this one, or null."""
+    alphabets = F.split(F.lit(_ALPHABETS), " ")
+    return F.get(F.filter(alphabets, lambda a: char.between(a.substr(1, 1), a.substr(2, 1))), 0)
 
 
-def _first_of_class(char: Column) -> Column:
-    return _by_class(char, ord("0"), ord("A"), ord("a"), F.ascii(char))
+def _text_symbols(text: Column) -> Column:
+    """Digits that stay digits and letters that stay in their alphabet, whatever their case."""
 
+    def read(char: Column, alphabet: Column) -> Column:
+        first, last = F.ascii(alphabet), F.ascii(alphabet.substr(-1, 1))
+        return symbol(F.ascii(char) - first, last - first + 1)
 
-def _text_symbols(text: Column) -> Column:
-    """Digits that stay digits and letters that stay letters, whatever their case."""
     return F.transform(
-        _chars(text),
-        lambda char: symbol(F.ascii(char) - _first_of_class(char), _by_class(char, 10, 26, 26, 1)),
+        _chars(text), lambda c: let(F.coalesce(_alphabet(c), c), lambda own: read(c, own))
     )
 
 
 def _text_written(text: Column, digits: Column) -> Column:
-    chars = F.transform(_chars(text), lambda char, at: F.char(_first_of_class(char) + digits[at]))
-    return F.array_join(chars, "")
+    def write(char: Column, place: Column) -> Column:
+        code = F.lpad(F.hex(F.ascii(_alphabet(char)) + digits[place]), 4, "0")
+        return F.coalesce(F.decode(F.unhex(code), "UTF-16BE"), char)
+
+    return F.array_join(F.transform(_chars(text), write), "")
 
 
 class Email(Format):
-    """The part before the @ changes; the domain stays."""
+    """The part before the @ changes; the domain stays. Both may be in any script with capitals."""
 
     kind = "email"
-    pattern = r"\w[\w.%+-]{0,63}+@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+
+    _LETTERS = r"A-Za-z\p{Lu}\p{Ll}"
+    pattern = (
+        rf"[\w{_LETTERS}][\w.%+'’{_LETTERS}\p{{M}}-]{{0,63}}+"
+        rf"@(?:[{_LETTERS}\p{{M}}\d-]{{1,63}}\.){{1,8}}[{_LETTERS}]{{2,24}}"
+    )
 
     def symbols(self, value: Column) -> Column:
         return _text_symbols(F.substring_index(value, "@", 1))
@@ -106,11 +150,23 @@ class Email(Format):
         return F.concat_ws("@", name, F.substring_index(value, "@", -1))
 
 
+def _iban_pattern(length: int, countries: str) -> str:
+    groups, rest = divmod(length - 4, 4)
+    spaced = rf"(?: [A-Z\d]{{4}}){{{groups}}}" + (rf" [A-Z\d]{{{rest}}}" if rest else "")
+    return rf"(?:{'|'.join(countries.split())})\d\d(?:[A-Z\d]{{{length - 4}}}|{spaced})"
+
+
 class Iban(Format):
-    """An account number that passes the mod-97 check. It keeps its country and still passes."""
+    """An account number that passes the mod-97 check. It keeps its country and still passes.
+
+    The country tells where it ends, so an amount or a currency after it is not taken for its end.
+    """
 
     kind = "iban"
-    pattern = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
+
+    _ANY_COUNTRY = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"
+    _BY_COUNTRY = "|".join(_iban_pattern(*entry) for entry in IBAN_LENGTHS.items())
+    pattern = rf"(?=[A-Z]{{2}}\d\d)(?:{_BY_COUNTRY}|{_ANY_COUNTRY})"
 
     @staticmethod
     def _account(value: Column) -> Column:
@@ -144,10 +200,17 @@ class Card(Format):
 
     It must begin with 2 to 6 and pass the Luhn check, unless it has the usual 16 digits: a number
     with a typing error still gives the card away. Valid ones stay valid, and mistyped ones stay so.
+
+    In a longer row of four-digit groups, the cards begin at the first group that is no year and
+    gives a sound number. A neighbour that is no year can fit a pseudonym by chance, and then that
+    pseudonym cannot be undone in its place.
     """
 
     kind = "card"
-    pattern = r"\d{4}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{4,5}|-\d{6}-\d{4,5})(?!\.\d)"
+    pattern = (
+        r"\d{4}(?:\d{9,15}|(?: \d{4}){3,255}|(?:-\d{4}){3,255}| \d{6} \d{4,5}|-\d{6}-\d{4,5})"
+        r"(?!\.\d)(?<! \d{4}(?=[-/]\d\d?[-/]\d|-\d{4}-))"
+    )
 
     @staticmethod
     def _luhn(digits: Column) -> Column:
@@ -158,6 +221,22 @@ class Card(Format):
         )
         return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
+    def parts(self, match: Column) -> Column:
+        # With its separator, a group takes five characters and a card twenty.
+        groups = ((F.length(match) + 1) / 5).cast("int")
+
+        def doubt(skipped: Column) -> Column:
+            card = F.substr(match, 5 * skipped + 1, F.lit(19))
+            is_sound = card.rlike("^[2-6]") & (self._luhn(_digits_of(card)) == 0)
+            return F.struct(card.rlike("^(?:19|20)"), ~is_sound, skipped.alias("skipped"))
+
+        def cut(start: Column) -> Column:
+            rest = F.regexp_extract_all(F.substr(match, start + 1), F.lit(r"\d.{18}|\D|\d+"), 0)
+            return F.array_prepend(rest, F.substr(match, F.lit(1), start))
+
+        best = F.array_min(F.transform(F.sequence(F.lit(0), groups % 4), doubt))
+        return F.when(match.rlike(r"^\d{4}(?:[ -]\d{4}){4,}$"), let(5 * best["skipped"], cut))
+
     def valid(self, value: Column) -> Column:
         digits = _digits_of(value)
         return (F.length(digits) == 16) | (value.rlike("^[2-6]") & (self._luhn(digits) == 0))
@@ -202,10 +281,19 @@ class NorthAmericanPhone(Format):
 
 
 class InternationalPhone(Format):
-    """A plus and 8 to 15 digits. The first two, which tell the country or region, stay."""
+    """A plus and 8 to 15 digits. The first two, which tell the country or region, stay.
+
+    A number ends where its country's numbers do, if a group ends there. Where their length varies,
+    digits that follow it are hidden with it.
+    """
 
     kind = "phone"
-    pattern = r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"
+
+    _BY_COUNTRY = "|".join(
+        rf"(?:{'|'.join(codes.split())})(?: ?\(\d\))?{_PHONE_DIGIT}{{{length}}}"
+        for length, codes in PHONE_LENGTHS.items()
+    )
+    pattern = rf"\+(?:{_BY_COUNTRY}|[2-9]{_PHONE_DIGIT}{{7,14}})"
 
     def symbols(self, value: Column) -> Column:
         return _decimal_symbols(F.substring(_digits_of(value), 3, 13))
@@ -261,39 +349,79 @@ class IpAddress(Format):
 
 
 class CalendarDate(Format):
-    """A real day from 1900 to 2099, in one layout. All layouts share one permutation of days."""
+    """A real day from 1900 to 2099 in digits, with the year first or last.
+
+    Before a year, the month comes first if slashes are used or the other order is impossible.
+    All layouts share one permutation of days. It keeps whether the day and the month need two
+    digits and whether the day could be a month, so a pseudonym is as long as the original and is
+    read in the same order. A leap day stays one.
+    """
 
     kind = "date"
+    pattern = "|".join(
+        rf"(?:19|20)\d\d{gap}[01]?\d{gap}[0-3]?\d|[0-3]?\d{gap}[0-3]?\d{gap}(?:19|20)\d\d"
+        for gap in ("-", "/", r"\.")
+    )
+
+    # Days of the year are written as 100 * month + day. There are 7 * 7 leap years from 1904 on.
+    _DAYS = [int(f"{date(1900, 1, 1) + timedelta(days):%m%d}") for days in range(365)]
+    _LEAP_DAY = 229
 
-    # Those two centuries have 17 * 4297 days.
-    _FIRST_DAY, _HIGH_RADIX, _LOW_RADIX = date(1900, 1, 1), 17, 4297
+    @staticmethod
+    def _fields(value: Column) -> Column:
+        return F.split(value, r"\D")
 
-    def __init__(self, layout: str) -> None:
-        self.layout = layout
-        fields = layout.replace("dd", r"[0-3]\d").replace("MM", r"[01]\d")
-        self.pattern = fields.replace("yyyy", r"(?:19|20)\d\d").replace(".", r"\.")
+    def _order(self, value: Column) -> Column:
+        first, second = (self._fields(value)[place].cast("int") for place in range(2))
+        is_month_first = (value.contains("/") & (first <= 12)) | (second > 12)
+        return F.when(first > 39, "ymd").when(is_month_first, "mdy").otherwise("dmy")
 
     def _day(self, value: Column) -> Column:
-        year, month, day = (
-            F.substring(value, self.layout.index(field) + 1, len(field))
-            for field in ("yyyy", "MM", "dd")
-        )
-        return F.concat_ws("-", year, month, day).try_cast("date")
+        def spelled(order: Column) -> Column:
+            return F.concat_ws("-", *(self._fields(value)[F.instr(order, n) - 1] for n in "ymd"))
+
+        return let(self._order(value), spelled).try_cast("date")
+
+    @staticmethod
+    def _in_year(day: Column) -> Column:
+        return 100 * F.month(day) + F.dayofmonth(day)
+
+    def _alike(self, day: Column) -> Column:
+        """The days of the year that can stand in for this one."""
+
+        def shape(number: Column) -> Column:
+            return F.array(number >= 1000, number % 100 >= 10, number % 100 > 12)
+
+        days = long_array(self._DAYS)
+        return let(shape(self._in_year(day)), lambda own: F.filter(days, lambda d: shape(d) == own))
 
     def valid(self, value: Column) -> Column:
         return self._day(value).isNotNull()
 
     def symbols(self, value: Column) -> Column:
-        days = F.datediff(self._day(value), F.lit(self._FIRST_DAY))
-        high, low = F.floor(days / self._LOW_RADIX), days % self._LOW_RADIX
-        return F.array(symbol(high, self._HIGH_RADIX), symbol(low, self._LOW_RADIX))
+        def read(day: Column, alike: Column) -> Column:
+            place, leap = F.array_position(alike, self._in_year(day)) - 1, (F.year(day) - 1904) / 4
+            usual = F.array(symbol(place, F.size(alike)), symbol(F.year(day) - 1900, 200))
+            rare = F.array(symbol(leap / 7, 7), symbol(leap % 7, 7))
+            return F.when(self._in_year(day) == self._LEAP_DAY, rare).otherwise(usual)
+
+        return let(self._day(value), lambda d: let(self._alike(d), lambda alike: read(d, alike)))
 
     def written(self, value: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(self._FIRST_DAY), digits[0] * self._LOW_RADIX + digits[1])
-        template = self.layout.replace("dd", "%3$02d").replace("MM", "%2$02d")
-        return F.format_string(
-            template.replace("yyyy", "%1$d"), F.year(day), F.month(day), F.dayofmonth(day)
-        )
+        def image(day: Column) -> Column:
+            rare = (1904 + 28 * digits[0] + 4 * digits[1]) * 10_000 + self._LEAP_DAY
+            usual = (1900 + digits[1]) * 10_000 + self._alike(day)[digits[0]]
+            return F.when(self._in_year(day) == self._LEAP_DAY, rare).otherwise(usual)
+
+        def spelled(compact: Column) -> Column:
+            def field(name: Column, old: Column) -> Column:
+                end = F.when(name == "y", 4).when(name == "m", 6).otherwise(8)
+                return F.substr(compact, end - F.length(old) + 1, F.length(old))
+
+            fields = F.zip_with(_chars(self._order(value)), self._fields(value), field)
+            return F.call_function("array_join", fields, F.regexp_extract(value, r"\D", 0))
+
+        return let(let(self._day(value), image).cast("string"), spelled)
 
 
 # Where two patterns match at one place, the earlier format wins.
@@ -305,7 +433,5 @@ FORMATS = (
     InternationalPhone(),
     SocialSecurityNumber(),
     IpAddress(),
-    CalendarDate("yyyy-MM-dd"),
-    CalendarDate("dd.MM.yyyy"),
-    CalendarDate("MM/dd/yyyy"),
+    CalendarDate(),
 )

@@ -51,12 +51,16 @@ def pseudonymize(
         pieces = F.zip_with(
             F.split(text, pattern), matches, lambda gap, m: F.concat_ws("", gap, m["pseudonym"])
         )
-        replaced = F.filter(matches, lambda match: match["kind"].isNotNull())
+        replaced = F.filter(F.flatten(matches), lambda part: part["kind"].isNotNull())
         changed = F.when(F.size(replaced) > 0, F.array_join(pieces, "")).otherwise(text)
         return F.struct(changed.alias("text"), replaced.alias("replaced"))
 
+    def pseudonyms_in(match: Column) -> Column:
+        parts = F.coalesce(*(f.parts(match) for f in formats), F.array(match))
+        return F.transform(parts, lambda part: _pseudonym(part, key, formats, inverse))
+
     found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
-    outcome = let(F.transform(found, lambda v: _pseudonym(v, key, formats, inverse)), rewritten)
+    outcome = let(F.transform(found, pseudonyms_in), rewritten)
     return (
         pack(documents, RESULTS, text=F.col(text_column))
         .select("row", F.inline(F.array(outcome)))

@@ -39,9 +39,9 @@ SITE_RULES = (
     SiteRule(ALLOW, "org", "/fr/"),
 )
 
-# The session setting that holds the key for pseudonyms. The example key protects nothing.
+# The key for pseudonyms comes from this session setting, or else from this environment variable.
 PSEUDONYM_KEY_SETTING = "spark.tillwatch.pseudonymSecret"
-EXAMPLE_PSEUDONYM_KEY = "public example key"
+PSEUDONYM_KEY_VARIABLE = "TILLWATCH_PSEUDONYM_KEY"
 
 # The pages table does not say when it was crawled.
 UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
@@ -171,8 +171,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with pseudonyms in the place of its personal data."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, EXAMPLE_PSEUDONYM_KEY)
+    """Every document with pseudonyms in the place of its personal data. It needs a key."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None) or os.environ.get(PSEUDONYM_KEY_VARIABLE)
+    if not key:
+        raise ValueError(f"set {PSEUDONYM_KEY_SETTING} or {PSEUDONYM_KEY_VARIABLE} to a secret key")
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymize(documents, key)
 
