@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import itertools
+import random
 import re
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -51,13 +53,60 @@ def model(spark):
         ("<ul><li>a<li><a title='x>y'>b</a></ul></div>c<br>d</p>e", ["a", "b", "c", "d", "e"]),
         ("<p hidden>a<p>b<i style='display: none'>c</i>d<div hidden><p>e</div>f", ["bd", "f"]),
         (f"a&#{'9' * 5000};<svg/>b<script>c", ["a�b"]),
+        (f"&#{'0' * 5000}65;<!-->b<!--->c<!-- x --!>d", ["Abcd"]),
+        ("<p>a<video src=x><p>b<object><p>c<video>no player</video>", ["a", "b", "c"]),
+        ("a<script src='a.js'/>code()</script>b<script/>c<script>code()</script>", ["abc"]),
+        ("a<svg><svg>x</svg>y</svg>b<template><template></template><p>z</template>c", ["abc"]),
+        ("a<span hidden><span>x</span>y</span>b<button>Buy</button>c", ["abc"]),
     ],
-    ids=range(5),
+    ids=range(10),
 )
 def test_the_reader_forgives_what_browsers_do(page, blocks):
     assert [text for text in Forest([page]).texts if text] == blocks
 
 
+class ShownText(HTMLParser):
+    """The blocks of a page whose elements are all closed, according to Python's own parser."""
+
+    BLOCKS = ("div", "section", "blockquote")
+    UNSHOWN = ("svg", "template", "button", "video", "object", "script")
+
+    def __init__(self):
+        super().__init__()
+        self.hiding, self.text = [], ""
+
+    def handle_starttag(self, tag, attributes):
+        self.handle_data("\n" * (tag in self.BLOCKS))
+        self.hiding.append(tag in self.UNSHOWN or ("hidden", None) in attributes)
+
+    def handle_endtag(self, tag):
+        self.hiding.pop()
+        self.handle_data("\n" * (tag in self.BLOCKS))
+
+    def handle_data(self, data):
+        self.text += "" if any(self.hiding) else data
+
+
+def test_the_reader_agrees_with_an_independent_parser():
+    rng = random.Random(0)
+    leaves = ["a", " b ", "&amp;", "&#x263A;", "<!-- <p> -->", "<script>if (a<b) c('<p>')</script>"]
+    inline = ["span", "span hidden", "b title='>'", *ShownText.UNSHOWN[:-1]]
+
+    def content(depth, tags):
+        if not depth or rng.random() < 0.2:
+            return rng.choice(leaves)
+        tag = rng.choice(tags)
+        inner = (content(depth - 1, inline if "hidden" in tag else tags) for _ in range(3))
+        return f"<{tag}>{''.join(inner)}</{tag.split()[0]}>"
+
+    for page in (content(4, [*inline, *ShownText.BLOCKS * 3]) for _ in range(300)):
+        parser = ShownText()
+        parser.feed(page)
+        parser.close()
+        expected = (" ".join(line.split()) for line in parser.text.split("\n"))
+        assert list(filter(None, Forest([page]).texts)) == list(filter(None, expected))
+
+
 def test_decoding_finds_the_best_consistent_choice():
     forest = Forest(["<div><p>a<p>b</div>c<div></div><div>d</div>"])
     children = [(forest.parent == node) & (forest.depth > 0) for node in forest.index]
@@ -95,6 +144,29 @@ def test_held_out_layouts_are_mostly_exact(spark, model):
     assert found.where("text = main_text").count() >= 180
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<section>{}</section>",
+        "<div>{}</div>",
+        '<section id="discussion">{}</section>',
+        '<section id="side-effects">{}</section>',
+        '<div class="level2"><section id="related-work">{}</section></div>',
+    ],
+)
+def test_sections_between_paragraphs_are_kept(spark, model, wrapper):
+    rng, pages, expected = random.Random(0), [], []
+    for number in range(200):
+        lines = [prose((number, n), rng.randint(5, 90)) for n in range(rng.randint(3, 9))]
+        blocks, at = [f"<p>{line}</p>" for line in lines], rng.randint(0, len(lines) - 2)
+        blocks[at : at + 2] = [wrapper.format(f"<h2>Findings</h2>{''.join(blocks[at : at + 2])}")]
+        article = f"<article>{HEAD}{''.join(blocks)}</article>"
+        pages.append(f"<nav>{MENU}</nav><div class=ad>{NOISE}</div>{article}<footer>{NOISE}")
+        expected.append("\n".join([TITLE, *lines[:at], "Findings", *lines[at:]]))
+    found = extraction.extract_main_text(cluttered(spark, enumerate(pages), PAGES), model)
+    assert sum(row.text == expected[row.page_id] for row in found.collect()) >= 195
+
+
 def test_odd_rows(spark, model):
     paragraphs = [prose(number, 40) + " 🙂" for number in range(5000)]
     long = f"<nav>{MENU}</nav><article>{HEAD}<p>{'<p>'.join(paragraphs)}</article>"

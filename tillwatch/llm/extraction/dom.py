@@ -17,12 +17,16 @@ from tillwatch.llm.extraction import markup
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
-    r"|!--.*?(?:-->|\Z)|[!?/][^>]*+(?:>|\Z))",
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+(?:>|\Z))",
     re.DOTALL,
 )
-_END_OF = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in markup.UNSHOWN}
-_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
-_CLICKABLE = ("a", "button", "label")
+_TAGS_NAMED = {
+    tag: re.compile(rf"<(/?){tag}(?=[\s/>])([^>]*+)>?", re.IGNORECASE)
+    for tag in markup.RAW_TEXT | markup.EMBEDDED
+}
+# Eight digits after the leading zeros are beyond Unicode already, and Python refuses thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_CLICKABLE = ("a", "label")
 _WITHOUT_CONTENT = ("img", "input", "link", "meta", "source", "wbr", "area", "embed", "col")
 _ROOT_GROUP = markup.GROUP_OF_TAG["div"]
 
@@ -83,6 +87,27 @@ class Forest:
         return ["\n".join(lines) for lines in blocks]
 
 
+def _end_of_raw_text(page: str, tag: str, position: int, closes_itself: bool) -> int:
+    """Where such an element ends. A slash in its start tag counts only if it has no end tag."""
+    for found in _TAGS_NAMED[tag].finditer(page, position):
+        if found[1]:
+            return found.end()
+        if closes_itself:
+            break
+    return position if closes_itself else len(page)
+
+
+def _element_ends(page: str, tag: str) -> dict[int, int]:
+    """The end of each such element by its start. One that is never closed counts as empty."""
+    ends, starts = {}, []
+    for found in _TAGS_NAMED[tag].finditer(page):
+        if found[1] and starts:
+            ends[starts.pop()] = found.end()
+        elif not found[1] and not found[2].endswith("/"):
+            starts.append(found.start())
+    return ends
+
+
 class _PageReader:
     """Appends the nodes of one page. Inline elements only colour the leaf that they are in."""
 
@@ -97,6 +122,8 @@ class _PageReader:
         self.in_link = False
         # The tag that hides the present text, if any, and how many elements were open with it.
         self.hidden_by: tuple[str, int] | None = None
+        self.nested_in_hiding = 0
+        self.element_ends: dict[str, dict[int, int]] = {}
 
     def read(self, page: str) -> None:
         position = 0
@@ -108,8 +135,12 @@ class _PageReader:
             tag = tag.lower()
             if closing:
                 self._end_tag(tag)
-            elif tag in markup.UNSHOWN and not attributes.endswith("/"):
-                position = _END_OF[tag].search(page, position).end()
+            elif tag in markup.RAW_TEXT:
+                position = _end_of_raw_text(page, tag, position, attributes.endswith("/"))
+            elif tag in markup.EMBEDDED:
+                if tag not in self.element_ends:
+                    self.element_ends[tag] = _element_ends(page, tag)
+                position = max(position, self.element_ends[tag].get(match.start(), 0))
             elif tag and tag not in ("html", "head", "body", *_WITHOUT_CONTENT):
                 self._start_tag(tag, attributes)
         self._text(page[position:])
@@ -120,7 +151,7 @@ class _PageReader:
     def _text(self, raw: str) -> None:
         if self.hidden_by or (not self.pieces and raw.isspace()):
             return
-        text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
+        text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
         self.pieces.append(text)
         if self.in_link:
             self.link_chars += len(text)
@@ -140,9 +171,11 @@ class _PageReader:
         else:
             self.inline_tags += 1
             self.in_link |= tag in _CLICKABLE
-            self.hints |= 0 if self.pieces else hints
-        if hidden and not self.hidden_by:
-            self.hidden_by = (tag, len(self.open))
+            self.hints |= 0 if self.pieces or hidden or self.hidden_by else hints
+        if self.hidden_by:
+            self.nested_in_hiding += self.hidden_by[0] == tag
+        elif hidden:
+            self.hidden_by, self.nested_in_hiding = (tag, len(self.open)), 1
 
     def _end_tag(self, tag: str) -> None:
         if tag in markup.GROUP_OF_TAG:
@@ -153,7 +186,8 @@ class _PageReader:
             return
         self.in_link &= tag not in _CLICKABLE
         if self.hidden_by and self.hidden_by[0] == tag:
-            self.hidden_by = None
+            self.nested_in_hiding -= 1
+            self.hidden_by = self.hidden_by if self.nested_in_hiding else None
 
     def _close(self) -> None:
         tag, node = self.open.pop()

@@ -82,6 +82,7 @@ class _Composer:
         self.semantic = self._chance(0.5)
         self.naming = self.random.choice([0, 0.6, 1, 1])
         self.main_lines: list[str] = []
+        self.is_in_text = False
 
     def page(self) -> tuple[str, str]:
         """The html and its main text."""
@@ -137,7 +138,9 @@ class _Composer:
         name = self.random.choice(markup.HINTS[kind].split()) if self._chance(self.naming) else ""
         if name and inner.count("<") == 2 and inner.startswith("<p>") and self._chance(0.5):
             return inner.replace("<p>", f'<p class="{name}">')
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        is_telling = name not in markup.TOPIC_WORDS or not self.is_in_text
+        attribute = "id" if is_telling and self._chance(0.3) else "class"
+        return f'<{tag} {attribute}="{name}">{inner}</{tag}>'
 
     def _prose(self, least: int, most: int) -> str:
         tag = self.random.choice(["p", "p", "div", "span"])
@@ -251,4 +254,14 @@ class _Composer:
             text = paragraph.format(self._main(*length))
             return text + self._some(*extras, chance=0.04) + self._some(*insets, chance=0.02)
 
-        return self._several(block, 1, 14)
+        def section() -> str:
+            tag = self.random.choice(["section", "div"])
+            name = self.random.choice(["", self.random.choice(markup.TOPIC_WORDS)])
+            heading = self._some(lambda: f"<h2>{self._main(1, 9)}</h2>", chance=0.8)
+            inner = heading + self._several(block, 1, 4) + self._some(section, chance=0.15)
+            return self._wrapped(f'<{tag} id="{name}">{inner}</{tag}>')
+
+        grouping, self.is_in_text = self.random.choice([0, 0, 0.15, 0.4]), True
+        body = self._several(lambda: section() if self._chance(grouping) else block(), 1, 14)
+        self.is_in_text = False
+        return body

@@ -18,6 +18,7 @@ def node_features(forest: Forest) -> np.ndarray:
         *_attribute_tokens(forest, page_share),
         *_places(forest, chars),
         *_siblings(forest, chars, link_density),
+        *_outline(forest, chars),
     ]
     return np.array(features, np.float32)
 
@@ -49,7 +50,8 @@ def _densities(
 def _attribute_tokens(forest: Forest, page_share: np.ndarray) -> list[np.ndarray]:
     """The node's tag and hints, and the closest ancestors that hint at content or surroundings."""
     inherited = forest.inherited(forest.hints)
-    is_content, is_surrounding = forest.hints == markup.CONTENT, forest.hints > markup.CONTENT
+    is_content = forest.hints == markup.CONTENT
+    is_surrounding = forest.hints & markup.SURROUNDING > 0
     content, surrounding = forest.nearest(is_content), forest.nearest(is_surrounding)
     has_title = forest.subtree_sums(forest.in_group("title")) > 0
     has_article = forest.subtree_sums(forest.in_group("article")) > 0
@@ -59,7 +61,7 @@ def _attribute_tokens(forest: Forest, page_share: np.ndarray) -> list[np.ndarray
         *(inherited & bit > 0 for bit in markup.HINT_BITS.values()),
         is_content,
         is_surrounding,
-        inherited > markup.CONTENT,
+        inherited & markup.SURROUNDING > 0,
         forest.inherited(forest.in_group("article")),
         forest.depth[content] - forest.depth[surrounding],
         page_share[content],
@@ -82,7 +84,7 @@ def _places(forest: Forest, chars: np.ndarray) -> list[np.ndarray]:
         running = np.cumsum(values) - values
         return running - running[root]
 
-    hinted_away = forest.inherited(forest.hints) > markup.CONTENT
+    hinted_away = forest.inherited(forest.hints) & markup.SURROUNDING > 0
     prose = (forest.chars - forest.link_chars) * np.where(hinted_away, 0.01, 1)
     container = _container(forest)
     own_prose = np.bincount(container, prose, len(prose))
@@ -103,6 +105,19 @@ def _places(forest: Forest, chars: np.ndarray) -> list[np.ndarray]:
     ]
 
 
+def _outline(forest: Forest, chars: np.ndarray) -> list[np.ndarray]:
+    """Whether the closest box is a section: plain text of its own, amid that of a larger box."""
+    is_box = forest.in_group("article", "box", "frame", "cell") & (forest.chars == 0)
+    box, size = forest.nearest(is_box), len(chars)
+    outer = box[forest.parent[box]]
+    own_share = _ratio(np.bincount(box, forest.chars - forest.link_chars, size), chars)
+    titles = np.bincount(box, forest.in_group("title"), size) > 0
+    headings = np.bincount(box, forest.in_group("heading"), size) > 0
+    amid_text = forest.inherited(titles & (own_share > 0))
+    figures = (values[nodes] for nodes in (box, outer) for values in (own_share, titles, headings))
+    return [*figures, amid_text]
+
+
 def _siblings(forest: Forest, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
     """How the node compares with its siblings. An only child takes on its parent's figures."""
     size, is_child = len(chars), forest.depth > 0

@@ -22,10 +22,10 @@ TAG_GROUPS = {
 }
 GROUP_OF_TAG = {tag: at for at, tags in enumerate(TAG_GROUPS.values()) for tag in tags.split()}
 
-# Elements whose content is never shown as running text.
-UNSHOWN = frozenset(
-    "script style title textarea select noscript template iframe svg object video audio".split()
-)
+# Elements whose content is never shown as running text. The first kind holds no markup and runs up
+# to the next end tag of its name. The second may hold more of its own kind.
+RAW_TEXT = frozenset("script style title textarea noscript iframe noembed noframes".split())
+EMBEDDED = frozenset("select datalist button template svg canvas object video audio".split())
 
 # The open elements that a start tag ends, beyond the paragraph that any block ends.
 ENDED_BY = {
@@ -52,10 +52,21 @@ HINTS = {
     "teaser": "related recommended popular trending teaser more share sharing social",
     "byline": "byline meta author tags",
 }
-HINT_BITS = {name: 1 << at for at, name in enumerate(HINTS)}
-CONTENT = HINT_BITS["content"]
+
+# Hint words that also occur in headings, and so in the ids that a text's sections take from them.
+# In an id they give the hint "topic", which by itself says nothing against an element.
+TOPIC_WORDS = (
+    "advertising alert author brand consent discussion feedback foot form legal meta more popular"
+    " promotion rail related response search share sharing side social subscription"
+).split()
+
+HINT_BITS = {name: 1 << at for at, name in enumerate([*HINTS, "topic"])}
+CONTENT, TOPIC = HINT_BITS["content"], HINT_BITS["topic"]
+SURROUNDING = sum(HINT_BITS.values()) - CONTENT - TOPIC
 
 _BIT_OF_TOKEN = {token: HINT_BITS[name] for name, text in HINTS.items() for token in text.split()}
+_BIT_IN_ID = _BIT_OF_TOKEN | dict.fromkeys(TOPIC_WORDS, TOPIC)
+_HEADING = re.compile("h[1-6]")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -65,8 +76,11 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 def read_tag(tag: str, attributes: str) -> tuple[int, bool]:
     """The bits of the hints in a start tag, and whether it hides its element."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    naming = " ".join([tag, *(values.get(name, "") for name in ("class", "role", "itemprop"))])
+    # The id of a heading only repeats its words.
+    own_id = "" if _HEADING.fullmatch(tag) else values.get("id", "")
     hints = 0
-    for token in map(str.lower, _TOKEN.findall(f"{tag} {naming}")):
-        hints |= _BIT_OF_TOKEN.get(token) or _BIT_OF_TOKEN.get(token.removesuffix("s"), 0)
+    for names, bits in ((naming, _BIT_OF_TOKEN), (own_id, _BIT_IN_ID)):
+        for token in map(str.lower, _TOKEN.findall(names)):
+            hints |= bits.get(token) or bits.get(token.removesuffix("s"), 0)
     return hints, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
