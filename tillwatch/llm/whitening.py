@@ -57,19 +57,14 @@ class Whitening:
         return self.variances / self.total_variance
 
 
-def is_usable(vector: Column | str) -> Column:
-    """Whether a vector is there and all its entries are finite numbers."""
-    return F.forall(vector, lambda entry: F.abs(entry.cast("double")) < np.inf).eqNullSafe(True)
-
-
 def measure_moments(rows: DataFrame, column: str = "embedding") -> Moments:
-    """The moments of all usable vectors. Shorter ones count as filled up with zeros.
+    """The moments of all vectors with only finite entries. Shorter ones are filled up with zeros.
 
     The mean is taken off before anything is multiplied, so vectors that lie far from the origin
     lose no precision. Repeated rows count each time.
     """
     ship_package(rows.sparkSession)
-    vectors = few_partials(rows.where(is_usable(column)).select(_doubles(column)))
+    vectors = few_partials(rows.select(_doubles(column)))
     count, *sums = _summed(vectors, 0, lambda block: _after_ones(block).sum(axis=0)[None])[0]
     if not sums:
         return Moments(int(count), np.zeros(0), np.zeros((0, 0)))
@@ -118,12 +113,13 @@ def whiten(
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
         mean, matrix = shared.value
-        parts = [((block - mean) @ matrix).ravel() for block in _blocks(vectors, len(mean))]
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * matrix.shape[1]
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0), *parts]))
+        is_usable = _are_usable(vectors)
+        blocks = _blocks(vectors.filter(is_usable), len(mean))
+        values = np.concatenate([np.zeros(0), *(((b - mean) @ matrix).ravel() for b in blocks)])
+        offsets = np.pad(np.cumsum(is_usable, dtype=np.int32), (1, 0)) * matrix.shape[1]
+        return pa.ListArray.from_arrays(offsets, values, mask=pa.array(~is_usable))
 
-    fitted_entries = F.when(is_usable(column), F.slice(_doubles(column), 1, len(whitening.mean)))
-    return rows.withColumn(result, F.when(is_usable(column), project(fitted_entries)))
+    return rows.withColumn(result, project(_doubles(column)))
 
 
 def identity_error(rows: DataFrame, column: str = "whitened") -> float:
@@ -147,14 +143,22 @@ def _lengths(vectors: pa.Array) -> np.ndarray:
     return vectors.value_lengths().fill_null(0).to_numpy()
 
 
+def _are_usable(vectors: pa.Array) -> np.ndarray:
+    """Which vectors are there and have only finite entries. A null entry is read as NaN."""
+    spoiled = np.flatnonzero(~np.isfinite(vectors.flatten().to_numpy(zero_copy_only=False)))
+    are_usable = vectors.is_valid().to_numpy(zero_copy_only=False)
+    are_usable[np.searchsorted(np.cumsum(_lengths(vectors)), spoiled, "right")] = False
+    return are_usable
+
+
 def _blocks(vectors: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """The vectors as the rows of dense matrices, filled up with zeros."""
+    """The vectors as the rows of dense matrices, cut or filled up with zeros to that width."""
     step = _BLOCK_ENTRIES // max(width, 1)
     for start in range(0, len(vectors), step):
         part = vectors.slice(start, step)
-        block = np.zeros((len(part), width))
-        block[np.arange(width) < _lengths(part)[:, None]] = part.flatten().to_numpy()
-        yield block
+        lengths, entries = _lengths(part)[:, None], np.append(part.flatten().to_numpy(), 0.0)
+        places = np.cumsum(lengths)[:, None] - lengths + np.arange(width)
+        yield entries[np.where(np.arange(width) < lengths, places, -1)]
 
 
 def _summed(
@@ -165,10 +169,11 @@ def _summed(
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, width = np.zeros((1, 1)), least_width
         for batch in batches:
-            width = _lengths(batch[0]).max(initial=width)
+            usable = batch[0].filter(_are_usable(batch[0]))
+            width = _lengths(usable).max(initial=width)
             if width > MAX_DIMENSIONS:
                 raise ValueError(f"a vector has {width} dimensions, more than {MAX_DIMENSIONS}")
-            for block in _blocks(batch[0], width):
+            for block in _blocks(usable, width):
                 earlier, total = total, term(block)
                 total[: earlier.shape[0], : earlier.shape[1]] += earlier
         yield pa.record_batch({"row": np.arange(len(total)), "entries": list(total)})
