@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tillwatch.llm import queries, toxicity
 from tillwatch.llm.string_kernel import SubsequenceKernel, fit_machine
 
 INSULTS = ("clodwick", "snarfwit", "gormster")
+LONG_INSULT, PHRASE = "blatherskunk", "turnip brain"
 EXAMPLES = "text string, toxic int"
 
 
@@ -36,8 +38,10 @@ def kernel_by_definition(one, other, decay):
 def machine(spark):
     rng = random.Random(0)
     sentences = [(prose(n, 9), 0) for n in range(300)] + [(None, 1), ("unlabelled", None), ("", 1)]
-    for insult in INSULTS * 12:
+    for insult in (*INSULTS, LONG_INSULT, PHRASE) * 12:
         sentences.append((" ".join([*words(rng, 4), insult, *words(rng, 4)]), 1))
+    for harmless in PHRASE.split() * 30:
+        sentences.append((" ".join([*words(rng, 4), harmless, *words(rng, 4)]), 0))
     return toxicity.fit_toxicity(cluttered(spark, sentences, EXAMPLES))
 
 
@@ -65,6 +69,49 @@ def test_disguised_insults_are_caught_and_clean_texts_are_not(spark, machine):
     assert [row.predicted for row in sorted(scored.collect())] == [1] * len(toxic) + [0] * 100
 
 
+def predicted(spark, machine, texts) -> list[int]:
+    scored = toxicity.score_toxicity(cluttered(spark, enumerate(texts)), machine)
+    return [row.predicted for row in sorted(scored.collect())]
+
+
+@pytest.mark.parametrize("change", ["{0}{1}", "*", "{0}{0}{0}"])
+def test_generated_disguises_are_caught(spark, machine, change):
+    rng = random.Random(change)
+    texts = [
+        insult[:at] + change.format(insult[at], rng.choice(ascii_lowercase)) + insult[at + 1 :]
+        for insult in (*INSULTS, LONG_INSULT)
+        for at in range(1, len(insult) - 1)
+    ]
+    assert np.mean(predicted(spark, machine, texts)) >= 0.9
+
+
+def test_a_long_insult_is_caught_anywhere_in_a_run_of_letters(spark, machine):
+    run = prose("run", 12).replace(" ", "")
+    texts = [run[:at] + LONG_INSULT + run[at:] for at in range(len(run) + 1)]
+    assert predicted(spark, machine, [run, *texts]) == [0] + [1] * len(texts)
+
+
+def test_two_harmless_words_can_make_an_insult(spark, machine):
+    toxic = ["bade turnip brain figo", "Turnip-brain!", "turnip braain"]
+    clean = ["turnip bade figo brain", "bade turnip. Brain figo", "turnip", "brain"]
+    assert predicted(spark, machine, toxic + clean) == [1] * len(toxic) + [0] * len(clean)
+    # A random neighbour can look like a disguise of the other word.
+    apart = [f"{prose(n, 1)} {word} {prose(-n, 1)}" for n in range(100) for word in PHRASE.split()]
+    assert np.mean(predicted(spark, machine, apart)) <= 0.03
+
+
+def test_with_all_landmarks_the_machine_is_the_exact_kernel_machine():
+    known = [*INSULTS, *sorted(set(words(random.Random(2), 40)))]
+    classes, cost = np.where(np.arange(len(known)) < 3, 1.0, -1.0), 5.0
+    gram = np.array([[kernel_by_definition(one, other, 0.6) for other in known] for one in known])
+    dual, weights = np.outer(classes, classes) * (gram + 1) + np.eye(len(known)) / cost, 0 * classes
+    for at in [*range(len(known))] * 2000:
+        weights[at] = max(0, weights[at] + (1 - dual[at] @ weights) / dual[at, at])
+    expected = weights @ classes + (gram @ (weights * classes)).clip(0)
+    fitted = fit_machine(SubsequenceKernel(0.6), known, known, cost * classes)
+    np.testing.assert_allclose(fitted.margins(known), expected, atol=1e-3)
+
+
 def test_odd_rows(spark, machine):
     long = f"{prose('long', 100_000)} {'bade' * 50_000} snarfwit"
     rows = [(1, None), (2, ""), (3, "12 ?!\0"), *[(None, "gormster")] * 2, (4, long)]

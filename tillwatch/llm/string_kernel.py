@@ -105,13 +105,15 @@ class KernelMachine:
     """A word's margin is ``bias`` plus its weighted kernel values with the landmarks, if positive.
 
     The weighted landmarks are added up in feature space once, so that scoring a word takes the same
-    time however many there are.
+    time however many there are. Pairs of words are only meaningful to it if they have one of the
+    ``anchors``, since it has seen no others.
     """
 
     kernel: SubsequenceKernel
     landmarks: tuple[str, ...] = ()
     coefficients: tuple[float, ...] = ()
     bias: float = -1.0
+    anchors: frozenset[str] = frozenset()
 
     def margins(self, words: Sequence[str]) -> np.ndarray:
         """The margin of each word; above 0 is the positive class."""

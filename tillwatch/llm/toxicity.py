@@ -3,7 +3,9 @@
 A sentence is as toxic as its worst word, and a document as its worst sentence, so one insult in a
 long text is not diluted. The machine is trained on labelled sentences in the multiple-instance way
 (Andrews, Tsochantaridis and Hofmann, 2002): every word of a clean sentence must fall below the
-margin, and one word of each toxic sentence, its witness, must rise above it.
+margin, and one word of each toxic sentence, its witness, must rise above it. So must disguised
+spellings of the common witnesses. Where no single word explains some toxic texts, pairs of
+neighbouring words are tried, and the kernel then reads such pairs as one string.
 
 Spark counts the words, labels the sentences and searches the clean vocabulary for the words that
 the machine still gets wrong. Only a bounded number of those, and of the sentences, is collected.
@@ -12,10 +14,14 @@ the machine still gets wrong. Only a bounded number of those, and of the sentenc
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence, Set
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +33,27 @@ from tillwatch.llm.batches import prepare_workers, text_slices
 from tillwatch.llm.columns import pack, unpack
 from tillwatch.llm.shingles import shingle_hashes
 from tillwatch.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
-from tillwatch.sources.workspace import written
+from tillwatch.sources.workspace import small_table, written
 
 RESULTS = ("score", "predicted")
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SPELLED_OUT = re.compile(r" [^\W\d_](?: [^\W\d_]\b){2,}")
+_MASKED = re.compile(r"\W*+[^\W\d_]{1,12}+[*#$@!%_\d][^\W\d_]{1,12}+\W*+")
+_DRAWN_OUT = re.compile(r"([^\W\d_])\1\1+")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 
-# Longer runs of letters are read through windows of this length, each overlapping half the last.
+# A longer run of letters is no single word. It is read through a window at every letter.
 _LONGEST_WORD = 20
+_WINDOW = 14
+
+# A word or a pair must be this long, and stand in this many toxic texts, to be more than chance.
+_LEAST_LETTERS = 4
+_LEAST_TEXTS = 5
+
+_MOST_DISGUISED = 500
+_DISGUISED_SHARE = 0.1
+
 _SLICE_BYTES = 1 << 20
 _REMEMBERED_WORDS = 200_000
 
@@ -60,8 +77,12 @@ class Training:
     max_sentences: int = 20_000
 
 
-def words_of(text: str) -> set[str]:
-    """The runs of letters in lower case, also joined where signs or single spaces break them up."""
+def words_of(text: str, anchors: Set[str] = frozenset()) -> set[str]:
+    """The runs of letters in lower case, and the pairs of neighbouring ones that have an anchor.
+
+    Runs are also joined where signs or single spaces break them up, and a lone star or the like
+    inside a word is tried as every letter.
+    """
     lowered = text.lower()
     tokens = set(lowered.split())
     words = set(filter(str.isalpha, tokens))
@@ -70,13 +91,38 @@ def words_of(text: str) -> set[str]:
         words.update(runs)
         if len(runs) > 1:
             words.add("".join(runs))
+        if len(runs) == 2 and _MASKED.fullmatch(broken):
+            words.update(letter.join(runs) for letter in ascii_lowercase)
+    if not words.isdisjoint(anchors):
+        words.update(" ".join(pair) for pair in _pairs_of(lowered) if not anchors.isdisjoint(pair))
     for word in [word for word in words if len(word) > _LONGEST_WORD]:
         words.remove(word)
-        stride = _LONGEST_WORD // 2
-        words.update(word[at : at + _LONGEST_WORD] for at in range(0, len(word) - stride, stride))
+        words.update(word[at : at + _WINDOW] for at in range(len(word) - _WINDOW + 1))
     return words
 
 
+def _pairs_of(text: str) -> set[tuple[str, str]]:
+    sentences = _SENTENCE_END.split(text.lower())
+    return {pair for sentence in sentences for pair in pairwise(_LETTERS.findall(sentence))}
+
+
+def _anchors(phrases: Iterable[str]) -> frozenset[str]:
+    """The words by which pairs are found: the longer one of each, and the other unless short."""
+    pairs = [phrase.split() for phrase in phrases if " " in phrase]
+    long_enough = (word for pair in pairs for word in pair if len(word) >= _LEAST_LETTERS)
+    return frozenset([*long_enough, *(max(pair, key=len) for pair in pairs)])
+
+
+def margins_of(machine: KernelMachine, words: Sequence[str]) -> np.ndarray:
+    """Each word's margin, or that with its drawn-out letters cut back if it is higher."""
+    margins = machine.margins(words)
+    drawn_out = [at for at, word in enumerate(words) if _DRAWN_OUT.search(word)]
+    for kept in (r"\1", r"\1\1"):
+        shortened = machine.margins([_DRAWN_OUT.sub(kept, words[at]) for at in drawn_out])
+        margins[drawn_out] = np.maximum(margins[drawn_out], shortened)
+    return margins
+
+
 def score_toxicity(
     documents: DataFrame, machine: KernelMachine, text_column: str = "text"
 ) -> DataFrame:
@@ -95,9 +141,9 @@ def score_toxicity(
             for part in text_slices(texts, _SLICE_BYTES):
                 if len(known) > _REMEMBERED_WORDS:
                     known.clear()
-                bags = [words_of(text) for text in part.to_pylist()]
+                bags = [words_of(text, machine.anchors) for text in part.to_pylist()]
                 new = [word for word in set().union(*bags) if word not in known]
-                known.update(zip(new, machine.margins(new).tolist()))
+                known.update(zip(new, margins_of(machine, new).tolist()))
                 margins += [max(map(known.get, bag), default=machine.bias) for bag in bags]
             yield pa.array(margins, pa.float64())
 
@@ -141,25 +187,33 @@ def fit_toxicity(examples: DataFrame, training: Training = Training()) -> Kernel
     """
     prepare_workers(examples.sparkSession)
     texts = written(_distinct_examples(examples), "toxicity-examples")
-    vocabulary = written(_vocabulary(texts), "toxicity-vocabulary")
+    vocabulary = written(_vocabulary(texts, words_of), "toxicity-vocabulary")
     size, in_toxic, in_clean = vocabulary.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not in_toxic or not in_clean:
         return KernelMachine(training.kernel)
     chance = _Chance(in_toxic / (in_toxic + in_clean), size)
     suspicions = _suspects(vocabulary, chance, training.max_suspects)
-    sentences = _toxic_sentences(texts, suspicions, training.max_sentences)
+    decisive = {word for word, (is_decisive, _) in suspicions.items() if is_decisive}
+    if anchors := _anchors(_telling_pairs(texts, decisive, chance, training.max_suspects)):
+        vocabulary = written(_vocabulary(texts, partial(words_of, anchors=anchors)), "toxic-pairs")
+        suspicions = _suspects(vocabulary, chance, training.max_suspects)
+    sentences = _toxic_sentences(texts, suspicions, anchors, training.max_sentences)
     clean_words = vocabulary.where(~chance.is_suspect())
     negatives = _first_words(clean_words, F.col("clean"), training.hard_words)
     if not sentences or not negatives:
         return KernelMachine(training.kernel)
 
     suspects = sorted({word for words in sentences for word in words})
-    machine = _fit(_witnesses(sentences, dict.fromkeys(suspects, 0)), negatives, None, training)
+    witnesses = _witnesses(sentences, dict.fromkeys(suspects, 0))
+    machine = _fit(witnesses, negatives, None, training)
     for _ in range(training.rounds):
         negatives |= _first_words(clean_words, _margin(machine, "word"), training.hard_words)
         witnesses = _witnesses(sentences, dict(zip(suspects, machine.margins(suspects))))
         machine = _fit(witnesses, negatives, machine, training)
-    return machine
+    witnesses += _disguises(witnesses, negatives.keys())
+    # The disguises lift every word that resembles an insult, so the clean ones now count double.
+    doubled = {word: 2 * count for word, count in negatives.items()}
+    return replace(_fit(witnesses, doubled, machine, training), anchors=anchors)
 
 
 def _distinct_examples(examples: DataFrame) -> DataFrame:
@@ -178,7 +232,7 @@ def _distinct_examples(examples: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary(texts: DataFrame) -> DataFrame:
+def _vocabulary(texts: DataFrame, words_in: Callable[[str], set[str]]) -> DataFrame:
     """Every ``word``, with the numbers of ``toxic`` and ``clean`` texts that have it."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +241,7 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
             for part in text_slices(batch["text"], _SLICE_BYTES):
                 clean, toxic = Counter(), Counter()
                 for text in part.to_pylist():
-                    (toxic if next(labels) else clean).update(words_of(text))
+                    (toxic if next(labels) else clean).update(words_in(text))
                 if words := list(clean.keys() | toxic.keys()):
                     counts = [[tally[word] for word in words] for tally in (toxic, clean)]
                     yield pa.record_batch([words, *counts], ["word", "toxic", "clean"])
@@ -246,13 +300,34 @@ def _suspects(vocabulary: DataFrame, chance: _Chance, most: int) -> dict[str, tu
     return {word: (decisive, suspicion) for word, decisive, suspicion in ranked.take(most)}
 
 
+def _telling_pairs(texts: DataFrame, decisive: Set[str], chance: _Chance, most: int) -> list[str]:
+    """Pairs of neighbouring words that are decisive for the toxic texts that no word explains."""
+
+    def open_pairs(text: str) -> set[str]:
+        return set() if decisive & words_of(text) else set(map(" ".join, _pairs_of(text)))
+
+    common = _vocabulary(texts.where("toxic = 1"), open_pairs).where(F.col("toxic") >= _LEAST_TEXTS)
+    in_toxic = {row.word: row.toxic for row in common.orderBy(F.desc("toxic"), "word").take(most)}
+    if not in_toxic:
+        return []
+
+    def known_pairs(text: str) -> set[str]:
+        return in_toxic.keys() & map(" ".join, _pairs_of(text))
+
+    counts = small_table(texts.sparkSession, in_toxic.items(), "word string, toxic long")
+    in_clean = _vocabulary(texts.where("toxic = 0"), known_pairs).drop("toxic")
+    counts = counts.join(in_clean, "word", "left").fillna(0)
+    return [row.word for row in counts.where(chance.is_suspect() & chance.is_decisive()).collect()]
+
+
 def _toxic_sentences(
-    texts: DataFrame, suspects: dict[str, tuple[bool, float]], most: int
+    texts: DataFrame, suspects: dict[str, tuple[bool, float]], anchors: Set[str], most: int
 ) -> dict[tuple[str, ...], int]:
     """The toxic sentences, each reduced to its suspects from the worst down, and their counts."""
 
     def labelled(text: str) -> list[list[str]]:
-        bags = (sorted(words_of(part) & suspects.keys()) for part in _SENTENCE_END.split(text))
+        parts = _SENTENCE_END.split(text)
+        bags = (sorted(words_of(part, anchors) & suspects.keys()) for part in parts)
         sentences = [sorted(bag, key=suspects.get, reverse=True) for bag in bags if bag]
         sentences.sort(key=lambda words: suspects[words[0]], reverse=True)
         return [words for words in sentences if suspects[words[0]][0]] or sentences[:1]
@@ -294,6 +369,22 @@ def _witnesses(sentences: dict[tuple[str, ...], int], margins: dict[str, float])
     return witnesses
 
 
+def _disguises(witnesses: Counter[str], clean: Set[str]) -> Counter[str]:
+    """The commonest witnesses with one inner letter left out, or one slipped in, unless clean.
+
+    A word's disguises together weigh a share of the word, and none more than one real sentence.
+    """
+    rng, found = random.Random(0), Counter()
+    for word, count in witnesses.most_common(_MOST_DISGUISED):
+        if count >= _LEAST_TEXTS and len(word) > _LEAST_LETTERS:
+            inner = range(1, len(word))
+            spellings = [word[:at] + word[at + 1 :] for at in inner[:-1]]
+            spellings += [word[:at] + rng.choice(ascii_lowercase) + word[at:] for at in inner]
+            weight = min(1, _DISGUISED_SHARE * count / len(spellings))
+            found.update({spelling: weight for spelling in spellings if spelling not in clean})
+    return found
+
+
 def _fit(
     witnesses: Counter[str],
     negatives: dict[str, int],
@@ -304,8 +395,8 @@ def _fit(
     hardest = list(negatives)
     if previous:
         hardest = [hardest[at] for at in np.argsort(-previous.margins(hardest), kind="stable")]
-    landmarks = [word for word, _ in witnesses.most_common(training.landmarks // 2)] + hardest
     cost = max(training.cost, training.least_toxic_weight / witnesses.total())
+    landmarks = [word for word, _ in witnesses.most_common(training.landmarks // 2)] + hardest
     costs = cost * np.array([*witnesses.values(), *(-count for count in negatives.values())])
     words = [*witnesses, *negatives]
     return fit_machine(training.kernel, landmarks[: training.landmarks], words, costs)
