@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import assert_matches_definition, cluttered
 from tests.support import assert_same_rows, executed_plan, spark_conf
+from tillwatch.distributed import joins
 from tillwatch.llm import archive, definitions, queries, warc
 from tillwatch.llm.archive import Archive
 
@@ -73,6 +74,18 @@ def test_a_popular_payload_is_joined_in_many_tasks_and_the_others_stay_put(spark
     assert_same_rows([row[:2] for row in rows], records)
 
 
+def test_a_batch_counts_once_and_its_headers_never_move_a_payload(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    pages = cluttered(spark, [(n, None, f"{max(n, 40) // 2}" * 600) for n in range(60)], PAGES)
+    headers, payloads = warc.page_records_apart(pages, queries.UNKNOWN_CAPTURE_TIME)
+    assert "payload#" not in executed_plan(headers)
+    stored = Archive(spark, str(tmp_path), buckets=2)
+    for _ in range(2):
+        stored.add_apart(headers, payloads, batch="crawl 2024/01")
+    assert_same_rows(stored.records(), warc.page_records(pages, queries.UNKNOWN_CAPTURE_TIME))
+    assert stored.payloads().count() == 10
+
+
 def test_nulls_are_stored_as_empty_and_damage_is_noticed(spark, tmp_path):
     stored = Archive(spark, str(tmp_path), buckets=1)
     stored.add(cluttered(spark, [(None, None)], warc.RECORD_SCHEMA, also=["digest", "witness"]))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,17 +42,37 @@ class Archive:
         self._payload_folder = f"{folder}/payloads-{self.buckets}"
         self._header_folder = f"{folder}/headers"
 
-    def add(self, records: DataFrame) -> None:
+    def add(self, records: DataFrame, batch: str | None = None) -> None:
         """Store records of ``header`` and ``payload``, and those payloads that are new.
 
         Payloads that share a digest are checked to agree in a second, unrelated hash. They are
         written first, so a job that stops midway leaves no header without its payload. A null in
         either column is stored as empty, repeated records are kept as often as they occur, other
         columns are ignored, and adding nothing changes nothing.
+
+        A ``batch`` whose name is stored already is not added again, so a job can be retried.
+        """
+        header, payload = (F.coalesce(n, F.lit(b"")).alias(n) for n in ("header", "payload"))
+        filled = records.select(header, payload)
+        self.add_apart(filled.withColumn("digest", _digest()), filled, batch)
+
+    def add_apart(self, headers: DataFrame, payloads: DataFrame, batch: str | None = None) -> None:
+        """As :meth:`add`, from rows of ``header`` and ``digest`` and rows of their ``payload``.
+
+        Headers that take joins to compose can then be composed without moving any payload.
         """
-        addressed = records.select(
-            *(F.coalesce(name, F.lit(b"")).alias(name) for name in ("header", "payload"))
-        ).withColumns({"digest": _digest(), "witness": F.xxhash64("payload")})
+        folder = f"{self._header_folder}/batch-{quote(batch or files.unique_name(), safe='')}"
+        if files.exists(self.spark, folder):
+            return
+        self._add_payloads(payloads)
+        with files.scratch_folder(self.spark, self._header_folder) as staged:
+            headers.select("header", "digest").write.parquet(staged, compression="zstd")
+            files.rename(self.spark, staged, folder)
+
+    def _add_payloads(self, payloads: DataFrame) -> None:
+        addressed = payloads.select(
+            "payload", _digest().alias("digest"), F.xxhash64("payload").alias("witness")
+        )
         distinct = addressed.groupBy("digest").agg(
             F.first("payload").alias("payload"),
             F.min("witness").alias("witness"),
@@ -67,13 +88,11 @@ class Archive:
         new = distinct.join(stored, "digest", "left").where(is_new)
         with self._payload_table() as table:
             new.select("digest", "witness", "payload").write.insertInto(table)
-        addressed.select("header", "digest").write.parquet(
-            self._header_folder, mode="append", compression="zstd"
-        )
 
     def headers(self) -> DataFrame:
         """The ``header`` of every record, with the ``digest`` of its payload."""
-        return self.spark.read.schema(_HEADER_SCHEMA).parquet(self._header_folder)
+        reader = self.spark.read.schema(_HEADER_SCHEMA)
+        return reader.parquet(self._header_folder, recursiveFileLookup=True)
 
     def payloads(self) -> DataFrame:
         """Every distinct ``payload``, with its ``digest`` and its second hash, the ``witness``."""

@@ -140,7 +140,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What every page is after being archived, exported as WARC files and read from those."""
     workspace = new_folder(spark, "crawl")
     archive = Archive(spark, f"{workspace}/archive")
-    archive.add(warc.page_records(read_table(spark, folder, "pages"), UNKNOWN_CAPTURE_TIME))
+    pages = read_table(spark, folder, "pages")
+    archive.add_apart(*warc.page_records_apart(pages, UNKNOWN_CAPTURE_TIME), batch="pages")
     warc.write_warc(archive.records(), f"{workspace}/warc")
 
     found = warc.read_warc(spark, f"{workspace}/warc").select(

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.distributed.joins import measured
+from tillwatch.distributed.joins import join_lookup
 from tillwatch.session import ship_package
+from tillwatch.sources.workspace import materialize, written
 
 RECORD_SCHEMA = "header binary, payload binary"
 
@@ -54,26 +55,45 @@ def page_records(
     escaped. Repeated rows give equal records. Payloads are never cut, other columns are ignored,
     and an empty table has no records.
     """
+    records = _with_headers(_captures(pages), captured_at, smallest_revisit)
+    return records.select("header", "payload")
+
+
+def page_records_apart(
+    pages: DataFrame, captured_at: datetime, smallest_revisit: int = 1000
+) -> tuple[DataFrame, DataFrame]:
+    """The :func:`page_records` as rows of ``header`` and ``digest``, and rows of ``payload``.
+
+    Only narrow rows are joined to find the revisits, however many payloads repeat.
+    """
+    captures = _captures(pages)
+    narrow = written(captures.drop("payload"), "captures")
+    headers = _with_headers(narrow, captured_at, smallest_revisit)
+    return headers.select("header", F.unhex("digest").alias("digest")), captures.select("payload")
+
+
+def _captures(pages: DataFrame) -> DataFrame:
     uri = F.coalesce(F.nullif(F.col("url"), F.lit("")), F.lit("about:blank"))
     for blank in "\t\n\r ":
         uri = F.replace(uri, F.lit(blank), F.lit(f"%{ord(blank):02X}"))
     payload = F.coalesce("html", F.lit("")).cast("binary")
+    captures = pages.select("page_id", uri.alias("uri"), payload.alias("payload"))
+    return captures.withColumns({"size": F.length("payload"), "digest": F.sha2("payload", 256)})
+
+
+def _with_headers(captures: DataFrame, captured_at: datetime, smallest_revisit: int) -> DataFrame:
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    captures = (
-        pages.select("page_id", uri.alias("uri"), payload.alias("payload"))
-        .withColumn("digest", F.sha2("payload", 256))
-        .withColumn("record_id", _record_id(F.lit(date), "page_id", "uri", "digest"))
-    )
+    captures = captures.withColumn("record_id", _record_id(F.lit(date), "page_id", "uri", "digest"))
     last_page = F.max(F.struct("page_id", "uri", "record_id"))
     originals = (
-        captures.where(F.length("payload") >= smallest_revisit)
+        captures.where(F.col("size") >= smallest_revisit)
         .groupBy("digest")
         .agg(last_page.alias("original"), F.count("*").alias("pages"))
         .where("pages > 1")
         .select("digest", "original")
     )
     revisit = F.col("original.record_id") != F.col("record_id")
-    http_head = F.format_string(_HTTP_HEAD, F.length("payload"))
+    http_head = F.format_string(_HTTP_HEAD, "size")
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.col("record_id"),
@@ -88,13 +108,12 @@ def page_records(
         "WARC-Refers-To-Date": F.when(revisit, date),
         "Page-ID": F.col("page_id"),
         "Content-Type": F.lit("application/http; msgtype=response"),
-        "Content-Length": F.length(http_head) + F.when(revisit, 0).otherwise(F.length("payload")),
+        "Content-Length": F.length(http_head) + F.when(revisit, 0).otherwise(F.col("size")),
     }
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
     header = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, F.lit(""), http_head)
-    return captures.join(measured(originals), "digest", "left").select(
-        header.cast("binary").alias("header"), "payload"
-    )
+    joined = join_lookup(captures, materialize(originals), "digest", ["record_id"])
+    return joined.withColumn("header", header.cast("binary"))
 
 
 def _record_id(*identity: Column | str) -> Column:
