@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, assert_clutter_kept, cluttered, prose
-from tillwatch.sources.workspace import small_table, written
+from tillwatch.sources.workspace import shared_folder, small_table, written
 
 ITEM = prose("item", 25)
 
@@ -29,7 +31,7 @@ def test_each_stage_takes_out_its_planted_cases_and_nothing_else(spark, tmp_path
     odd = [(100, None, None), (101, "", "a"), (None, prose("no id", 3000), "a")]
     toxic = [(n, f"{prose(n, 30)}. You snarfwit! {prose(-n, 9)}", "a") for n in range(200, 230)]
     copies = [(300, clean[0][1].upper(), "b"), (301, f"{clean[1][1]} more", None), clean[2]]
-    leaks = [(400, f"{prose('leak', 50)} {ITEM}", "c")]
+    leaks = [(400, f"{prose('leak', 60_000)} {ITEM}", "c")]
     labels = [(n, 0) for n in range(90)] + [(n, 1) for n in range(200, 225)] + [(None, None)]
     docs = write_corpus(spark, tmp_path, clean + odd + toxic + copies + leaks, labels)
 
@@ -50,9 +52,15 @@ def test_each_stage_takes_out_its_planted_cases_and_nothing_else(spark, tmp_path
     assert mixed.keys() <= filtered[-1].keys() and max(mixed.values()) == 2 and sharded == mixed
     sizes = Counter(row.shard for row in results[-1])
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) - min(sizes.values()) <= 1
+    in_order = [row.text for row in sorted(results[-1], key=lambda row: (row.shard, row.slot))]
+    assert sum(one == other for one, other in pairwise(in_order)) <= 2
 
 
-def test_no_documents_give_no_shards(spark, tmp_path):
+def test_no_documents_give_no_shards_and_only_the_last_table_is_kept(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.glob("*/_SUCCESS"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns[-2:] == ["shard", "slot"] and result.collect() == []
+    (table,) = set(shared.glob("*/_SUCCESS")) ^ earlier
+    assert table.parent.name.startswith("sharding") and (tmp_path / "documents.parquet").exists()

@@ -124,6 +124,20 @@ def assign_shards(
     return unpack(assigned, RESULTS)
 
 
+def assign_copies(
+    documents: DataFrame, ring: Ring, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """:func:`assign_shards` for a mix, in which a document may stand a few times.
+
+    The key is the document with the number of its copy, so a trainer does not meet the copies one
+    after another. Numbering them takes one more shuffle.
+    """
+    rows = pack(documents, RESULTS, document=F.xxhash64(id_column, text_column))
+    copy = F.row_number().over(Window.partitionBy("document").orderBy("document"))
+    keyed = rows.withColumn("copy", F.xxhash64("document", copy))
+    return unpack(assign_shards(keyed, ring, "copy", "copy"), RESULTS)
+
+
 def _with_turns(placed: DataFrame, cells: DataFrame, arc_rows: Sequence[int]) -> DataFrame:
     """Number the rows from 0 along the ring, each block on its own.
 
