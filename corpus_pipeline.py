@@ -6,16 +6,20 @@ corpus tables. All but the last return those rows with their columns unchanged.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.llm import decontamination, mixing, near_duplicates, queries, sharding, toxicity
-from tillwatch.sources.workspace import written
+from tillwatch.sources.workspace import written_in_turn
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted on the folder's labels rejects.
 
     Null and empty texts stay, and so does everything if the labels lack one of the two classes.
+    Long texts are read whole, a score of just 0.5 rejects, and repeated rows stay or go together.
+    Other columns pass through, and no documents give none.
     """
     return toxicity.drop_toxic(docs, queries.toxicity_machine(spark, sf_dir))
 
@@ -23,28 +27,39 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its five-word shingles.
 
-    A repeated row stays once. Texts without words are copies of nothing, so they all stay.
+    A repeated row stays once. Null and other texts without words are copies of nothing, so they all
+    stay. Long texts are compared whole. Other columns pass through, and no documents give none.
     """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that overlap with the folder's benchmark. Null and empty texts stay."""
+    """Drop documents that overlap with the folder's benchmark.
+
+    Null and empty texts stay, long ones are searched whole, and repeated rows stay or go together.
+    Other columns pass through, and no documents give none.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document zero to two times, so that its source meets its target.
 
-    Documents without a source form one of their own.
+    Documents without a source form one of their own. Null and empty texts count as no words, and
+    long ones are taken whole or not at all. Repeated rows tie in the draw and are taken equally
+    often. Other columns pass through, and no documents give none.
     """
     weights = mixing.cycled_weights(docs, queries.SOURCE_WEIGHT_CYCLE)
     return mixing.mix(docs, weights, queries.MIXTURE)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add, or replace, ``shard`` and ``slot``. Each copy of a document gets a slot of its own."""
-    return sharding.assign_shards(docs, queries.RING)
+    """Add, or replace, ``shard`` and ``slot``. The copies of a document are placed independently.
+
+    Null ids and null, empty or long texts take one slot like any other. Other columns pass through,
+    and no documents give none.
+    """
+    return sharding.assign_copies(docs, queries.RING)
 
 
 STAGES = [
@@ -60,9 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. No documents give an empty result.
 
     Each stage's result is written as Parquet to the session's shared folder and read back, so a
-    lost executor never costs more than part of one stage.
+    lost executor never costs more than part of one stage. Only the last of those tables is kept.
     """
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), name)
-    return docs
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return written_in_turn(queries.read_table(spark, sf_dir, "documents"), steps)
