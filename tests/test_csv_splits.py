@@ -39,11 +39,11 @@ def stored(folder, text: str, name: str = "lines.csv") -> str:
     return str(folder / name)
 
 
-def awkward_records(count: int) -> list[list[str]]:
+def awkward_records(count: int) -> list[list]:
     rng = random.Random(count)
 
     def note():
-        return "".join(rng.choices(PIECES, k=rng.choice([0, 1, 2, 8])))
+        return "".join(rng.choices(PIECES, k=rng.choice([0, 1, 2, 8]))) or None
 
     return [[str(number), note(), note()] for number in range(count)]
 
@@ -68,7 +68,7 @@ def test_no_record_is_lost_cut_or_doubled(spark, tmp_path, count, split_bytes, d
 
 
 def test_a_field_may_span_many_splits(spark, tmp_path):
-    records = [["1", "2,plain,line\n" * 3000, "a"], ["2", "値" * 30_000, '"'], ["3", "", "b"]]
+    records = [["1", "2,plain,line\n" * 3000, "a"], ["2", "値" * 30_000, '"'], ["3", None, "b"]]
     path = stored(tmp_path, as_text([HEADER, *records]).removesuffix("\n"))
     assert_same_rows(read_csv(spark, path, "lines", {}, split_bytes=5000), records)
 

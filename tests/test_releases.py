@@ -138,6 +138,7 @@ def test_month_end_scores_the_ledger_and_shows_the_changes(spark, small, tmp_pat
     built = run_sql(write_tables(tmp_path / "merged", tables), sql_of("employee_feature_build"))
     archive = brute.archive_frame(small)
     extended = pd.concat([built.to_pandas(), archive]).drop_duplicates(brute.KEY)
+    extended = extended.sort_values(brute.KEY)
 
     history = queries.month_end_release(spark, small)
     published, high = history.toPandas().sort_values(brute.KEY), []

@@ -85,7 +85,7 @@ class SplitScan:
         return known and len(_separator(options)) == 1
 
     def rows(self) -> DataFrame:
-        """Text columns, if the scan ``is_regular``. Short records are filled up with nulls.
+        """Text columns, if the scan ``is_regular``. Empty and absent fields are null.
 
         A record with too many fields fails the job that reads it, whichever columns that uses.
         """
@@ -98,7 +98,8 @@ class SplitScan:
         complaint = misshapen(self.table, len(self.names), F.col("file"), record)
         fits = F.when(F.size("fields") <= len(self.names), True).otherwise(complaint)
         sound = computed_once(self._records(), {"fields": fields}).where(fits)
-        columns = (F.get("fields", place).alias(name) for place, name in enumerate(self.names))
+        texts = {name: F.get("fields", place) for place, name in enumerate(self.names)}
+        columns = (F.when(text != "", text).alias(name) for name, text in texts.items())
         return sound.select(*columns, "folders.*")
 
     def _records(self) -> DataFrame:
