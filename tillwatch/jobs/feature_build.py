@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillwatch.operators import features
 from tillwatch.settings import FeatureRules
 from tillwatch.sources import schemas, sinks
-from tillwatch.sources.feature_store import FeatureStore
+from tillwatch.sources.feature_store import FeatureStore, buckets_for
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.workspace import materialize
@@ -51,7 +51,7 @@ def update_feature_store(
     read the folder as its ``employee_archive``.
     """
     built = features.employee_features(inputs.sale_lines, inputs.employees, inputs.stores, rules)
-    store = FeatureStore(inputs.spark, inputs.apart(folder))
+    store = FeatureStore(inputs.spark, inputs.apart(folder), buckets_for(inputs.employees.count()))
     if store.is_started():
         store.upsert(materialize(built.to(store.read().schema)))
     elif inputs.has(schemas.ARCHIVE):

@@ -28,6 +28,9 @@ from tillwatch.sources.errors import InputError, OccupiedOutputError
 
 MARKER = "_tillwatch_feature_store"
 
+MIN_BUCKETS = 4
+_EMPLOYEES_PER_BUCKET = 250_000
+
 _EMPLOYEE, _MONTH = EMPLOYEE_MONTH
 _LAYOUT = "layout.json"
 
@@ -45,14 +48,13 @@ class _Layout:
 class FeatureStore:
     """One row per employee and month in a folder.
 
-    The first write fixes the columns and the number of ``buckets``, which by default is that of
-    the session's shuffle partitions. Bucketed jobs run one task per bucket, so choose it for the
-    size that the table will reach.
+    The first write fixes the columns and the number of ``buckets``. Each month has a file per
+    bucket, and bucketed jobs a task per bucket; see :func:`buckets_for`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = MIN_BUCKETS) -> None:
         self.spark, self.folder = spark, files.qualified(spark, folder)
-        self._buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._buckets = buckets
 
     @staticmethod
     def lies_at(spark: SparkSession, location: str) -> bool:
@@ -159,6 +161,11 @@ class FeatureStore:
         raise InputError(f"the feature store at {self.folder} has no complete batch")
 
 
+def buckets_for(employees: int) -> int:
+    """Enough buckets for that many employees to keep each file at a few tens of MB."""
+    return max(MIN_BUCKETS, employees // _EMPLOYEES_PER_BUCKET)
+
+
 def _metrics_among(columns: list[str]) -> list[str]:
     return [name for name in PEER_METRICS if name in columns]
 
