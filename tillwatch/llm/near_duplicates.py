@@ -94,7 +94,10 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The input rows, unchanged, that :func:`near_duplicate_groups` keeps; repeated ones once."""
+    """The input rows, unchanged, that :func:`near_duplicate_groups` keeps.
+
+    A repeated row stays once, unless it has no words: such rows are copies of nothing.
+    """
     copied = (
         _Search(documents, similarity, id_column, text_column)
         .leaders()
