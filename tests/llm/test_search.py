@@ -40,6 +40,45 @@ def test_a_shard_is_exact_with_ties_and_negative_weights(corpus, query, k):
     assert list(zip(*found)) == best_of(corpus, query, k, excluded=1)
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=400)
+@given(st.lists(SPARSE, max_size=25), SPARSE, st.integers(1, 5), st.integers(-9, 9))
+def test_a_threshold_cuts_off_exactly_the_lower_scores(corpus, query, k, least):
+    found = shard_of(corpus).search(list(query), list(query.values()), k, least_score=least)
+    assert list(zip(*found)) == [hit for hit in best_of(corpus, query, k) if hit[1] >= least]
+
+
+def test_a_shard_that_cannot_reach_the_threshold_reads_no_posting():
+    shard = shard_of([{0: number % 7, 1: number % 5} for number in range(1000)])
+    ids, _ = shard.search([0, 1], [1, 1], 3, least_score=11)
+    assert not len(ids) and shard.touched == 0
+
+
+def test_later_shards_get_each_row_once_and_report_few_hits(spark, monkeypatch):
+    searched, calls = search._searched, []
+
+    def recorded(vectors, *rest):
+        calls.append((vectors, searched(vectors, *rest)))
+        return calls[-1][1]
+
+    monkeypatch.setattr(search, "_searched", recorded)
+    dense = np.random.default_rng(1).integers(-99, 100, (400, 12))
+    corpus = [dict(enumerate(row)) for row in dense.tolist()]
+    rows = [(number, list(vector), list(vector.values())) for number, vector in enumerate(corpus)]
+    vectors = cluttered(spark, rows, VECTORS)
+    found = search.top_k(vectors, vectors.where("id < 60"), 3, block_rows=20, shard_postings=1000)
+    ranked = ((n, enumerate(best_of(corpus, corpus[n], 3), 1)) for n in range(60))
+    assert_same_rows(found, [(n, rank, *hit) for n, hits in ranked for rank, hit in hits])
+    (first, _), (others, hits) = calls
+    assert first.count() // 3 + others.count() == 400
+    assert hits.count() < 0.9 * 60 * 3 * 4
+
+
+def test_shards_with_few_or_no_rows_lose_nothing(spark):
+    vectors = cluttered(spark, [(n, [0, 1], [n, -1]) for n in range(4)], VECTORS)
+    found = search.top_k(vectors, vectors.where("id = 1"), 3, shard_postings=1)
+    assert_same_rows(found, [(1, 1, 3, 4), (1, 2, 2, 3), (1, 3, 1, 2)])
+
+
 def test_common_terms_of_little_weight_are_only_probed():
     corpus = [{0: 1 + number % 3, 1: 1} for number in range(5000)]
     for weight, vector in enumerate(corpus[::100], 50):

@@ -1,8 +1,9 @@
 """Exact top-k inner-product search by MaxScore (Turtle and Flood, 1995).
 
 Vectors are sparse lists of terms with integer weights, which may be negative. The corpus is hashed
-into shards and the queries into blocks, both of bounded size. One task indexes a shard and answers
-a block of queries on it; the shards' best hits are then merged. Nothing is broadcast or collected.
+into shards of bounded size. A task indexes a shard once, and the queries stream past it. The first
+shard goes ahead of the others: its k-th score is each query's threshold for all the rest, which then
+skip more and report only what can still win. Nothing is broadcast or collected.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import bisect
 import itertools
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.distributed.ordering import top_per_group
 from tillwatch.session import ship_package
+from tillwatch.sources.workspace import written
 
 _LONG = np.iinfo(np.int64)
 
@@ -57,8 +60,9 @@ def top_k(
     queries: DataFrame,
     k: int = 10,
     exclude_own_id: bool = False,
-    shard_rows: int = 8192,
+    shard_rows: int = 1 << 17,
     block_rows: int = 4096,
+    shard_postings: int = 1 << 20,
 ) -> DataFrame:
     """Each query's ``k`` highest scores, as ``query_id``, ``rank`` from 1, ``id`` and ``score``.
 
@@ -69,30 +73,29 @@ def top_k(
 
     Scores are exact at any size. If one of the result does not fit a long, the job fails and names
     the two rows.
+
+    A shard has about ``shard_rows`` rows or ``shard_postings`` weights, whichever is less, and its
+    index takes 16 bytes a weight. Every query is sent to every shard, so make them as large as a
+    task's memory allows. The first is searched by one task for each ``block_rows`` queries.
     """
-    if min(k, shard_rows, block_rows) < 1:
-        raise ValueError("k, shard_rows and block_rows must be positive")
+    if min(k, shard_rows, block_rows, shard_postings) < 1:
+        raise ValueError("k and the sizes of shards and blocks must be positive")
     ship_package(corpus.sparkSession)
     corpus = _complete(corpus)
     queries = _complete(queries).groupBy("id").agg(F.min(F.struct("terms", "weights")).alias("v"))
-    queries = queries.select("id", "v.*")
-    shards = max(1, math.ceil(corpus.count() / shard_rows))
+    queries = written(queries.select("id", "v.*"), "queries")
+    rows, postings = corpus.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    shards = max(1, math.ceil(rows / shard_rows), math.ceil((postings or 0) / shard_postings))
     blocks = max(1, math.ceil(queries.count() / block_rows))
 
-    def search_shard(documents: pa.Table, asked: pa.Table) -> pa.Table:
-        shard, hits = Shard(documents), [np.empty((4, 0), np.int64)]
-        for query in asked.select(["id", "terms", "weights"]).to_pylist():
-            own_id = query["id"] if exclude_own_id else None
-            ids, scores = shard.search(query["terms"], query["weights"], k, own_id)
-            fitted = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
-            hits.append(np.stack([np.full_like(ids, query["id"]), ids, fitted, fitted != scores]))
-        return pa.table(list(np.hstack(hits)), names=["query_id", "id", "score", "overflows"])
-
-    hits = (
-        _dealt(corpus, "shard", shards, "block", blocks)
-        .cogroup(_dealt(queries, "block", blocks, "shard", shards))
-        .applyInArrow(search_shard, "query_id long, id long, score long, overflows long")
-    )
+    first_shard = _in_every_task(corpus.where(_part_of(shards) == 0), 0, blocks)
+    asked = queries.withColumns({"task": _part_of(blocks), "threshold": F.lit(None).cast("long")})
+    hits = _searched(first_shard, asked, k, exclude_own_id, blocks)
+    if shards > 1:
+        hits = written(hits, "first-hits")
+        others = corpus.withColumn("task", _part_of(shards)).where("task > 0")
+        asked = _in_every_task(queries.join(_thresholds(hits, k), "id", "left"), 1, shards)
+        hits = hits.union(_searched(others, asked, k, exclude_own_id, shards - 1))
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "id"], k, "rank")
     overflow = F.format_string("the score of %d for query %d does not fit a long", "id", "query_id")
     score = F.when(F.col("overflows") == 0, F.col("score")).otherwise(F.raise_error(overflow))
@@ -105,13 +108,53 @@ def _complete(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("id").isNotNull() & filled & paired).select("id", "terms", "weights")
 
 
-def _dealt(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int):
-    """Vectors hashed into their own parts, each part grouped with every part of the other side."""
-    return vectors.select(
-        "*",
-        F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
-    ).groupBy("shard", "block")
+def _part_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+
+
+def _in_every_task(vectors: DataFrame, start: int, stop: int) -> DataFrame:
+    return vectors.withColumn("task", F.explode(F.sequence(F.lit(start), F.lit(stop - 1))))
+
+
+def _thresholds(hits: DataFrame, k: int) -> DataFrame:
+    """The score that ``k`` of a query's hits are known to reach, if it has that many."""
+    kth_score = F.when(F.count_if(F.col("overflows") == 0) == k, F.min("score"))
+    return hits.groupBy(F.col("query_id").alias("id")).agg(kth_score.alias("threshold"))
+
+
+def _searched(
+    corpus: DataFrame, queries: DataFrame, k: int, exclude_own_id: bool, tasks: int
+) -> DataFrame:
+    """Each query's best hits from its ``threshold`` on, among the corpus rows of its ``task``."""
+
+    def answered(shard: Shard, asked: pa.StructArray) -> pa.RecordBatch:
+        hits = []
+        for query in asked.to_pylist():
+            own_id, threshold = query["id"] if exclude_own_id else None, query["threshold"]
+            ids, scores = shard.search(query["terms"], query["weights"], k, own_id, threshold)
+            fitted = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+            hits.append(np.stack([np.full_like(ids, query["id"]), ids, fitted, fitted != scores]))
+        return pa.record_batch(list(np.hstack(hits)), ["query_id", "id", "score", "overflows"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors, shard = [], None
+        for batch in batches:
+            asked = batch["query"].drop_null()
+            if shard is None:
+                vectors.append(pa.RecordBatch.from_struct_array(batch["vector"].drop_null()))
+                if not len(asked):
+                    continue
+                shard, vectors = Shard(pa.Table.from_batches(vectors)), []
+            yield answered(shard, asked)
+
+    vectors = corpus.select("task", F.struct("id", "terms", "weights").alias("vector"))
+    asked = queries.select("task", F.struct("id", "terms", "weights", "threshold").alias("query"))
+    return (
+        vectors.unionByName(asked, allowMissingColumns=True)
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions(F.isnull("vector"))
+        .mapInArrow(search, "query_id long, id long, score long, overflows long")
+    )
 
 
 class Postings(NamedTuple):
@@ -159,9 +202,14 @@ class Shard:
         self.postings = {term: Postings.of(*entries) for term, *entries in lists}
 
     def search(
-        self, terms: list[int], weights: list[int], k: int, excluded_id: int | None = None
+        self,
+        terms: list[int],
+        weights: list[int],
+        k: int,
+        excluded_id: int | None = None,
+        least_score: int | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` rows.
+        """The ids and scores of the best ``k`` rows, of those that reach ``least_score``.
 
         Terms are non-essential if even their bounds together stay below the threshold. A row that
         has none of the others cannot win, so only the essential postings are traversed. The rest
@@ -177,8 +225,8 @@ class Shard:
         partial, seen = np.zeros(len(self.ids), kind), np.zeros(len(self.ids), bool)
 
         # Each time the number of traversed lists has doubled, the threshold is raised.
-        threshold, non_essential, waiting, step = -math.inf, 0, len(lists), 1
-        while waiting > non_essential:
+        threshold, waiting, step = -math.inf if least_score is None else least_score, len(lists), 1
+        while waiting > (non_essential := max(0, bisect.bisect_left(reach, threshold) - 1)):
             stop = max(non_essential, waiting - step)
             for postings, weight in lists[stop:waiting]:
                 partial[postings.rows] += weight * postings.weights
@@ -190,7 +238,6 @@ class Shard:
                 leaders = leaders[np.argpartition(partial[leaders], -k)[-k:]]
                 rest = sum(w * self._probe(postings, leaders) for postings, w in lists[:waiting])
                 threshold = max(threshold, int((partial[leaders] + rest).min()))
-                non_essential = max(0, bisect.bisect_left(reach, threshold) - 1)
 
         rows = np.flatnonzero(eligible & seen if threshold > 0 else eligible)
         scores = partial[rows]
@@ -199,9 +246,11 @@ class Shard:
             rows, scores = rows[competitive], scores[competitive]
             postings, weight = lists[place]
             scores += weight * self._probe(postings, rows)
+        rows, scores = rows[scores >= threshold], scores[scores >= threshold]
         best = np.argsort(-scores, kind="stable")[:k]
         return self.ids[rows[best]], scores[best]
 
     def _probe(self, postings: Postings, rows: np.ndarray) -> np.ndarray:
         self.touched += len(rows)
-        return postings.probe(rows)
+        in_every_row = len(postings.rows) == len(self.ids)
+        return postings.weights[rows] if in_every_row else postings.probe(rows)
