@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tests.support import spark_conf
-from tillwatch.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING, prepare_workers
+from tillwatch.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING, prepare_workers, small_batches
 
 
 def batch_sizes(spark, count, text_bytes):
@@ -28,6 +28,17 @@ def test_a_text_larger_than_a_batch_is_not_cut(spark):
     assert batch_sizes(spark, 2, 3 * BATCH_BYTES) == [3 * BATCH_BYTES] * 2
 
 
+def test_a_block_of_small_batches_leaves_the_session_as_it_was(spark):
+    session = spark.newSession()
+    with small_batches(session):
+        assert session.conf.get(BATCH_BYTES_SETTING) == str(BATCH_BYTES)
+    assert session.conf.get(BATCH_BYTES_SETTING, None) is None
+    session.conf.set(BATCH_BYTES_SETTING, "1024")
+    with small_batches(session):
+        pass
+    assert session.conf.get(BATCH_BYTES_SETTING) == "1024"
+
+
 def test_a_size_that_the_session_names_is_kept(spark):
     with spark_conf(spark, {BATCH_BYTES_SETTING: 32 << 20}):
         assert batch_sizes(spark, 200, 100_000) == [200 * 100_000]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,18 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """As :func:`prepare_workers`, for work that ends within the block. The session is restored."""
+    was_named = spark.conf.get(BATCH_BYTES_SETTING, None) is not None
+    prepare_workers(spark)
+    try:
+        yield
+    finally:
+        if not was_named:
+            spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     """All the texts in order, nulls made empty, in slices of about that size. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

@@ -187,7 +187,10 @@ def token_length_histogram(
 
     The vocabulary lies in the given folder, or else in the one that ``TOKENIZER_DIR`` names.
     """
-    tokenizer = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    tokenizer_folder = tokenizer_folder or os.environ.get("TOKENIZER_DIR")
+    if not tokenizer_folder:
+        raise ValueError(f"pass the folder that holds {TOKENIZER}, or name it in TOKENIZER_DIR")
+    tokenizer = Path(tokenizer_folder, TOKENIZER)
     return token_counts.length_histogram(read_table(spark, folder, "documents"), tokenizer)
 
 
