@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 import re
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -57,6 +59,37 @@ def test_foreign_files_come_back_byte_for_byte_with_each_payload_stored_once(spa
     assert not rest and stored.buckets == 3
 
 
+def test_files_are_bounded_in_bytes_and_records_can_be_read_by_offset(spark, tmp_path):
+    rng = random.Random(0)
+    blocks = [rng.randbytes(rng.randrange(4000)) for _ in range(300)] + [bytes(17 << 20)]
+    rows = [next(warc.parse_records(record(b"resource", block))) for block in blocks]
+    warc.write_warc(cluttered(spark, rows, warc.RECORD_SCHEMA), f"{tmp_path}/out", 200_000)
+    sizes = [part.stat().st_size for part in tmp_path.glob("out/part-*.warc.gz")]
+    assert len(sizes) > 3 and max(sizes) <= 200_000
+
+    fetched = []
+    for entry in warc.index_warc(spark, f"{tmp_path}/out").collect():
+        stored = Path(entry.path.removeprefix("file:")).read_bytes()
+        fetched.append(gzip.decompress(stored[entry.offset :][: entry.length]))
+        assert fetched[-1].startswith(entry.header)
+    assert sorted(fetched) == sorted(record(b"resource", block) for block in blocks)
+
+
+def test_a_file_that_is_gzipped_whole_has_no_index(spark, tmp_path):
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(record(b"resource", b"a") * 2))
+    with pytest.raises(PySparkException, match="whole.warc.gz: its records are not gzipped one"):
+        warc.index_warc(spark, str(tmp_path)).collect()
+
+
+def test_a_failed_export_leaves_nothing_and_a_used_folder_is_refused(spark, tmp_path):
+    broken = spark.range(1).selectExpr("X'00' AS header", "binary(raise_error('lost')) AS payload")
+    with pytest.raises(Exception, match="lost"):
+        warc.write_warc(broken, f"{tmp_path}/out")
+    assert not list(tmp_path.iterdir())
+    with pytest.raises(FileExistsError):
+        warc.write_warc(broken, str(tmp_path))
+
+
 def test_a_popular_payload_is_joined_in_many_tasks_and_the_others_stay_put(spark, tmp_path):
     payload = "binary(string(if(id % 2 = 0, 0, id))) AS payload"
     records = spark.range(0, 8000, 1, 2).selectExpr("binary(string(id)) AS header", payload)

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import gzip
 import io
+import itertools
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from typing import BinaryIO
 
@@ -19,13 +21,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.joins import join_lookup
+from tillwatch.llm.batches import small_batches
 from tillwatch.session import ship_package
+from tillwatch.sources import files
 from tillwatch.sources.workspace import materialize, written
 
 RECORD_SCHEMA = "header binary, payload binary"
 
 _END = b"\r\n\r\n"
 _BATCH_BYTES = 8 << 20
+_PIECE_BYTES = 2 << 20
+_READ_BYTES = 16 << 10
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
@@ -123,17 +130,49 @@ def _record_id(*identity: Column | str) -> Column:
     return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = 5000) -> None:
-    """Write the records as gzipped WARC files into a new folder, named ``part-*`` by Spark.
+def write_warc(records: DataFrame, folder: str, file_bytes: int = 128 << 20) -> None:
+    """Write the records as ``part-*.warc.gz`` files into a new folder, which appears when whole.
 
-    Spark's text writer passes bytes through unchanged, so the files get its commit protocol and
-    work on any of its file systems.
+    Each record is gzipped on its own, so it can be read from its offset; see :func:`index_warc`.
+    A file has at most ``file_bytes``, unless it holds a record that alone outgrows 2 MB or the file
+    when packed. Spark's text writer passes bytes through unchanged, so the files get its commit
+    protocol and work on any of its file systems.
     """
-    (
-        records.select(record_bytes().cast("string"))
-        .write.options(maxRecordsPerFile=records_per_file, **{"zlib.compress.level": "BEST_SPEED"})
-        .text(folder, compression="gzip", lineSep=_END.decode())
-    )
+    spark, piece_bytes = records.sparkSession, min(file_bytes, _PIECE_BYTES)
+    if files.exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already")
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain = (record for batch in batches for record in batch["record"].drop_null().to_pylist())
+        for piece in _pieces((_gzipped(record + _END) for record in plain), piece_bytes):
+            # The writer puts a zero after each row. Members end in one if they hold under 16 MB.
+            ending_in_zero = piece + _gzipped(b"") if piece[-1] else piece
+            yield pa.record_batch({"piece": [ending_in_zero[:-1]]})
+
+    pieces = records.select(record_bytes().alias("record")).mapInArrow(packed, "piece binary")
+    writer = pieces.select(F.col("piece").cast("string")).write
+    writer = writer.option("maxRecordsPerFile", file_bytes // piece_bytes)
+    with small_batches(spark), files.scratch_folder(spark, files.parent(spark, folder)) as staged:
+        writer.text(staged, compression="none", lineSep="\0")
+        for number, name in enumerate(sorted(files.files_under(spark, staged))):
+            files.rename(spark, f"{staged}/{name}", f"{staged}/part-{number:05}.warc.gz")
+        files.rename(spark, staged, folder)
+
+
+def _gzipped(content: bytes) -> bytes:
+    return zlib.compress(content, zlib.Z_BEST_SPEED, _GZIP_FORMAT)
+
+
+def _pieces(members: Iterable[bytes], piece_bytes: int) -> Iterator[bytes]:
+    """Whole members joined up to that size. A larger one is a piece of its own."""
+    piece = bytearray()
+    for member in members:
+        if piece and len(piece) + len(member) > piece_bytes:
+            yield bytes(piece)
+            piece.clear()
+        piece += member
+    if piece:
+        yield bytes(piece)
 
 
 def read_warc(spark: SparkSession, location: str) -> DataFrame:
@@ -142,18 +181,59 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
     A task holds one file as stored, which Spark limits to 2 GB, and unpacks it piece by piece. A
     damaged file fails the job with its name, so that no record is lost unnoticed.
     """
+    return _scan(spark, location, lambda _, stored: _batched(parse_records(stored)), RECORD_SCHEMA)
+
+
+def index_warc(spark: SparkSession, location: str) -> DataFrame:
+    """Each record's ``header``, with the ``path``, ``offset`` and ``length`` of its gzip member.
+
+    Those bytes alone are a WARC file, so one ranged read fetches the record. A file that is not
+    gzipped by record fails the job with its name.
+    """
 
-    def unpacked(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in files:
+    def entries(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        found = []
+        for offset, length, member in _members(content):
+            records = list(itertools.islice(parse_records(member), 2))
+            if len(records) > 1:
+                raise ValueError("its records are not gzipped one by one")
+            place = {"path": path, "offset": offset, "length": length}
+            found += [{**place, "header": header} for header, _ in records]
+        yield from pa.Table.from_pylist(found).to_batches()
+
+    return _scan(spark, location, entries, "path string, offset long, length long, header binary")
+
+
+def _members(content: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, the length and the packed bytes of each gzip member."""
+    end = 0
+    while end < len(content):
+        start, unpacker = end, zlib.decompressobj(_GZIP_FORMAT)
+        while not unpacker.eof:
+            if not (chunk := content[end : end + _READ_BYTES]):
+                raise EOFError("the last gzip member is cut short")
+            unpacker.decompress(chunk)
+            end += len(chunk) - len(unpacker.unused_data)
+        yield start, end - start, content[start:end]
+
+
+def _scan(
+    spark: SparkSession,
+    location: str,
+    read: Callable[[str, bytes], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 try:
-                    yield from _batched(parse_records(content.as_py()))
-                except (ValueError, EOFError, OSError) as error:
+                    yield from read(path.as_py(), content.as_py())
+                except (ValueError, EOFError, OSError, zlib.error) as error:
                     raise ValueError(f"damaged WARC file {path}: {error}") from error
 
     ship_package(spark)
-    files = spark.read.format("binaryFile").load(location).select("path", "content")
-    return files.mapInArrow(unpacked, RECORD_SCHEMA)
+    stored = spark.read.format("binaryFile").load(location).select("path", "content")
+    return stored.mapInArrow(read_all, schema)
 
 
 def _batched(records: Iterator[tuple[bytes, bytes]]) -> Iterator[pa.RecordBatch]:
