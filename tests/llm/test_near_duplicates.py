@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -13,12 +15,18 @@ from hypothesis import strategies as st
 from tests import brute
 from tests.llm.support import assert_matches_definition, cluttered, prose, words
 from tests.support import assert_same_rows
-from tillwatch.llm import definitions, near_duplicates, queries, shingles
+from tillwatch.llm import definitions, inverted_lists, near_duplicates, queries, shingles
 from tillwatch.llm.near_duplicates import Similarity, near_duplicate_groups
 
 
+def plain_shingles(text, length):
+    found = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda capital: capital[0].lower(), text))
+    starts = range(max(len(found) - length + 1, 1) if found else 0)
+    return {" ".join(found[start : start + length]) for start in starts}
+
+
 def expected_groups(texts, length):
-    sets = [shingles.shingle_set(text.encode(), length) for text in texts]
+    sets = [plain_shingles(text, length) for text in texts]
     lowest = brute.smallest_connected(
         (a, b)
         for (a, one), (b, other) in itertools.combinations(enumerate(sets), 2)
@@ -80,6 +88,50 @@ def test_a_large_group_is_joined_with_about_one_comparison_each(spark, monkeypat
     assert sum(compared) < 3 * 1500
 
 
+def templated(count, choices):
+    """Texts of 200 words that differ only in every tenth, which is one of a few choices."""
+    rng = random.Random(choices)
+    return [
+        " ".join(f"w{n}" if n % 10 != 5 else f"w{n}-{rng.randrange(choices)}" for n in range(200))
+        for _ in range(count)
+    ]
+
+
+def links_by_matrix(texts):
+    sets = [plain_shingles(text, 2) for text in texts]
+    everything = set().union(*sets)
+    held = np.array([[shingle in own for shingle in everything] for own in sets], np.float32)
+    shared, sizes = held @ held.T, held.sum(axis=1)
+    return np.argwhere(np.triu(100 * shared >= 80 * (sizes + sizes[:, None] - shared), 1)).tolist()
+
+
+@pytest.mark.parametrize("count, choices", [(5000, 5), (1500, 8)])
+def test_templated_texts_form_each_pair_once_and_verify_few(spark, monkeypatch, count, choices):
+    meet, verify = inverted_lists.first_meetings, near_duplicates.verified_links
+    formed, compared = [], []
+
+    def recorded(*inputs):
+        formed.append(meet(*inputs).checkpoint())
+        return formed[-1]
+
+    def counted(pairs, *settings):
+        compared.append(pairs.count())
+        return verify(pairs, *settings)
+
+    monkeypatch.setattr(inverted_lists, "first_meetings", recorded)
+    monkeypatch.setattr(near_duplicates, "verified_links", counted)
+    texts = templated(count, choices)
+    documents = cluttered(spark, enumerate(texts))
+    groups = near_duplicate_groups(documents, Similarity(2, longest_list=count // 20))
+    lowest = brute.smallest_connected(links_by_matrix(texts))
+    expected = [(number, lowest.get(number, number)) for number in range(count)]
+    assert_same_rows(groups.select("doc_id", "component_id"), expected)
+
+    pairs = formed[0].selectExpr("least(one, other)", "greatest(one, other)")
+    assert pairs.count() == pairs.distinct().count() < 0.1 * count * (count - 1) / 2
+    assert sum(compared) < 6 * count
+
+
 def test_odd_rows(spark):
     long = prose("long", 40_000)
     rows = [

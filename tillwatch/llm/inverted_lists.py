@@ -6,7 +6,8 @@ are left out of the lists, and what is left brings few unrelated sets together.
 
 A list is the rows of one ``value``, each with a ``node``. They stay narrow for as long as possible.
 ``profiles`` has what rules most pairs out at the end: each node's ``n_shingles``, the ``signature``
-of its sketch, and how many ``spare_values`` of that sketch a partner may lack.
+of its sketch, how many ``spare_values`` of that sketch a partner may lack, and the ``outline`` of
+its whole set (the bitmap filter; Sandes, Teodoro and Melo, 2020).
 
 Pairs have the nodes ``one`` and ``other``, and an ``anchor`` that neighbouring pairs share.
 """
@@ -17,18 +18,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.joins import join_summary
-from tillwatch.llm.shingles import SIGNATURE_WORDS
+from tillwatch.llm.shingles import OUTLINE_WORDS, SIGNATURE_WORDS
 from tillwatch.sources.workspace import written
 
 # Longer lists are salted into blocks of about this many members.
 _BLOCK_MEMBERS = 256
 
+# A row names at most this many of its node's earlier lists, which bounds its width.
+_EARLIER_LISTS = 32
+
+# A node's profile, as a struct or as its fields by name.
+Profile = Column | dict[str, Column | list[Column]]
+
 
 def rarest_values(sets: DataFrame) -> DataFrame:
     """The values under which each ``node`` is listed, of all its ``values``, given ``needed``.
 
-    ``reach`` is how many of the node's values are this common or more so. ``typicality`` is the
-    share of its values that is repeated by others, and is highest for the original of some copies.
+    ``reach`` is how many of the node's ``size`` values are this common or more so. ``typicality``
+    is the share of them that others repeat, and is highest for the original of some copies.
     A value that only one node has joins nothing and is left out.
     """
     sized = sets.withColumn("size", F.size("values"))
@@ -41,11 +48,11 @@ def rarest_values(sets: DataFrame) -> DataFrame:
         join_summary(held, shared, "value", "inner")
         .withColumns({"reach": F.row_number().over(own), "typicality": typicality.cast("float")})
         .where(F.col("reach") >= F.col("needed"))
-        .select("value", "node", "reach", "typicality")
+        .select("value", "node", "size", "reach", "typicality")
     )
 
 
-def pivot_pairs(lists: DataFrame, profiles: DataFrame) -> DataFrame:
+def pivot_pairs(lists: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
     """At most one pair per node: with the pivot, a list's most typical node, that it meets most."""
     most_typical = F.max(F.struct("typicality", "node"))["node"]
     pivots = lists.groupBy("value").agg(most_typical.alias("other"))
@@ -58,54 +65,103 @@ def pivot_pairs(lists: DataFrame, profiles: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "other"))["other"].alias("other"))
     )
     described = with_both(pairs, profiles.withColumn("profile", F.struct("*")), "profile")
-    plausible = described.where(_signatures_agree(F.col("one_profile"), F.col("other_profile")))
+    plausible = described.where(_may_link(F.col("one_profile"), F.col("other_profile"), percent))
     return plausible.select("one", "other", F.col("other").alias("anchor"))
 
 
 def remaining_pairs(lists: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Every plausible pair that shares a list but not yet a ``group``.
+    """Every plausible pair that shares a list but not yet a ``group``, with a rough ``distance``."""
+    return (
+        first_meetings(lists, profiles, percent)
+        .groupBy("one", "other")
+        .agg(F.min("anchor").alias("anchor"), F.min("distance").alias("distance"))
+    )
+
+
+def first_meetings(lists: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The :func:`remaining_pairs` as the lists form them.
 
     Such a pair has a stray in it, a node outside the list's largest group. Only strays are compared
     with the others, so a list that is one group costs nothing, however long it is.
 
     A row's ``reach``, unless null, bounds the shingles shared with a node that it first meets here.
-    Two rows that are both ``relisted`` meet in other lists, so they are not paired.
+    Such rows form a pair only in the first list that they share, and again only if the next one is
+    too far off to recall it. Two rows that are both ``relisted`` meet in other lists.
+    """
+    mixed = written(_mixed_lists(lists, profiles, percent), "mixed-lists")
+    members = mixed.withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
+    strays = mixed.where(F.col("group") != F.col("main_group")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+    (members, member), (strays, stray) = _side(members, "member"), _side(strays, "stray")
+    meetings = members.join(strays.hint("merge"), ["value", "block"])
+    sizes = member["n_shingles"], stray["n_shingles"]
+    most_shared = F.least(*sizes, member["reach"], stray["reach"])
+    return meetings.where(
+        ((member["group"] == member["main_group"]) | (member["group"] < stray["group"]))
+        & ~(member["relisted"] & stray["relisted"])
+        & (most_shared * (100 + percent) >= sum(sizes) * percent)
+        & _may_link(member, stray, percent)
+        & ~F.arrays_overlap(member["earlier"], stray["earlier"])
+    ).select(
+        member["node"].alias("one"),
+        stray["node"].alias("other"),
+        member["main_group"].alias("anchor"),
+        F.coalesce(_outline_gap(member, stray), _signature_gap(member, stray)).alias("distance"),
+    )
+
+
+def _side(rows: DataFrame, name: str) -> tuple[DataFrame, Profile]:
+    """One side of the meetings as flat columns, and those columns by their former names.
+
+    A meeting then unpacks no array. Meetings cost far more than their bytes suggest, so their
+    partitions are fixed in number, which keeps adaptive execution from merging them.
     """
+    widths = {"signature": SIGNATURE_WORDS, "outline": OUTLINE_WORDS}
+    flat = {f"{name}_{field}": F.col(field) for field in rows.columns if field not in widths}
+    profile = {field: F.col(f"{name}_{field}") for field in rows.columns}
+    for field, width in widths.items():
+        words = {f"{name}_{field}{word}": F.col(field)[word] for word in range(width)}
+        flat, profile[field] = flat | words, list(map(F.col, words))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = rows.withColumns(flat).select("value", "block", *flat)
+    return side.repartition(partitions, "value", "block"), profile
+
+
+def _mixed_lists(lists: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The lists of several groups, without rows that reach too little for their smallest node."""
     shapes = (
         lists.groupBy("value", "group")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
         .groupBy("value")
         .agg(
             F.max(F.struct("count", "group"))["group"].alias("main_group"),
             F.ceil(F.sum("count") / _BLOCK_MEMBERS).alias("blocks"),
             F.count("*").alias("groups"),
+            F.min("size").cast("long").alias("least_size"),
         )
         .where("groups > 1")
     )
-    mixed = join_summary(lists, shapes, "value", "inner").join(profiles, "node")
-    mixed = written(mixed.drop("typicality", "groups"), "mixed-lists")
-    members = mixed.withColumn("block", F.pmod(F.hash("node"), F.col("blocks")))
-    strays = mixed.where(F.col("group") != F.col("main_group")).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-    meetings = members.select("value", "block", F.struct("*").alias("member")).join(
-        strays.select("value", "block", F.struct("*").alias("stray")), ["value", "block"]
-    )
-    member, stray = F.col("member"), F.col("stray")
-    sizes = member["n_shingles"], stray["n_shingles"]
-    most_shared = F.least(*sizes, member["reach"], stray["reach"])
+    needed = (F.col("size") + F.col("least_size")) * percent
+    rarer = Window.partitionBy("node").orderBy(F.desc("reach")).rowsBetween(-_EARLIER_LISTS, -1)
+    earlier = F.when(F.isnull("reach"), F.array()).otherwise(F.collect_list("value").over(rarer))
     return (
-        meetings.where(
-            ((member["group"] == member["main_group"]) | (member["group"] < stray["group"]))
-            & ~(member["relisted"] & stray["relisted"])
-            & (most_shared * (100 + percent) >= sum(sizes) * percent)
-            & _signatures_agree(member, stray)
-        )
-        .groupBy(member["node"].alias("one"), stray["node"].alias("other"))
-        .agg(F.min(member["main_group"]).alias("anchor"))
+        join_summary(lists, shapes, "value", "inner")
+        .where(F.isnull("reach") | (F.col("reach") * (100 + percent) >= needed))
+        .drop("typicality", "groups", "size", "least_size")
+        .withColumn("earlier", earlier)
+        .join(profiles, "node")
     )
 
 
+def closest_pairs(pairs: DataFrame, per_node: int) -> DataFrame:
+    """The pairs of least ``distance``: each node's best in each of ``per_node`` random lots."""
+    lot = F.pmod(F.hash("one", "other"), F.lit(per_node)).alias("lot")
+    pair = F.struct("distance", "one", "other", "anchor").alias("pair")
+    ends = pairs.select(F.explode(F.array("one", "other")).alias("node"), lot, pair)
+    return ends.groupBy("node", "lot").agg(F.min("pair").alias("pair")).select("pair.*").distinct()
+
+
 def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Add a column of the nodes to each pair, as ``one_<column>`` and ``other_<column>``."""
     for end in ("one", "other"):
@@ -114,9 +170,21 @@ def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def _signatures_agree(one: Column, other: Column) -> Column:
-    differing_bits = sum(
-        F.bit_count(one["signature"][word].bitwiseXOR(other["signature"][word]))
-        for word in range(SIGNATURE_WORDS)
+def _may_link(one: Profile, other: Profile, percent: int) -> Column:
+    joint_size = one["n_shingles"] + other["n_shingles"]
+    fewest_unshared = F.coalesce(_outline_gap(one, other), F.lit(0))
+    return (fewest_unshared * (100 + percent) <= joint_size * (100 - percent)) & (
+        _signature_gap(one, other) <= one["spare_values"] + other["spare_values"]
     )
-    return differing_bits <= one["spare_values"] + other["spare_values"]
+
+
+def _outline_gap(one: Profile, other: Profile) -> Column:
+    return _differing_bits(one, other, "outline", OUTLINE_WORDS)
+
+
+def _signature_gap(one: Profile, other: Profile) -> Column:
+    return _differing_bits(one, other, "signature", SIGNATURE_WORDS)
+
+
+def _differing_bits(one: Profile, other: Profile, field: str, words: int) -> Column:
+    return sum(F.bit_count(one[field][n].bitwiseXOR(other[field][n])) for n in range(words))

@@ -6,7 +6,8 @@
    to tell its nodes apart, those nodes are listed by their whole shingle sets instead, whose bounds
    are exact and far tighter. No list is cut.
 3. Each node is first compared with one pivot, which joins most of a group of copies in linear
-   time. After that, only pairs from different groups are left to compare.
+   time. After that, only pairs from different groups are left to compare. If those are many, as
+   among texts from one template, the closest go first and settle most of the others.
 4. A comparison estimates the similarity from the bottom k of the two sketches' union. Pairs that
    pass are confirmed by the exact Jaccard similarity of their shingles.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -25,11 +26,15 @@ from pyspark.sql import functions as F
 from tillwatch.distributed.components import connected_components
 from tillwatch.distributed.joins import KeyFilter, join_summary, measured
 from tillwatch.llm import inverted_lists, shingles
-from tillwatch.llm.batches import prepare_workers
+from tillwatch.llm.batches import small_batches
 from tillwatch.llm.columns import document_key, pack, unpack
 from tillwatch.llm.verification import verified_links
 from tillwatch.sources.workspace import materialize, written
 
+# Each node's closest few pairs go first if the nodes have, on average, many times as many.
+_CLOSEST_PAIRS = 3
+_MANY_PAIRS = 4 * _CLOSEST_PAIRS
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -80,7 +85,7 @@ def near_duplicate_groups(
     same answer, null ids come after all others, and a hash of the text breaks ties between equal
     ids. Other columns are ignored, and an empty table gives an empty one.
     """
-    return _Search(documents, similarity, id_column, text_column).leaders().select(
+    return _leaders(documents, similarity, id_column, text_column).select(
         F.col("document.id").alias(id_column),
         "n_shingles",
         F.col("leader.id").alias("component_id"),
@@ -99,8 +104,7 @@ def drop_near_duplicates(
     A repeated row stays once, unless it has no words: such rows are copies of nothing.
     """
     copied = (
-        _Search(documents, similarity, id_column, text_column)
-        .leaders()
+        _leaders(documents, similarity, id_column, text_column)
         .where("n_shingles > 0")
         .groupBy("document", (F.col("document") == F.col("leader")).alias("kept"))
         .count()
@@ -111,13 +115,19 @@ def drop_near_duplicates(
     return unpack(rows.join(copied, "document", "anti").unionByName(repeated))
 
 
+def _leaders(
+    documents: DataFrame, similarity: Similarity, id_column: str, text_column: str
+) -> DataFrame:
+    with small_batches(documents.sparkSession):
+        return _Search(documents, similarity, id_column, text_column).leaders()
+
+
 class _Search:
     """The steps of one search, over the documents' texts and their stored sketches."""
 
     def __init__(
         self, documents: DataFrame, similarity: Similarity, id_column: str, text_column: str
     ) -> None:
-        prepare_workers(documents.sparkSession)
         self.similarity = similarity
         self.texts = documents.select(
             document_key(id_column, text_column).alias("document"), F.col(text_column).alias("text")
@@ -133,15 +143,24 @@ class _Search:
         lists = self._lists(self.sketches.where("n_shingles > 0").join(equal, "node", "anti"))
         size, similarity = F.col("n_shingles"), self.similarity
         spare = F.least(size, F.lit(similarity.sketch_size)) - similarity.needed_in_sketch(size)
-        profiles = self.sketches.select("node", size, "signature", spare.alias("spare_values"))
+        profiles = self.sketches.select(
+            "node", size, "signature", "outline", spare.alias("spare_values")
+        )
 
-        stars = _roots(self._links(inverted_lists.pivot_pairs(lists, profiles)))
+        pivot_pairs = inverted_lists.pivot_pairs(lists, profiles, similarity.percent)
+        stars = self._joined(materialize(pivot_pairs), [])
         lists = _merged(lists.withColumn("group", F.col("node")), "group", stars)
-        links = self._links(inverted_lists.remaining_pairs(lists, profiles, similarity.percent))
-        bridges = _roots(_merged(_merged(links, "one", stars), "other", stars))
+        pairs = materialize(inverted_lists.remaining_pairs(lists, profiles, similarity.percent))
+        merges = [stars]
+        if _are_many(pairs):
+            closest = inverted_lists.closest_pairs(pairs, _CLOSEST_PAIRS)
+            merges.append(self._joined(materialize(closest), merges))
+            apart = _with_groups(pairs, merges).where("one_group != other_group")
+            pairs = materialize(apart.select(pairs.columns))
+        merges.append(self._joined(pairs, merges))
 
         members = self.sketches.select("document", "n_shingles", F.col("node").alias("group"))
-        for merge in (equal, stars, bridges):
+        for merge in (equal, *merges):
             members = _merged(members, "group", merge)
         first = F.min(F.struct(F.isnull("document.id"), "document"))["document"]
         return join_summary(members, members.groupBy("group").agg(first.alias("leader")), "group")
@@ -159,8 +178,9 @@ class _Search:
         """Inverted lists, in one of which any two linked nodes meet."""
         needed = self.similarity.needed_in_sketch(F.col("n_shingles"))
         sets = nodes.select("node", needed.alias("needed"), F.col("sketch").alias("values"))
-        by_sketch = written(inverted_lists.rarest_values(sets).drop("reach"), "sketch-lists")
-        by_sketch = by_sketch.withColumn("reach", F.lit(None).cast("long"))
+        unknown = dict.fromkeys(["size", "reach"], F.lit(None).cast("long"))
+        by_sketch = written(inverted_lists.rarest_values(sets).drop(*unknown), "sketch-lists")
+        by_sketch = by_sketch.withColumns(unknown)
         lengths = by_sketch.groupBy("value").count()
         crowded = measured(lengths.where(F.col("count") > self.similarity.longest_list))
         if crowded.isEmpty():
@@ -184,9 +204,14 @@ class _Search:
         lists = written(inverted_lists.rarest_values(sets), "set-lists")
         return lists.withColumns({"value": F.bitwise_not("value"), "relisted": F.lit(False)})
 
+    def _joined(self, pairs: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
+        """The next merge: what the links among stored pairs make of the groups merged so far."""
+        links = _with_groups(self._links(pairs), merges)
+        return measured(connected_components(links, "one_group", "other_group"))
+
     def _links(self, pairs: DataFrame) -> DataFrame:
         """The pairs of ``one`` and ``other`` that pass the estimate and then the exact check."""
-        pairs, similarity = materialize(pairs), self.similarity
+        similarity = self.similarity
         if pairs.isEmpty():
             return pairs
         involved = KeyFilter(pairs.select(F.explode(F.array("one", "other")).alias("node")))
@@ -204,8 +229,17 @@ class _Search:
         )
 
 
-def _roots(links: DataFrame) -> DataFrame:
-    return measured(connected_components(links, "one", "other"))
+def _are_many(pairs: DataFrame) -> bool:
+    ends = pairs.select(F.explode(F.array("one", "other")).alias("node"))
+    return ends.agg(F.count("*") > 2 * _MANY_PAIRS * F.approx_count_distinct("node")).first()[0]
+
+
+def _with_groups(pairs: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
+    """The pairs with ``one_group`` and ``other_group``, where the merges lead their two nodes."""
+    pairs = pairs.withColumns({"one_group": F.col("one"), "other_group": F.col("other")})
+    for merge in merges:
+        pairs = _merged(_merged(pairs, "one_group", merge), "other_group", merge)
+    return pairs
 
 
 def _merged(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
@@ -222,7 +256,8 @@ def _sketched(texts: DataFrame, words: int, sketch_size: int) -> DataFrame:
             yield pa.record_batch({"document": batch["document"], **columns})
 
     key_type = texts.schema["document"].dataType.simpleString()
-    columns = "n_shingles long, fingerprint binary, sketch array<long>, signature array<long>"
+    arrays = "sketch array<long>, signature array<long>, outline array<long>"
+    columns = f"n_shingles long, fingerprint binary, {arrays}"
     return texts.mapInArrow(sketch, f"document {key_type}, {columns}")
 
 

@@ -16,6 +16,10 @@ import xxhash
 from tillwatch.llm.batches import text_slices
 
 SIGNATURE_WORDS = 4
+OUTLINE_WORDS = 8
+
+# Beyond two shingles a bit, outlines differ about as much by chance as a link allows.
+_MOST_OUTLINED = 2 * 64 * OUTLINE_WORDS
 
 _SLICE_BYTES = 2 << 20
 
@@ -59,24 +63,32 @@ def _scrambled(values: np.ndarray) -> np.ndarray:
 
 
 def sketches(texts: pa.Array, length: int, size: int) -> dict[str, pa.Array]:
-    """Per text: ``n_shingles``, the whole set's ``fingerprint``, its ``sketch`` and ``signature``.
+    """Per text: ``n_shingles``, the set's ``fingerprint``, ``sketch``, ``signature``, ``outline``.
 
     The sketch is the ``size`` least hashes. Each of them flips one bit of the signature, so two
-    signatures differ in no more bits than their sketches differ in values.
+    signatures differ in no more bits than their sketches differ in values. The outline is the same
+    for the whole set, and null if that is too large for it to tell anything.
     """
-    counts, fingerprints, retained = [], [], []
+    counts, fingerprints, retained, outlined = [], [], [], []
     for hashes in shingle_hashes(texts, length):
         counts.append(len(hashes))
         fingerprints.append(xxhash.xxh3_128_digest(hashes))
         retained.append(hashes[:size].copy())
+        outlined.append(hashes if len(hashes) <= _MOST_OUTLINED else None)
     sketch = pa.array(retained, pa.list_(pa.int64()))
-    values = sketch.flatten().to_numpy()
-    signatures = np.zeros((len(texts), SIGNATURE_WORDS), np.int64)
-    places = (sketch.value_parent_indices().to_numpy(), (values >> 6) % SIGNATURE_WORDS)
-    np.bitwise_xor.at(signatures, places, 1 << (values & 63))
     return {
         "n_shingles": pa.array(counts, pa.int64()),
         "fingerprint": pa.array(fingerprints, pa.binary()),
         "sketch": sketch,
-        "signature": pa.array(list(signatures), pa.list_(pa.int64())),
+        "signature": _flipped_bits(sketch, SIGNATURE_WORDS),
+        "outline": _flipped_bits(pa.array(outlined, sketch.type), OUTLINE_WORDS),
     }
+
+
+def _flipped_bits(sets: pa.ListArray, words: int) -> pa.ListArray:
+    values = sets.flatten().to_numpy()
+    bits = np.zeros(len(sets) * words, np.int64)
+    places = sets.value_parent_indices().to_numpy() * words + (values >> 6) % words
+    np.bitwise_xor.at(bits, places, 1 << (values & 63))
+    offsets = np.arange(len(sets) + 1, dtype=np.int32) * words
+    return pa.ListArray.from_arrays(offsets, bits, mask=sets.is_null())
