@@ -2,8 +2,8 @@
 
 Vectors are sparse lists of terms with integer weights, which may be negative. The corpus is hashed
 into shards of bounded size. A task indexes a shard once, and the queries stream past it. The first
-shard goes ahead of the others: its k-th score is each query's threshold for all the rest, which then
-skip more and report only what can still win. Nothing is broadcast or collected.
+shard goes ahead of the others: its k-th score is each query's threshold for all the rest, which
+then skip more and report only what can still win. Nothing is broadcast or collected.
 """
 
 from __future__ import annotations
