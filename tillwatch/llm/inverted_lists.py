@@ -70,7 +70,7 @@ def pivot_pairs(lists: DataFrame, profiles: DataFrame, percent: int) -> DataFram
 
 
 def remaining_pairs(lists: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Every plausible pair that shares a list but not yet a ``group``, with a rough ``distance``."""
+    """Every plausible pair that shares a list but not yet a ``group``, with its ``distance``."""
     return (
         first_meetings(lists, profiles, percent)
         .groupBy("one", "other")
