@@ -7,7 +7,6 @@ earlier payload, so a file holds only its header, though its row may carry the p
 
 from __future__ import annotations
 
-import gzip
 import io
 import itertools
 import re
@@ -33,6 +32,7 @@ _BATCH_BYTES = 8 << 20
 _PIECE_BYTES = 2 << 20
 _READ_BYTES = 16 << 10
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_NOT_PADDING = re.compile(rb"[^\0]")
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
@@ -193,28 +193,45 @@ def index_warc(spark: SparkSession, location: str) -> DataFrame:
 
     def entries(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
         found = []
-        for offset, length, member in _members(content):
-            records = list(itertools.islice(parse_records(member), 2))
+        for member in filter(None, (finished for _, finished in _unzipped(content))):
+            records = list(itertools.islice(parse_records(content[member]), 2))
             if len(records) > 1:
                 raise ValueError("its records are not gzipped one by one")
-            place = {"path": path, "offset": offset, "length": length}
+            place = {"path": path, "offset": member.start, "length": member.stop - member.start}
             found += [{**place, "header": header} for header, _ in records]
         yield from pa.Table.from_pylist(found).to_batches()
 
     return _scan(spark, location, entries, "path string, offset long, length long, header binary")
 
 
-def _members(content: bytes) -> Iterator[tuple[int, int, bytes]]:
-    """The offset, the length and the packed bytes of each gzip member."""
+def _unzipped(content: bytes) -> Iterator[tuple[bytes, slice | None]]:
+    """What gzip members hold, in parts. A member's last part comes with its place in the file."""
     end = 0
-    while end < len(content):
-        start, unpacker = end, zlib.decompressobj(_GZIP_FORMAT)
+    while member := _NOT_PADDING.search(content, end):
+        end, unpacker = member.start(), zlib.decompressobj(_GZIP_FORMAT)
         while not unpacker.eof:
             if not (chunk := content[end : end + _READ_BYTES]):
                 raise EOFError("the last gzip member is cut short")
-            unpacker.decompress(chunk)
+            part = unpacker.decompress(chunk)
             end += len(chunk) - len(unpacker.unused_data)
-        yield start, end - start, content[start:end]
+            yield part, slice(member.start(), end) if unpacker.eof else None
+
+
+class _Unzipper(io.RawIOBase):
+    """A stream of :func:`_unzipped`. ``GzipFile`` would copy large buffers for every member."""
+
+    def __init__(self, content: bytes) -> None:
+        self._parts = (part for part, _ in _unzipped(content) if part)
+        self._rest = memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._parts, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
 
 
 def _scan(
@@ -253,7 +270,7 @@ def parse_records(content: bytes) -> Iterator[tuple[bytes, bytes]]:
     """The header and payload of each record in a file."""
     stream: BinaryIO = io.BytesIO(content)
     if content.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 20)
+        stream = io.BufferedReader(_Unzipper(content), 4 * _READ_BYTES)
     while version := stream.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError("a record does not begin with WARC/")
