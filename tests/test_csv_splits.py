@@ -6,6 +6,7 @@ import csv
 import gzip
 import io
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -97,12 +98,33 @@ def test_folders_may_hold_compressed_empty_and_partitioned_files(spark, tmp_path
     assert_same_rows(read_csv(spark, str(tmp_path), "lines", {}, split_bytes=150), expected)
 
 
-@pytest.mark.parametrize(("note", "is_shared"), [('12" pizza', True), ('pizza 12"', False)])
-def test_a_quote_in_a_plain_field_is_text(spark, tmp_path, caplog, note, is_shared):
+@pytest.mark.parametrize(("note", "is_traced"), [('12" pizza', False), ('pizza 12"', True)])
+def test_a_quote_in_a_plain_field_is_text(spark, tmp_path, note, is_traced):
     path = stored(tmp_path, f'a,b,c\n1,{note},x\n2,"two\nlines",y\n3,{note},z\n4,{note},z\n')
     expected = [("1", note, "x"), ("2", "two\nlines", "y"), ("3", note, "z"), ("4", note, "z")]
     assert_same_rows(read_csv(spark, path, "lines", {}, split_bytes=16), expected)
-    assert ("one task" not in caplog.text) == is_shared
+    scan = SplitScan(spark, path, "lines", {}, 16)
+    assert scan.is_regular and scan.is_traced == is_traced
+
+
+@pytest.mark.parametrize(("count", "split_bytes"), [(12, 7), (400, 301), (400, 2000)])
+def test_files_with_bare_quotes_anywhere_are_still_shared(spark, tmp_path, count, split_bytes):
+    rng, expected = random.Random(split_bytes), []
+    bare = ['pizza 12"', '3" by 4"', 'a""', '12" pizza', "plain"]
+    for name in ("first.csv", "second.csv"):
+        text = as_text([HEADER])
+        for number, *notes in awkward_records(count):
+            quoted = ('"' + (note or "\n").replace('"', '""') + '"' for note in notes)
+            text += ",".join([number, *(rng.choice([q, rng.choice(bare)]) for q in quoted)]) + "\n"
+        stored(tmp_path, text, name)
+        expected += list(csv.reader(io.StringIO(text, newline="")))[1:]
+
+    scan = SplitScan(spark, str(tmp_path), "lines", {}, split_bytes)
+    assert scan.is_regular and scan.is_traced and len(expected) == 2 * count
+    with spark_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = scan.rows().withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in rows], expected)
+    assert max(Counter(row.task for row in rows).values()) < count
 
 
 # Made-up damage, each in the middle or at the end of a file.
@@ -114,6 +136,8 @@ def test_a_quote_in_a_plain_field_is_text(spark, tmp_path, caplog, note, is_shar
         ('8,"never closed,b\n9,a,b\n', "never closed"),
         ('8,"never closed,b\n9,"a",b\n10,"closed by chance,b\n', "never closed"),
         ('8,pizza 12",b\n9,a,"never closed\n10,a,b\n', "never closed"),
+        ('8,pizza 12",b\n9,"never closed,b\n10,"a",b\n11,a,b\n', "never closed"),
+        ('8,pizza 12",b\n9,too,many,fields\n', "do not match"),
     ],
 )
 def test_damage_names_the_file_and_publishes_nothing(spark, tmp_path, damage, complaint):

@@ -38,7 +38,7 @@ def read_csv(
 
     ``one_line_records`` saves the scan that looks for quoted line breaks. Since one would then tear
     a record in two, short records fail as well. Files that need other options than a separator, or
-    whose plain fields end in quotes, are read by one task each.
+    whose header is not their first line, are read by one task each.
     """
     if SplitScan.understands(options) and not one_line_records:
         scan = SplitScan(spark, location, table, options, split_bytes)

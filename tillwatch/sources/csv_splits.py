@@ -8,6 +8,10 @@ A first scan counts those lines in each split and checks the quoting. Adding up
 every split its state. Lines that are whole records then stay where they are; only the lines of
 longer records are shuffled to be joined. All of this is built-in expressions over Spark's text
 reader, so it runs on any file system and needs nothing but the files.
+
+Counting fails if a plain field ends in a quote, as ``pizza 12"`` does: that line would also close
+an open field. The first scan notices, and the state is then traced from line to line instead, by a
+window within each split. That costs one shuffle of the lines, but the files are still shared.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from itertools import groupby
 from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.csv_fields import unquoted
@@ -44,6 +48,8 @@ _OUTSIDE, _INSIDE, _BROKEN = range(3)
 _IDS_PER_TASK = 1 << 33
 _LONGEST_HEADER = 1 << 16
 
+_ENDS = ("from_outside", "from_inside")
+
 
 class SplitScan:
     """The CSV files at a location, each with a header. Creating the scan checks their quoting.
@@ -71,11 +77,14 @@ class SplitScan:
         self._open_field = r'"[^"]*+(?:""[^"]*+)*+'
         self._field = rf'(?:{self._open_field}"|(?!")[^{self._between}]*+)'
 
+        splits = self._survey(is_traced=False)
+        self.is_traced = not self._place(splits)
+        if self.is_traced:
+            log.info("%s has plain fields that end in quotes, so its lines are shuffled", table)
+            self._place(self._survey(is_traced=True))
+
         self.names: list[str] = []
-        self._starts: list[tuple] = []
-        self._turns = 0
-        by_file = groupby(sorted(self._survey().collect()), attrgetter("file"))
-        regular = [self._add_file(file, list(splits)) for file, splits in by_file]
+        regular = [self._add_header(file, own[0].header) for file, own in splits.items()]
         self.is_regular = bool(regular) and all(regular)
 
     @staticmethod
@@ -107,9 +116,15 @@ class SplitScan:
         ddl = "task int, start long, turns_before long, file string"
         starts = F.broadcast(small_table(self.spark, self._starts, ddl))
         moved = F.raise_error(F.lit(f"the files of {self.table} changed while they were read"))
-        turn = F.coalesce("turns_before", moved) + F.col("turn")
+        before = F.coalesce("turns_before", moved)
         lines = starts.join(self._lines().drop("file"), ["task", "start"], "right")
-        lines = lines.withColumn("turn", turn).where("NOT is_header")
+        if self.is_traced:
+            state = _traced_state(before)
+            turns = _end_from(state) != state
+            lines = _traced(self._with_ends(lines)).withColumns(
+                {"turns": turns.cast("int"), "turn": _over_earlier_lines(F.count_if(turns))}
+            )
+        lines = lines.withColumn("turn", before + F.col("turn")).where("NOT is_header")
 
         is_whole = (F.col("turn") % 2 == _OUTSIDE) & (F.col("turns") == 0)
         records = lines.where(is_whole).select("file", "folders", "line")
@@ -158,46 +173,58 @@ class SplitScan:
             .otherwise(_BROKEN)
         )
 
-    def _survey(self) -> DataFrame:
-        """One row per split: its ``turns`` and, for either state at its start, the first fault.
+    def _with_ends(self, lines: DataFrame) -> DataFrame:
+        """Add the :data:`_ENDS`: where each line ends, for either state that it may begin in."""
+        line = F.col("line")
+        ends = {
+            name: F.when(line.contains('"'), self._end(line, state)).otherwise(state)
+            for state, name in enumerate(_ENDS)
+        }
+        return computed_once(lines, ends)
+
+    def _survey(self, is_traced: bool) -> dict[str, list[Row]]:
+        """Each file's splits with, for either state at their start, their turns and first fault.
 
-        A fault is a line that does not end where the count says. It is given as where it does end.
+        A fault is a line that is broken, or does not end where the count says. It is given as where
+        it does end.
         """
-        line, number = F.col("line"), F.col("id")
-        ends = {"from_outside": self._end(line, _OUTSIDE), "from_inside": self._end(line, _INSIDE)}
-        lines = computed_once(self._lines().where(line.contains('"') | F.col("is_first")), ends)
-        from_outside, from_inside = map(F.col, ends)
-
-        def first_fault(state_at_start: int) -> Column:
-            state = (F.col("turn") + state_at_start) % 2
-            end = F.when(state == _OUTSIDE, from_outside).otherwise(from_inside)
-            return F.min_by(end, F.when(end != (state + F.col("turns")) % 2, number))
-
-        can_matter = (from_outside != _OUTSIDE) | (from_inside != _INSIDE)
-        stays_open = (from_outside != _OUTSIDE) & (from_inside != _OUTSIDE)
+        line = F.col("line")
+        lines = self._with_ends(self._lines().where(line.contains('"') | F.col("is_first")))
+
+        def outcome(state_at_start: int) -> Column:
+            state, turns = (F.col("turn") + state_at_start) % 2, F.col("turns")
+            if is_traced:
+                state = _traced_state(F.lit(state_at_start))
+                turns = (_end_from(state) != state).cast("int")
+            end = _end_from(state)
+            fault = F.min_by(end, F.when(end != (state + turns) % 2, F.col("id")))
+            return F.struct(F.sum(turns).alias("turns"), fault.alias("fault"))
+
         header = F.when(F.col("is_header"), F.substring(line, 1, _LONGEST_HEADER))
-        return lines.groupBy("file", "start", "task").agg(
+        splits = (_traced(lines) if is_traced else lines).groupBy("file", "start", "task")
+        found = splits.agg(
             F.get(F.collect_list(header), 0).alias("header"),
-            F.sum("turns").alias("turns"),
-            F.array(first_fault(_OUTSIDE), first_fault(_INSIDE)).alias("faults"),
-            F.max_by(stays_open, F.when(can_matter, number)).alias("ends_open"),
+            F.array(outcome(_OUTSIDE), outcome(_INSIDE)).alias("outcomes"),
         )
+        by_file = groupby(sorted(found.collect()), attrgetter("file"))
+        return {file: list(own) for file, own in by_file}
 
-    def _add_file(self, file: str, splits: Sequence[Row]) -> bool:
-        """Give each split its count; returns whether counting finds the records of this file."""
-        fault = None
-        for split in splits:
-            self._starts.append((split.task, split.start, self._turns, file))
-            fault = split.faults[self._turns % 2] if fault is None else fault
-            self._turns += split.turns
-        is_odd = self._turns % 2 == _INSIDE
-        self._turns += is_odd
-        ends_open = [split.ends_open for split in splits if split.ends_open is not None][-1:]
-        if fault == _BROKEN or (is_odd if fault is None else any(ends_open)):
-            raise InputError(f"{self.table} has a quoted field that is never closed in {file}")
-        if fault is not None:
-            log.warning("%s has quotes in plain fields, so one task has to read all of it", file)
-        return self._add_header(file, splits[0].header) and fault is None
+    def _place(self, splits: Mapping[str, Sequence[Row]]) -> bool:
+        """Give each split the count of turns before it; returns whether that finds the records."""
+        self._starts: list[tuple] = []
+        self._turns = 0
+        for file, own in splits.items():
+            for split in own:
+                self._starts.append((split.task, split.start, self._turns, file))
+                turns, fault = split.outcomes[self._turns % 2]
+                self._turns += turns
+                if fault is not None:
+                    break
+            if fault in (_OUTSIDE, _INSIDE):
+                return False
+            if fault == _BROKEN or self._turns % 2 == _INSIDE:
+                raise InputError(f"{self.table} has a quoted field that is never closed in {file}")
+        return True
 
     def _add_header(self, file: str, header: str) -> bool:
         """Take the column names from a file's first line, if that line is its whole header."""
@@ -213,6 +240,34 @@ class SplitScan:
         return True
 
 
+def _traced(lines: DataFrame) -> DataFrame:
+    """Add what :func:`_traced_state` needs to know about the earlier lines of each split.
+
+    A line keeps the state, swaps it, or settles it: it then ends alike from every state in which it
+    is not broken. So only the last settling line matters, and how many swaps have followed it.
+    """
+    from_outside, from_inside = map(F.col, _ENDS)
+    keeps = (from_outside == _OUTSIDE) & (from_inside == _INSIDE)
+    swaps = (from_outside == _INSIDE) & (from_inside == _OUTSIDE)
+    settled = F.when(~keeps & ~swaps, F.least(*_ENDS) + F.col("swaps"))
+    counted = lines.withColumn("swaps", _over_earlier_lines(F.count_if(swaps)))
+    return counted.withColumn("settled", _over_earlier_lines(F.last(settled, ignorenulls=True)))
+
+
+def _traced_state(state_at_start: Column) -> Column:
+    """The state in which a line begins, given the one in which its split does."""
+    return (F.coalesce("settled", state_at_start) + F.col("swaps")) % 2
+
+
+def _end_from(state: Column) -> Column:
+    return F.when(state == _OUTSIDE, F.col(_ENDS[_OUTSIDE])).otherwise(F.col(_ENDS[_INSIDE]))
+
+
+def _over_earlier_lines(aggregate: Column) -> Column:
+    split = Window.partitionBy("task", "start").orderBy("id")
+    return aggregate.over(split.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def misshapen(table: str, columns: int, file: Column, record: Column) -> Column:
     """An expression that fails over a record with the wrong number of fields."""
     complaint = F.lit(f"{table} has a record whose fields do not match its {columns} columns in ")
