@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -151,6 +152,37 @@ def test_monthly_state_stays_flat_and_no_late_line_is_lost(spark, tmp_path):
     assert_same_rows(counts, [(0, "2020-01", 51, 50), *expected])
 
 
+@pytest.mark.parametrize("name", ["stream_live_peer_scores", "stream_pattern_alerts"])
+def test_lines_may_come_again_after_their_state_is_gone(spark, tiny, tmp_path, name):
+    lines = pq.read_table(f"{tiny}/{SALE_LINES.name}.parquet").sort_by("transaction_timestamp")
+    step = len(lines) // 5 + 1
+    deliveries = [*(lines[at : at + step] for at in range(0, len(lines), step)), lines[:step]]
+    inbox, tables = tmp_path / "inbox", tmp_path / "tables"
+    for part in deliveries:
+        deliver(inbox, part)
+    tables.mkdir()
+    for table in Path(tiny).glob("*.parquet"):
+        if table.stem != SALE_LINES.name:
+            (tables / table.name).symlink_to(table)
+    pq.write_table(pa.concat_tables(deliveries), tables / f"{SALE_LINES.name}.parquet")
+
+    inputs = Inputs(spark, Inputs.in_folder(spark, tiny).sources | {SALE_LINES.name: inbox})
+    expires = issubclass(JOBS[name], totals.ExpiringTotals)
+    options = {"state_span": "10 milliseconds"} if expires else {}
+    job = JOBS[name](inputs, str(tmp_path / "job"), files_per_batch=1, **options)
+    with spark_conf(spark, {"spark.sql.shuffle.partitions": 1}):
+        (query,) = job.start(availableNow=True)
+        query.awaitTermination()
+
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    assert bool(states) == expires
+    for number, state in enumerate(states):
+        recent = states[max(number - 2, 0) : number + 1]
+        assert state.numRowsTotal <= sum(batch.numRowsUpdated for batch in recent)
+    assert not job.result().isEmpty()
+    assert_matches_sql(job.result(), str(tables), sql_of(name))
+
+
 def test_command_line_catches_up_and_compacts(spark, odd, tmp_path, capsys):
     inbox, lines = tmp_path / "inbox", pq.read_table(f"{odd}/{SALE_LINES.name}.parquet")
     places = ["--input", f"{SALE_LINES.name}={inbox}", "--output", str(tmp_path / "job")]

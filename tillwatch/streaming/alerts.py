@@ -18,25 +18,7 @@ from tillwatch.functions import calendar, signals
 from tillwatch.functions.numeric import floor_div
 from tillwatch.operators.patterns import pattern_matches
 from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTIONS
-from tillwatch.sources.stored_table import StoredTable
-from tillwatch.streaming.job import StreamJob, commit_to
-
-
-def _history_at(history: StoredTable, places: DataFrame) -> DataFrame:
-    """The history's rows at the given places, which include the period that it is ordered by.
-
-    The scan skips all other periods, and a filter of the places drops nearly all other rows before
-    the shuffle. So what is shuffled grows with the batch, not with the history.
-    """
-    if history.latest_version() == 0:
-        return history.read_commit(0)
-    periods = [period for (period,) in places.select(history.ordered_by).distinct().collect()]
-
-    def restrict(rows: DataFrame) -> DataFrame:
-        likely = KeyFilter(places).passing(rows.where(F.col(history.ordered_by).isin(periods)))
-        return likely.join(places.distinct(), places.columns, "left_semi")
-
-    return history.read_part(restrict)
+from tillwatch.streaming.job import StreamJob, history_at
 
 
 def _with_day(rows: DataFrame, slot_minutes: int) -> DataFrame:
@@ -51,23 +33,41 @@ def _slots_around(before: int, after: int) -> Column:
 
 
 class PatternAlerts(StreamJob):
-    """Appends one alert per suspicious line, employee and pattern, addressed to the home store."""
+    """Appends one alert per suspicious line, employee and pattern, addressed to the home store.
+
+    The stored alerts are themselves the memory of what was raised, so there is no state to grow.
+    """
 
     def prepare(self) -> None:
         self.addresses = self.inputs.employees.select(
             "employee_id", F.col("store_id").alias("home_store_id"), "employee_name"
         )
-        self.alerts = self._table("alerts")
+        self.alerts = self._table("alerts", ordered_by="transaction_id")
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         matches = pattern_matches(stream.where(F.isnotnull("employee_id")), self.settings.features)
-        first_seen = matches.select("transaction_id", "employee_id", "pattern").dropDuplicates()
-        store = commit_to(self.alerts, self._addressed)
-        return {"alerts": first_seen.writeStream.foreachBatch(store)}
+        keys = matches.select("transaction_id", "employee_id", "pattern")
+        return {"alerts": keys.writeStream.foreachBatch(self._update)}
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        matches = batch.distinct().persist()
+        try:
+            self.alerts.commit(self._addressed(self._not_yet_raised(matches)), batch_id)
+        finally:
+            matches.unpersist()
+
+    def _not_yet_raised(self, matches: DataFrame) -> DataFrame:
+        """Only alerts in the batch's range of ids are read, and only likely repeats shuffled."""
+        if self.alerts.latest_version() is None:
+            return matches
+        line = F.col("transaction_id")
+        least, greatest, count = matches.agg(F.min(line), F.max(line), F.count("*")).first()
+        in_range = self.alerts.read_part(lambda rows: rows.where(line.between(least, greatest)))
+        return matches.join(KeyFilter(matches, count).passing(in_range), matches.columns, "anti")
 
     def _addressed(self, alerts: DataFrame) -> DataFrame:
-        # Starting from the master plans the join in the job's own session, which unlike that of a
-        # stateful stream is adaptive and so splits a hot employee.
+        # Starting from the master plans the join in the job's own session, which is adaptive and so
+        # splits a hot employee.
         return self.addresses.join(alerts, "employee_id", "right").select(
             *alerts.columns, "home_store_id", "employee_name"
         )
@@ -107,7 +107,7 @@ class RepeatRefundCases(StreamJob):
         keys = list(EMPLOYEE_MONTH)
         self.refunds.commit(self._earliest(batch), batch_id)
         touched = self.refunds.read_commit(batch_id).select(*keys)
-        refunds = _history_at(self.refunds, touched)
+        refunds = history_at(self.refunds, touched)
         triggers = (
             top_per_group(refunds, keys, ["rung_at", "transaction_id"], self.least_refunds, "nth")
             .where(F.col("nth") == self.least_refunds)
@@ -158,7 +158,7 @@ class TerminalSpikes(StreamJob):
         new = self.counts.read_commit(batch_id)
         touched = new.select("pos_terminal_id", _slots_around(reach, reach))
         spikes = (
-            _history_at(self.counts, _with_day(touched, self.step_minutes))
+            history_at(self.counts, _with_day(touched, self.step_minutes))
             .withColumn("slot", _slots_around(reach, 0))
             .groupBy("pos_terminal_id", "slot")
             .agg(
@@ -224,7 +224,7 @@ class VoidResalePairs(StreamJob):
             F.explode(F.array("slot", beside)).alias("slot"),
             (~F.col("is_void")).alias("is_void"),
         )
-        stored = _history_at(self.events, _with_day(wanted, self.within_minutes))
+        stored = history_at(self.events, _with_day(wanted, self.within_minutes))
         events = new.unionByName(stored.where(F.col("batch_id") < batch_id))
 
         def side(name: str, rows: DataFrame) -> DataFrame:

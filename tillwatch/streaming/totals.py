@@ -11,13 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.distributed.joins import join_summary
 from tillwatch.functions.calendar import month_label, month_start
-from tillwatch.functions.numeric import flag, strict_sum, sum_or_zero
-from tillwatch.functions.signals import is_exception
+from tillwatch.functions.numeric import strict_sum, sum_or_zero
+from tillwatch.functions.signals import exception_counts, is_exception
 from tillwatch.operators import features, peers
 from tillwatch.settings import EMPLOYEE_MONTH, EXCEPTIONS
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.workspace import materialize
-from tillwatch.streaming.job import StreamJob, commit_to
+from tillwatch.streaming.job import StreamJob, commit_to, history_at
 
 
 @dataclass
@@ -45,8 +45,15 @@ class ExpiringTotals(StreamJob):
             .withColumn("span", F.unix_micros("span.start"))
         )
 
-    def _share_table(self, name: str, keys: Sequence[str]) -> StoredTable:
-        return self._table(name, [*keys, "span"])
+    def _monthly_shares(self, stream: DataFrame, sums: Sequence[Column]) -> DataFrame:
+        keys = ["employee_id", month_start("transaction_timestamp").alias("year_month")]
+        shares = self._shares(stream.where(F.isnotnull("employee_id")), keys, sums)
+        return shares.withColumn("year_month", month_label("year_month"))
+
+    def _share_table(
+        self, name: str, keys: Sequence[str], ordered_by: str | None = None
+    ) -> StoredTable:
+        return self._table(name, [*keys, "span"], ordered_by=ordered_by)
 
     @staticmethod
     def _added_up(table: StoredTable) -> DataFrame:
@@ -62,11 +69,7 @@ class MonthlyMeasures(ExpiringTotals):
         self.measures = self._share_table("measures", EMPLOYEE_MONTH)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        shares = self._shares(
-            stream.where(F.isnotnull("employee_id")),
-            ["employee_id", month_start("transaction_timestamp").alias("year_month")],
-            features.measure_aggregates(self.settings.features),
-        ).withColumn("year_month", month_label("year_month"))
+        shares = self._monthly_shares(stream, features.measure_aggregates(self.settings.features))
         changed = shares.writeStream.outputMode("update")
         return {"measures": changed.foreachBatch(commit_to(self.measures))}
 
@@ -74,27 +77,35 @@ class MonthlyMeasures(ExpiringTotals):
         return self._added_up(self.measures)
 
 
-class LivePeerScores(StreamJob):
+class LivePeerScores(ExpiringTotals):
     """Scores each employee's running monthly rates against their home store's stored history.
 
-    The baselines are computed once, when the job is created; streamed lines never change them.
+    The baselines are computed once, when the job is created; streamed lines never change them. A
+    batch adds up the stored shares of just the employee-months that it touches, and rescores those.
     """
 
     def prepare(self) -> None:
         homes = self.inputs.employees.select("employee_id", "store_id").dropna()
         history = peers.store_baselines(self.inputs.archive)
         self.baselines = materialize(join_summary(homes, history, "store_id"))
+        self.counts = self._share_table("counts", EMPLOYEE_MONTH, ordered_by="year_month")
         self.scores = self._table("scores", EMPLOYEE_MONTH)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        rates = features.aggregate_by_month(
-            stream.dropna(subset=["employee_id", "transaction_timestamp"]),
-            ["employee_id"],
-            F.count("*").alias("transaction_count"),
-            *(F.avg(flag(is_exception(name))).alias(f"{name}_rate") for name in EXCEPTIONS),
-        )
-        changed = rates.writeStream.outputMode("update")
-        return {"scores": changed.foreachBatch(commit_to(self.scores, self._scored))}
+        sums = [F.count("*").alias("transaction_count"), *exception_counts()]
+        shares = self._monthly_shares(stream.where(F.isnotnull("transaction_timestamp")), sums)
+        return {"scores": shares.writeStream.outputMode("update").foreachBatch(self._update)}
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        commit_to(self.counts)(batch, batch_id)
+        touched = self.counts.read_commit(batch_id).select(*EMPLOYEE_MONTH)
+        if batch_id and touched.isEmpty():
+            return
+        lines = F.sum("transaction_count")
+        rates = ((F.sum(f"{name}_count") / lines).alias(f"{name}_rate") for name in EXCEPTIONS)
+        months = history_at(self.counts, touched).groupBy(*EMPLOYEE_MONTH)
+        scored = self._scored(months.agg(lines.alias("transaction_count"), *rates))
+        self.scores.commit(scored, batch_id)
 
     def _scored(self, rates: DataFrame) -> DataFrame:
         furthest = F.greatest(F.lit(0.0), *(F.abs(f"{name}_rate_zscore") for name in EXCEPTIONS))
