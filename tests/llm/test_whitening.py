@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
@@ -124,3 +126,32 @@ def test_a_covariance_too_large_to_collect_is_refused(spark):
     rows = cluttered(spark, [(1, [1.0] * (whitening.MAX_DIMENSIONS + 1))], EMBEDDINGS)
     with pytest.raises(PythonException, match="4097 dimensions"):
         fit_whitening(rows, 2)
+
+
+def test_merged_moments_give_the_fit_of_all_vectors(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-50, 50, (90, 6)) * np.arange(1.0, 7.0) + 10**6
+    vectors[60:, :2] += 300
+    vectors[:, 5] = np.pad(vectors[60:, 5] - 10**6, (60, 0))
+    deliveries = [[], vectors[:60, :5].tolist(), [None], vectors[60:].tolist()]
+    measured = [
+        whitening.measure_moments(cluttered(spark, enumerate(delivery), EMBEDDINGS))
+        for delivery in deliveries
+    ]
+    fit = whitening.Whitening.of(reduce(whitening.Moments.merged_with, measured), 4)
+    whitened, explained = expected_whitening(vectors, 4)
+    found = (vectors - fit.mean) @ fit.components / np.sqrt(fit.variances)
+    assert fit.count == 90
+    np.testing.assert_allclose(fit.explained, explained, rtol=1e-9)
+    np.testing.assert_allclose(found, whitened, atol=1e-8)
+
+
+@pytest.mark.parametrize(("width", "rank"), [(5, 3), (5, 0), (0, 0)])
+def test_a_stored_fit_comes_back_exactly(spark, tmp_path, width, rank):
+    rng = np.random.default_rng(3)
+    factor = rng.normal(size=(width, rank))
+    fit = whitening.Whitening.of(whitening.Moments(9, rng.normal(size=width), factor @ factor.T), 4)
+    whitening.save_whitening(spark, fit, f"{tmp_path}/fit")
+    loaded = whitening.load_whitening(spark, f"{tmp_path}/fit")
+    assert loaded.components.shape == (width, rank)
+    np.testing.assert_equal(vars(loaded), vars(fit))

@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.distributed.quantiles import few_partials
 from tillwatch.llm.eigen import leading_eigenpairs
 from tillwatch.session import ship_package
+from tillwatch.sources.workspace import small_table
 
 # The covariance of this many dimensions takes 128 MB. Longer vectors are refused.
 MAX_DIMENSIONS = 4096
@@ -31,6 +32,11 @@ _NOISE_SHARE = 1e-12
 # A task turns at most this many entries into a dense matrix at a time.
 _BLOCK_ENTRIES = 1 << 21
 
+_STORED_FIT = (
+    "count long, mean array<double>, components array<array<double>>, variances array<double>,"
+    " total_variance double"
+)
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -40,6 +46,23 @@ class Moments:
     mean: np.ndarray
     covariance: np.ndarray
 
+    def merged_with(self, other: Moments) -> Moments:
+        """The moments of both sets together, so a growing corpus need only scan its new vectors.
+
+        Only the gap between the means is squared (Chan, Golub and LeVeque, 1979), so this too is
+        precise far from the origin.
+        """
+        count, width = self.count + other.count, max(len(self.mean), len(other.mean))
+        old, new = self._widened(width), other._widened(width)
+        share, gap = new.count / max(count, 1), new.mean - old.mean
+        within = (1 - share) * old.covariance + share * new.covariance
+        between = share * (1 - share) * np.outer(gap, gap)
+        return Moments(count, old.mean + share * gap, within + between)
+
+    def _widened(self, width: int) -> Moments:
+        zeros = (0, width - len(self.mean))
+        return Moments(self.count, np.pad(self.mean, zeros), np.pad(self.covariance, zeros))
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -51,6 +74,14 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def of(cls, moments: Moments, components: int) -> Whitening:
+        """The whitening of vectors with these moments, without directions that do not vary."""
+        total = float(moments.covariance.trace())
+        variances, directions = leading_eigenpairs(moments.covariance, components)
+        real = variances > max(_NOISE_SHARE * total, (np.spacing(moments.mean) ** 2).sum())
+        return cls(moments.count, moments.mean, directions[:, real], variances[real], total)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -91,10 +122,21 @@ def fit_whitening(rows: DataFrame, components: int, column: str = "embedding") -
     moments = measure_moments(rows, column)
     if not np.isfinite(moments.covariance).all():
         raise ValueError(f"the entries of {column} are too large to be squared")
-    total = float(moments.covariance.trace())
-    variances, directions = leading_eigenpairs(moments.covariance, components)
-    real = variances > max(_NOISE_SHARE * total, (np.spacing(moments.mean) ** 2).sum())
-    return Whitening(moments.count, moments.mean, directions[:, real], variances[real], total)
+    return Whitening.of(moments, components)
+
+
+def save_whitening(spark: SparkSession, whitening: Whitening, folder: str) -> None:
+    """Write the fit as one Parquet row into a new folder, so later vectors get the same axes."""
+    arrays = (whitening.mean, whitening.components.T, whitening.variances)
+    record = (whitening.count, *(array.tolist() for array in arrays), whitening.total_variance)
+    small_table(spark, [record], _STORED_FIT).write.parquet(folder)
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The fit that :func:`save_whitening` wrote, exactly."""
+    count, mean, components, variances, total = spark.read.parquet(folder).first()
+    directions = np.array(components).reshape(len(variances), len(mean)).T
+    return Whitening(count, np.array(mean), directions, np.array(variances), total)
 
 
 def whiten(
