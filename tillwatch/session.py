@@ -14,7 +14,7 @@ RECOMMENDED_CONF = {
     # Split a skewed join even when that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams accept lines however late they come, so their state belongs on disk.
+    # A stream's recent sums can outgrow the heap, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
