@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, read_records, run_sql, spark_conf
-from tillwatch import InputError, Inputs, Source
+from tillwatch import InputError, Inputs, Source, build_session
 from tillwatch.cli import main
 from tillwatch.jobs.csv_load import load_sale_lines
 from tillwatch.jobs.feature_build import build_employee_features
@@ -21,6 +21,7 @@ from tillwatch.plans.catalogue import sql_of
 from tillwatch.sources.csv_files import read_csv
 from tillwatch.sources.csv_splits import SplitScan
 from tillwatch.sources.schemas import SALE_LINES
+from tillwatch.sources.workspace import SHARED_FOLDER_SETTING
 
 HEADER = ["transaction_id", "till_note", "payment_type"]
 
@@ -161,6 +162,16 @@ def test_a_header_alone_gives_an_empty_typed_table(spark, tmp_path):
     assert table.dtypes == list(SALE_LINES.types.items()) and table.isEmpty()
 
 
+def test_a_session_that_was_configured_again_still_reads(spark, tmp_path):
+    records, before = awkward_records(20), spark.conf.get(SHARED_FOLDER_SETTING)
+    path = stored(tmp_path, as_text([HEADER, *records]))
+    again = build_session(conf={SHARED_FOLDER_SETTING: str(tmp_path / "shared")})
+    try:
+        assert_same_rows(read_csv(again, path, "lines", {}, split_bytes=200), records)
+    finally:
+        build_session(conf={SHARED_FOLDER_SETTING: before})
+
+
 def test_the_feature_build_shares_one_file_too(spark, odd, tmp_path):
     records = read_records(odd, SALE_LINES)
     for record, (_, note, _) in zip(records[::9], awkward_records(len(records))):

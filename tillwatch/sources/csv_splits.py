@@ -23,6 +23,7 @@ from collections.abc import Mapping, Sequence
 from itertools import groupby
 from operator import attrgetter
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -300,7 +301,12 @@ def _session_with_splits_of(spark: SparkSession, split_bytes: int) -> SparkSessi
     """
     own = spark.newSession()
     for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+        try:
+            own.conf.set(name, value)
+        except AnalysisException as refusal:
+            # A builder can leave settings on a running session that Spark only accepts at start.
+            if refusal.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
     own.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     own.conf.set("spark.sql.files.openCostInBytes", split_bytes)
     own.conf.unset("spark.sql.files.maxPartitionNum")
