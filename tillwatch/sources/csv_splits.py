@@ -71,7 +71,7 @@ class SplitScan:
             share = files.total_bytes(spark, location) // spark.sparkContext.defaultParallelism + 1
             split_bytes = min(max(share, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
         listing = {name: options[name] for name in _LISTING_OPTIONS if name in options}
-        reader = _session_with_splits_of(spark, split_bytes).read.options(**listing)
+        reader = session_with_splits_of(spark, split_bytes).read.options(**listing)
         self._text = reader.text(location, lineSep="\n")
 
         self._between = rf"\x{{{ord(self.separator):x}}}"
@@ -293,7 +293,7 @@ def _column_names(fields: Sequence[str]) -> list[str]:
     ]
 
 
-def _session_with_splits_of(spark: SparkSession, split_bytes: int) -> SparkSession:
+def session_with_splits_of(spark: SparkSession, split_bytes: int) -> SparkSession:
     """A copy of the session that cuts files at multiples of a size, with one split per task.
 
     Files are cut by the settings of the session that opened them, wherever they are then used. By

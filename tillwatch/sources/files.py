@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 
@@ -115,6 +115,16 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         rename(spark, f"{scratch}/text", location)
 
 
+def concatenate(spark: SparkSession, parts: Iterable[str], location: str) -> None:
+    """Stream files, one after another, into a new one. An existing one is an error."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as joined:
+        for part in parts:
+            part_system, part_path = _resolve(spark, part)
+            with closing(part_system.open(part_path)) as stream:
+                stream.transferTo(joined)
+
+
 def unique_name() -> str:
     """A name that was never used, and that sorts by the time when it was made."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:12]}"
