@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -156,6 +157,17 @@ def executed_plan(rows: DataFrame) -> str:
     return physical_plan(rows)
 
 
+def longest_fused_method(rows: DataFrame) -> int:
+    """The bytes of the longest method among the stages that Spark would run as fused code."""
+    spark = rows.sparkSession
+    with spark_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = rows.select("*")._jdf.queryExecution()
+        report = spark._jvm.PythonSQLUtils.explainString(code, "codegen")
+    limit = int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
+    sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", report))
+    return max(size for size in sizes if size <= limit)
+
+
 def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many Spark jobs the action starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex

@@ -12,12 +12,22 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, read_records, run_sql, spark_conf
+from tests.support import (
+    assert_same_rows,
+    longest_fused_method,
+    physical_plan,
+    read_records,
+    run_sql,
+    sale,
+    spark_conf,
+)
 from tillwatch import InputError, Inputs, Source, build_session
 from tillwatch.cli import main
-from tillwatch.jobs.csv_load import load_sale_lines
+from tillwatch.jobs.csv_load import load_csv_inputs, load_sale_lines
 from tillwatch.jobs.feature_build import build_employee_features
 from tillwatch.plans.catalogue import sql_of
+from tillwatch.session import JIT_METHOD_BYTES, METHOD_BYTES_SETTING
+from tillwatch.sources import sinks
 from tillwatch.sources.csv_files import read_csv
 from tillwatch.sources.csv_splits import SplitScan
 from tillwatch.sources.schemas import SALE_LINES
@@ -162,6 +172,35 @@ def test_a_header_alone_gives_an_empty_typed_table(spark, tmp_path):
     assert table.dtypes == list(SALE_LINES.types.items()) and table.isEmpty()
 
 
+def test_loads_type_their_fields_in_methods_that_the_jvm_optimises(spark, tmp_path, monkeypatch):
+    # Made-up lines: a repeat, a note of two lines, and one without any value.
+    lines = [sale(1), sale(1), sale(2, till_note="two\nlines"), {}]
+    records = [[line.get(name) for name in SALE_LINES.types] for line in lines]
+    path = stored(tmp_path, as_text([SALE_LINES.types, *records]))
+    save, sizes = sinks.save, []
+
+    def measured_save(rows, *place):
+        sizes.append(longest_fused_method(rows))
+        save(rows, *place)
+
+    monkeypatch.setattr(sinks, "save", measured_save)
+    assert_same_rows(load_sale_lines(spark, path, str(tmp_path / "table")), records)
+    load_csv_inputs(spark, {SALE_LINES.name: path}, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / f"{SALE_LINES.name}.parquet")), records)
+    assert len(sizes) == 2 and max(sizes) <= JIT_METHOD_BYTES
+
+
+def test_a_load_leaves_the_method_limit_as_it_was(spark, tmp_path):
+    # Made-up damage: the second file's record has one field too many.
+    sound, damaged = stored(tmp_path, "a\n1\n"), stored(tmp_path, "a\n1,2\n", "damaged.csv")
+    with spark_conf(spark, {METHOD_BYTES_SETTING: 20_000}):
+        load_sale_lines(spark, sound, str(tmp_path / "table"))
+        assert spark.conf.get(METHOD_BYTES_SETTING) == "20000"
+    with pytest.raises(PySparkException):
+        load_sale_lines(spark, damaged, str(tmp_path / "table"))
+    assert spark.conf.get(METHOD_BYTES_SETTING, None) is None
+
+
 def test_a_session_that_was_configured_again_still_reads(spark, tmp_path):
     records, before = awkward_records(20), spark.conf.get(SHARED_FOLDER_SETTING)
     path = stored(tmp_path, as_text([HEADER, *records]))

large_transaction_file_load: type CSV fields in code the JVM compiles

Symptom: Loading a large CSV file spent most of its CPU in the stage that types the fields and writes the table.
Evidence: On 3.6 million sale lines that stage took 225 of 317 JVM CPU seconds. Spark put all 17 columns into one generated method of 21,267 bytes, and HotSpot only interprets methods over 8000.
Fix: Both CSV load jobs lower Spark's limit for generated methods to 8000 bytes while they write, so that stage is split into short methods. A limit set by the user is kept, and the session is restored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1864 -> 1204 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 17.54 -> 17.54 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9870 -> 5616 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 106.65 -> 106.65 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2090 -> 1247 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 17.48 -> 17.48 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -14,6 +14,7 @@ from tillwatch.distributed.concurrency import side_by_side
 from tillwatch.functions.csv_fields import MISSING_FIELDS
 from tillwatch.functions.numeric import sum_or_zero
 from tillwatch.functions.reshape import aggregate_into_rows
+from tillwatch.session import short_methods
 from tillwatch.sources import schemas, sinks
 from tillwatch.sources.csv_files import quoted
 from tillwatch.sources.inputs import Inputs
@@ -36,7 +37,8 @@ def load_csv_inputs(
     gets one row with its ``error``. It does not stop the others.
     """
     inputs = _csv_inputs(spark, sources)
-    reports = side_by_side(*(partial(_load, inputs, name, output) for name in sources))
+    with short_methods(spark):
+        reports = side_by_side(*(partial(_load, inputs, name, output) for name in sources))
     nothing = small_table(spark, [], _REPORT_SCHEMA)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports, nothing)
 
@@ -48,7 +50,8 @@ def load_sale_lines(spark: SparkSession, source: Source | str, output: str) -> D
     quoted field that is never closed, is an error that names the file and publishes nothing.
     """
     inputs = _csv_inputs(spark, {schemas.SALE_LINES.name: source})
-    return sinks.write_parquet(inputs.sale_lines, inputs.apart(output))
+    with short_methods(spark):
+        return sinks.write_parquet(inputs.sale_lines, inputs.apart(output))
 
 
 def _csv_inputs(spark: SparkSession, sources: Mapping[str, Source | str]) -> Inputs:

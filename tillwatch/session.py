@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import threading
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import SparkFiles
@@ -29,6 +30,10 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+METHOD_BYTES_SETTING = "spark.sql.codegen.hugeMethodLimit"
+# HotSpot never turns a longer method into machine code.
+JIT_METHOD_BYTES = 8000
+
 _SHIPPING = threading.Lock()
 
 
@@ -43,6 +48,24 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def short_methods(spark: SparkSession) -> Iterator[None]:
+    """Keep the code that Spark generates within the block short enough for the JVM to optimise.
+
+    Spark puts a whole projection into one method, which the JVM only interprets if it is too long.
+    Such a stage is split into several methods instead. A limit that the session names is kept, and
+    the session is restored.
+    """
+    was_named = spark.conf.get(METHOD_BYTES_SETTING, None) is not None
+    if not was_named:
+        spark.conf.set(METHOD_BYTES_SETTING, JIT_METHOD_BYTES)
+    try:
+        yield
+    finally:
+        if not was_named:
+            spark.conf.unset(METHOD_BYTES_SETTING)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let the session's Python workers import this package, even where it is not installed.
 
