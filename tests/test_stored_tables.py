@@ -5,7 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_RECEIPT, assert_matches_sql, assert_same_rows, frame, sale
+from tests.support import (
+    NO_RECEIPT,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    sale,
+    spark_conf,
+)
 from tillwatch import InputError, Inputs
 from tillwatch.jobs import merges, refresh
 from tillwatch.operators.features import employee_features
@@ -87,6 +95,51 @@ def test_merging_again_or_after_a_stop_leaves_the_same_table(spark, odd, tmp_pat
     assert_same_rows(merge(inputs, str(tmp_path)), first)
 
 
+def test_a_merge_looks_for_its_keys_among_the_starting_rows_only_once(
+    spark, tmp_path, pairs, monkeypatch
+):
+    table = StoredTable(spark, str(tmp_path), ["key"])
+    commit, plans = table.commit, []
+
+    def planned_commit(rows, version=None):
+        plans.append(physical_plan(rows))
+        commit(rows, version)
+
+    monkeypatch.setattr(table, "commit", planned_commit)
+    # Plan as for a table of any size: no automatic broadcasts, and Spark's own filters allowed.
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": 0,
+        "spark.sql.maxMetadataStringLength": 2000,
+    }
+    with spark_conf(spark, large):
+        merged = merges.merge_into(table, pairs((10, 1), (20, 2)), pairs((21, 2), (30, 3)))
+        reading = physical_plan(merged)
+    assert plans[-1].count("FileScan") == 1 and plans[-1].count("SortMergeJoin") == 1
+    scans = [line for line in reading.splitlines() if "FileScan" in line]
+    of_starting_rows = [scan for scan in scans if "commit_version=0" in scan]
+    assert len(of_starting_rows) == 2 and all("value:int" in scan for scan in of_starting_rows)
+    assert_same_rows(merged, [(10, 1, "kept"), (21, 2, "updated"), (30, 3, "inserted")])
+
+
+def test_merges_cope_with_null_keys_repeats_and_no_rows(spark, tmp_path, pairs):
+    table = StoredTable(spark, str(tmp_path), ["key"])
+    starting = pairs((0, None), (10, 1), (10, 1), (20, 2), (20, 2))
+    expected = [(1, None, "inserted"), (10, 1, "kept"), (10, 1, "kept"), (None, 2, "updated")]
+    assert_same_rows(merges.merge_into(table, starting, pairs((1, None), (None, 2))), expected)
+    assert_same_rows(merges.merge_into(table, starting, pairs()), expected)
+
+
+def test_later_merges_replace_inserted_rows_also_after_compaction(spark, tmp_path, pairs):
+    table, starting = StoredTable(spark, str(tmp_path), ["key"]), pairs((10, 1), (20, 2))
+    merges.merge_into(table, starting, pairs((21, 2), (30, 3)))
+    merged = merges.merge_into(table, starting, pairs((31, 3)))
+    assert_same_rows(merged, [(10, 1, "kept"), (21, 2, "updated"), (31, 3, "inserted")])
+    table.compact()
+    merged = merges.merge_into(table, starting, pairs((22, 2), (32, 3)))
+    assert_same_rows(merged, [(10, 1, "kept"), (22, 2, "updated"), (32, 3, "inserted")])
+
+
 def test_fresh_archive_rows_fill_every_archive_column(spark, odd, tmp_path):
     inputs = Inputs.in_folder(spark, odd)
     fresh = merges.extend_archive(inputs, str(tmp_path)).where("merge_action != 'kept'")

@@ -7,9 +7,13 @@ or resuming after a stop leaves the same table.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.distributed.joins import KeyFilter
 from tillwatch.operators import deliveries, exports, features
 from tillwatch.settings import EMPLOYEE_MONTH, FeatureRules
 from tillwatch.sources.inputs import Inputs
@@ -28,14 +32,12 @@ def merge_into(table: StoredTable, starting_rows: DataFrame, incoming: DataFrame
     table.commit(starting_rows.withColumn(ACTION, F.lit("kept")), version=0)
     keys = table.keys
     incoming = materialize(incoming.to(starting_rows.schema))
-    originals = (
-        table.read_part(lambda stored: stored.join(incoming.select(*keys), keys, "left_semi"))
-        .where(F.col(ACTION) != "inserted")
-        .select(*keys, F.lit("updated").alias(ACTION))
-    )
-    changes = incoming.join(originals, keys, "left").fillna({ACTION: "inserted"})
-    table.commit(changes.select(*starting_rows.columns, ACTION))
-    return table.read()
+    stored = table.read_part(KeyFilter(incoming.select(*keys)).passing).select(*keys, ACTION)
+    action = F.when(F.col(ACTION) != "inserted", "updated").otherwise("inserted")
+    changes = incoming.join(stored, keys, "left")
+    table.commit(changes.select(*starting_rows.columns, action.alias(ACTION)))
+    # A null key matches nothing in the join, but still replaces a starting row with that key.
+    return table.read(updates=reduce(or_, map(F.isnull, keys), F.col(ACTION) == "updated"))
 
 
 def merge_exports_into_ledger(inputs: Inputs, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,19 +94,25 @@ class StoredTable:
             self._fold_recent()
             self._write(rows, version, "change")
 
-    def read(self) -> DataFrame:
-        """The current rows. Only keys that occur in several commits are shuffled and merged."""
+    def read(self, updates: Column | None = None) -> DataFrame:
+        """The current rows. Only keys that occur in several commits are shuffled and merged.
+
+        Finding those keys takes a scan of the oldest commit. A writer that marks its rows can save
+        it with ``updates``, a condition that holds for every later row whose key is in the first
+        commit. It is of no help once that commit has been folded together with others.
+        """
         self.forget()
         commits = self._commits()
         rows = self._scan(commits)
         if len(commits) == 1 or not self.keys:
             return rows.drop(VERSION)
         oldest, later = self._scan(commits[:1]), self._scan(commits[1:])
-        spread = (
-            later.unionByName(KeyFilter(later.select(*self.keys)).passing(oldest))
-            .groupBy(*self.keys)
-            .agg((F.min(VERSION) < F.max(VERSION)).alias("_is_spread"))
-        )
+        is_spread = F.min(VERSION) < F.max(VERSION)
+        if updates is not None and commits[0].reach == 0:
+            candidates, is_spread = later, is_spread | F.bool_or(updates)
+        else:
+            candidates = later.unionByName(KeyFilter(later.select(*self.keys)).passing(oldest))
+        spread = candidates.groupBy(*self.keys).agg(is_spread.alias("_is_spread"))
         merging = KeyFilter(spread.where("_is_spread").select(*self.keys))
         return merging.failing(rows).drop(VERSION).unionByName(self._current(merging.passing(rows)))
 
