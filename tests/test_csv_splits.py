@@ -98,6 +98,22 @@ def test_many_tasks_share_a_file_and_only_long_records_are_shuffled(spark, tmp_p
         assert sum(sizes) == len(records) and len(sizes) > 10 and max(sizes) < 300
 
 
+@pytest.mark.parametrize("note", ["plain", '"a ""quoted"", note"', '12" pizza', 'pizza 12"'])
+def test_records_of_one_line_are_read_without_a_join_or_shuffle(spark, tmp_path, note):
+    # Made-up odd rows: a repeat, blank lines, a record of nulls, a short one and a second header.
+    text = f"a,b,c\r\n1,{note},x\r\n1,{note},x\n\n  \n,,\n2\na,b,c"
+    stored(tmp_path / "till=1", text)
+    stored(tmp_path / "till=2", "a,b,c\n3,y,z\n")
+    stored(tmp_path / "till=2", "", "empty.csv")
+    rows = read_csv(spark, str(tmp_path), "lines", {}, split_bytes=16)
+    plan = physical_plan(rows)
+    repeated = [("1", *next(csv.reader([note])), "x", 1)] * 2
+    others = [(None, None, None, 1), ("2", None, None, 1), ("a", "b", "c", 1), ("3", "y", "z", 2)]
+    assert_same_rows(rows, repeated + others)
+    assert rows.sparkSession is spark
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "explode" not in plan
+
+
 def test_folders_may_hold_compressed_empty_and_partitioned_files(spark, tmp_path):
     records = awkward_records(30)
     stored(tmp_path / "till=1", "\N{BYTE ORDER MARK}" + as_text([HEADER, *records[:20]]))

csv_input_load: count quotes only once when no record spans lines

Symptom: Every CSV input had its quotes counted again and joined to the states of its splits, even when the first scan had shown that each line is a whole record.
Evidence: Four of the seven inputs have no multi-line record, yet each ran a broadcast stage and a join that held 17 MB a task. The load took 52 stages, 223 tasks and 10 broadcast joins.
Fix: Such inputs are parsed straight from their lines, without the second count and the join. Inputs with multi-line records are read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1626 -> 1121 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 18.06 -> 18.06 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8333 -> 4149 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 109.81 -> 109.81 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1547 -> 963 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 18.00 -> 18.00 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -114,11 +114,25 @@ class SplitScan:
 
     def _records(self) -> DataFrame:
         """Every ``record`` but the headers and blank lines, without its line ending."""
+        records = self._joined_lines() if self._turns else self._single_lines()
+        line = F.col("line")
+        record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+        return records.withColumn("record", record).where(F.trim("record") != "")
+
+    def _single_lines(self) -> DataFrame:
+        """The lines after the headers. If none turns the state, no quote need be counted again."""
+        lines = self._lines().where("NOT is_header").select("file", "folders", "line")
+        # The empty table puts the result in the caller's session, not the one that cut the files.
+        nothing = small_table(self.spark, [], "file string")
+        return nothing.unionByName(lines, allowMissingColumns=True)
+
+    def _joined_lines(self) -> DataFrame:
+        """The lines after the headers, with those of a longer record joined into one ``line``."""
         ddl = "task int, start long, turns_before long, file string"
         starts = F.broadcast(small_table(self.spark, self._starts, ddl))
         moved = F.raise_error(F.lit(f"the files of {self.table} changed while they were read"))
         before = F.coalesce("turns_before", moved)
-        lines = starts.join(self._lines().drop("file"), ["task", "start"], "right")
+        lines = starts.join(_counted(self._lines()).drop("file"), ["task", "start"], "right")
         if self.is_traced:
             state = _traced_state(before)
             turns = _end_from(state) != state
@@ -129,17 +143,13 @@ class SplitScan:
 
         is_whole = (F.col("turn") % 2 == _OUTSIDE) & (F.col("turns") == 0)
         records = lines.where(is_whole).select("file", "folders", "line")
-        if self._turns:
-            in_order = F.sort_array(F.collect_list(F.struct("start", "id", "line")))["line"]
-            pieces = lines.where(~is_whole).groupBy("file", "folders", F.shiftright("turn", 1))
-            joined = pieces.agg(F.array_join(in_order, "\n").alias("line"))
-            records = records.union(joined.select(records.columns))
-        line = F.col("line")
-        record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        return records.withColumn("record", record).where(F.trim("record") != "")
+        in_order = F.sort_array(F.collect_list(F.struct("start", "id", "line")))["line"]
+        pieces = lines.where(~is_whole).groupBy("file", "folders", F.shiftright("turn", 1))
+        joined = pieces.agg(F.array_join(in_order, "\n").alias("line"))
+        return records.union(joined.select(records.columns))
 
     def _lines(self) -> DataFrame:
-        """Each ``line``, whether it ``turns`` the state, and the ``turn`` count before it."""
+        """Each ``line``, where it lies, and whether it ``turns`` the state."""
         line, source = F.col("value"), F.col("_metadata")
         quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
         # An inch sign in the middle of a plain field can neither open nor close anything.
@@ -153,16 +163,9 @@ class SplitScan:
             F.spark_partition_id().alias("task"),
             F.monotonically_increasing_id().alias("id"),
         )
-        # A running count without a window's shuffle: lines that turn are doubled for a moment, and
-        # a second numbering runs ahead of the first by as many as there have been.
-        copies = F.when(F.col("turns") == 1, F.lit([False, True])).otherwise(F.lit([False]))
         is_first = F.col("id") % _IDS_PER_TASK == 0
-        return (
-            lines.withColumn("is_double", F.explode(copies))
-            .withColumn("turn", F.monotonically_increasing_id() - F.col("id"))
-            .where("NOT is_double")
-            .withColumns({"is_first": is_first, "is_header": is_first & (F.col("start") == 0)})
-        )
+        is_header = is_first & (F.col("start") == 0)
+        return lines.withColumns({"is_first": is_first, "is_header": is_header})
 
     def _end(self, line: Column, state: int) -> Column:
         """Where a line ends if it begins in that state."""
@@ -190,7 +193,8 @@ class SplitScan:
         it does end.
         """
         line = F.col("line")
-        lines = self._with_ends(self._lines().where(line.contains('"') | F.col("is_first")))
+        lines = _counted(self._lines()).where(line.contains('"') | F.col("is_first"))
+        lines = self._with_ends(lines)
 
         def outcome(state_at_start: int) -> Column:
             state, turns = (F.col("turn") + state_at_start) % 2, F.col("turns")
@@ -241,6 +245,18 @@ class SplitScan:
         return True
 
 
+def _counted(lines: DataFrame) -> DataFrame:
+    """Add the ``turn`` count before each line of a split."""
+    # A running count without a window's shuffle: lines that turn are doubled for a moment, and
+    # a second numbering runs ahead of the first by as many as there have been.
+    copies = F.when(F.col("turns") == 1, F.lit([False, True])).otherwise(F.lit([False]))
+    return (
+        lines.withColumn("is_double", F.explode(copies))
+        .withColumn("turn", F.monotonically_increasing_id() - F.col("id"))
+        .where("NOT is_double")
+    )
+
+
 def _traced(lines: DataFrame) -> DataFrame:
     """Add what :func:`_traced_state` needs to know about the earlier lines of each split.
 
